@@ -19,7 +19,7 @@ from priceloom.operators.joins import join_skewed
 from priceloom.operators.ordering import top_rows
 from priceloom.operators.quantiles import exact_median
 from priceloom.schemas import CAMPAIGN_DAY, LISTING, LISTING_DAY
-from priceloom.workspace import checkpoint
+from priceloom.workspace import materialize
 
 _FILLED = {
     "products": "product_id",
@@ -151,7 +151,7 @@ def price_index(history: DataFrame) -> DataFrame:
 def recommendation_gap(history: DataFrame) -> DataFrame:
     """Per campaign and day, how its prices stand against the recommended ones."""
     standing = F.when(is_comparable(), F.signum(F.col("price") - F.col("recommended_price")))
-    rows = checkpoint(
+    rows = materialize(
         current_rows(history).select(
             *CAMPAIGN_DAY, price_ratio().alias("ratio"), standing.alias("standing")
         )
@@ -165,7 +165,7 @@ def recommendation_gap(history: DataFrame) -> DataFrame:
         F.avg("ratio").alias("mean_ratio"),
     )
     medians = exact_median(rows, CAMPAIGN_DAY, "ratio", "median_ratio")
-    return counts.join(medians, list(CAMPAIGN_DAY), "left")
+    return counts.join(medians.drop("count"), list(CAMPAIGN_DAY), "left")
 
 
 def top_overpriced(history: DataFrame, count: int = 10) -> DataFrame:

@@ -47,7 +47,8 @@ def similar_catalogs(
     """
     listings = materialize(named_products(history).select(*LISTING).distinct())
     classes = materialize(catalog_classes(listings).where(F.col("products") >= min_products))
-    candidates = _band_mates(leading_listings(listings, classes), bands, hashes_per_band).where(
+    searched = _with_enough_in_common(leading_listings(listings, classes), min_similarity)
+    candidates = _band_mates(searched, bands, hashes_per_band).where(
         F.col("a.products") >= min_similarity * F.col("b.products")
     )
     catalog = F.struct("products", F.col("leader").alias("api_id"))
@@ -64,9 +65,22 @@ def similar_catalogs(
     return _member_pairs(similar, classes)
 
 
+def _with_enough_in_common(listings: DataFrame, min_similarity: float) -> DataFrame:
+    """Leave out the catalogs of which too little is sold by anybody else to reach the threshold."""
+    contested = listings.groupBy("product_id").count().where(F.col("count") > 1)
+    eligible = (
+        join_skewed(listings, contested, ["product_id"], "left_semi")
+        .groupBy("api_id", "products")
+        .count()
+        .where(F.col("count") >= min_similarity * F.col("products"))
+    )
+    return join_skewed(listings, eligible, ["api_id"], "left_semi")
+
+
 def _band_mates(listings: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
     """Pairs that agree on a whole band, ``a`` being the smaller catalog.
 
+    A catalog's rows are brought together first, so its bands are reduced before any shuffle.
     A band made of one single product is skipped: it would pair all sellers of a bestseller.
     """
     picks = [
@@ -74,7 +88,8 @@ def _band_mates(listings: DataFrame, bands: int, hashes_per_band: int) -> DataFr
         for row in range(hashes_per_band)
     ]
     signatures = materialize(
-        listings.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        listings.hint("rebalance", "api_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("api_id", "products", "band")
         .agg(F.array(*picks).alias("picks"))
         .where(F.array_min("picks") != F.array_max("picks"))

@@ -7,7 +7,7 @@ from priceloom.operators.history import current_rows, latest_prices, priced_rows
 from priceloom.operators.joins import join_skewed
 from priceloom.operators.quantiles import exact_median
 from priceloom.schemas import LISTING, LISTING_DAY
-from priceloom.workspace import checkpoint, materialize
+from priceloom.workspace import materialize
 
 _SWEEPS_PER_PLAN = 5
 
@@ -20,7 +20,7 @@ def named_products(history: DataFrame) -> DataFrame:
 def price_spread(history: DataFrame) -> DataFrame:
     """Lowest, second, median and highest price per product and day with several sellers."""
     product_day = ["product_id", "date"]
-    rows = checkpoint(priced_rows(named_products(history)).select(*LISTING_DAY, "price"))
+    rows = materialize(priced_rows(named_products(history)).select(*LISTING_DAY, "price"))
     extremes = rows.groupBy(*product_day).agg(
         F.count("*").alias("sellers"),
         F.min("price").alias("low_price"),
@@ -46,17 +46,15 @@ def price_spread(history: DataFrame) -> DataFrame:
 def price_outliers(history: DataFrame, factor: float = 5, min_prices: int = 5) -> DataFrame:
     """Prices that are not positive, or more than ``factor`` times off the product's median."""
     price, usual = F.col("price"), F.col("usual_price")
-    rows = checkpoint(current_rows(named_products(history)).select(*LISTING_DAY, price).dropna())
-    positive = rows.where(price > 0)
-    well_known = positive.groupBy("product_id").count().where(F.col("count") >= min_prices)
-    medians = exact_median(positive, ["product_id"], "price", "usual_price")
+    rows = materialize(current_rows(named_products(history)).select(*LISTING_DAY, price).dropna())
+    medians = exact_median(rows.where(price > 0), ["product_id"], "price", "usual_price")
     kind = (
         F.when(price <= 0, "not_positive")
         .when(price > factor * usual, "too_high")
         .when(factor * price < usual, "too_low")
     )
     return (
-        join_skewed(rows, medians.join(well_known, "product_id"), ["product_id"], "left")
+        join_skewed(rows, medians.where(F.col("count") >= min_prices), ["product_id"], "left")
         .select(*LISTING_DAY, price, usual, kind.alias("kind"))
         .dropna(subset="kind")
     )
@@ -93,7 +91,7 @@ def campaign_price_levels(history: DataFrame, sweeps: int = 10) -> DataFrame:
     of effect with the other held fixed, so campaigns are compared even through third parties.
     """
     latest = latest_prices(named_products(history)).select(*LISTING, F.log("price").alias("y"))
-    latest = checkpoint(latest)
+    latest = materialize(latest)
     contested = latest.groupBy("product_id").count().where(F.col("count") > 1)
     listings = materialize(join_skewed(latest, contested, ["product_id"], "left_semi"))
 

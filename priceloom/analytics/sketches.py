@@ -85,6 +85,8 @@ def popular_products(suggestions: DataFrame, one_in: int = 2000) -> DataFrame:
         .withColumn("merge_group", hash_bucket(_MERGE_GROUPS, F.spark_partition_id()))
         .groupBy("merge_group")
         .agg(accumulate.alias("summary"), F.count("*").alias("total"))
+        # Unlike a global aggregate, a constant group is not evaluated when there are no rows.
+        .groupBy(F.lit(True))
         .agg(combine.alias("summary"), F.sum("total").alias("total"))
         .select(F.inline(estimate), "total")
         .select(F.col("item").alias("product_id"), F.col("count").alias("lookups"), "total")

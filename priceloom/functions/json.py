@@ -5,29 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "suspect",
-}
-
-
-def parse_object(text: Column, fields: str) -> Column:
-    """``text`` as a struct of ``fields``, or null unless it is exactly one complete JSON object.
-
-    A field of the wrong type becomes null and spares the rest. Spark stops reading at the first
-    closing brace, so the text is framed and the frame's end must be reached. Spark also flags a
-    mistyped field just like broken syntax; only flagged texts are parsed again to tell which.
+_PARSE_OBJECT = """
+transform(
+    array(from_json(
+        concat('{{"content":', {text}, ',"ended":true}}'),
+        'content STRUCT<{fields}>, ended BOOLEAN, suspect STRING',
+        map('columnNameOfCorruptRecord', 'suspect',
+            'allowSingleQuotes', 'false',
+            'allowNonNumericNumbers', 'false')
+    )),
+    frame -> CASE
+        WHEN frame.content IS NOT NULL AND frame.ended
+         AND (frame.suspect IS NULL OR try_parse_json(frame.suspect) IS NOT NULL)
+        THEN transform(array(frame.content), parsed -> {result})[0]
+    END
+)[0]
+"""
+
+
+def parse_object_sql(text: str, fields: str, result: str = "parsed") -> str:
+    """SQL that reads the column ``text`` as a struct of ``fields`` named ``parsed``.
+
+    It yields ``result``, or null unless the text is exactly one complete JSON object. A field of
+    the wrong type becomes null and spares the rest.
+
+    Spark stops reading at the first closing brace, so the text is framed and the frame's end must
+    be reached. Spark also flags a mistyped field just like broken syntax; only flagged texts are
+    parsed again to tell which it was.
     """
-    framed = F.concat(F.lit('{"content":'), text, F.lit(',"ended":true}'))
-    schema = f"content STRUCT<{fields}>, ended BOOLEAN, suspect STRING"
-
-    def content(frame: Column) -> Column:
-        suspect = frame["suspect"]
-        sound = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
-        return F.when(frame["ended"] & sound, frame["content"])
-
-    return F.transform(F.array(F.from_json(framed, schema, _STANDARD_JSON)), content)[0]
+    return _PARSE_OBJECT.format(text=text, fields=fields, result=result)
 
 
 def evaluated_once(value: Column) -> Column:

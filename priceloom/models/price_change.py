@@ -7,13 +7,14 @@ campaign's weekly rhythm, running discounts and today's moves. No feature looks
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.prices import is_discounted, price_ratio
 from priceloom.models.training import SCORING_DAYS, Scored, feature_vector, in_scoring_days
-from priceloom.operators.history import campaign_days, current_rows, listing_days
+from priceloom.operators.history import current_rows, listing_days
 from priceloom.operators.joins import join_skewed
+from priceloom.operators.ordering import rows_before
 from priceloom.schemas import CAMPAIGN_DAY, LISTING_DAY
 from priceloom.workspace import checkpoint
 
@@ -56,20 +57,19 @@ def _log_odds(moves: Column, days: Column) -> Column:
 
 
 def _campaign_habits(rows: DataFrame) -> DataFrame:
-    """Per campaign and date: its repricing rate so far, overall and on tomorrow's weekday."""
-    so_far = campaign_days().rowsBetween(Window.unboundedPreceding, 0)
+    """Per campaign and date: its repricing rate on earlier days, overall and on this weekday."""
 
-    def rate(when: Column) -> Column:
-        return _log_odds(*(F.sum(F.when(when, F.col(n))).over(so_far) for n in ("moves", "days")))
+    def rate(*keys: str) -> Column:
+        earlier = rows_before(keys, ["date"])
+        return _log_odds(F.sum("changes").over(earlier), F.sum("days").over(earlier))
 
-    by_weekday = F.array(*(rate(F.weekday("date") == day) for day in range(7)))
     return (
-        rows.groupBy(*CAMPAIGN_DAY)
-        .agg(F.count_if("moved").alias("moves"), F.count("moved").alias("days"))
+        rows.groupBy(*CAMPAIGN_DAY, F.weekday("date").alias("weekday"))
+        .agg(F.count_if("changed").alias("changes"), F.count("changed").alias("days"))
         .select(
             *CAMPAIGN_DAY,
-            rate(F.lit(True)).alias("campaign_rate"),
-            by_weekday[F.weekday(F.date_add("date", 1))].alias("weekday_rate"),
+            rate("api_id").alias("campaign_rate"),
+            rate("api_id", "weekday").alias("weekday_rate"),
         )
     )
 

@@ -23,7 +23,7 @@ def pricing_shares(history: DataFrame) -> DataFrame:
 def cluster_campaigns(history: DataFrame, styles: int = 4, attempts: int = 3) -> Scored:
     """A ``cluster`` per campaign, by the best of several k-means fits, and each one's profile."""
     campaigns = checkpoint(pricing_shares(history).select("*", feature_vector(map(F.col, _SHARES))))
-    if campaigns.isEmpty():
+    if len(campaigns.select(*_SHARES).distinct().take(2)) < 2:
         clustered = campaigns.withColumn("cluster", F.lit(0))
     else:
         fits = (

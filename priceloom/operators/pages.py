@@ -5,13 +5,12 @@ or last page is a leftover. A failed lookup batch loses only itself. A faulty re
 fails its page.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.json import evaluated_once, parse_object
+from priceloom.functions.json import evaluated_once, parse_object_sql
 from priceloom.marketplace import CATALOG, ERROR, FEEDS, PRICES, READY, SUGGESTIONS, TARIFFS, Feed
 from priceloom.operators.joins import join_skewed
 from priceloom.schemas import PAGE, RECORD_FIELDS, SCAN
@@ -26,87 +25,64 @@ MALFORMED_BODY = "malformed_body"
 # ``seq`` leaves room for the longest possible list in every page.
 SEQ_PER_PAGE = 2**31
 
+_MOST_RUNS_IN_FILTER = 256
 
-class _Element(NamedTuple):
-    """The declared JSON fields of a feed's list element, and the record fields they fill."""
-
-    fields: str
-    to_record: Callable[[Column], dict[str, Column]]
-
-
-def _price(fields: Column) -> Column:
-    """A price is read as a map, as only that tells ``{}`` from an object of nulls."""
-    price = F.struct(
-        fields["value"].try_cast("double").alias("value"),
-        fields["discountBase"].try_cast("double").alias("discount_base"),
-        fields["vat"].try_cast("int").alias("vat"),
-    )
-    return F.when(F.size(fields) > 0, price)
-
-
-_ELEMENTS = {
-    CATALOG: _Element(
-        "offer: STRUCT<shopSku: STRING>, mapping: STRUCT<marketSku: BIGINT>",
-        lambda item: {
-            "status": F.lit(READY),
-            "shop_sku": item["offer"]["shopSku"],
-            "market_sku": item["mapping"]["marketSku"],
-        },
-    ),
-    PRICES: _Element(
-        "marketSku: BIGINT, price: MAP<STRING, STRING>",
-        lambda item: {"market_sku": item["marketSku"], "price": _price(item["price"])},
-    ),
-    SUGGESTIONS: _Element(
-        f"marketSku: BIGINT, priceSuggestion: {RECORD_FIELDS['price_suggestion']}",
-        lambda item: {"market_sku": item["marketSku"], "price_suggestion": item["priceSuggestion"]},
-    ),
-    TARIFFS: _Element(
-        f"shopSku: STRING, marketSku: BIGINT, tariffs: {RECORD_FIELDS['tariffs']}",
-        lambda item: {
-            "shop_sku": item["shopSku"],
-            "market_sku": item["marketSku"],
-            "tariffs": item["tariffs"],
-        },
-    ),
+# The declared JSON fields of each feed's list elements. A price is read as a map, since only
+# that tells an empty object from one that holds nulls.
+_ELEMENT_FIELDS = {
+    CATALOG: "offer: STRUCT<shopSku: STRING>, mapping: STRUCT<marketSku: BIGINT>",
+    PRICES: "marketSku: BIGINT, price: MAP<STRING, STRING>",
+    SUGGESTIONS: f"marketSku: BIGINT, priceSuggestion: {RECORD_FIELDS['price_suggestion']}",
+    TARIFFS: f"shopSku: STRING, marketSku: BIGINT, tariffs: {RECORD_FIELDS['tariffs']}",
 }
 
+# The record fields that a list element, ``item``, fills. Only ready offers are ever fetched.
+_RECORD_SQL = {
+    CATALOG: {
+        "status": f"'{READY}'",
+        "shop_sku": "item.offer.shopSku",
+        "market_sku": "item.mapping.marketSku",
+    },
+    PRICES: {
+        "market_sku": "item.marketSku",
+        "price": """CASE WHEN size(item.price) > 0 THEN struct(
+            try_cast(item.price['value'] AS DOUBLE) AS value,
+            try_cast(item.price['discountBase'] AS DOUBLE) AS discount_base,
+            try_cast(item.price['vat'] AS INT) AS vat
+        ) END""",
+    },
+    SUGGESTIONS: {"market_sku": "item.marketSku", "price_suggestion": "item.priceSuggestion"},
+    TARIFFS: {"shop_sku": "item.shopSku", "market_sku": "item.marketSku", "tariffs": "item.tariffs"},
+}
 
-def _body_fields(feed: Feed, with_entries: bool) -> str:
-    """Without entries the elements are empty structs: counted, but skipped by the parser."""
-    element = _ELEMENTS[feed].fields if with_entries else ""
-    paging = ", paging: STRUCT<nextPageToken: STRING>" if feed.paged else ""
-    return f"status: STRING, result: STRUCT<{feed.list_field}: ARRAY<STRUCT<{element}>>{paging}>"
-
-
-def _record(feed: Feed, item: Column) -> Column:
-    filled = _ELEMENTS[feed].to_record(item)
-    return F.struct(
-        *(
-            (filled[name] if name in filled else F.expr(f"CAST(NULL AS {kind})")).alias(name)
-            for name, kind in RECORD_FIELDS.items()
-        )
-    )
 
+def _envelope(feed: Feed, with_entries: bool) -> Column:
+    """One feed's body in the shape that all feeds share; null unless it is a JSON object.
 
-def _envelope(feed: Feed, body: Column, with_entries: bool) -> Column:
-    """One feed's parsed body in the shape that all feeds share; null if the body is."""
-    items = body["result"][feed.list_field]
-    whole = body["status"].isNotNull() & items.isNotNull()
-    cursor = F.lit(None).cast("string")
+    Without entries the elements are declared empty, so the parser counts and skips them.
+    """
+    items = f"parsed.result.{feed.list_field}"
+    element = _ELEMENT_FIELDS[feed] if with_entries else ""
+    declared = f"{feed.list_field}: ARRAY<STRUCT<{element}>>"
+    fields = {
+        "status": "parsed.status",
+        "whole": f"parsed.status IS NOT NULL AND {items} IS NOT NULL",
+        "records": f"CAST(array_size({items}) AS BIGINT)",
+        "next_token": "CAST(NULL AS STRING)",
+    }
     if feed.paged:
-        paging = body["result"]["paging"]
-        whole &= paging.isNotNull()
-        cursor = F.nullif(paging["nextPageToken"], F.lit(""))
-    fields = [
-        body["status"].alias("status"),
-        whole.alias("whole"),
-        F.array_size(items).cast("bigint").alias("records"),
-        cursor.alias("next_token"),
-    ]
+        declared += ", paging: STRUCT<nextPageToken: STRING>"
+        fields["whole"] += " AND parsed.result.paging IS NOT NULL"
+        fields["next_token"] = "nullif(parsed.result.paging.nextPageToken, '')"
     if with_entries:
-        fields.append(F.transform(items, lambda item: _record(feed, item)).alias("entries"))
-    return F.when(body.isNotNull(), F.struct(*fields))
+        nulls = {name: f"CAST(NULL AS {kind})" for name, kind in RECORD_FIELDS.items()}
+        fields["entries"] = f"transform({items}, item -> {_struct_sql(nulls | _RECORD_SQL[feed])})"
+    body_fields = f"status: STRING, result: STRUCT<{declared}>"
+    return F.expr(parse_object_sql("body", body_fields, _struct_sql(fields)))
+
+
+def _struct_sql(fields: dict[str, str]) -> str:
+    return "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in fields.items()) + ")"
 
 
 def of_feeds(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -114,6 +90,18 @@ def of_feeds(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return rows.where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
+def of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that belong to one of ``runs``.
+
+    A few runs become a filter, which skips the files of all others. Many runs become a join.
+    """
+    run_ids = runs.select("run_id").distinct()
+    named = run_ids.take(_MOST_RUNS_IN_FILTER + 1)
+    if len(named) > _MOST_RUNS_IN_FILTER:
+        return join_skewed(pages, run_ids, ["run_id"], "left_semi")
+    return pages.where(F.col("run_id").isin([row.run_id for row in named]))
+
+
 def parse_pages(
     pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_entries: bool = False
 ) -> DataFrame:
@@ -122,13 +110,7 @@ def parse_pages(
     Adds ``outcome`` and ``is_object`` (the body is one complete JSON object). Good responses also
     get ``records``, ``next_token`` and, on request, ``entries``: their records, typed.
     """
-    bodies = [
-        F.when(
-            F.col("feed") == feed.name, parse_object(F.col("body"), _body_fields(feed, with_entries))
-        ).alias(feed.name)
-        for feed in feeds
-    ]
-    envelopes = [_envelope(feed, F.col("_bodies")[feed.name], with_entries) for feed in feeds]
+    envelopes = (F.when(F.col("feed") == feed.name, _envelope(feed, with_entries)) for feed in feeds)
     envelope = F.col("_envelope")
     outcome = (
         F.when(F.col("transport_error").isNotNull() | F.col("http_status").isNull(), TRANSPORT_ERROR)
@@ -140,11 +122,10 @@ def parse_pages(
     content = ["records", "next_token", *(["entries"] if with_entries else [])]
     return (
         of_feeds(pages, feeds)
-        .withColumn("_bodies", evaluated_once(F.struct(*bodies)))
         .withColumn("_envelope", evaluated_once(F.coalesce(*envelopes)))
         .withColumns({"outcome": outcome, "is_object": envelope.isNotNull()})
         .withColumns({name: F.when(F.col("outcome") == OK, envelope[name]) for name in content})
-        .drop("_bodies", "_envelope")
+        .drop("_envelope")
     )
 
 

@@ -5,7 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceloom.operators.joins import join_skewed
 from priceloom.operators.ordering import rows_before
+from priceloom.workspace import materialize
+
+# A group with up to this many values is sorted in one piece.
+SMALL_GROUP = 65_536
 
 # Bins of the histogram per factor of e: neighbouring bins differ by about 0.1%.
 _BINS_PER_E_FOLD = 1024
@@ -14,46 +19,75 @@ Rank = Callable[[Column], Column]
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Rank],
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
-    """Per group, the values at given places in ascending order; ``value`` must not be negative.
+    """Per group, its ``count`` of non-null values and the values at given places among them.
 
-    Each of ``ranks`` maps the number of the group's non-null values to a place, counted from 1.
-    A logarithmic histogram tells which bins hold those places, and only those bins are sorted.
+    Each of ``ranks`` maps the count to a place in ascending order, from 1. Groups are counted
+    first: small ones are sorted, and large ones are searched through a histogram.
     """
+    values = rows.select(*keys, value).dropna(subset=value)
+    large = materialize(values.groupBy(*keys).count().where(F.col("count") > small_group))
+    if large.isEmpty():
+        return _by_sorting(values, keys, value, ranks)
+    small = _by_sorting(join_skewed(values, large, keys, "left_anti"), keys, value, ranks)
+    return small.unionByName(_by_histogram(join_skewed(values, large, keys), keys, value, ranks))
+
+
+def _by_sorting(
+    values: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]
+) -> DataFrame:
+    groups = values.groupBy(*keys).agg(
+        F.count("*").alias("count"), F.sort_array(F.collect_list(value)).alias("_sorted")
+    )
+    picks = (
+        F.try_element_at("_sorted", rank(F.col("count")).cast("int")).alias(name)
+        for name, rank in ranks.items()
+    )
+    return groups.select(*keys, "count", *picks)
+
+
+def _by_histogram(
+    values: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]
+) -> DataFrame:
+    """Counts in logarithmic bins tell which bins hold the places; only those bins are sorted."""
 
     def holds(rank: Rank) -> Column:
-        place = rank(F.col("_total"))
-        return (F.col("_before") < place) & (place <= F.col("_before") + F.col("_count"))
+        return (rank(F.col("count")) - F.col("_before")).between(1, F.col("_copies"))
+
+    def copies_before(group: Sequence[str], order: str) -> Column:
+        return F.zeroifnull(F.sum("_copies").over(rows_before(group, [order])))
 
     cell = [*keys, "_bin"]
-    values = (
-        rows.dropna(subset=value)
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_bin", F.floor(F.log1p(value) * _BINS_PER_E_FOLD))
+    distinct = (
+        values.groupBy(*keys, "count", value)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD))
     )
     wanted_bins = (
-        values.groupBy(*cell)
-        .agg(F.sum("_count").alias("_count"))
-        .withColumn("_before", F.zeroifnull(F.sum("_count").over(rows_before(keys, ["_bin"]))))
-        .withColumn("_total", F.sum("_count").over(Window.partitionBy(*keys)))
+        distinct.groupBy(*cell, "count")
+        .agg(F.sum("_copies").alias("_copies"))
+        .withColumn("_before", copies_before(keys, "_bin"))
         .where(F.array_contains(F.array(*map(holds, ranks.values())), True))
-        .drop("_count")
+        .drop("_copies", "count")
     )
-    within_bin = F.zeroifnull(F.sum("_count").over(rows_before(cell, [value])))
+    picks = (F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items())
     return (
-        values.join(wanted_bins, cell)
-        .withColumn("_before", F.col("_before") + within_bin)
-        .groupBy(*keys)
-        .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))
+        distinct.join(wanted_bins, cell)
+        .withColumn("_before", F.col("_before") + copies_before(cell, value))
+        .groupBy(*keys, "count")
+        .agg(*picks)
     )
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, **further_ranks: Rank
 ) -> DataFrame:
-    """Per group, the median as ``name``: for an even count, the mean of the two middle values."""
+    """Per group, its ``count`` and its median: the mean of the two middle values if need be."""
     ranks = {
         "_lower": lambda count: F.shiftright(count + 1, 1),
         "_upper": lambda count: F.shiftright(count, 1) + 1,

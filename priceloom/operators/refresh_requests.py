@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.json import evaluated_once, parse_object
+from priceloom.functions.json import evaluated_once, parse_object_sql
 from priceloom.operators.accounts import (
     ALL,
     for_every_account,
@@ -46,7 +46,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(selector.isNull() | F.is_variant_null(selector), "missing_client_id")
         .when(F.col("mode") == INVALID, "bad_client_id")
     )
-    body = parse_object(F.col("body"), "client_id: VARIANT")
+    body = F.expr(parse_object_sql("body", "client_id: VARIANT"))
     return (
         requests.withColumn("_body", evaluated_once(body))
         .withColumn("mode", mode)

@@ -58,14 +58,16 @@ def stamp(
 ) -> DataFrame:
     """Add campaign, shop and date. A run needs a manifest, and an account a campaign.
 
-    The date is that of the run's start, so a run that passes midnight stays on one date.
+    The date is that of the run's start, so a run that passes midnight stays on one date. If
+    ``campaigns`` has a ``run_id``, an account counts only in the runs that it is listed for.
     """
     dated_runs = runs.select(
         "run_id", "run_ts", "request_id", local_date("run_ts", rules.time_zone).alias("date")
     )
-    api_ids = campaigns.select("account_id", F.col("campaign_id").alias("api_id"))
+    owner = [name for name in FETCH if name in campaigns.columns]
+    api_ids = campaigns.select(*owner, F.col("campaign_id").alias("api_id"))
     dated = join_skewed(products, dated_runs, ["run_id"])
-    return join_skewed(dated, api_ids, ["account_id"]).withColumn("shop_id", F.lit(rules.shop_id))
+    return join_skewed(dated, api_ids, owner).withColumn("shop_id", F.lit(rules.shop_id))
 
 
 def snapshot_from_records(

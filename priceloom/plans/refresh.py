@@ -16,7 +16,7 @@ from priceloom.marketplace import DEFAULT_RULES, Rules
 from priceloom.operators import rejects
 from priceloom.operators.accounts import ALL, Selector, for_every_account, resolve_accounts
 from priceloom.operators.joins import join_skewed
-from priceloom.operators.pages import decode_pages, page_records
+from priceloom.operators.pages import decode_pages, of_runs, page_records
 from priceloom.operators.refresh_requests import (
     refused_requests,
     resolve_requests,
@@ -138,14 +138,14 @@ def store_snapshots(
     """
     selection = materialize(selection.select(*FETCH, "campaign_id", "complete"))
     refreshed = selection.where("complete")
-    decoded = decode_pages(join_skewed(pages, refreshed, FETCH, "left_semi"))
+    decoded = decode_pages(of_runs(pages, selection))
 
     dates = runs.select("run_id", local_date("run_ts", rules.time_zone).alias("date"))
-    found = rejects.collect_rejects(decoded, selection, rules)
+    own_pages = join_skewed(decoded, refreshed, FETCH, "left_semi")
+    found = rejects.collect_rejects(own_pages, selection, rules)
     store.rejects.upsert(join_skewed(found, dates, ["run_id"]), FETCH)
 
-    campaigns = refreshed.select("account_id", "campaign_id").distinct()
-    snapshot = snapshot_from_records(page_records(decoded), runs, campaigns, rules)
+    snapshot = snapshot_from_records(page_records(decoded), runs, refreshed, rules)
     if strict:
         snapshot = rejects.drop_fetches(snapshot, rejects.fatal_faults(decoded, rules))
     store.prices.replace_days(snapshot)

@@ -81,6 +81,8 @@ class PartitionedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The partitions that ``rows`` would fall in, as far as their columns tell."""
+        if not self._files.exists(self.path):
+            return self.read()
         return self._scan().where(self._partitions_of(rows)).select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """The input tables: a folder with one Parquet file or directory per table, ``NAME.parquet``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from priceloom.marketplace import CATALOG, FEEDS, PRICES, SUGGESTIONS, TARIFFS, Feed
 from priceloom.operators.joins import union_all
-from priceloom.schemas import PAGE, RECORD_FIELDS, TABLES
+from priceloom.schemas import LISTING, PAGE, RECORD_FIELDS, TABLES
 from priceloom.workspace import Files
 
 RECORD_TABLES = {
@@ -18,6 +19,8 @@ RECORD_TABLES = {
     TARIFFS: "tariff_records",
 }
 
+_SMALL_FILE_BYTES = 32 * 2**20
+
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The files at ``path``, with exactly the declared columns of ``table``."""
@@ -49,7 +52,7 @@ class Tables:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         path = self.path(name)
-        if Files(self.spark).is_file(path):
+        if Files(self.spark).file_size(path) is not None:
             # A file stream wants a directory or a pattern; this pattern matches just the file.
             path = f"{self.folder}/{{{name}.parquet}}"
         return reader.parquet(path).select(*schema.names)
@@ -72,18 +75,11 @@ class Tables:
 
     @property
     def history(self) -> DataFrame:
-        return self.read("price_history")
+        return self._spread("price_history", LISTING)
 
     @property
     def pages(self) -> DataFrame:
-        """The raw responses.
-
-        They are small on disk and costly to parse, so a table with too few splits to keep half
-        the cores busy is spread over all of them. A larger one is parsed where it is read.
-        """
-        pages = self.read("api_pages")
-        cores = self.spark.sparkContext.defaultParallelism
-        return pages.repartition(cores, *PAGE) if 2 * pages.rdd.getNumPartitions() < cores else pages
+        return self._spread("api_pages", PAGE)
 
     def feed(self, feed: Feed) -> DataFrame:
         """The typed records of one feed."""
@@ -96,3 +92,13 @@ class Tables:
         )
         absent = RECORD_FIELDS.keys() - united.columns
         return united.withColumns({name: F.lit(None).cast(RECORD_FIELDS[name]) for name in absent})
+
+    def _spread(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """A table that is one small file is read by one task, so it is dealt out to all cores.
+
+        Any other table is worked on where it is read, without this shuffle.
+        """
+        size = Files(self.spark).file_size(self.path(name))
+        if size is None or size > _SMALL_FILE_BYTES:
+            return self.read(name)
+        return self.read(name).repartition(self.spark.sparkContext.defaultParallelism, *keys)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.marketplace import DEFAULT_RULES, Rules
 from priceloom.operators.accounts import account_campaigns
-from priceloom.operators.joins import join_skewed
+from priceloom.operators.pages import of_runs
 from priceloom.operators.snapshot import snapshot_from_pages
 from priceloom.plans.refresh import Store
 from priceloom.sources.tables import Tables
@@ -22,7 +22,7 @@ def follow_manifests(tables: Tables, output_dir: str, rules: Rules = DEFAULT_RUL
 
     def store_runs(manifests: DataFrame) -> None:
         runs = materialize(manifests.dropDuplicates(["run_id"]))
-        pages = join_skewed(tables.pages, runs, ["run_id"], "left_semi")
+        pages = of_runs(tables.pages, runs)
         campaigns = account_campaigns(tables.attributes)
         prices.replace_days(snapshot_from_pages(pages, runs, campaigns, rules))
 

@@ -66,9 +66,10 @@ class Files:
         file_system, location = self._resolve(path)
         return file_system.exists(location)
 
-    def is_file(self, path: str) -> bool:
+    def file_size(self, path: str) -> int | None:
+        """The number of bytes in a file; ``None`` for a folder or a missing path."""
         file_system, location = self._resolve(path)
-        return file_system.isFile(location)
+        return file_system.getLength(location) if file_system.isFile(location) else None
 
     def read_text(self, path: str) -> str:
         """The content of a small file; empty if there is no such file."""
