@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import week_start
-from priceloom.functions.prices import is_above_recommended, is_comparable, is_discounted, price_ratio
+from priceloom.functions.prices import (
+    is_above_recommended,
+    is_comparable,
+    is_discounted,
+    price_ratio,
+)
 from priceloom.marketplace import CAMPAIGN_ID
 from priceloom.operators.accounts import attribute_values
 from priceloom.operators.history import campaign_days, current_rows, listing_days

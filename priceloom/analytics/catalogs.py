@@ -102,7 +102,8 @@ def _band_mates(listings: DataFrame, bands: int, hashes_per_band: int) -> DataFr
 def _count_shared(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     """Looks up the smaller catalog's products in the larger one."""
     probes = join_skewed(listings, pairs.withColumn("api_id", F.col("a.api_id")), ["api_id"])
-    found = probes.withColumn("api_id", F.col("b.api_id")).join(listings, list(LISTING), "left_semi")
+    in_larger = probes.withColumn("api_id", F.col("b.api_id"))
+    found = in_larger.join(listings, list(LISTING), "left_semi")
     return found.groupBy("a", "b").agg(F.count("*").alias("shared_products"))
 
 
@@ -111,7 +112,8 @@ def _member_pairs(class_pairs: DataFrame, classes: DataFrame) -> DataFrame:
     pairs = class_pairs
     for side in ("a", "b"):
         members = classes.select("leader", F.struct("api_id", "products").alias(f"member_{side}"))
-        pairs = join_skewed(pairs.withColumn("leader", F.col(f"{side}.api_id")), members, ["leader"])
+        pairs = pairs.withColumn("leader", F.col(f"{side}.api_id"))
+        pairs = join_skewed(pairs, members, ["leader"])
     first, second = F.least("member_a", "member_b"), F.greatest("member_a", "member_b")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("member_a") < F.col("member_b"))).select(
         first["api_id"].alias("api_id_a"),

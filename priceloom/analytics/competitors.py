@@ -34,7 +34,9 @@ def top_competitors(
     classes = materialize(catalog_classes(listings))
     stock = leading_listings(listings, classes)
     staples = materialize(_staples(stock, staple_sellers, max_staples))
-    candidates = union_all(_sharing_other_products(stock, staples), _sharing_staples(staples, count))
+    candidates = union_all(
+        _sharing_other_products(stock, staples), _sharing_staples(staples, count)
+    )
     rival_classes = top_rows(_count_shared(candidates, staples), ["api_id"], _closeness(), count)
     return _compare_prices(_rivals_of_members(rival_classes, classes, count), listings)
 
@@ -92,14 +94,20 @@ def _count_shared(candidates: DataFrame, staples: DataFrame) -> DataFrame:
 
 def _rivals_of_members(rival_classes: DataFrame, classes: DataFrame, count: int) -> DataFrame:
     """From leaders back to campaigns. A class keeps a spare rival, as none is its own rival."""
-    own_class = classes.where(F.col("api_id") == F.col("leader")).select("api_id", "leader", "products")
-    class_pairs = rival_classes.drop("place").union(own_class).toDF("leader", "rivals", "shared_products")
-    lowest = top_rows(classes, ["leader"], ["api_id"], count + 1).select(
-        F.col("leader").alias("rivals"), F.col("api_id").alias("rival_api_id")
+    leaders = classes.where(F.col("api_id") == F.col("leader"))
+    class_pairs = (
+        rival_classes.select("api_id", "rival_api_id", "shared_products")
+        .union(leaders.select("api_id", "leader", "products"))
+        .toDF("leader", "rival_leader", "shared_products")
+    )
+    lowest_members = top_rows(classes, ["leader"], ["api_id"], count + 1).select(
+        F.col("leader").alias("rival_leader"), F.col("api_id").alias("rival_api_id")
     )
-    shortlist = top_rows(join_skewed(class_pairs, lowest, ["rivals"]), ["leader"], _closeness(), count + 1)
-    pairs = join_skewed(classes, shortlist, ["leader"]).where(F.col("api_id") != F.col("rival_api_id"))
-    return top_rows(pairs, ["api_id"], _closeness(), count).select("api_id", "place", "rival_api_id")
+    contenders = join_skewed(class_pairs, lowest_members, ["rival_leader"])
+    shortlist = top_rows(contenders, ["leader"], _closeness(), count + 1)
+    pairs = join_skewed(classes, shortlist, ["leader"]).where("api_id != rival_api_id")
+    rivals = top_rows(pairs, ["api_id"], _closeness(), count)
+    return rivals.select("api_id", "place", "rival_api_id")
 
 
 def _compare_prices(rivals: DataFrame, listings: DataFrame) -> DataFrame:

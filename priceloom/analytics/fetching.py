@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import local_date, time_slot
-from priceloom.marketplace import CATALOG, PAGED_FEEDS, SUGGESTION_QUOTA, SUGGESTIONS, Feed, Quota
+from priceloom.marketplace import (
+    CATALOG,
+    PAGED_FEEDS,
+    SUGGESTION_QUOTA,
+    SUGGESTIONS,
+    TARIFFS,
+    Feed,
+    Quota,
+)
 from priceloom.operators import pages
-from priceloom.operators.joins import join_skewed, union_all
+from priceloom.operators.joins import union_all
 from priceloom.operators.ordering import total_before
 from priceloom.schemas import FETCH, RECORD, SCAN
 from priceloom.workspace import checkpoint
@@ -20,6 +28,9 @@ _OUTCOME_COUNTS = {
     "malformed_bodies": pages.MALFORMED_BODY,
 }
 
+# Per lookup feed, the record column that it is asked by and the one that holds its answer.
+_KEY_AND_LIST = {SUGGESTIONS: ("market_sku", "price_suggestion"), TARIFFS: ("shop_sku", "tariffs")}
+
 # Each grid of time slots for finding overlaps is this many times coarser than the one before.
 _GRID_FACTOR = 16
 
@@ -33,7 +44,8 @@ def feed_health(assessed: DataFrame) -> DataFrame:
         "leftovers": F.count_if(~F.col("reached")),
         "usable_records": F.sum(F.when(F.col("usable"), F.col("records")).otherwise(0)),
     }
-    per_account = assessed.groupBy(local_date("fetched_at").alias("date"), "feed", "account_id").agg(
+    date = local_date("fetched_at").alias("date")
+    per_account = assessed.groupBy(date, "feed", "account_id").agg(
         *(count.alias(name) for name, count in counts.items()),
         F.count_if(outcome != pages.OK).alias("failed"),
     )
@@ -70,7 +82,8 @@ def run_summary(assessed: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.col("catalog_records") == 0, "failed")
         .otherwise("degraded")
     )
-    return totals.join(runs.select("run_id", started_by.alias("started_by")), "run_id", "left").select(
+    manifests = runs.select("run_id", started_by.alias("started_by"))
+    return totals.join(manifests, "run_id", "left").select(
         "run_id", "started_by", *totals.columns[1:], state.alias("state")
     )
 
@@ -111,7 +124,7 @@ def unfinished_scans(assessed: DataFrame) -> DataFrame:
 
 def lookup_yield(requests: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
     """Per lookup request: keys asked, and records, distinct keys and list items returned."""
-    key, items = ("market_sku", "price_suggestion") if feed == SUGGESTIONS else ("shop_sku", "tariffs")
+    key, items = _KEY_AND_LIST[feed]
     entries = F.col("entries")
     counts = {
         "returned": F.col("records"),
@@ -148,9 +161,8 @@ def overlapping_fetches(*landed: DataFrame) -> DataFrame:
 
     fetch = F.struct(start, "run_id", end)
     first_slot, last_slot = time_slot(start, F.col("grid")), time_slot(end, F.col("grid"))
-    running = fetches.select(
-        "account_id", "grid", F.explode(F.sequence(first_slot, last_slot)).alias("slot"), fetch.alias("a")
-    )
+    covered_slot = F.explode(F.sequence(first_slot, last_slot))
+    running = fetches.select("account_id", "grid", covered_slot.alias("slot"), fetch.alias("a"))
     starting = fetches.withColumn("grid", F.explode(F.lit(grids).cast("array<bigint>"))).select(
         "account_id", "grid", first_slot.alias("slot"), fetch.alias("b")
     )

@@ -32,11 +32,12 @@ def price_changes(history: DataFrame) -> DataFrame:
 def validity_periods(history: DataFrame) -> DataFrame:
     """The periods in which price, old price and VAT stayed the same; ``valid_to`` is exclusive."""
     terms = F.struct(*PRICE_COLUMNS)
+    last_start = F.max(F.when(F.col("starts"), F.col("date"))).over(listing_days())
     periods = Window.partitionBy(*LISTING).orderBy("valid_from")
     return (
         current_rows(history)
         .withColumn("starts", ~terms.eqNullSafe(F.lag(terms).over(listing_days())))
-        .withColumn("valid_from", F.max(F.when(F.col("starts"), F.col("date"))).over(listing_days()))
+        .withColumn("valid_from", last_start)
         .groupBy(*LISTING, "valid_from", *PRICE_COLUMNS)
         .agg(F.max("date").alias("last_seen"), F.count("*").alias("snapshots"))
         .withColumn("valid_to", F.lead("valid_from").over(periods))
@@ -52,7 +53,8 @@ def daily_fill(history: DataFrame, max_days: int = 7) -> DataFrame:
     fresh = F.when(F.datediff("day", "known.date") <= max_days, F.col("known"))
     return (
         current_rows(history)
-        .withColumns({"known": F.last(known, ignorenulls=True).over(listing_days()), "until": until})
+        .withColumn("known", F.last(known, ignorenulls=True).over(listing_days()))
+        .withColumn("until", until)
         .select(*LISTING_DAY, "known", F.explode(F.sequence(F.lit(0), F.datediff("until", date))))
         .withColumn("day", F.date_add(date, F.col("col")))
         .select(

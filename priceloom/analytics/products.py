@@ -1,6 +1,6 @@
 """Each product across the campaigns that sell it. Product 0 stands for no product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.operators.history import current_rows, latest_prices, priced_rows
@@ -27,7 +27,9 @@ def price_spread(history: DataFrame) -> DataFrame:
         F.max("price").alias("high_price"),
         F.min(F.struct("price", "api_id"))["api_id"].alias("cheapest_api_id"),
     )
-    middle = exact_median(rows, product_day, "price", "median_price", second_price=lambda _: F.lit(2))
+    middle = exact_median(
+        rows, product_day, "price", "median_price", second_price=lambda _: F.lit(2)
+    )
     return (
         extremes.where(F.col("sellers") > 1)
         .join(middle, product_day)
@@ -90,19 +92,19 @@ def campaign_price_levels(history: DataFrame, sweeps: int = 10) -> DataFrame:
     A log price is modelled as a product effect plus a campaign effect. Each sweep fits one kind
     of effect with the other held fixed, so campaigns are compared even through third parties.
     """
-    latest = latest_prices(named_products(history)).select(*LISTING, F.log("price").alias("y"))
-    latest = materialize(latest)
+    log_price = F.log("price").alias("y")
+    latest = materialize(latest_prices(named_products(history)).select(*LISTING, log_price))
     contested = latest.groupBy("product_id").count().where(F.col("count") > 1)
     listings = materialize(join_skewed(latest, contested, ["product_id"], "left_semi"))
 
+    def effects(rows: DataFrame, key: str, effect: Column) -> DataFrame:
+        return rows.groupBy(key).agg(effect.alias("effect"), F.count("*").alias("products"))
+
     def fit(key: str, fixed_key: str, fixed: DataFrame) -> DataFrame:
-        return (
-            join_skewed(listings, fixed, [fixed_key])
-            .groupBy(key)
-            .agg(F.avg(F.col("y") - F.col("effect")).alias("effect"), F.count("*").alias("products"))
-        )
+        mean_residual = F.avg(F.col("y") - F.col("effect"))
+        return effects(join_skewed(listings, fixed, [fixed_key]), key, mean_residual)
 
-    campaigns = listings.groupBy("api_id").agg(F.lit(0.0).alias("effect"), F.count("*").alias("products"))
+    campaigns = effects(listings, "api_id", F.lit(0.0))
     for sweep in range(sweeps):
         if sweep and sweep % _SWEEPS_PER_PLAN == 0:
             campaigns = materialize(campaigns)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from priceloom.functions import records as record
 from priceloom.functions.dates import time_slot
-from priceloom.marketplace import TARIFFS
 from priceloom.operators.joins import join_skewed, union_all
 from priceloom.operators.ordering import value_before
+from priceloom.operators.reductions import fetched_prices, fetched_quotes
 from priceloom.operators.snapshot import fold_offers
 from priceloom.schemas import FETCH, OFFER, PRODUCT, RECORD, SCAN, VALUE_COLUMNS
 from priceloom.workspace import checkpoint, materialize
@@ -44,10 +44,12 @@ def orphan_records(records: DataFrame, products: DataFrame) -> DataFrame:
     kind = (
         F.when(~F.col("valid"), "invalid")
         .when(F.col("offer_id").isNull(), "outside_catalog")
-        .when((F.col("feed") == TARIFFS.name) & (F.col("shop_sku") != F.col("offer_id")), "other_offer")
+        .when(F.col("shop_sku") != F.col("offer_id"), "other_offer")
         .otherwise("matched")
     )
-    counts = (F.sum(F.when(kind == name, F.col("records")).otherwise(0)).alias(name) for name in _CLASSES)
+    counts = (
+        F.sum(F.when(kind == name, F.col("records")).otherwise(0)).alias(name) for name in _CLASSES
+    )
     return (
         join_skewed(tallies, products, PRODUCT, "left")
         .groupBy(*SCAN)
@@ -63,15 +65,8 @@ def recommendation_as_of(
     Prices and quotes are merged on one time line, quotes first on a tie, and each price takes
     the last quote before it. No price is ever paired with more than one quote.
     """
-    event = [*RECORD, record.product_id(), "fetched_at"]
-    priced = prices.where(record.names_product() & F.col("price.value").isNotNull()).select(
-        *event, F.col("price.value").alias("price"), F.lit(True).alias("is_price")
-    )
-    quoted = (
-        suggestions.where(record.names_product())
-        .select(*event, record.recommended_price(), F.lit(False).alias("is_price"))
-        .dropna(subset="recommended_price")
-    )
+    priced = fetched_prices(prices).withColumn("is_price", F.lit(True))
+    quoted = fetched_quotes(suggestions).withColumn("is_price", F.lit(False))
     time_line = value_before(
         union_all(priced, quoted).distinct(),
         "quote",

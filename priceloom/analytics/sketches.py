@@ -33,11 +33,12 @@ def daily_sketches(history: DataFrame) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Distinct products and listings per day, per week and overall, from daily sketches alone."""
-    periods = F.create_map(
-        *(F.lit("day"), "date"), *(F.lit("week"), week_start("date")), *(F.lit("all"), F.lit(None))
+    periods = F.map_from_arrays(
+        F.lit(["day", "week", "all"]), F.array("date", week_start("date"), F.lit(None))
     )
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("products", "listings")
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+        for name in ("products", "listings")
     )
     return (
         sketches.select("*", F.explode(periods).alias("period", "start"))

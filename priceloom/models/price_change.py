@@ -31,10 +31,12 @@ def predict_price_changes(history: DataFrame, scoring_days: int = SCORING_DAYS)
 
     base_rate = training.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0.0, 1.0):
-        scored = unseen.withColumn("probability", F.lit(_PRIOR_RATE if base_rate is None else base_rate))
+        constant = _PRIOR_RATE if base_rate is None else base_rate
+        scored = unseen.withColumn("probability", F.lit(constant))
     else:
         model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
-        scored = model.transform(unseen).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        of_change = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(unseen).withColumn("probability", of_change)
     rows = checkpoint(scored.select(*LISTING_DAY, "changed", "probability"))
     return Scored(rows, _ranking_quality(rows))
 

@@ -16,7 +16,9 @@ def pricing_shares(history: DataFrame) -> DataFrame:
     """Per campaign, the shares of priced rows that changed, were discounted or were too dear."""
     changed = F.col("price") != F.lag("price").over(listing_days())
     habits = (F.col("changed"), is_discounted(), is_above_recommended())
-    shares = ((F.count_if(habit) / F.count("*")).alias(name) for name, habit in zip(_SHARES, habits))
+    shares = (
+        (F.count_if(habit) / F.count("*")).alias(name) for name, habit in zip(_SHARES, habits)
+    )
     return priced_rows(history).withColumn("changed", changed).groupBy("api_id").agg(*shares)
 
 

@@ -23,12 +23,13 @@ def shared_key_links(holdings: DataFrame, node: str, key: Sequence[str]) -> Data
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For every ``node`` with a link to an ``other``, the lowest node of its group: ``group_id``."""
+    """For every ``node`` linked to an ``other``, the lowest node of its group: ``group_id``."""
     merges: list[DataFrame] = []
     remaining = _stored_links(links)
     while not remaining.isEmpty():
-        merges.append(_merge_targets(remaining, seed=len(merges)))
-        remaining = _stored_links(_follow(_follow(remaining, "node", merges[-1]), "other", merges[-1]))
+        targets = _merge_targets(remaining, seed=len(merges))
+        remaining = _stored_links(_follow(_follow(remaining, "node", targets), "other", targets))
+        merges.append(targets)
     if not merges:
         return remaining.withColumnRenamed("other", "group_id")
 

@@ -45,7 +45,7 @@ def latest_prices(history: DataFrame) -> DataFrame:
 
 
 def compact(history: DataFrame) -> DataFrame:
-    """The current rows, with how many ``versions`` each had and whether those were ``conflicting``."""
+    """The current rows, each with its number of ``versions`` and whether those conflict."""
     content = F.struct(*_STORED_VALUES)
     return (
         history.groupBy(*LISTING_DAY)

@@ -6,19 +6,31 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_IMPOSSIBLE_HASH = 2**32
+
 
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys in ``rows`` adaptive execution is always free to split.
+    """An inner, left, semi or anti equi-join that never leaves a hot key of ``rows`` to one task.
+
+    Adaptive execution broadcasts ``lookup`` if it measures small, and otherwise splits oversized
+    partitions. A plain join can lose that protection in two ways, and this one rules out both:
 
-    Spark broadcasts ``lookup`` if it measures small, and otherwise splits oversized partitions.
-    It declines to split, though, when a side arrives already partitioned by the key, as any
-    per-key aggregate does, or when the next step would reuse that partitioning. Joining on the
-    key's hash as well rules out both, and matches exactly the same rows.
+    * Nothing is split if a side arrives partitioned by the key, as any per-key aggregate does, or
+      if the next step reuses that partitioning. So the join is on derived keys.
+    * If ``lookup`` turns out empty, the join is dropped but the lopsided shuffle before it stays.
+      So a join that keeps unmatched rows gets one more lookup row, which matches nothing.
     """
-    tag = {"_key_hash": F.hash(*on)}
-    return rows.withColumns(tag).join(lookup.withColumns(tag), [*on, *tag], how).drop(*tag)
+    theirs = {name: f"_their_{name}" for name in on}
+    key_hash = F.hash(*on).cast("bigint")
+    lookup = lookup.dropna(subset=list(on)).withColumn("_hash", key_hash).withColumnsRenamed(theirs)
+    if how in ("left", "left_anti"):
+        filler = rows.sparkSession.range(_IMPOSSIBLE_HASH, _IMPOSSIBLE_HASH + 1, numPartitions=1)
+        lookup = union_all(lookup, filler.toDF("_hash"))
+    same_key = [F.col(own).eqNullSafe(F.col(other)) for own, other in theirs.items()]
+    joined = rows.join(lookup, [key_hash == F.col("_hash"), *same_key], how)
+    return joined.drop("_hash", *theirs.values())
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

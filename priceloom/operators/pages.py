@@ -11,7 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.json import evaluated_once, parse_object_sql
-from priceloom.marketplace import CATALOG, ERROR, FEEDS, PRICES, READY, SUGGESTIONS, TARIFFS, Feed
+from priceloom.marketplace import (
+    CATALOG,
+    ERROR,
+    FEEDS,
+    PAGED_FEEDS,
+    PRICES,
+    READY,
+    SUGGESTIONS,
+    TARIFFS,
+    Feed,
+)
 from priceloom.operators.joins import join_skewed
 from priceloom.schemas import PAGE, RECORD_FIELDS, SCAN
 from priceloom.workspace import checkpoint, materialize
@@ -52,7 +62,9 @@ _RECORD_SQL = {
         ) END""",
     },
     SUGGESTIONS: {"market_sku": "item.marketSku", "price_suggestion": "item.priceSuggestion"},
-    TARIFFS: {"shop_sku": "item.shopSku", "market_sku": "item.marketSku", "tariffs": "item.tariffs"},
+    TARIFFS: {
+        "shop_sku": "item.shopSku", "market_sku": "item.marketSku", "tariffs": "item.tariffs"
+    },
 }
 
 
@@ -110,10 +122,13 @@ def parse_pages(
     Adds ``outcome`` and ``is_object`` (the body is one complete JSON object). Good responses also
     get ``records``, ``next_token`` and, on request, ``entries``: their records, typed.
     """
-    envelopes = (F.when(F.col("feed") == feed.name, _envelope(feed, with_entries)) for feed in feeds)
+    envelopes = (
+        F.when(F.col("feed") == feed.name, _envelope(feed, with_entries)) for feed in feeds
+    )
     envelope = F.col("_envelope")
+    unanswered = F.col("transport_error").isNotNull() | F.col("http_status").isNull()
     outcome = (
-        F.when(F.col("transport_error").isNotNull() | F.col("http_status").isNull(), TRANSPORT_ERROR)
+        F.when(unanswered, TRANSPORT_ERROR)
         .when(F.col("http_status") >= 400, HTTP_ERROR)
         .when(envelope["status"] == ERROR, API_ERROR)
         .when(envelope["whole"], OK)
@@ -129,14 +144,10 @@ def parse_pages(
     )
 
 
-def _mark_usable(parsed: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Add ``reached`` and ``usable``, given the cursors of the same pages in ``envelopes``.
-
-    A scan ends at its first page without a cursor. That is a minimum rather than a window, and
-    only the rare scans with pages behind their end take part in the join.
-    """
-    ends = (
-        of_feeds(envelopes, [feed for feed in FEEDS if feed.paged])
+def _early_ends(parsed: DataFrame) -> DataFrame:
+    """The rare scans with pages behind their end, which is their first page without a cursor."""
+    return (
+        of_feeds(parsed, PAGED_FEEDS)
         .groupBy(*SCAN)
         .agg(
             F.min(F.when(F.col("next_token").isNull(), F.col("page_no"))).alias("_end"),
@@ -145,9 +156,17 @@ def _mark_usable(parsed: DataFrame, envelopes: DataFrame) -> DataFrame:
         .where(F.col("_last") > F.col("_end"))
         .drop("_last")
     )
+
+
+def _mark_usable(parsed: DataFrame, early_ends: DataFrame) -> DataFrame:
+    """Add ``reached`` and ``usable``.
+
+    Stored ``early_ends`` have a known size. While they are few, Spark broadcasts them and the
+    pages are not shuffled at all.
+    """
     reached = F.col("_end").isNull() | (F.col("page_no") <= F.col("_end"))
     return (
-        join_skewed(parsed, ends, SCAN, "left")
+        join_skewed(parsed, early_ends, SCAN, "left")
         .withColumns({"reached": reached, "usable": reached & (F.col("outcome") == OK)})
         .drop("_end")
     )
@@ -160,13 +179,13 @@ def _distinct_pages(parsed: DataFrame) -> DataFrame:
 def assess_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One narrow row per distinct response: its outcome, and whether a snapshot may use it."""
     parsed = checkpoint(_distinct_pages(parse_pages(pages, feeds)))
-    return _mark_usable(parsed, parsed)
+    return _mark_usable(parsed, _early_ends(parsed))
 
 
 def decode_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """``assess_pages`` with the typed ``entries``, stored so that many readers share one parse."""
     parsed = materialize(_distinct_pages(parse_pages(pages, feeds, with_entries=True)))
-    return _mark_usable(parsed, parsed)
+    return _mark_usable(parsed, materialize(_early_ends(parsed)))
 
 
 def is_failure() -> Column:
@@ -186,7 +205,7 @@ def page_records(decoded: DataFrame, *carried: str) -> DataFrame:
 def usable_records(
     pages: DataFrame, feeds: Sequence[Feed] = FEEDS, distinct: bool = True
 ) -> DataFrame:
-    """``page_records`` as one lazy plan that stores nothing, for a single reader.
+    """``page_records`` for a single reader: cursors are read first, and records never stored.
 
     A reader to which repeats make no difference saves a shuffle with ``distinct=False``.
     """
@@ -194,5 +213,6 @@ def usable_records(
     if distinct:
         parsed = _distinct_pages(parsed)
     if paged := [feed for feed in feeds if feed.paged]:
-        return page_records(_mark_usable(parsed, parse_pages(pages, paged)))
+        early_ends = materialize(_early_ends(parse_pages(pages, paged)))
+        return page_records(_mark_usable(parsed, early_ends))
     return page_records(parsed.withColumn("usable", F.lit(True)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions import records as record
 from priceloom.marketplace import DEFAULT_RULES, Rules
-from priceloom.schemas import OFFER, PRODUCT
+from priceloom.schemas import OFFER, PRODUCT, RECORD
 
 _KEY_NAMES = {"market_sku": "product_id", "shop_sku": "offer_id"}
 
@@ -37,6 +37,19 @@ def dedup_products(catalog: DataFrame) -> DataFrame:
     return _first_offers(_listed_entries(catalog).distinct())
 
 
+def fetched_prices(prices: DataFrame) -> DataFrame:
+    """The price records that give a product a ``price``, as timed events."""
+    event = [*RECORD, record.product_id(), "fetched_at", F.col("price.value").alias("price")]
+    return prices.where(record.names_product()).select(*event).where(F.col("price").isNotNull())
+
+
+def fetched_quotes(suggestions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The suggestion records that give a product a ``recommended_price``, as timed events."""
+    event = [*RECORD, record.product_id(), "fetched_at", record.recommended_price(rules)]
+    quoted = suggestions.where(record.names_product()).select(*event)
+    return quoted.where(F.col("recommended_price").isNotNull())
+
+
 def last_prices(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each product's last price and old price, separately, and the VAT of its last record.
 
@@ -86,7 +99,9 @@ def pivot_tariffs(tariffs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def enrich_prices(products: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def enrich_prices(
+    products: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add price, old price and VAT to ``products``, null where the feed has none."""
     return products.join(last_prices(prices, rules).drop("records"), list(PRODUCT), "left")
 

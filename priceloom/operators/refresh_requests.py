@@ -69,7 +69,9 @@ def refused_requests(validated: DataFrame) -> DataFrame:
 def _accounts_of_named_tenants(validated: DataFrame, claims: DataFrame) -> DataFrame:
     """Each tenant's own winners are found once; a request only settles ties between tenants."""
     lowest = F.min("account_id").alias("account_id")
-    named = validated.select("request_id", "received_at", F.explode("client_ids").alias("client_id"))
+    named = validated.select(
+        "request_id", "received_at", F.explode("client_ids").alias("client_id")
+    )
     return (
         named.join(claims.groupBy("client_id", "claim").agg(lowest), "client_id")
         .groupBy("request_id", "received_at", "claim")

@@ -76,11 +76,9 @@ def catalog_states(decoded: DataFrame) -> DataFrame:
     """Per run and account with responses, the ``cause`` of having no product; null if it has."""
     is_catalog = F.col("feed") == CATALOG.name
     usable = is_catalog & F.col("usable")
-    keyed = F.zip_with(
-        "entries.market_sku", "entries.shop_sku", lambda one, other: one.isNotNull() & other.isNotNull()
-    )
+    has_product = F.exists("entries", lambda e: e.market_sku.isNotNull() & e.shop_sku.isNotNull())
     cause = (
-        F.when(F.bool_or(usable & F.array_contains(keyed, True)), None)
+        F.when(F.bool_or(usable & has_product), None)
         .when(~F.bool_or(is_catalog), "not_fetched")
         .when(F.bool_or(is_catalog & pages.is_failure()), "failed")
         .when(F.bool_or(usable & (F.col("records") > 0)), "bad_entries")

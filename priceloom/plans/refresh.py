@@ -117,7 +117,9 @@ def refresh_on_demand(
     validated = checkpoint(validate_requests(tables.requests if requests is None else requests))
     store.set_aside(validated)
     served = validated.join(runs, "request_id", "left_semi")
-    selection = resolve_requests(served, tables.accounts, tables.attributes).join(runs, "request_id")
+    selection = resolve_requests(
+        served, tables.accounts, tables.attributes
+    ).join(runs, "request_id")
     store_snapshots(tables.pages, runs, selection, store, strict=strict, rules=rules)
     return store
 

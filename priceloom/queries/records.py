@@ -60,7 +60,9 @@ def suggestion_requests(
     return requests.select(*FETCH, "batch_no", F.col("asked").alias("products"), "body")
 
 
-def tariff_requests(spark: SparkSession, data_dir: str, batch_size: int = TARIFFS.size) -> DataFrame:
+def tariff_requests(
+    spark: SparkSession, data_dir: str, batch_size: int = TARIFFS.size
+) -> DataFrame:
     """Each account's kept offers packed into request bodies for the tariff lookup."""
     requests = batching.tariff_requests(_products(Tables(spark, data_dir)), batch_size)
     renamed = requests.withColumnsRenamed({"asked": "offers", "keys": "offer_ids"})

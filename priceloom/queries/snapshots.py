@@ -8,7 +8,11 @@ from priceloom.marketplace import PAGED_FEEDS
 from priceloom.operators import rejects
 from priceloom.operators.accounts import ALL, Selector, account_campaigns
 from priceloom.operators.pages import decode_pages, page_records
-from priceloom.operators.snapshot import published_columns, snapshot_from_pages, snapshot_from_records
+from priceloom.operators.snapshot import (
+    published_columns,
+    snapshot_from_pages,
+    snapshot_from_records,
+)
 from priceloom.plans import maintenance, refresh
 from priceloom.schemas import FETCH, SNAPSHOT_COLUMNS
 from priceloom.sinks.payloads import FolderSender, publish

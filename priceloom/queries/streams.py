@@ -18,7 +18,9 @@ def stream_incremental_snapshots(
     return published_columns(stored)
 
 
-def stream_land_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_land_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land each response exactly once, by feed or in quarantine; one row per stored response."""
     stored = pages.land_pages(Tables(spark, data_dir), output_folder(spark, output_dir))
     body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")

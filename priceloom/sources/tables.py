@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from priceloom.marketplace import CATALOG, FEEDS, PRICES, SUGGESTIONS, TARIFFS, Feed
 from priceloom.operators.joins import union_all
-from priceloom.schemas import LISTING, PAGE, RECORD_FIELDS, TABLES
+from priceloom.schemas import FETCH, LISTING, PAGE, RECORD_FIELDS, TABLES
 from priceloom.workspace import Files
 
 RECORD_TABLES = {
@@ -83,7 +83,7 @@ class Tables:
 
     def feed(self, feed: Feed) -> DataFrame:
         """The typed records of one feed."""
-        return self.read(RECORD_TABLES[feed])
+        return self._spread(RECORD_TABLES[feed], (*FETCH, "market_sku"))
 
     def records(self, *feeds: Feed) -> DataFrame:
         """The typed records of some feeds, by default all, in one table with a ``feed`` column."""

@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions import records as record
 from priceloom.functions.dates import local_date, time_slot
 from priceloom.operators.joins import join_skewed, union_all
 from priceloom.operators.ordering import value_before
+from priceloom.operators.reductions import fetched_prices
 from priceloom.schemas import RECORD
 from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
@@ -51,11 +51,7 @@ def raise_alerts(tables: Tables, output_dir: str, one_part_in: int = 10) -> Data
         log.append(prices)
         last_fetched.merge(_newest(prices), lambda stored, new: _newest(stored.unionByName(new)))
 
-    fetched = (
-        tables.stream("price_records")
-        .where(record.names_product() & (F.col("price.value") > 0))
-        .select(*RECORD, record.product_id(), "fetched_at", F.col("price.value").alias("price"))
-    )
+    fetched = fetched_prices(tables.stream("price_records")).where(F.col("price") > 0)
     for_each_batch(fetched, take_in, f"{output_dir}/progress/price_alerts")
     return alerts.read().dropna(subset="direction").drop("date")
 
@@ -97,11 +93,7 @@ def _compare(prices: DataFrame, one_part_in: int) -> DataFrame:
 
 def _revise(stored: DataFrame, compared: DataFrame) -> DataFrame:
     """A comparison replaces the stored alert of its record, and is added only if it alerts."""
-    fresh = F.col("fresh")
-    return (
-        union_all(stored.withColumn("fresh", F.lit(False)), compared.withColumn("fresh", F.lit(True)))
-        .groupBy(*RECORD)
-        .agg(F.max_by(F.struct(*stored.columns), fresh).alias("row"), F.bool_and(fresh).alias("new"))
-        .where(~F.col("new") | F.col("row.direction").isNotNull())
-        .select("row.*")
-    )
+    record = list(RECORD)
+    revised = compared.join(stored.select(*record, F.lit(True).alias("alerted")), record, "left")
+    noteworthy = revised.where(F.col("alerted") | F.col("direction").isNotNull()).drop("alerted")
+    return stored.join(compared, record, "left_anti").unionByName(noteworthy)

@@ -9,10 +9,11 @@ from priceloom.functions import records as record
 from priceloom.functions.numbers import hash_bucket
 from priceloom.functions.prices import is_above_recommended, price_ratio
 from priceloom.marketplace import DEFAULT_RULES, Rules
+from priceloom.operators.reductions import fetched_prices, fetched_quotes
 from priceloom.schemas import FETCH, PRODUCT, RECORD
 from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
-from priceloom.streaming.runner import append_to_table, for_each_batch
+from priceloom.streaming.runner import append_to_table, for_each_batch, without_repeats
 
 _LATEST_PRICES = (
     "account_id BIGINT, product_id BIGINT, price DOUBLE, old_price DOUBLE, vat DOUBLE, "
@@ -62,20 +63,15 @@ def match_recommendations(
     A stream join cannot split a hot key by itself. So a product's prices are dealt into ``lanes``
     and its suggestions go to each lane; the number must stay the same across restarts.
     """
+    priced = fetched_prices(tables.stream("price_records")).where(F.col("price") > 0)
+    quoted = fetched_quotes(tables.stream("suggestion_records"), rules)
     prices = (
-        tables.stream("price_records")
-        .where(record.names_product() & (F.col("price.value") > 0))
-        .select(*RECORD, "fetched_at", record.product_id(), F.col("price.value").alias("price"))
-        .dropDuplicates(list(RECORD))
+        without_repeats(priced, RECORD)
         .withColumn("lane", hash_bucket(lanes, "seq"))
         .withColumnsRenamed({"seq": "price_seq", "fetched_at": "priced_at"})
     )
     suggestions = (
-        tables.stream("suggestion_records")
-        .where(record.names_product())
-        .select(*RECORD, "fetched_at", record.product_id(), record.recommended_price(rules))
-        .where(F.col("recommended_price") > 0)
-        .dropDuplicates(list(RECORD))
+        without_repeats(quoted.where(F.col("recommended_price") > 0), RECORD)
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         .withColumnsRenamed({"seq": "suggestion_seq", "fetched_at": "suggested_at"})
     )

@@ -10,7 +10,7 @@ from priceloom.operators.refresh_requests import parse_requests, resolve_request
 from priceloom.plans.refresh import Store
 from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
-from priceloom.streaming.runner import for_each_batch
+from priceloom.streaming.runner import for_each_batch, without_repeats
 from priceloom.workspace import checkpoint
 
 BURST_GAP = timedelta(seconds=300)
@@ -46,7 +46,9 @@ def queue_accounts(tables: Tables, output_dir: str) -> DataFrame:
         log.append(asked)
         queue.upsert(_queue_entries(log.read_around(asked)), ["account_id", "date"])
 
-    for_each_batch(tables.stream("refresh_requests"), enqueue, f"{output_dir}/progress/refresh_queue")
+    for_each_batch(
+        tables.stream("refresh_requests"), enqueue, f"{output_dir}/progress/refresh_queue"
+    )
     return queue.read()
 
 
@@ -77,9 +79,11 @@ def track_bursts(tables: Tables, output_dir: str, gap: timedelta = BURST_GAP) ->
     )
     received = F.col("received_at")
     slots = (
-        parse_requests(tables.stream("refresh_requests").dropDuplicates(["request_id"]))
+        parse_requests(without_repeats(tables.stream("refresh_requests"), ["request_id"]))
         .select(F.explode("client_ids").alias("client_id"), received)
-        .groupBy("client_id", local_date(received).alias("date"), time_slot(received, gap).alias("slot"))
+        .groupBy(
+            "client_id", local_date(received).alias("date"), time_slot(received, gap).alias("slot")
+        )
         .agg(
             F.min(received).alias("first_at"),
             F.max(received).alias("last_at"),

@@ -5,8 +5,10 @@ take only new files. No job sets a watermark: a late row is never dropped, so st
 every key, in RocksDB unless the session names another state store.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +16,22 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, across all batches.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so a flood of copies of one row would meet
+    in one task. Copies are therefore thinned out first, within each block of rows as it is read.
+    """
+
+    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            places = pa.table(block.select(keys)).append_column("_at", [np.arange(len(block))])
+            first = places.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+            yield block.take(first["_at_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], progress: str) -> None:
     """Hand each batch of new or changed rows to ``apply``, which must tolerate a repeat."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))

@@ -92,8 +92,12 @@ class _Dice(Random):
         choices = {3: ["", *"tuvwxyzTUVWXYZ"], 4: ["", *"abcdefgAB"], 5: _CAMPAIGNS, 9: ["note"]}
         for account in [*_ACCOUNTS, 99]:
             for attribute, options in choices.items():
-                for value in self.sample([None, *options], self.choice([0, 1, 1, 1, 1, 1, 1, 2, 2])):
-                    yield {"account_id": account, "attribute_id": attribute, "attribute_value": value}
+                for value in self.sample(
+                    [None, *options], self.choice([0, 1, 1, 1, 1, 1, 1, 2, 2])
+                ):
+                    yield {
+                        "account_id": account, "attribute_id": attribute, "attribute_value": value
+                    }
 
     def requests(self):
         bodies = [json.dumps({"client_id": selector}) for selector in _SELECTORS * 2]
@@ -141,7 +145,13 @@ class _Dice(Random):
     def records(self, make):
         places = [-9000, -1, *range(12), 8191, 8192, 10**6, 2**63 - 1]
         return self.repeat_some(
-            {"run_id": run, "account_id": account, "seq": seq, "fetched_at": self.moment(), **make()}
+            {
+                "run_id": run,
+                "account_id": account,
+                "seq": seq,
+                "fetched_at": self.moment(),
+                **make(),
+            }
             for run in _RUNS
             for account in _ACCOUNTS
             for seq in self.sample(places, self.choice([0, 1, 6, 12]))
@@ -154,7 +164,9 @@ class _Dice(Random):
             fields = {"offer": {"shopSku": self.offer()}, "mapping": {"marketSku": product}}
         elif feed == "prices":
             value, base = self.choices(_AMOUNTS, k=2)
-            price = {"value": value, "discountBase": base, "vat": self.choice(_VAT_CODES), "x": [{}]}
+            price = {
+                "value": value, "discountBase": base, "vat": self.choice(_VAT_CODES), "x": [{}]
+            }
             kept = self.sample(sorted(price), self.randint(0, 4))
             fields = {"marketSku": product, "price": {key: price[key] for key in kept}}
         elif feed == "suggestions":

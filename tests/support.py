@@ -25,7 +25,7 @@ def _arrow_table(name, rows):
 
 
 def write_tables(folder, **tables):
-    """Add one file to each named table in ``folder``; the other tables exist but stay as they are."""
+    """Add one file to each named table in ``folder``; missing tables are created empty."""
     for name in TABLES:
         directory = Path(folder, f"{name}.parquet")
         if name in tables or not directory.exists():
@@ -118,7 +118,9 @@ def entry(offer_id, product_id):
 def priced_pages(prices, **other):
     """A whole catalog and price scan for a dict of prices by product."""
     entries = [entry(f"offer-{product}", product) for product in prices]
-    offers = [{"marketSku": product, "price": {"value": value}} for product, value in prices.items()]
+    offers = [
+        {"marketSku": product, "price": {"value": value}} for product, value in prices.items()
+    ]
     return [
         page("catalog", 0, body("catalog", entries), **other),
         page("prices", 0, body("prices", offers), **other),

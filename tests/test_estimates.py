@@ -64,7 +64,9 @@ def test_quantiles_are_real_values_near_their_rank(history, current):
             measures[row.date, "buybox_ratio"].append(row.price / row.recommended_price)
     found = values(sketches.price_quantiles(history))
     assert [row[:3] for row in found] == [
-        (*measure, percentile) for measure in sorted(measures) for percentile in sketches.PERCENTILES
+        (*measure, percentile)
+        for measure in sorted(measures)
+        for percentile in sketches.PERCENTILES
     ]
     for date, measure, percentile, count, estimate in found:
         exact = sorted(measures[date, measure])
@@ -90,7 +92,9 @@ def test_popular_products_among_far_more_than_the_summary_holds(spark):
 def test_recommended_prices_beat_the_plain_price_without_seeing_the_answer(history, current):
     scored = estimate_recommended_prices(history)
     rows = by_listing_day(scored.rows)
-    error, plain = (np.log(rows[n] / rows.recommended_price).abs().mean() for n in ("estimate", "price"))
+    error, plain = (
+        np.log(rows[n] / rows.recommended_price).abs().mean() for n in ("estimate", "price")
+    )
     assert rows.index.equals(last_week(current, current.price > 0).index)
     assert np.isfinite(np.log(rows.estimate)).all() and error < 0.2 * plain
     assert scored.report.first()[1:] == pytest.approx((error, plain))
@@ -106,7 +110,9 @@ def test_price_changes_are_ranked_well_without_seeing_the_future(history, curren
     scored = predict_price_changes(history)
     rows = by_listing_day(scored.rows)
     prices = last_week(current, current.price.notna()).price.to_dict()
-    tomorrow = {(*listing, date - timedelta(1)): price for (*listing, date), price in prices.items()}
+    tomorrow = {
+        (*listing, date - timedelta(1)): price for (*listing, date), price in prices.items()
+    }
     labels = {key: tomorrow[key] != prices[key] if key in tomorrow else None for key in prices}
     assert rows.changed.to_dict() == labels and rows.probability.between(0, 1).all()
 
@@ -136,7 +142,8 @@ def test_four_styles_explain_most_of_the_differences(history, current):
     within = ((shares - shares.groupby(found.cluster).transform("mean")) ** 2).to_numpy().sum()
     assert np.allclose(found[shares.columns], shares)
     assert within <= 0.3 * ((shares - shares.mean()) ** 2).to_numpy().sum()
-    assert dict(values(scored.report, "cluster", "campaigns")) == found.cluster.value_counts().to_dict()
+    sizes = found.cluster.value_counts().to_dict()
+    assert dict(values(scored.report, "cluster", "campaigns")) == sizes
 
 
 def test_models_cope_without_anything_to_learn_from(spark):

@@ -14,6 +14,7 @@ from tests.support import physical_plan, settings, values
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -36,13 +37,35 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, lopsided, how):
     with settings(spark, SMALL_CLUSTER):
         plain, split = (
             joined.groupBy("key").agg(F.sum("id"), F.max(joined.columns[-1]))
-            for joined in (lopsided.join(lookup, "key", how), join_skewed(lopsided, lookup, ["key"], how))
+            for joined in (
+                lopsided.join(lookup, "key", how), join_skewed(lopsided, lookup, ["key"], how)
+            )
         )
         assert sorted(split.collect()) == sorted(plain.collect())
     assert "skew=true" in physical_plan(split)
     assert "skew=true" not in physical_plan(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_hot_key_is_split_even_if_the_lookup_turns_out_empty(spark, lopsided, how):
+    nothing = lopsided.groupBy("key").count().where("count < 0")
+    with settings(spark, SMALL_CLUSTER):
+        joined = join_skewed(lopsided, nothing, ["key"], how)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+    sizes = [size for _, size, _ in tasks]
+    assert max(sizes) < sum(sizes) / 4 == lopsided.count() / 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_null_keys_match_nothing_as_in_a_plain_join(spark, how):
+    rows = spark.createDataFrame([(None, None), (1, None), (1, 2), (0, 0)], "a INT, b INT")
+    lookup = spark.createDataFrame(
+        [(None, None, 1), (1, None, 2), (1, 2, 3)], "a INT, b INT, c INT"
+    )
+    keys = ["a", "b"]
+    assert values(join_skewed(rows, lookup, keys, how)) == values(rows.join(lookup, keys, how))
+
+
 @pytest.mark.parametrize("width", [1, 1000, 10**6])
 def test_blocks_agree_with_a_plain_window(lopsided, width):
     blocks = {"keys": ["key"], "order": ["id"], "block": F.floor(F.col("id") / width)}

@@ -55,7 +55,9 @@ def test_a_scan_ends_where_a_lookup_goes_on(spark, feed, middle, usable):
 def test_catalog_positions_do_not_depend_on_page_size(spark):
     entries = [entry("a", 1), entry("b", "2"), None, {"offer": {"shopSku": ""}}, entry("", 0)]
     pages = [
-        page("catalog", 100 * start, body("catalog", entries[start : start + size], "on"), run_id=run)
+        page(
+            "catalog", 100 * start, body("catalog", entries[start : start + size], "on"), run_id=run
+        )
         for run, size in (("small", 1), ("large", 3))
         for start in range(0, len(entries), size)
     ]

@@ -4,7 +4,16 @@ import pytest
 
 from priceloom.cli import main
 from priceloom.plans.refresh import Store
-from tests.support import NOON, account_tables, body, manifest, page, priced_pages, values, write_tables
+from tests.support import (
+    NOON,
+    account_tables,
+    body,
+    manifest,
+    page,
+    priced_pages,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")

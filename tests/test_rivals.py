@@ -17,7 +17,9 @@ def market(spark, tmp_path_factory):
     """Catalogs with bestsellers, a long tail, exact copies and near copies."""
     dice = Random(11)
     popularity = [1 / rank for rank in range(1, 201)]
-    catalogs = [set(dice.choices(range(200), popularity, k=dice.randint(1, 20))) for _ in range(150)]
+    catalogs = [
+        set(dice.choices(range(200), popularity, k=dice.randint(1, 20))) for _ in range(150)
+    ]
     catalogs += [set(range(1, 9))] * 9 + dice.sample(catalogs, 20)
     catalogs += [{n for n in catalog if dice.random() < 0.7} for catalog in catalogs[:120]]
     dice.shuffle(catalogs)
@@ -30,7 +32,9 @@ def market(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(("staple_sellers", "max_staples"), [(32, 8), (0, 3), (5, 1), (1000, 8)])
-def test_competitors_are_exact_whatever_counts_as_a_staple(spark, market, staple_sellers, max_staples):
+def test_competitors_are_exact_whatever_counts_as_a_staple(
+    spark, market, staple_sellers, max_staples
+):
     found = top_competitors(Tables(spark, market).history, 5, staple_sellers, max_staples)
     assert_same_rows(found.toArrow(), run_sql(load_sql("top_competitors"), market))
 
@@ -39,7 +43,9 @@ def test_competitors_are_exact_whatever_counts_as_a_staple(spark, market, staple
 def test_similar_catalogs_are_right_and_nearly_all_found(spark, request, tables):
     folder = request.getfixturevalue(tables)
     found = values(similar_catalogs(Tables(spark, folder).history))
-    expected = {tuple(row.values()) for row in run_sql(load_sql("similar_catalogs"), folder).to_pylist()}
+    expected = {
+        tuple(row.values()) for row in run_sql(load_sql("similar_catalogs"), folder).to_pylist()
+    }
     assert {pair for pair in expected if pair[-1] == 1} <= set(found) <= expected
     assert len(found) == len(set(found)) >= 0.97 * len(expected) > 0
 
@@ -52,7 +58,9 @@ def test_a_product_that_everybody_sells_does_not_pair_everybody(spark):
         .withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(campaigns))))
         .repartition(8)
         .withColumn("api_id", F.format_string("%06d", "n"))
-        .withColumn("product_id", F.expr("explode(array(1L, 4 * n, 4 * n + 1, 4 * n + 2, 4 * n + 3))"))
+        .withColumn(
+            "product_id", F.expr("explode(array(1L, 4 * n, 4 * n + 1, 4 * n + 2, 4 * n + 3))")
+        )
     )
     rivals = top_competitors(history).groupBy("rival_api_id").count()
     assert values(rivals) == [(f"{n:06}", campaigns - 1) for n in range(1, 6)] + [("000006", 5)]

@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
-from priceloom.marketplace import FEES, Rules
+from priceloom.marketplace import FEEDS, FEES, Rules
 from priceloom.operators.accounts import account_campaigns
 from priceloom.operators.snapshot import snapshot_from_pages
 from priceloom.queries.snapshots import (
@@ -31,7 +31,9 @@ def price(product, **fields):
 
 
 def suggestion(product, *items):
-    return {"marketSku": product, "priceSuggestion": [dict(zip(("type", "price"), i)) for i in items]}
+    return {
+        "marketSku": product, "priceSuggestion": [dict(zip(("type", "price"), i)) for i in items]
+    }
 
 
 def tariff(offer, product, *items):
@@ -76,7 +78,9 @@ PAGES = [
 
 def sellers(count):
     """Active accounts with credentials made up for the test."""
-    return account_tables(*((n, n, "Active", "t", f"app-{n}", f"900{n}") for n in range(1, count + 1)))
+    return account_tables(
+        *((n, n, "Active", "t", f"app-{n}", f"900{n}") for n in range(1, count + 1))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -108,18 +112,23 @@ def test_rules_can_be_replaced(spark, worked_example):
         time_zone="UTC",
     )
     tables = Tables(spark, worked_example)
-    rows = snapshot_from_pages(tables.pages, tables.runs, account_campaigns(tables.attributes), rules)
+    rows = snapshot_from_pages(
+        tables.pages, tables.runs, account_campaigns(tables.attributes), rules
+    )
     changed = ("vat", "recommended_price", "equering_cost", "shop_id", "date")
     assert values(rows.where("product_id = 101"), *changed) == [(0.22, 1, 2, 5, date(2024, 1, 1))]
 
 
-def test_each_body_is_parsed_once_for_records_and_once_for_its_cursor(spark, worked_example):
+def test_bodies_are_parsed_once_and_reduced_before_the_first_shuffle(spark, worked_example):
     plan = physical_plan(price_snapshot(spark, worked_example))
-    assert plan.count("from_json(") == 4 + 2
-    assert "Window" not in plan
+    assert plan.count("from_json(") == len(FEEDS)
+    assert plan.count("Exchange hashpartitioning(run_id") == 2
+    assert "Window" not in plan and "SortMergeJoin" not in plan
 
 
-def test_strict_snapshots_drop_only_accounts_whose_data_is_not_understood(spark, tmp_path, output_dir):
+def test_strict_snapshots_drop_only_accounts_whose_data_is_not_understood(
+    spark, tmp_path, output_dir
+):
     pages = [
         *priced_pages({1: 10}, account_id=1),
         page("tariffs", 0, "<html>", account_id=1),

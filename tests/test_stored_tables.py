@@ -112,7 +112,9 @@ def test_sparse_rows_overwrite_only_what_they_hold(spark, output_dir):
     table = MergedHistory(spark, output_dir)
     table.import_history(frame(spark, "price_history", stored_rows(stored)))
     first_day = data_files(f"{output_dir}/date={MONDAY}")
-    table.merge_snapshots(run(spark, "r", 0, [("a", 1, 1, None), ("a", 2, 1, 0.0), ("a", 4, 1, 5.0)]))
+    table.merge_snapshots(
+        run(spark, "r", 0, [("a", 1, 1, None), ("a", 2, 1, 0.0), ("a", 4, 1, 5.0)])
+    )
 
     assert first_day and first_day == data_files(f"{output_dir}/date={MONDAY}")
     assert values(table.read(), "product_id", "price", "action") == [
@@ -130,7 +132,8 @@ def test_current_prices_do_not_depend_on_the_order_of_loads(spark, awkward_dir,
     table = CurrentPrices(spark, output_dir)
     for load in (recent, ~recent, ~recent):
         table.merge_load(history.where(load))
-    assert_same_rows(table.listings().toArrow(), run_sql(load_sql("merge_current_prices"), awkward_dir))
+    expected = run_sql(load_sql("merge_current_prices"), awkward_dir)
+    assert_same_rows(table.listings().toArrow(), expected)
 
 
 def test_a_stopped_backfill_goes_on_with_the_next_load(spark, awkward_dir, output_dir, monkeypatch):
@@ -142,4 +145,5 @@ def test_a_stopped_backfill_goes_on_with_the_next_load(spark, awkward_dir, outpu
     with pytest.raises(Stop):
         table.backfill(history, loads=3)
     table.backfill(history, loads=3)
-    assert_same_rows(table.listings().toArrow(), run_sql(load_sql("merge_current_prices"), awkward_dir))
+    expected = run_sql(load_sql("merge_current_prices"), awkward_dir)
+    assert_same_rows(table.listings().toArrow(), expected)

@@ -50,7 +50,9 @@ def interrupted_runs(spark, tmp_path_factory):
         return result.toArrow()
 
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLES}
+        return {
+            name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLES
+        }
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -63,7 +65,13 @@ def test_arrival_order_and_restarts_do_not_matter(interrupted_runs, awkward_dir,
 def test_a_late_price_withdraws_an_alert(spark, tmp_path, output_dir):
     def arrive(*prices):
         records = [
-            {"run_id": "r", "account_id": 1, "market_sku": 1, "seq": hour, "price": {"value": value}}
+            {
+                "run_id": "r",
+                "account_id": 1,
+                "market_sku": 1,
+                "seq": hour,
+                "price": {"value": value},
+            }
             | {"fetched_at": NOON.replace(hour=hour)}
             for hour, value in prices
         ]

@@ -37,10 +37,13 @@ def answer_with(monkeypatch):
 
 def test_a_call_carries_its_parameters_and_a_timeout(answer_with):
     calls = answer_with(200)
-    request = Request("GET", "/a.json", {"page_token": "x&y", "limit": 1}, {"Authorization": "secret"})
+    request = Request(
+        "GET", "/a.json", {"page_token": "x&y", "limit": 1}, {"Authorization": "secret"}
+    )
     assert TRANSPORT.send(request) == Response(200, "ответ")
     [(call, timeout)] = calls
-    assert (call.full_url, timeout) == ("https://market.invalid/v2/a.json?page_token=x%26y&limit=1", 5)
+    assert call.full_url == "https://market.invalid/v2/a.json?page_token=x%26y&limit=1"
+    assert timeout == 5
     assert call.unredirected_hdrs == {"Authorization": "secret"}
     assert "secret" not in repr(request)
 
