@@ -175,7 +175,7 @@ def recommendation_gap(history: DataFrame) -> DataFrame:
 
 def top_overpriced(history: DataFrame, count: int = 10) -> DataFrame:
     """The products furthest above their recommended price in each campaign's latest snapshot."""
-    latest = history.groupBy("api_id").agg(F.max("date").alias("date"))
+    latest = materialize(history.groupBy("api_id").agg(F.max("date").alias("date")))
     overpriced = (
         current_rows(join_skewed(history, latest, CAMPAIGN_DAY, "left_semi"))
         .where(is_above_recommended())

@@ -1,8 +1,13 @@
-"""Campaigns with the same or nearly the same catalog."""
+"""Campaigns with the same or nearly the same catalog.
 
-from pyspark.sql import DataFrame
+Equal catalogs are searched as one. Pairs that share a niche product are listed outright. Pairs
+that share only popular products are proposed by MinHash bands. Every proposal is then counted.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.analytics import overlap
 from priceloom.analytics.products import named_products
 from priceloom.operators.joins import join_skewed
 from priceloom.schemas import LISTING
@@ -13,113 +18,102 @@ BANDS = 96
 HASHES_PER_BAND = 4
 
 
-def catalog_classes(listings: DataFrame) -> DataFrame:
-    """Per campaign, its number of ``products`` and the ``leader`` among those with equal catalogs.
-
-    Catalogs are told apart by a 128-bit fingerprint, so none is ever gathered into one row, and
-    any number of copies of a catalog can then be searched as one.
-    """
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in (1, 2))
-    prints = listings.groupBy("api_id").agg(
-        F.count("*").alias("products"), F.concat_ws(":", *halves).alias("fingerprint")
-    )
-    leaders = prints.groupBy("products", "fingerprint").agg(F.min("api_id").alias("leader"))
-    return join_skewed(prints, leaders, ["products", "fingerprint"]).drop("fingerprint")
-
-
-def leading_listings(listings: DataFrame, classes: DataFrame) -> DataFrame:
-    """The listings of the class leaders, each with the size of its catalog."""
-    leaders = classes.where(F.col("api_id") == F.col("leader")).drop("leader")
-    return join_skewed(listings.select(*LISTING), leaders, ["api_id"])
-
-
 def similar_catalogs(
     history: DataFrame,
     min_similarity: float = 0.5,
     min_products: int = 5,
+    niche_sellers: int = overlap.NICHE_SELLERS,
     bands: int = BANDS,
-    hashes_per_band: int = HASHES_PER_BAND,
 ) -> DataFrame:
     """Pairs of campaigns whose catalogs have a Jaccard similarity of ``min_similarity`` or more.
 
-    MinHash bands propose the pairs, and each is then counted exactly. So a pair may be missed,
-    though never one of equal catalogs, and none is ever wrong. Add bands for lower thresholds.
+    Every figure is exact. A pair can be missed only if its catalogs differ and share no niche
+    product; for a threshold below a half, add bands to keep that rare.
     """
     listings = materialize(named_products(history).select(*LISTING).distinct())
-    classes = materialize(catalog_classes(listings).where(F.col("products") >= min_products))
-    searched = _with_enough_in_common(leading_listings(listings, classes), min_similarity)
-    candidates = _band_mates(searched, bands, hashes_per_band).where(
-        F.col("a.products") >= min_similarity * F.col("b.products")
+    classes = materialize(
+        overlap.catalog_classes(listings).where(F.col("products") >= min_products)
+    )
+    leading = join_skewed(listings, overlap.class_leaders(classes), ["api_id"], "left_semi")
+    stock = overlap.mark_popular(leading, niche_sellers)
+    # A catalog is described by a struct that sorts by size. In a pair, ``a`` is the smaller one.
+    sizes = (F.count("*").alias("products"), "api_id", F.count_if("popular").alias("popular"))
+    catalogs = materialize(stock.groupBy("api_id").agg(F.struct(*sizes).alias("a")))
+
+    proposed = _niche_mates(stock, catalogs, min_similarity).unionByName(
+        _band_mates(stock, catalogs, min_similarity, bands)
     )
-    catalog = F.struct("products", F.col("leader").alias("api_id"))
-    copies = classes.where(F.col("api_id") != F.col("leader")).select(
-        catalog.alias("a"), catalog.alias("b"), F.col("products").alias("shared_products")
+    similar = _count_shared(proposed.distinct(), stock).where(
+        _similarity(F.col("shared")) >= min_similarity
     )
-    shared = F.col("shared_products")
-    similar = (
-        _count_shared(candidates, listings)
-        .unionByName(copies.distinct())
-        .withColumn("similarity", shared / (F.col("a.products") + F.col("b.products") - shared))
-        .where(F.col("similarity") >= min_similarity)
+    copied = classes.where(F.col("api_id") != F.col("leader"))
+    class_pairs = (
+        similar.select("a.api_id", "b.api_id", "shared")
+        .union(copied.select("leader", "leader", "products"))
+        .toDF("leader_a", "leader_b", "shared")
+        .distinct()
     )
-    return _member_pairs(similar, classes)
+    return _member_pairs(class_pairs, classes)
 
 
-def _with_enough_in_common(listings: DataFrame, min_similarity: float) -> DataFrame:
-    """Leave out the catalogs of which too little is sold by anybody else to reach the threshold."""
-    contested = listings.groupBy("product_id").count().where(F.col("count") > 1)
-    eligible = (
-        join_skewed(listings, contested, ["product_id"], "left_semi")
-        .groupBy("api_id", "products")
-        .count()
-        .where(F.col("count") >= min_similarity * F.col("products"))
-    )
-    return join_skewed(listings, eligible, ["api_id"], "left_semi")
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("a.products") + F.col("b.products") - shared)
 
 
-def _band_mates(listings: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """Pairs that agree on a whole band, ``a`` being the smaller catalog.
+def _niche_mates(stock: DataFrame, catalogs: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs with a niche product in common that would qualify if their popular ones agreed too."""
+    pairs = join_skewed(overlap.niche_overlaps(stock), catalogs, ["api_id"])
+    pairs = join_skewed(pairs, catalogs.toDF("rival_api_id", "b"), ["rival_api_id"])
+    at_best = _similarity(F.col("shared") + F.least("a.popular", "b.popular"))
+    return pairs.where((F.col("a") < F.col("b")) & (at_best >= min_similarity)).select("a", "b")
+
+
+def _band_mates(
+    stock: DataFrame, catalogs: DataFrame, min_similarity: float, bands: int
+) -> DataFrame:
+    """Pairs that agree on a whole band, among catalogs that popular products alone could qualify.
 
     A catalog's rows are brought together first, so its bands are reduced before any shuffle.
     A band made of one single product is skipped: it would pair all sellers of a bestseller.
     """
+    popular, products = F.col("a.popular"), F.col("a.products")
     picks = [
         F.min_by("product_id", F.xxhash64("band", F.lit(row), "product_id"))
-        for row in range(hashes_per_band)
+        for row in range(HASHES_PER_BAND)
     ]
     signatures = materialize(
-        listings.hint("rebalance", "api_id")
+        join_skewed(stock, catalogs.where(popular / products >= min_similarity), ["api_id"])
+        .hint("rebalance", "api_id")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("api_id", "products", "band")
+        .groupBy("a", "band")
         .agg(F.array(*picks).alias("picks"))
         .where(F.array_min("picks") != F.array_max("picks"))
-        .select(F.xxhash64("band", "picks").alias("key"), F.struct("products", "api_id").alias("a"))
+        .select(F.xxhash64("band", "picks").alias("key"), "a")
     )
-    mates = signatures.join(signatures.withColumnRenamed("a", "b"), "key")
-    return mates.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    smaller = signatures.where(popular / (2 * products - popular) >= min_similarity)
+    mates = smaller.join(signatures.withColumnRenamed("a", "b"), "key")
+    return mates.where(F.col("a") < F.col("b")).select("a", "b")
 
 
-def _count_shared(pairs: DataFrame, listings: DataFrame) -> DataFrame:
+def _count_shared(pairs: DataFrame, stock: DataFrame) -> DataFrame:
     """Looks up the smaller catalog's products in the larger one."""
-    probes = join_skewed(listings, pairs.withColumn("api_id", F.col("a.api_id")), ["api_id"])
+    probes = join_skewed(stock, pairs.withColumn("api_id", F.col("a.api_id")), ["api_id"])
     in_larger = probes.withColumn("api_id", F.col("b.api_id"))
-    found = in_larger.join(listings, list(LISTING), "left_semi")
-    return found.groupBy("a", "b").agg(F.count("*").alias("shared_products"))
+    found = in_larger.join(stock, list(LISTING), "left_semi")
+    return found.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
 def _member_pairs(class_pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Spell out pairs of classes as the pairs of campaigns that they stand for."""
-    pairs = class_pairs
+    pairs, members = class_pairs, classes.select("leader", F.struct("api_id", "products"))
     for side in ("a", "b"):
-        members = classes.select("leader", F.struct("api_id", "products").alias(f"member_{side}"))
-        pairs = pairs.withColumn("leader", F.col(f"{side}.api_id"))
-        pairs = join_skewed(pairs, members, ["leader"])
-    first, second = F.least("member_a", "member_b"), F.greatest("member_a", "member_b")
-    return pairs.where((F.col("a") != F.col("b")) | (F.col("member_a") < F.col("member_b"))).select(
+        pairs = join_skewed(pairs, members.toDF(f"leader_{side}", side), [f"leader_{side}"])
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    return pairs.where((F.col("leader_a") != F.col("leader_b")) | (F.col("a") < F.col("b"))).select(
         first["api_id"].alias("api_id_a"),
         second["api_id"].alias("api_id_b"),
         first["products"].alias("products_a"),
         second["products"].alias("products_b"),
-        "shared_products",
-        "similarity",
+        F.col("shared").alias("shared_products"),
+        _similarity(F.col("shared")).alias("similarity"),
     )

@@ -1,19 +1,20 @@
 """Each campaign's closest competitors, exactly, without pairing all sellers of a bestseller.
 
-Two facts keep the search small.
+A close rival either shares a niche product, and those pairs are few enough to list, or it is among
+the closest by popular products alone. Two facts keep that second search small:
 
-* Campaigns with equal catalogs have the same rivals, so only one of them, the leader, is searched.
-* A campaign's *staples* are its few most widely sold products. Rivals that share nothing with it
-  but one set of staples tie, and ties go to the lowest ids. So for every set of staples only the
-  lowest few holders can be anybody's rival, and staples need not be joined with each other.
+* Campaigns with the same popular products form a class, and only its leader is searched.
+* A class's *staples* are its few most widely sold products. Rivals that share nothing with it but
+  one set of staples tie, and ties go to the lowest ids. So of the holders of each such set only
+  the lowest few can be anybody's rival, and staples need not be joined with each other.
 
-What remains is a join on the products that are not a staple on both sides.
+Only popular products beyond the staples are joined, and only between different classes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.analytics.catalogs import catalog_classes, leading_listings
+from priceloom.analytics import overlap
 from priceloom.analytics.products import named_products
 from priceloom.operators.history import latest_prices
 from priceloom.operators.joins import join_skewed, union_all
@@ -21,57 +22,97 @@ from priceloom.operators.ordering import top_rows
 from priceloom.schemas import LISTING
 from priceloom.workspace import materialize
 
+_PAIR = ("api_id", "rival_api_id")
+_CLASS_PAIR = ("leader", "rival_leader")
+
 
 def top_competitors(
-    history: DataFrame, count: int = 5, staple_sellers: int = 32, max_staples: int = 8
+    history: DataFrame,
+    count: int = 5,
+    niche_sellers: int = overlap.NICHE_SELLERS,
+    max_staples: int = 8,
 ) -> DataFrame:
     """The ``count`` rivals that share most products, and on how many they are cheaper or dearer.
 
-    A staple has more than ``staple_sellers`` sellers. That and ``max_staples`` shift work between
-    the two ways of finding rivals and never change the result.
+    ``niche_sellers`` and ``max_staples`` shift work between the searches, and never the result.
     """
-    listings = materialize(latest_prices(named_products(history)).select(*LISTING, "price"))
-    classes = materialize(catalog_classes(listings))
-    stock = leading_listings(listings, classes)
-    staples = materialize(_staples(stock, staple_sellers, max_staples))
-    candidates = union_all(
-        _sharing_other_products(stock, staples), _sharing_staples(staples, count)
+    latest = latest_prices(named_products(history)).select(*LISTING, "price")
+    listings = overlap.mark_popular(latest, niche_sellers)
+    pairs, popular = overlap.niche_overlaps(listings), listings.where("popular")
+    if not popular.isEmpty():
+        pairs = _with_popular_products(materialize(pairs), popular, count, max_staples)
+    return _compare_prices(_closest(pairs, "api_id", count), listings.drop("popular"))
+
+
+def _closest(pairs: DataFrame, owner: str, count: int, rival: str = "rival_api_id") -> DataFrame:
+    return top_rows(pairs, [owner], [F.desc("shared"), rival], count)
+
+
+def _with_popular_products(
+    niche_pairs: DataFrame, popular: DataFrame, count: int, max_staples: int
+) -> DataFrame:
+    """The niche pairs with all they share, and the closest pairs by popular products alone."""
+    classes = materialize(overlap.catalog_classes(popular))
+    for member, leader in zip(_PAIR, _CLASS_PAIR):
+        leaders = classes.select("api_id", "leader").toDF(member, leader)
+        niche_pairs = join_skewed(niche_pairs, leaders, [member], "left")
+
+    class_pairs = _class_overlaps(popular, classes, niche_pairs, count, max_staples)
+    extra = class_pairs.withColumnRenamed("shared", "extra")
+    completed = join_skewed(niche_pairs, extra, _CLASS_PAIR, "left").select(
+        *_PAIR, (F.col("shared") + F.zeroifnull("extra")).alias("shared")
     )
-    rival_classes = top_rows(_count_shared(candidates, staples), ["api_id"], _closeness(), count)
-    return _compare_prices(_rivals_of_members(rival_classes, classes, count), listings)
+    contenders = completed.unionByName(_closest_members(class_pairs, classes, count))
+    return contenders.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
-def _closeness() -> list[Column]:
-    return [F.desc("shared_products"), F.asc("rival_api_id")]
+def _class_overlaps(
+    popular: DataFrame, classes: DataFrame, wanted: DataFrame, count: int, max_staples: int
+) -> DataFrame:
+    """Popular products ``shared`` by the pairs of classes that may be closest or are ``wanted``."""
+    leaders = overlap.class_leaders(classes)
+    stock = materialize(join_skewed(popular.select(*LISTING), leaders, ["api_id"], "left_semi"))
+    staples = materialize(_staples(stock, max_staples))
+    candidates = union_all(
+        _sharing_other_products(stock, staples),
+        _sharing_staples(staples, count),
+        wanted.select(*_CLASS_PAIR).toDF(*_PAIR),
+    )
+    pairs = (
+        candidates.where(F.col("api_id") != F.col("rival_api_id"))
+        .groupBy(*_PAIR)
+        .agg(F.count("product_id").alias("others"))
+    )
+    pairs = join_skewed(pairs, staples, ["api_id"])
+    pairs = join_skewed(pairs, staples.toDF("rival_api_id", "theirs"), ["rival_api_id"])
+    shared = F.col("others") + F.array_size(F.array_intersect("staples", "theirs"))
+    within_class = leaders.select("api_id", "leader", "products")
+    return materialize(
+        pairs.select(*_PAIR, shared).union(within_class).toDF(*_CLASS_PAIR, "shared")
+    )
 
 
-def _staples(stock: DataFrame, staple_sellers: int, max_staples: int) -> DataFrame:
-    sellers = stock.groupBy("product_id").count().where(F.col("count") > staple_sellers)
-    popular = join_skewed(stock, sellers, ["product_id"])
+def _staples(stock: DataFrame, max_staples: int) -> DataFrame:
+    counted = join_skewed(stock, stock.groupBy("product_id").count(), ["product_id"])
     return (
-        top_rows(popular, ["api_id"], [F.desc("count"), "product_id"], max_staples)
+        top_rows(counted, ["api_id"], [F.desc("count"), "product_id"], max_staples)
         .groupBy("api_id")
         .agg(F.sort_array(F.collect_list("product_id")).alias("staples"))
     )
 
 
 def _sharing_other_products(stock: DataFrame, staples: DataFrame) -> DataFrame:
-    """A row per campaign, rival and shared product that is not a staple of both."""
-    is_staple = F.array_contains("staples", F.col("product_id")).eqNullSafe(True)
-    marked = materialize(
-        join_skewed(stock, staples, ["api_id"], "left").select(*LISTING, is_staple.alias("staple"))
+    """A row per pair and shared product that is not a staple of both."""
+    stock = join_skewed(stock, staples, ["api_id"])
+    is_staple = F.array_contains("staples", F.col("product_id"))
+    others = stock.where(~is_staple)
+    return overlap.sellers_in_common(others, stock).unionByName(
+        overlap.sellers_in_common(stock.where(is_staple), others)
     )
-    others = marked.where(~F.col("staple"))
-
-    def pairs(own: DataFrame, rivals: DataFrame) -> DataFrame:
-        theirs = rivals.select("product_id", F.col("api_id").alias("rival_api_id"))
-        return own.join(theirs, "product_id").select("api_id", "rival_api_id", "product_id")
-
-    return pairs(others, marked).unionByName(pairs(marked.where("staple"), others))
 
 
 def _sharing_staples(staples: DataFrame, count: int) -> DataFrame:
-    """Each campaign with the lowest holders of each non-empty subset of its staples."""
+    """Each leader with the lowest holders of each non-empty subset of its staples."""
     masks = F.sequence(F.lit(1), F.pow(2, F.array_size("staples")).cast("int") - 1)
     subset = F.filter("staples", lambda _, place: F.getbit("mask", place) == 1)
     subsets = staples.withColumn("mask", F.explode(masks)).select("api_id", subset.alias("subset"))
@@ -80,34 +121,15 @@ def _sharing_staples(staples: DataFrame, count: int) -> DataFrame:
     return join_skewed(subsets, rivals, ["subset"]).drop("subset")
 
 
-def _count_shared(candidates: DataFrame, staples: DataFrame) -> DataFrame:
-    pairs = (
-        candidates.where(F.col("api_id") != F.col("rival_api_id"))
-        .groupBy("api_id", "rival_api_id")
-        .agg(F.count("product_id").alias("others"))
-    )
-    pairs = join_skewed(pairs, staples, ["api_id"], "left")
-    pairs = join_skewed(pairs, staples.toDF("rival_api_id", "theirs"), ["rival_api_id"], "left")
-    shared = F.col("others") + F.zeroifnull(F.array_size(F.array_intersect("staples", "theirs")))
-    return pairs.select("api_id", "rival_api_id", shared.alias("shared_products"))
-
-
-def _rivals_of_members(rival_classes: DataFrame, classes: DataFrame, count: int) -> DataFrame:
-    """From leaders back to campaigns. A class keeps a spare rival, as none is its own rival."""
-    leaders = classes.where(F.col("api_id") == F.col("leader"))
-    class_pairs = (
-        rival_classes.select("api_id", "rival_api_id", "shared_products")
-        .union(leaders.select("api_id", "leader", "products"))
-        .toDF("leader", "rival_leader", "shared_products")
-    )
+def _closest_members(class_pairs: DataFrame, classes: DataFrame, count: int) -> DataFrame:
+    """From classes back to campaigns. Each list keeps a spare, as nobody is their own rival."""
     lowest_members = top_rows(classes, ["leader"], ["api_id"], count + 1).select(
         F.col("leader").alias("rival_leader"), F.col("api_id").alias("rival_api_id")
     )
-    contenders = join_skewed(class_pairs, lowest_members, ["rival_leader"])
-    shortlist = top_rows(contenders, ["leader"], _closeness(), count + 1)
-    pairs = join_skewed(classes, shortlist, ["leader"]).where("api_id != rival_api_id")
-    rivals = top_rows(pairs, ["api_id"], _closeness(), count)
-    return rivals.select("api_id", "place", "rival_api_id")
+    closest_classes = _closest(class_pairs, "leader", count + 1, rival="rival_leader")
+    contenders = join_skewed(closest_classes, lowest_members, ["rival_leader"])
+    pairs = join_skewed(classes, _closest(contenders, "leader", count + 1), ["leader"])
+    return pairs.where(F.col("api_id") != F.col("rival_api_id")).select(*_PAIR, "shared")
 
 
 def _compare_prices(rivals: DataFrame, listings: DataFrame) -> DataFrame:

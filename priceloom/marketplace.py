@@ -30,6 +30,10 @@ FEEDS = (CATALOG, PRICES, SUGGESTIONS, TARIFFS)
 PAGED_FEEDS = tuple(feed for feed in FEEDS if feed.paged)
 FEED_BY_NAME = {feed.name: feed for feed in FEEDS}
 
+# The path of a call below the marketplace's base address, and its Authorization header.
+CALL_PATH = "/campaigns/{campaign_id}/{endpoint}"
+AUTHORIZATION = "OAuth oauth_token={token}, oauth_client_id={oauth_client_id}"
+
 # Status of an account that is refreshed, of an offer that is on sale, and of a refused call.
 ACTIVE = "Active"
 READY = "READY"

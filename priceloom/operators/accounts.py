@@ -20,7 +20,7 @@ from priceloom.operators.ordering import number_all_rows
 ALL = "all"
 Selector = Literal["all"] | int | Sequence[int]
 
-_ACCOUNT_SLICES = 1024
+_ACCOUNT_SLICES = 256
 
 
 def tenant_filter(selector: Selector) -> Column:
@@ -93,8 +93,8 @@ def resolve_accounts(
 def for_every_account(refreshes: DataFrame, accounts: DataFrame) -> DataFrame:
     """The work list of runs or requests that each cover all of ``accounts``.
 
-    The accounts are cut into slices and every refresh is sent to each slice. Neither side has to
-    fit in a task, and no row is made that is not part of the result.
+    The accounts are cut into slices and every refresh is sent to each slice, so neither side has
+    to fit in a task. Every pair that this makes is a row of the result.
     """
     slices = F.explode(F.sequence(F.lit(0), F.lit(_ACCOUNT_SLICES - 1)))
     sliced = accounts.withColumn("_slice", hash_bucket(_ACCOUNT_SLICES, "account_id"))

@@ -75,17 +75,14 @@ def _envelope(feed: Feed, with_entries: bool) -> Column:
     """
     items = f"parsed.result.{feed.list_field}"
     element = _ELEMENT_FIELDS[feed] if with_entries else ""
-    declared = f"{feed.list_field}: ARRAY<STRUCT<{element}>>"
+    declared = f"{feed.list_field}: ARRAY<STRUCT<{element}>>, paging: STRUCT<nextPageToken: STRING>"
+    required = ["parsed.status", items, *(["parsed.result.paging"] if feed.paged else [])]
     fields = {
         "status": "parsed.status",
-        "whole": f"parsed.status IS NOT NULL AND {items} IS NOT NULL",
+        "whole": " AND ".join(f"{part} IS NOT NULL" for part in required),
         "records": f"CAST(array_size({items}) AS BIGINT)",
-        "next_token": "CAST(NULL AS STRING)",
+        "next_token": "nullif(parsed.result.paging.nextPageToken, '')",
     }
-    if feed.paged:
-        declared += ", paging: STRUCT<nextPageToken: STRING>"
-        fields["whole"] += " AND parsed.result.paging IS NOT NULL"
-        fields["next_token"] = "nullif(parsed.result.paging.nextPageToken, '')"
     if with_entries:
         nulls = {name: f"CAST(NULL AS {kind})" for name, kind in RECORD_FIELDS.items()}
         fields["entries"] = f"transform({items}, item -> {_struct_sql(nulls | _RECORD_SQL[feed])})"

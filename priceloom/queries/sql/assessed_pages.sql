@@ -25,7 +25,7 @@ WITH bodies AS (
 ), contents AS (
     SELECT * EXCLUDE (doc, listed),
            CASE WHEN outcome = 'ok' THEN json_extract(listed, '$[*]') END AS elements,
-           CASE WHEN outcome = 'ok' AND paged
+           CASE WHEN outcome = 'ok'
                 THEN nullif(json_extract_string(doc, '$.result.paging.nextPageToken'), '')
            END AS next_token
     FROM outcomes

@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 
 from priceloom.functions.numbers import hash_bucket
 from priceloom.operators.joins import join_skewed
-from priceloom.workspace import Files, checkpoint
+from priceloom.workspace import Files, materialize
 
 BUCKETS_SETTING = "spark.priceloom.buckets"
 _CORES_PER_BUCKET = 8
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 log = logging.getLogger(__name__)
 
 
@@ -81,7 +83,7 @@ class PartitionedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The partitions that ``rows`` would fall in, as far as their columns tell."""
-        if not self._files.exists(self.path):
+        if self._is_new():
             return self.read()
         return self._scan().where(self._partitions_of(rows)).select(*self.columns)
 
@@ -92,30 +94,45 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows of each key that ``rows`` holds."""
-        new = rows.select(*self.columns)
-        self.merge(new, lambda stored, new: _without_keys_of(new, stored, keys).unionByName(new))
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return _without_keys_of(new, stored, keys).unionByName(new)
+
+        self._create_or_merge(rows, replaced)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of each key that the table does not hold yet."""
-        new = rows.select(*self.columns)
-        self.merge(new, lambda stored, new: stored.unionByName(_without_keys_of(stored, new, keys)))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions of ``rows`` as ``combine(stored, rows)``.
+        def completed(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(_without_keys_of(stored, new, keys))
+
+        self._create_or_merge(rows, completed)
+
+    def merge(self, rows: DataFrame, combine: Combine) -> None:
+        """Rewrite the partitions of ``rows`` as ``combine(stored, rows)``, computing ``rows`` once.
 
         A partition for which ``combine`` returns nothing stays as it is.
         """
-        if not self._files.read_text(self._buckets_file):
+        rows = materialize(rows)
+        if self._is_new():
             self._swap_in(combine(self.read().limit(0), rows))
             return
         self._finish_swap()
-        rows = checkpoint(rows)
         merged = combine(self.read_around(rows), rows)
         with self._files.staging_folder(f"{self.path}/_staging") as folder:
             merged.select(*self.columns, self._bucket()).write.parquet(folder)
             self._files.write_text(self._pending_file, folder.removeprefix(self.path))
             self._finish_swap()
 
+    def _is_new(self) -> bool:
+        return not self._files.read_text(self._buckets_file)
+
+    def _create_or_merge(self, rows: DataFrame, combine: Combine) -> None:
+        if self._is_new():
+            self._swap_in(rows)
+        else:
+            self.merge(rows.select(*self.columns), combine)
+
     @cached_property
     def _buckets(self) -> int:
         if recorded := self._files.read_text(self._buckets_file):

@@ -31,11 +31,23 @@ class Response(NamedTuple):
 
 
 class Transport(Protocol):
-    """Makes calls inside tasks, so it must be picklable. A failure is returned, not raised."""
+    """Makes calls inside tasks, so it must be picklable."""
 
     def send(self, request: Request) -> Response: ...
 
 
+def try_send(transport: Transport, request: Request) -> Response:
+    """Make a call, turning a failure of the connection into a response with an ``error``.
+
+    Only the kind of failure is kept, since the message about a bad header would quote the token.
+    """
+    try:
+        return transport.send(request)
+    except (OSError, ValueError, http.client.HTTPException) as failure:
+        cause = failure.reason if isinstance(failure, urllib.error.URLError) else failure
+        return Response(error=type(cause if isinstance(cause, Exception) else failure).__name__)
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Calls a JSON service under ``base_url``. Nothing is retried, and no call waits for ever."""
@@ -48,13 +60,8 @@ class HttpTransport:
             raise ValueError("base_url must be an http or https address")
 
     def send(self, request: Request) -> Response:
-        try:
-            with self._open(request) as answer:
-                return Response(answer.status, answer.read().decode(errors="replace"))
-        except (OSError, ValueError, http.client.HTTPException) as failure:
-            # Only the kind of failure is kept: the message of a bad header would quote the token.
-            cause = failure.reason if isinstance(failure, urllib.error.URLError) else failure
-            return Response(error=type(cause if isinstance(cause, Exception) else failure).__name__)
+        with self._open(request) as answer:
+            return Response(answer.status, answer.read().decode(errors="replace"))
 
     def _open(self, request: Request) -> http.client.HTTPResponse | urllib.error.HTTPError:
         url = self.base_url.rstrip("/") + request.path if request.path else self.base_url

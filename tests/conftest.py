@@ -9,9 +9,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session with several buckets per table, in a zone that is neither UTC nor the market's."""
+    """Tasks get a second attempt, tables two buckets, and the zone is neither UTC nor Moscow's."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.priceloom.buckets", "2")

@@ -4,7 +4,7 @@ import json
 import sys
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from priceloom.sinks.payloads import FolderSender
 from priceloom.sources.transport import InstantClock, Response
@@ -80,3 +80,16 @@ class PickySender(FolderSender):
         if key.startswith("2_"):
             raise ConnectionError("refused")
         super().send(key, payload)
+
+
+@dataclass
+class DiesOnce:
+    """Wraps a transport or sender so that every task dies after the first thing it sends."""
+
+    wrapped: object
+
+    def send(self, *arguments):
+        outcome = self.wrapped.send(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost")
+        return outcome

@@ -31,18 +31,21 @@ def market(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("market"), price_history=stored_rows(rows))
 
 
-@pytest.mark.parametrize(("staple_sellers", "max_staples"), [(32, 8), (0, 3), (5, 1), (1000, 8)])
-def test_competitors_are_exact_whatever_counts_as_a_staple(
-    spark, market, staple_sellers, max_staples
+@pytest.mark.parametrize(("niche_sellers", "max_staples"), [(32, 8), (0, 3), (5, 1), (1000, 8)])
+def test_competitors_are_exact_however_the_search_is_divided(
+    spark, market, niche_sellers, max_staples
 ):
-    found = top_competitors(Tables(spark, market).history, 5, staple_sellers, max_staples)
+    found = top_competitors(Tables(spark, market).history, 5, niche_sellers, max_staples)
     assert_same_rows(found.toArrow(), run_sql(load_sql("top_competitors"), market))
 
 
-@pytest.mark.parametrize("tables", ["market", "sample_dir", "awkward_dir"])
-def test_similar_catalogs_are_right_and_nearly_all_found(spark, request, tables):
+@pytest.mark.parametrize(
+    ("tables", "niche_sellers"),
+    [("market", 32), ("market", 0), ("sample_dir", 32), ("awkward_dir", 32)],
+)
+def test_similar_catalogs_are_right_and_nearly_all_found(spark, request, tables, niche_sellers):
     folder = request.getfixturevalue(tables)
-    found = values(similar_catalogs(Tables(spark, folder).history))
+    found = values(similar_catalogs(Tables(spark, folder).history, niche_sellers=niche_sellers))
     expected = {
         tuple(row.values()) for row in run_sql(load_sql("similar_catalogs"), folder).to_pylist()
     }
@@ -50,17 +53,17 @@ def test_similar_catalogs_are_right_and_nearly_all_found(spark, request, tables)
     assert len(found) == len(set(found)) >= 0.97 * len(expected) > 0
 
 
-def test_a_product_that_everybody_sells_does_not_pair_everybody(spark):
+@pytest.mark.parametrize(("common", "own"), [(1, 4), (12, 8)])
+def test_products_that_everybody_sells_do_not_pair_everybody(spark, common, own):
     """All pairs of these campaigns would be two and a half billion."""
     campaigns = 50_000
+    products = f"concat(sequence(1L, {common}), sequence(100 * n + 1, 100 * n + {own}))"
     history = (
         frame(spark, "price_history", stored_rows([("", 1, 0, 1.0)]))
         .withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(campaigns))))
         .repartition(8)
         .withColumn("api_id", F.format_string("%06d", "n"))
-        .withColumn(
-            "product_id", F.expr("explode(array(1L, 4 * n, 4 * n + 1, 4 * n + 2, 4 * n + 3))")
-        )
+        .withColumn("product_id", F.explode(F.expr(products)))
     )
     rivals = top_competitors(history).groupBy("rival_api_id").count()
     assert values(rivals) == [(f"{n:06}", campaigns - 1) for n in range(1, 6)] + [("000006", 5)]

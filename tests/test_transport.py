@@ -8,7 +8,7 @@ import urllib.response
 import pytest
 
 from priceloom.sinks.payloads import HttpSender
-from priceloom.sources.transport import HttpTransport, Request, Response
+from priceloom.sources.transport import HttpTransport, Request, Response, try_send
 
 TRANSPORT = HttpTransport("https://market.invalid/v2/", timeout_seconds=5)
 
@@ -59,7 +59,7 @@ def test_a_call_carries_its_parameters_and_a_timeout(answer_with):
 )
 def test_failures_are_returned_without_their_messages(answer_with, outcome, response):
     answer_with(outcome)
-    assert TRANSPORT.send(Request("GET", "/a.json")) == response
+    assert try_send(TRANSPORT, Request("GET", "/a.json")) == response
 
 
 @pytest.mark.parametrize("address", ["", "file:///etc/hosts"])
