@@ -20,7 +20,8 @@ _BLOCK = timedelta(minutes=1)
 
 def dropped_offers(records: DataFrame) -> DataFrame:
     """The offers that lose to an earlier offer of their product, with both sales fees."""
-    offers = fold_offers(records).dropna(subset="first_seq")
+    listed = fold_offers(records).dropna(subset="first_seq")
+    offers = checkpoint(listed.select(*OFFER, "first_seq", "sales_percent"))
     kept = offers.groupBy(*PRODUCT).agg(
         F.min_by("offer_id", "first_seq").alias("kept_offer_id"),
         F.min_by("sales_percent", "first_seq").alias("kept_sales_percent"),

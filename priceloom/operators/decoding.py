@@ -7,10 +7,9 @@ from priceloom.functions import records as record
 from priceloom.functions.numbers import quotient
 from priceloom.marketplace import CATALOG, DEFAULT_RULES, PRICES, SUGGESTIONS, TARIFFS, Rules
 from priceloom.operators.ordering import total_before
-from priceloom.operators.pages import decode_pages, page_records, usable_records
+from priceloom.operators.pages import PAGES_PER_BLOCK, decode_pages, page_records, usable_records
 from priceloom.schemas import FETCH
 
-_PAGES_PER_BLOCK = 128
 _PLACE = (*FETCH, "page_no", "record_pos")
 
 
@@ -22,7 +21,7 @@ def catalog_items(pages: DataFrame) -> DataFrame:
         F.col("records"),
         keys=FETCH,
         order=["page_no"],
-        block=quotient(F.col("page_no"), _PAGES_PER_BLOCK),
+        block=quotient(F.col("page_no"), PAGES_PER_BLOCK),
     )
     return page_records(numbered, "page_start").select(
         *FETCH,

@@ -32,8 +32,11 @@ HTTP_ERROR = "http_error"
 API_ERROR = "api_error"
 MALFORMED_BODY = "malformed_body"
 
-# ``seq`` leaves room for the longest possible list in every page.
+# ``seq`` leaves room for the longest possible list in each of a scan's first 2**32 pages.
 SEQ_PER_PAGE = 2**31
+# Records are numbered in blocks of this many pages.
+PAGES_PER_BLOCK = 128
+SEQ_PER_BLOCK = PAGES_PER_BLOCK * SEQ_PER_PAGE
 
 _MOST_RUNS_IN_FILTER = 256
 
@@ -63,7 +66,9 @@ _RECORD_SQL = {
     },
     SUGGESTIONS: {"market_sku": "item.marketSku", "price_suggestion": "item.priceSuggestion"},
     TARIFFS: {
-        "shop_sku": "item.shopSku", "market_sku": "item.marketSku", "tariffs": "item.tariffs"
+        "shop_sku": "item.shopSku",
+        "market_sku": "item.marketSku",
+        "tariffs": "item.tariffs",
     },
 }
 

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from priceloom.functions import records as record
 from priceloom.marketplace import DEFAULT_RULES, Rules
-from priceloom.schemas import OFFER, PRODUCT, RECORD
-
-_KEY_NAMES = {"market_sku": "product_id", "shop_sku": "offer_id"}
+from priceloom.schemas import KEY_NAMES, OFFER, PRODUCT, RECORD
 
 
 def _listed_entries(catalog: DataFrame) -> DataFrame:
-    listed = catalog.where(record.is_valid_entry()).withColumnsRenamed(_KEY_NAMES)
+    listed = catalog.where(record.is_valid_entry()).withColumnsRenamed(KEY_NAMES)
     return listed.select(*OFFER, "seq")
 
 
@@ -58,7 +56,7 @@ def last_prices(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     seq = F.col("seq")
     return (
         prices.where(record.is_valid_price())
-        .withColumnsRenamed(_KEY_NAMES)
+        .withColumnsRenamed(KEY_NAMES)
         .select(*PRODUCT, "seq", *record.price_values(rules))
         .distinct()
         .groupBy(*PRODUCT)
@@ -76,7 +74,7 @@ def last_buybox(suggestions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     candidates = F.array_size(record.quotes(rules)).alias("candidates")
     return (
         suggestions.where(record.names_product())
-        .withColumnsRenamed(_KEY_NAMES)
+        .withColumnsRenamed(KEY_NAMES)
         .select(*PRODUCT, "seq", record.recommended_price(rules), candidates)
         .where(F.col("candidates") > 0)
         .distinct()
@@ -92,7 +90,7 @@ def pivot_tariffs(tariffs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     """Each offer's fee lists as columns, holding the last non-null value of each fee."""
     return (
         tariffs.where(record.is_valid_tariff())
-        .withColumnsRenamed(_KEY_NAMES)
+        .withColumnsRenamed(KEY_NAMES)
         .select(*OFFER, "seq", *record.fee_values(rules))
         .groupBy(*OFFER)
         .agg(*(record.last_non_null(fee, F.col("seq")) for fee in rules.fees))

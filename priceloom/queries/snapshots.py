@@ -15,7 +15,7 @@ from priceloom.operators.snapshot import (
 )
 from priceloom.plans import maintenance, refresh
 from priceloom.schemas import FETCH, SNAPSHOT_COLUMNS
-from priceloom.sinks.payloads import FolderSender, publish
+from priceloom.sinks.payloads import FolderSender, account_payloads, deliver
 from priceloom.sinks.tables import write_table
 from priceloom.sources.tables import Tables
 from priceloom.workspace import Files, output_folder
@@ -85,7 +85,8 @@ def publish_account_payloads(
     """Deliver each account's snapshot to a folder as a JSON array, and return what arrived."""
     folder = output_folder(spark, output_dir)
     sender = FolderSender(Files(spark).qualified(f"{folder}/payloads"))
-    publish(_from_pages(Tables(spark, data_dir)), sender, f"{folder}/payload_receipts")
+    payloads = account_payloads(_from_pages(Tables(spark, data_dir)))
+    deliver(payloads, sender, f"{folder}/payload_receipts")
     return sender.read_back(spark)
 
 

@@ -32,6 +32,9 @@ RECORD_FIELDS = {
     "tariffs": "ARRAY<STRUCT<type: STRING, percent: DOUBLE, amount: DOUBLE>>",
 }
 
+# The snapshot's names for the two keys of a feed record.
+KEY_NAMES = {"market_sku": "product_id", "shop_sku": "offer_id"}
+
 
 def _record_table(*fields: str) -> str:
     own = ", ".join(f"{name} {RECORD_FIELDS[name]}" for name in fields)

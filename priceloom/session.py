@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Results do not depend on these. They keep lopsided inputs evenly spread, blocks of long bodies
-# small in memory, and plans quick to build.
+# small in memory, the shared folder tidy, and plans quick to build.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,7 +13,7 @@ from priceloom.operators.joins import join_skewed
 from priceloom.workspace import Files, materialize
 
 BUCKETS_SETTING = "spark.priceloom.buckets"
-_CORES_PER_BUCKET = 8
+_SHUFFLE_PARTITIONS_PER_BUCKET = 64
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the whole content of a table, and return the table as stored."""
+    """Write ``rows`` as a new table or over its last version, and return the table as stored."""
+    Files(rows.sparkSession).claim(path)
     spread = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
@@ -38,8 +39,8 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table with the given columns."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def _without_keys_of(other: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ class PartitionedTable:
 
     Partitions are the values of ``partition_by`` and, within them, hash buckets of ``bucket_by``.
     The number of buckets is fixed when the table is created: ``spark.priceloom.buckets``, or one
-    for every eight cores. A table takes one writer at a time.
+    for every 64 shuffle partitions. A table takes one writer at a time.
 
     Spark swaps partitions one by one, so a stop halfway could lose stored rows. Merged partitions
     are therefore staged first. Until the swap is done, reads use the staged copy, and the next
@@ -84,7 +85,7 @@ class PartitionedTable:
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The partitions that ``rows`` would fall in, as far as their columns tell."""
         if self._is_new():
-            return self.read()
+            return no_rows(self.spark, self._schema).select(*self.columns)
         return self._scan().where(self._partitions_of(rows)).select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
@@ -113,12 +114,12 @@ class PartitionedTable:
 
         A partition for which ``combine`` returns nothing stays as it is.
         """
+        self._finish_swap()
         rows = materialize(rows)
+        merged = combine(self.read_around(rows), rows)
         if self._is_new():
-            self._swap_in(combine(self.read().limit(0), rows))
+            self._swap_in(merged)
             return
-        self._finish_swap()
-        merged = combine(self.read_around(rows), rows)
         with self._files.staging_folder(f"{self.path}/_staging") as folder:
             merged.select(*self.columns, self._bucket()).write.parquet(folder)
             self._files.write_text(self._pending_file, folder.removeprefix(self.path))
@@ -135,10 +136,13 @@ class PartitionedTable:
 
     @cached_property
     def _buckets(self) -> int:
+        """The recorded number of buckets. Recording it is what creates the table."""
         if recorded := self._files.read_text(self._buckets_file):
             return int(recorded)
-        by_cores = max(1, self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(by_cores)))
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        default = max(1, partitions // _SHUFFLE_PARTITIONS_PER_BUCKET)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
+        self._files.claim(self.path)
         self._files.write_text(self._buckets_file, str(buckets))
         return buckets
 

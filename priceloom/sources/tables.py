@@ -20,6 +20,7 @@ RECORD_TABLES = {
 }
 
 _SMALL_FILE_BYTES = 32 * 2**20
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -32,12 +33,12 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 class Tables:
     """Reads the tables in ``folder``, always with their declared schemas.
 
-    ``files_per_batch`` bounds the micro-batches of streams; by default a batch takes all new files.
+    A stream takes about ``bytes_per_batch`` of new files at a time: by default 256 MB per core.
     """
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -48,9 +49,9 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
         schema = StructType.fromDDL(TABLES[name])
-        reader = self.spark.readStream.schema(schema)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        cores = self.spark.sparkContext.defaultParallelism
+        batch_bytes = self.bytes_per_batch or cores * _BATCH_BYTES_PER_CORE
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         path = self.path(name)
         if Files(self.spark).file_size(path) is not None:
             # A file stream wants a directory or a pattern; this pattern matches just the file.

@@ -12,8 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,14 +53,14 @@ def append_to_table(
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     """A query copies the session's settings when it starts, so the session is left as found."""
-    unset = spark.conf.get(_STATE_STORE, None) is None
-    if unset:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
     try:
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     finally:
-        if unset:
-            spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

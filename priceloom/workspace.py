@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +40,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers prune columns and know the true size."""
-    folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers prune columns and know the true size.
+
+    The files are removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = Files(spark).scratch_folder()
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 class Files:
-    """Small marker files, on whichever file system Spark resolves a path to."""
+    """Marker files and working folders, on whichever file system Spark resolves a path to."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
@@ -84,6 +88,24 @@ class Files:
         with closing(file_system.create(location)) as stream:
             stream.write(text.encode())
 
+    def claim(self, folder: str) -> None:
+        """Reserve a folder for output that later runs replace; refuse one that holds other data."""
+        file_system, location = self._resolve(self.qualified(folder))
+        marker = f"{location.getParent()}/.{location.getName()}.priceloom"
+        if self.exists(marker):
+            return
+        if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+            raise FileExistsError(f"{folder} holds data that priceloom did not write")
+        self.write_text(marker, "")
+
+    def scratch_folder(self) -> str:
+        """Make a new folder in the shared one, to be removed when the application ends."""
+        path = new_folder(self._spark, "scratch")
+        file_system, location = self._resolve(path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        return path
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent``: removed after success, kept after a failure."""

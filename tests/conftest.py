@@ -14,6 +14,7 @@ def spark():
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.priceloom.buckets", "2")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -119,5 +119,5 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 def test_holders_of_one_key_are_not_linked_pairwise(spark):
-    holdings = spark.range(1000).withColumn("key", F.lit("shared"))
+    holdings = spark.createDataFrame([(node, "shared") for node in range(1000)], ["id", "key"])
     assert shared_key_links(holdings, "id", ["key"]).count() == 1000

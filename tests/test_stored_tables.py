@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from priceloom.plans.maintenance import CurrentPrices, MergedHistory
 from priceloom.queries import load_sql
+from priceloom.sinks.json_lines import write_json_lines
 from priceloom.sinks.price_table import PriceTable
-from priceloom.sinks.tables import BUCKETS_SETTING, PartitionedTable
+from priceloom.sinks.tables import BUCKETS_SETTING, PartitionedTable, write_table
 from priceloom.sources.tables import Tables
 from tests.support import (
     MONDAY,
@@ -54,6 +55,18 @@ def run(spark, run_id, hour, rows):
     return frame(spark, "price_history", stored_rows(rows)).withColumns(origin)
 
 
+def test_a_folder_with_other_data_is_never_replaced(spark, tmp_path):
+    precious = tmp_path / "precious.txt"
+    precious.write_text("not ours")
+    rows = notes(spark, [1], "a", "new")
+    for write in (
+        write_table, write_json_lines, lambda new, to: notes_table(spark, to).append(new)
+    ):
+        with pytest.raises(FileExistsError):
+            write(rows, str(tmp_path))
+    assert list(tmp_path.iterdir()) == [precious]
+
+
 def test_an_upsert_rewrites_one_bucket_of_one_day(spark, output_dir):
     notes_table(spark, output_dir).upsert(notes(spark, [1, 2], "abcdef", "old"), ["day", "key"])
     before = data_files(output_dir)

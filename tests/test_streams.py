@@ -87,7 +87,8 @@ def test_a_late_call_bridges_two_bursts(spark, tmp_path, output_dir):
     for minute in (0, 10, 16, 5):
         call = {"request_id": minute, "received_at": NOON.replace(minute=minute)}
         write_tables(tmp_path, refresh_requests=[call | {"body": '{"client_id":7}'}])
-    bursts = track_bursts(Tables(spark, str(tmp_path), files_per_batch=2), output_dir)
+    bursts = track_bursts(Tables(spark, str(tmp_path), bytes_per_batch=1), output_dir)
+    assert len(list(Path(output_dir).glob("progress/*/commits/[0-9]*"))) == 4
     assert values(bursts, "burst_end", "requests") == [
         (NOON.replace(minute=10), 3),
         (NOON.replace(minute=16), 1),
