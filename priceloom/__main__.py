@@ -2,4 +2,4 @@
 
 from priceloom.cli import main
 
-main()
+raise SystemExit(main())

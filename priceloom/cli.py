@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from priceloom.operators.accounts import ALL, Selector, resolve_accounts
 from priceloom.plans.fetch import refresh_from_service
-from priceloom.plans.refresh import refresh_daily, refresh_on_demand, requests_from_bodies
+from priceloom.plans.refresh import Outcome, refresh_daily, refresh_on_demand, requests_from_bodies
 from priceloom.queries import all_queries
 from priceloom.session import build_session
 from priceloom.sinks.payloads import FolderSender, HttpSender, Sender
@@ -24,12 +24,13 @@ from priceloom.sources.transport import HttpTransport
 from priceloom.workspace import Files
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command on the active Spark session, or on a new one."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status: 1 if a refresh needs attention."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("priceloom").setLevel(logging.INFO)
-    options.run(options)
+    outcome = options.run(options)
+    return int(outcome is not None and outcome.needs_attention)
 
 
 def tenants(text: str) -> Selector:
@@ -41,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="priceloom", description="Marketplace price snapshots.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
@@ -87,7 +88,7 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session("priceloom")
 
 
-def _fetch(options: argparse.Namespace) -> None:
+def _fetch(options: argparse.Namespace) -> Outcome:
     """Fetch the four feeds from the marketplace, then store and deliver the snapshots."""
     spark = _session()
     if options.database:
@@ -97,7 +98,7 @@ def _fetch(options: argparse.Namespace) -> None:
     else:
         tables = Tables(spark, options.input)
         accounts, attributes = tables.accounts, tables.attributes
-    refresh_from_service(
+    return refresh_from_service(
         resolve_accounts(accounts, attributes, options.tenants),
         LiveService(options.marketplace_url),
         options.output,
@@ -114,20 +115,22 @@ def _sender(spark: SparkSession, options: argparse.Namespace) -> Sender | None:
     return HttpSender(options.storage_url) if options.storage_url else None
 
 
-def _daily(options: argparse.Namespace) -> None:
+def _daily(options: argparse.Namespace) -> Outcome:
     """Store the snapshots of the scheduled runs that have landed."""
     tables = Tables(_session(), options.input)
-    refresh_daily(
+    return refresh_daily(
         tables, options.output, options.tenants, since=options.since, strict=options.strict
     )
 
 
-def _on_demand(options: argparse.Namespace) -> None:
+def _on_demand(options: argparse.Namespace) -> Outcome:
     """Store the snapshots of the landed runs that on-demand calls started."""
     tables = Tables(_session(), options.input)
     bodies = {int(request_id): body for request_id, body in options.request or ()}
     requests = requests_from_bodies(tables.spark, bodies) if bodies else None
-    refresh_on_demand(tables, options.output, requests, since=options.since, strict=options.strict)
+    return refresh_on_demand(
+        tables, options.output, requests, since=options.since, strict=options.strict
+    )
 
 
 def _query(options: argparse.Namespace) -> None:

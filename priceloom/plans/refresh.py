@@ -4,6 +4,7 @@ Both jobs decide which accounts each run was meant to cover, and then share one
 ``price_table`` and ``rejects`` under their output folder, and may be given the same one.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -30,6 +31,24 @@ from priceloom.sources.tables import Tables
 from priceloom.sources.transport import SystemClock
 from priceloom.workspace import checkpoint, materialize
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What a refresh built, how many runs and accounts it covered, and its rejects by reason."""
+
+    snapshot: DataFrame
+    fetches: int
+    rejects: Mapping[str, int]
+    failed_deliveries: int = 0
+
+    @property
+    def needs_attention(self) -> bool:
+        """Some accounts fail in any run. It is alarming if all do, or if a delivery does."""
+        lost = self.rejects.get("empty_catalog", 0) + self.rejects.get("not_fetched", 0)
+        return 0 < self.fetches == lost or self.failed_deliveries > 0
+
 
 @dataclass(frozen=True)
 class Store:
@@ -90,13 +109,12 @@ def refresh_daily(
     since: date | None = None,
     strict: bool = False,
     rules: Rules = DEFAULT_RULES,
-) -> Store:
+) -> Outcome:
     """Store the snapshots of the scheduled runs, or of those dated ``since`` a day or later."""
     store = Store(tables.spark, output_dir)
     runs = _runs_since(tables.runs, since, rules)
     selection = scheduled_selection(tables, runs, selector)
-    store_snapshots(tables.pages, runs, selection, store, strict=strict, rules=rules)
-    return store
+    return store_snapshots(tables.pages, runs, selection, store, strict=strict, rules=rules)
 
 
 def refresh_on_demand(
@@ -107,7 +125,7 @@ def refresh_on_demand(
     since: date | None = None,
     strict: bool = False,
     rules: Rules = DEFAULT_RULES,
-) -> Store:
+) -> Outcome:
     """Store the snapshots of the runs that ``requests``, by default all logged ones, started.
 
     Invalid requests refresh nothing and are set aside in ``refused_requests``.
@@ -120,8 +138,7 @@ def refresh_on_demand(
     selection = resolve_requests(
         served, tables.accounts, tables.attributes
     ).join(runs, "request_id")
-    store_snapshots(tables.pages, runs, selection, store, strict=strict, rules=rules)
-    return store
+    return store_snapshots(tables.pages, runs, selection, store, strict=strict, rules=rules)
 
 
 def store_snapshots(
@@ -132,8 +149,8 @@ def store_snapshots(
     *,
     strict: bool = False,
     rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Build, store and return the snapshots of the complete runs and accounts in ``selection``.
+) -> Outcome:
+    """Build and store the snapshots of the complete runs and accounts in ``selection``.
 
     Whatever goes wrong for an account becomes a reject and spares the others. With ``strict``,
     an account whose data is not understood stores nothing in that run.
@@ -144,14 +161,17 @@ def store_snapshots(
 
     dates = runs.select("run_id", local_date("run_ts", rules.time_zone).alias("date"))
     own_pages = join_skewed(decoded, refreshed, FETCH, "left_semi")
-    found = rejects.collect_rejects(own_pages, selection, rules)
+    found = checkpoint(rejects.collect_rejects(own_pages, selection, rules))
     store.rejects.upsert(join_skewed(found, dates, ["run_id"]), FETCH)
 
     snapshot = snapshot_from_records(page_records(decoded), runs, refreshed, rules)
     if strict:
         snapshot = rejects.drop_fetches(snapshot, rejects.fatal_faults(decoded, rules))
     store.prices.replace_days(snapshot)
-    return snapshot
+
+    outcome = Outcome(snapshot, refreshed.count(), dict(found.groupBy("reason").count().collect()))
+    log.info("%s: covered %d fetches, rejects: %s", store.folder, outcome.fetches, outcome.rejects)
+    return outcome
 
 
 def _runs_since(runs: DataFrame, since: date | None, rules: Rules) -> DataFrame:

@@ -67,16 +67,18 @@ def daily_price_refresh(
 ) -> DataFrame:
     """Run the daily job for all scheduled runs, and return the price table."""
     folder = output_folder(spark, output_dir)
-    store = refresh.refresh_daily(Tables(spark, data_dir), folder, selector)
-    return store.prices.read().select(*SNAPSHOT_COLUMNS)
+    refresh.refresh_daily(Tables(spark, data_dir), folder, selector)
+    return refresh.Store(spark, folder).prices.read().select(*SNAPSHOT_COLUMNS)
 
 
 def on_demand_price_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the on-demand job for all logged calls, and return the price table."""
-    store = refresh.refresh_on_demand(Tables(spark, data_dir), output_folder(spark, output_dir))
-    return store.prices.read().select("request_id", *FETCH, *SNAPSHOT_COLUMNS)
+    folder = output_folder(spark, output_dir)
+    refresh.refresh_on_demand(Tables(spark, data_dir), folder)
+    stored = refresh.Store(spark, folder).prices.read()
+    return stored.select("request_id", *FETCH, *SNAPSHOT_COLUMNS)
 
 
 def publish_account_payloads(

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from priceloom.workspace import is_single_machine
+
 # Results do not depend on these. They keep lopsided inputs evenly spread, blocks of long bodies
 # small in memory, the shared folder tidy, and plans quick to build.
 RECOMMENDED_SETTINGS = {
@@ -17,6 +19,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; master and sizing are left to ``spark-submit``."""
+    """A session with the recommended settings; master and sizing are left to ``spark-submit``.
+
+    On a single machine, shuffles default to one partition per core.
+    """
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

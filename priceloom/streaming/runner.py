@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from priceloom.sinks.tables import no_rows
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,9 +39,14 @@ def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], progress: str) -> None:
-    """Hand each batch of new or changed rows to ``apply``, which must tolerate a repeat."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
-    _catch_up(stream.sparkSession, writer, progress)
+    """Hand each batch of new or changed rows to ``apply``, which must tolerate a repeat.
+
+    A stateful stream's own session has adaptive execution off. A union takes the session of its
+    left side, so batches are appended to an empty table to bring them back to the job's session.
+    """
+    empty = no_rows(stream.sparkSession, stream.schema.toDDL())
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(empty.unionByName(batch)))
+    _catch_up(stream.sparkSession, writer.outputMode("update"), progress)
 
 
 def append_to_table(

@@ -45,8 +45,9 @@ def landed(spark, tmp_path_factory):
 
 
 def test_the_daily_job_reports_failures_and_can_be_run_again(spark, landed, output_dir):
+    folders = ["--input", landed, "--output", output_dir]
     for _ in range(2):
-        main(["daily", "--input", landed, "--output", output_dir, "--since", str(NOON.date())])
+        assert main(["daily", *folders, "--since", str(NOON.date())]) == 0
         store = Store(spark, output_dir)
         assert values(store.prices.read(), "api_id", "price") == [("007", 10.0), ("007", 20.0)]
         assert values(store.rejects.read(), "account_id", "reason") == [
@@ -58,6 +59,11 @@ def test_the_daily_job_reports_failures_and_can_be_run_again(spark, landed, outp
     assert "secret" not in str(store.rejects.read().collect())
 
 
+def test_a_job_in_which_every_account_fails_does_not_report_success(landed, output_dir, caplog):
+    assert main(["daily", "--input", landed, "--output", output_dir, "--tenants", "30"]) == 1
+    assert "'empty_catalog': 1" in caplog.text
+
+
 def test_a_call_replaces_only_the_campaign_days_of_its_tenants(spark, landed, output_dir):
     folders = ["--input", landed, "--output", output_dir]
     main(["daily", *folders, "--tenants", "20"])

@@ -10,8 +10,9 @@ from priceloom.queries import all_queries, load_sql
 from priceloom.sources.tables import Tables
 from priceloom.streaming.alerts import raise_alerts
 from priceloom.streaming.refresh_requests import track_bursts
+from priceloom.streaming.runner import for_each_batch
 from tests.awkward import awkward_tables
-from tests.support import NOON, assert_same_rows, run_sql, values, write_tables
+from tests.support import NOON, assert_same_rows, physical_plan, run_sql, values, write_tables
 
 STREAMED_TABLES = {
     "stream_incremental_snapshots": ["refresh_runs"],
@@ -62,6 +63,21 @@ def test_arrival_order_and_restarts_do_not_matter(interrupted_runs, awkward_dir,
     assert_same_rows(interrupted_runs[name].result(), expected)
 
 
+def test_batches_of_a_stateful_stream_are_written_with_adaptive_execution(
+    spark, awkward_dir, output_dir
+):
+    plans = []
+
+    def apply(batch):
+        totals = batch.groupBy("count").agg({"*": "count"})
+        totals.collect()
+        plans.append(physical_plan(totals))
+
+    counts = Tables(spark, awkward_dir).stream("refresh_runs").groupBy("request_id").count()
+    for_each_batch(counts, apply, output_dir)
+    assert len(plans) == 1 and plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_late_price_withdraws_an_alert(spark, tmp_path, output_dir):
     def arrive(*prices):
         records = [
