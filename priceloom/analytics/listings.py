@@ -3,13 +3,18 @@
 A listing is a product in a campaign. All functions take the appended price history.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import week_start
 from priceloom.functions.prices import is_discounted
-from priceloom.operators.history import current_rows, latest_prices, listing_days, priced_rows
-from priceloom.operators.ordering import rows_before
+from priceloom.operators.history import (
+    current_rows,
+    earlier_listing_days,
+    latest_prices,
+    listing_days,
+    priced_rows,
+)
 from priceloom.schemas import FEE_COLUMNS, LISTING, LISTING_DAY, PRICE_COLUMNS
 
 
@@ -33,7 +38,7 @@ def validity_periods(history: DataFrame) -> DataFrame:
     """The periods in which price, old price and VAT stayed the same; ``valid_to`` is exclusive."""
     terms = F.struct(*PRICE_COLUMNS)
     last_start = F.max(F.when(F.col("starts"), F.col("date"))).over(listing_days())
-    periods = Window.partitionBy(*LISTING).orderBy("valid_from")
+    periods = listing_days("valid_from")
     return (
         current_rows(history)
         .withColumn("starts", ~terms.eqNullSafe(F.lag(terms).over(listing_days())))
@@ -86,11 +91,10 @@ def weekly_summary(history: DataFrame) -> DataFrame:
 
 def fee_changes(history: DataFrame) -> DataFrame:
     """Each change of a fee on a date, with the number of listings and campaigns that it hit."""
-    earlier = rows_before(LISTING, ["date"])
     steps = [
         F.struct(
             F.lit(fee).alias("fee"),
-            F.last(fee, ignorenulls=True).over(earlier).alias("old_value"),
+            F.last(fee, ignorenulls=True).over(earlier_listing_days()).alias("old_value"),
             F.col(fee).alias("new_value"),
         )
         for fee in FEE_COLUMNS
@@ -107,7 +111,7 @@ def fee_changes(history: DataFrame) -> DataFrame:
 
 def discount_audit(history: DataFrame, days: int = 14) -> DataFrame:
     """Whether each crossed-out price was matched by a real price in the ``days`` before."""
-    before = Window.partitionBy(*LISTING).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    before = listing_days(F.unix_date("date")).rangeBetween(-days, -1)
     price, old_price = F.col("price"), F.col("old_price")
     verdict = (
         F.when(F.col("prior_days") == 0, "unknown")

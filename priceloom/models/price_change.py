@@ -16,7 +16,7 @@ from priceloom.operators.history import current_rows, listing_days
 from priceloom.operators.joins import join_skewed
 from priceloom.operators.ordering import rows_before
 from priceloom.schemas import CAMPAIGN_DAY, LISTING_DAY
-from priceloom.workspace import checkpoint
+from priceloom.workspace import checkpoint, materialize
 
 # Rates start from this share and give it the weight of this many days, which steadies new listings.
 _PRIOR_RATE = 0.1
@@ -105,7 +105,7 @@ def _listing_states(history: DataFrame) -> DataFrame:
 
 
 def _examples(history: DataFrame) -> DataFrame:
-    rows = checkpoint(_listing_states(history))
+    rows = materialize(_listing_states(history))
     moved, discounted, age = F.col("moved"), F.col("discounted"), F.log1p("age")
     off_recommendation = (F.col("ratio") != 1).cast("int")
     looks_mistyped = ~F.col("step").between(0.2, 5) & ~F.col("back_to_earlier").eqNullSafe(True)
@@ -119,6 +119,6 @@ def _examples(history: DataFrame) -> DataFrame:
         F.col("follows"),
         F.col("follows") * off_recommendation,
     ]
-    return join_skewed(rows, _campaign_habits(rows), CAMPAIGN_DAY).select(
+    return join_skewed(rows, materialize(_campaign_habits(rows)), CAMPAIGN_DAY).select(
         *LISTING_DAY, "changed", feature_vector(features)
     )

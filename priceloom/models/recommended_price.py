@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from priceloom.functions.numbers import clamp
 from priceloom.functions.prices import is_discounted
 from priceloom.models.training import SCORING_DAYS, Scored, feature_vector, in_scoring_days
-from priceloom.operators.history import listing_days, priced_rows
+from priceloom.operators.history import earlier_listing_days, listing_days, priced_rows
 from priceloom.operators.joins import join_skewed
 from priceloom.operators.ordering import rows_before
-from priceloom.schemas import LISTING, LISTING_DAY
-from priceloom.workspace import checkpoint
+from priceloom.schemas import LISTING_DAY
+from priceloom.workspace import checkpoint, materialize
 
 # Larger log differences are taken for typing errors and cut back, so they cannot steer the fit.
 _LARGEST_STEP = 0.5
@@ -59,7 +59,7 @@ def _examples(history: DataFrame) -> DataFrame:
     """Features use recommendations of earlier dates only; the label is the missing correction."""
     recommended = F.when(F.col("recommended_price") > 0, F.col("recommended_price"))
     log_price, target = F.log("price"), F.log("recommended_price")
-    rows = checkpoint(
+    rows = materialize(
         priced_rows(history)
         .withColumn("recommended_price", recommended)
         .select(
@@ -67,14 +67,14 @@ def _examples(history: DataFrame) -> DataFrame:
             "price",
             "recommended_price",
             is_discounted().alias("discounted"),
-            F.last(target, ignorenulls=True).over(rows_before(LISTING, ["date"])).alias("own"),
+            F.last(target, ignorenulls=True).over(earlier_listing_days()).alias("own"),
             (log_price - F.lag(log_price).over(listing_days())).alias("price_move"),
         )
     )
     market = _last_daily_mean(rows.where(F.col("product_id") != 0), "product_id", target, "market")
     habits = _last_daily_mean(rows, "api_id", clamp(target - log_price, _LARGEST_STEP), "usual_gap")
     rows = join_skewed(rows, market, ["product_id", "date"], "left")
-    rows = join_skewed(rows, habits, ["api_id", "date"], "left")
+    rows = join_skewed(rows, materialize(habits), ["api_id", "date"], "left")
 
     implied = log_price + F.zeroifnull("usual_gap")
     start = F.coalesce("own", "market", implied)

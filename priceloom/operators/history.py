@@ -8,14 +8,23 @@ bounded by the calendar however large its campaign is.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from priceloom.schemas import LISTING, LISTING_DAY, SNAPSHOT_COLUMNS, VALUE_COLUMNS
+from priceloom.operators.ordering import rows_before
+from priceloom.schemas import SNAPSHOT_COLUMNS, VALUE_COLUMNS
 
 _STORED_VALUES = (*VALUE_COLUMNS, "shop_id")
 
+# Spark's sort is fastest when its first key decides most comparisons, so the product comes first.
+_BY_LISTING = ("product_id", "api_id")
 
-def listing_days() -> WindowSpec:
+
+def listing_days(date: Column | str = "date") -> WindowSpec:
     """One listing's rows in order of date."""
-    return Window.partitionBy(*LISTING).orderBy("date")
+    return Window.partitionBy(*_BY_LISTING).orderBy(date)
+
+
+def earlier_listing_days() -> WindowSpec:
+    """The frame of one listing's rows before the current one."""
+    return rows_before(_BY_LISTING, ["date"])
 
 
 def campaign_days() -> WindowSpec:
@@ -30,7 +39,7 @@ def _last_written() -> list[Column]:
 
 def current_rows(history: DataFrame) -> DataFrame:
     """One row per listing and day: the one written last."""
-    return history.groupBy(*LISTING_DAY).agg(*_last_written())
+    return history.groupBy(*_BY_LISTING, "date").agg(*_last_written())
 
 
 def priced_rows(history: DataFrame) -> DataFrame:
@@ -41,14 +50,14 @@ def priced_rows(history: DataFrame) -> DataFrame:
 def latest_prices(history: DataFrame) -> DataFrame:
     """Each listing's most recent row with a price above 0."""
     values = (F.max_by(name, "date").alias(name) for name in VALUE_COLUMNS)
-    return priced_rows(history).groupBy(*LISTING).agg(F.max("date").alias("date"), *values)
+    return priced_rows(history).groupBy(*_BY_LISTING).agg(F.max("date").alias("date"), *values)
 
 
 def compact(history: DataFrame) -> DataFrame:
     """The current rows, each with its number of ``versions`` and whether those conflict."""
     content = F.struct(*_STORED_VALUES)
     return (
-        history.groupBy(*LISTING_DAY)
+        history.groupBy(*_BY_LISTING, "date")
         .agg(
             F.max("row_id").alias("row_id"),
             *_last_written(),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from priceloom.operators.snapshot import published_columns
 from priceloom.schemas import PAGE
 from priceloom.sources.tables import Tables
-from priceloom.streaming import alerts, pages, prices, refresh_requests, snapshots
+from priceloom.streaming import alerts, pages, prices, recommendations, refresh_requests, snapshots
 from priceloom.workspace import output_folder
 
 
@@ -67,4 +67,5 @@ def stream_above_buybox(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Prices above the recommended price, matched as the two feeds arrive."""
-    return prices.match_recommendations(Tables(spark, data_dir), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return recommendations.match_recommendations(Tables(spark, data_dir), folder)

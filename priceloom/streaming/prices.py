@@ -1,19 +1,14 @@
-"""Streams over price records: the last known prices, and prices above the recommendation."""
-
-from datetime import timedelta
+"""The last known prices, kept up to date as price records arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions import records as record
-from priceloom.functions.numbers import hash_bucket
-from priceloom.functions.prices import is_above_recommended, price_ratio
 from priceloom.marketplace import DEFAULT_RULES, Rules
-from priceloom.operators.reductions import fetched_prices, fetched_quotes
-from priceloom.schemas import FETCH, PRODUCT, RECORD
+from priceloom.schemas import RECORD
 from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
-from priceloom.streaming.runner import append_to_table, for_each_batch, without_repeats
+from priceloom.streaming.runner import for_each_batch
 
 _LATEST_PRICES = (
     "account_id BIGINT, product_id BIGINT, price DOUBLE, old_price DOUBLE, vat DOUBLE, "
@@ -49,46 +44,3 @@ def track_latest_prices(tables: Tables, output_dir: str, rules: Rules = DEFAULT_
         latest, lambda changed: table.upsert(changed, key), f"{output_dir}/progress/latest_prices"
     )
     return table.read()
-
-
-def match_recommendations(
-    tables: Tables,
-    output_dir: str,
-    within: timedelta = timedelta(hours=2),
-    lanes: int = 4,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Report each price above a price recommended in the same run, whichever arrives first.
-
-    A stream join cannot split a hot key by itself. So a product's prices are dealt into ``lanes``
-    and its suggestions go to each lane; the number must stay the same across restarts.
-    """
-    priced = fetched_prices(tables.stream("price_records")).where(F.col("price") > 0)
-    quoted = fetched_quotes(tables.stream("suggestion_records"), rules)
-    prices = (
-        without_repeats(priced, RECORD)
-        .withColumn("lane", hash_bucket(lanes, "seq"))
-        .withColumnsRenamed({"seq": "price_seq", "fetched_at": "priced_at"})
-    )
-    suggestions = (
-        without_repeats(quoted.where(F.col("recommended_price") > 0), RECORD)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        .withColumnsRenamed({"seq": "suggestion_seq", "fetched_at": "suggested_at"})
-    )
-    apart = F.abs(F.col("priced_at") - F.col("suggested_at"))
-    matches = (
-        prices.join(suggestions, [*PRODUCT, "lane"])
-        .where(is_above_recommended() & (apart <= F.lit(within)))
-        .select(
-            *FETCH,
-            "price_seq",
-            "suggestion_seq",
-            "product_id",
-            "price",
-            "recommended_price",
-            price_ratio().alias("ratio"),
-        )
-    )
-    return append_to_table(
-        matches, f"{output_dir}/above_recommended", f"{output_dir}/progress/above_recommended"
-    )

@@ -1,8 +1,8 @@
 """Run a stream until it has caught up with what has landed, then stop.
 
 A scheduler starts each job again with the same folder, and the checkpoint in it makes the job
-take only new files. No job sets a watermark: a late row is never dropped, so state is kept for
-every key, in RocksDB unless the session names another state store.
+take only new files. No job sets a watermark: a late row is never dropped. Stateful jobs therefore
+keep only keys and aggregates as state, in RocksDB unless the session names another state store.
 """
 
 from collections.abc import Callable, Iterator, Sequence

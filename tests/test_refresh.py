@@ -18,7 +18,7 @@ from tests.support import (
 
 @pytest.fixture(scope="module")
 def landed(spark, tmp_path_factory):
-    # The credentials are made up for the test.
+    # The credentials and the refusal are made up for the test.
     accounts = account_tables(
         (1, 10, "Active", "secret-1", "app-a", "007"),
         (2, 20, "Active", "secret-2", "app-a", "9002"),
