@@ -122,8 +122,8 @@ def unfinished_scans(assessed: DataFrame) -> DataFrame:
     )
 
 
-def lookup_yield(requests: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
-    """Per lookup request: keys asked, and records, distinct keys and list items returned."""
+def lookup_yield(requests: DataFrame, responses: DataFrame, feed: Feed) -> DataFrame:
+    """Per lookup request: its outcome, keys asked, and records, keys and list items returned."""
     key, items = _KEY_AND_LIST[feed]
     entries = F.col("entries")
     counts = {
@@ -131,13 +131,14 @@ def lookup_yield(requests: DataFrame, decoded: DataFrame, feed: Feed) -> DataFra
         "answered": F.array_size(F.array_distinct(F.array_compact(entries[key]))),
         "items": F.array_size(F.flatten(F.array_compact(entries[items]))),
     }
-    answers = decoded.select(
-        *FETCH, F.col("page_no").alias("batch_no"), *(n.alias(name) for name, n in counts.items())
-    )
     batch = [*FETCH, "batch_no"]
-    return requests.join(answers, batch, "left").select(
-        *batch, "asked", *(F.zeroifnull(name).cast("bigint").alias(name) for name in counts)
+    answers = (
+        pages.parse_pages(responses, [feed], with_entries=True)
+        .withColumnRenamed("page_no", "batch_no")
+        .select(*batch, "outcome", *(count.alias(name) for name, count in counts.items()))
     )
+    totals = (F.zeroifnull(name).cast("bigint").alias(name) for name in counts)
+    return requests.join(answers, batch, "left").select(*batch, "outcome", "asked", *totals)
 
 
 def overlapping_fetches(*landed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _PLACE = (*FETCH, "page_no", "record_pos")
 def catalog_items(pages: DataFrame) -> DataFrame:
     """Every entry of the usable catalog pages, numbered from 0 within its run and account."""
     numbered = total_before(
-        decode_pages(pages, [CATALOG]).where("usable"),
+        decode_pages(pages, [CATALOG], distinct=True).where("usable"),
         "page_start",
         F.col("records"),
         keys=FETCH,
@@ -36,7 +36,7 @@ def catalog_items(pages: DataFrame) -> DataFrame:
 def price_items(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every valid record of the usable price pages, with its VAT code and rate."""
     price, old_price, vat = record.price_values(rules)
-    valid = usable_records(pages, [PRICES]).where(record.is_valid_price())
+    valid = usable_records(pages, [PRICES], distinct=True).where(record.is_valid_price())
     return valid.select(
         *_PLACE,
         record.product_id(),
@@ -50,7 +50,7 @@ def price_items(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def suggestion_items(pages: DataFrame) -> DataFrame:
     """One row per suggested price, of any type, in the usable suggestion batches."""
     return (
-        usable_records(pages, [SUGGESTIONS])
+        usable_records(pages, [SUGGESTIONS], distinct=True)
         .where(record.is_valid_suggestion())
         .select("*", F.posexplode("price_suggestion").alias("item_pos", "item"))
         .select(
@@ -66,7 +66,7 @@ def suggestion_items(pages: DataFrame) -> DataFrame:
 def tariff_items(pages: DataFrame) -> DataFrame:
     """One row per fee, of any type, in the usable tariff batches."""
     return (
-        usable_records(pages, [TARIFFS])
+        usable_records(pages, [TARIFFS], distinct=True)
         .where(record.is_valid_tariff())
         .select("*", F.posexplode("tariffs").alias("item_pos", "item"))
         .select(

@@ -174,19 +174,26 @@ def _mark_usable(parsed: DataFrame, early_ends: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_pages(parsed: DataFrame) -> DataFrame:
-    return parsed.drop("body", "transport_error").dropDuplicates(list(PAGE))
+def _without_bodies(parsed: DataFrame, distinct: bool) -> DataFrame:
+    slim = parsed.drop("body", "transport_error")
+    return slim.dropDuplicates(list(PAGE)) if distinct else slim
 
 
 def assess_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One narrow row per distinct response: its outcome, and whether a snapshot may use it."""
-    parsed = checkpoint(_distinct_pages(parse_pages(pages, feeds)))
+    parsed = checkpoint(_without_bodies(parse_pages(pages, feeds), distinct=True))
     return _mark_usable(parsed, _early_ends(parsed))
 
 
-def decode_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """``assess_pages`` with the typed ``entries``, stored so that many readers share one parse."""
-    parsed = materialize(_distinct_pages(parse_pages(pages, feeds, with_entries=True)))
+def decode_pages(
+    pages: DataFrame, feeds: Sequence[Feed] = FEEDS, distinct: bool = False
+) -> DataFrame:
+    """``assess_pages`` with the typed ``entries``, stored so that many readers share one parse.
+
+    Repeated responses stay unless ``distinct`` is set. Removing them takes a shuffle, and they
+    make no difference to snapshots or rejects.
+    """
+    parsed = materialize(_without_bodies(parse_pages(pages, feeds, with_entries=True), distinct))
     return _mark_usable(parsed, materialize(_early_ends(parsed)))
 
 
@@ -205,16 +212,11 @@ def page_records(decoded: DataFrame, *carried: str) -> DataFrame:
 
 
 def usable_records(
-    pages: DataFrame, feeds: Sequence[Feed] = FEEDS, distinct: bool = True
+    pages: DataFrame, feeds: Sequence[Feed] = FEEDS, distinct: bool = False
 ) -> DataFrame:
-    """``page_records`` for a single reader: cursors are read first, and records never stored.
-
-    A reader to which repeats make no difference saves a shuffle with ``distinct=False``.
-    """
-    parsed = parse_pages(pages, feeds, with_entries=True).where(F.col("outcome") == OK)
-    if distinct:
-        parsed = _distinct_pages(parsed)
+    """The records of ``decode_pages`` for a single reader, without storing them."""
+    parsed = _without_bodies(parse_pages(pages, feeds, with_entries=True), distinct)
     if paged := [feed for feed in feeds if feed.paged]:
         early_ends = materialize(_early_ends(parse_pages(pages, paged)))
         return page_records(_mark_usable(parsed, early_ends))
-    return page_records(parsed.withColumn("usable", F.lit(True)))
+    return page_records(parsed.withColumn("usable", F.col("outcome") == OK))

@@ -1,7 +1,8 @@
 """Reduce one feed at a time to a row per product or offer, and enrich a catalog with it.
 
 "First" and "last" mean by ``seq``, the order of arrival within a run and account. Each reduction
-is an aggregate, so repeats of a hot product shrink before they are shuffled.
+is an aggregate, so repeats of a hot product shrink before they are shuffled. Repeated rows
+distort only counts, so they are removed first only where a count is returned.
 """
 
 from pyspark.sql import DataFrame
@@ -48,44 +49,51 @@ def fetched_quotes(suggestions: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return quoted.where(F.col("recommended_price").isNotNull())
 
 
+def _price_values(prices: DataFrame, rules: Rules) -> DataFrame:
+    valid = prices.where(record.is_valid_price()).withColumnsRenamed(KEY_NAMES)
+    return valid.select(*PRODUCT, "seq", *record.price_values(rules))
+
+
+def _last_price_values(values: DataFrame) -> DataFrame:
+    seq = F.col("seq")
+    return values.groupBy(*PRODUCT).agg(
+        record.last_non_null("price", seq),
+        record.last_non_null("old_price", seq),
+        F.max_by("vat", seq).alias("vat"),
+        F.count("*").alias("records"),
+    )
+
+
 def last_prices(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each product's last price and old price, separately, and the VAT of its last record.
 
     VAT is the one value that a later record can reset by leaving it out.
     """
-    seq = F.col("seq")
-    return (
-        prices.where(record.is_valid_price())
-        .withColumnsRenamed(KEY_NAMES)
-        .select(*PRODUCT, "seq", *record.price_values(rules))
-        .distinct()
-        .groupBy(*PRODUCT)
-        .agg(
-            record.last_non_null("price", seq),
-            record.last_non_null("old_price", seq),
-            F.max_by("vat", seq).alias("vat"),
-            F.count("*").alias("records"),
-        )
-    )
+    return _last_price_values(_price_values(prices, rules).distinct())
 
 
-def last_buybox(suggestions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each product's last recommended price, and how many ``candidates`` there were."""
+def _quotes(suggestions: DataFrame, rules: Rules) -> DataFrame:
     candidates = F.array_size(record.quotes(rules)).alias("candidates")
     return (
         suggestions.where(record.names_product())
         .withColumnsRenamed(KEY_NAMES)
         .select(*PRODUCT, "seq", record.recommended_price(rules), candidates)
         .where(F.col("candidates") > 0)
-        .distinct()
-        .groupBy(*PRODUCT)
-        .agg(
-            F.max_by("recommended_price", "seq").alias("recommended_price"),
-            F.sum("candidates").alias("candidates"),
-        )
     )
 
 
+def _last_quotes(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy(*PRODUCT).agg(
+        F.max_by("recommended_price", "seq").alias("recommended_price"),
+        F.sum("candidates").alias("candidates"),
+    )
+
+
+def last_buybox(suggestions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each product's last recommended price, and how many ``candidates`` there were."""
+    return _last_quotes(_quotes(suggestions, rules).distinct())
+
+
 def pivot_tariffs(tariffs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each offer's fee lists as columns, holding the last non-null value of each fee."""
     return (
@@ -101,14 +109,16 @@ def enrich_prices(
     products: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add price, old price and VAT to ``products``, null where the feed has none."""
-    return products.join(last_prices(prices, rules).drop("records"), list(PRODUCT), "left")
+    latest = _last_price_values(_price_values(prices, rules))
+    return products.join(latest.drop("records"), list(PRODUCT), "left")
 
 
 def enrich_suggestions(
     products: DataFrame, suggestions: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add the recommended price to ``products``, null where the feed has none."""
-    return products.join(last_buybox(suggestions, rules).drop("candidates"), list(PRODUCT), "left")
+    latest = _last_quotes(_quotes(suggestions, rules))
+    return products.join(latest.drop("candidates"), list(PRODUCT), "left")
 
 
 def enrich_tariffs(

@@ -18,6 +18,10 @@ REJECTS = (
     "occurrences BIGINT, detail STRING"
 )
 
+EMPTY_CATALOG = "empty_catalog"
+NOT_FETCHED = "not_fetched"
+INCOMPLETE_CREDENTIALS = "incomplete_credentials"
+
 _DETAILS = {
     pages.TRANSPORT_ERROR: "the call got no answer",
     pages.HTTP_ERROR: "the call was answered with HTTP status",
@@ -25,9 +29,9 @@ _DETAILS = {
     pages.MALFORMED_BODY: "the body is not a complete response",
     "bad_catalog_entry": "catalog entries lack a product id or an offer id",
     "unknown_vat": "price records have a VAT code without a known rate",
-    "empty_catalog": "no usable catalog entry was fetched",
-    "not_fetched": "the run selected the account but landed no response for it",
-    "incomplete_credentials": "the account lacks one of its three credentials",
+    EMPTY_CATALOG: "no usable catalog entry was fetched",
+    NOT_FETCHED: "the run selected the account but landed no response for it",
+    INCOMPLETE_CREDENTIALS: "the account lacks one of its three credentials",
 }
 
 
@@ -46,24 +50,16 @@ def _as_rejects(*findings: DataFrame) -> DataFrame:
     )
 
 
-def _failures(assessed: DataFrame) -> DataFrame:
-    return assessed.where(pages.is_failure()).select(
-        *PAGE,
-        "http_status",
-        F.col("outcome").alias("reason"),
-        F.lit(1).cast("bigint").alias("occurrences"),
-    )
+def _failures(decoded: DataFrame) -> DataFrame:
+    failed = decoded.where(pages.is_failure())
+    reasons = failed.select(*PAGE, "http_status", F.col("outcome").alias("reason")).distinct()
+    return reasons.withColumn("occurrences", F.lit(1).cast("bigint"))
 
 
 def _faults_by_page(decoded: DataFrame, rules: Rules) -> DataFrame:
     records = pages.page_records(pages.of_feeds(decoded, PAGED_FEEDS))
-    faulty = records.select(*PAGE, record_fault(rules).alias("reason")).dropna(subset="reason")
-    return faulty.groupBy(*PAGE, "reason").agg(F.count("*").alias("occurrences"))
-
-
-def failed_calls(assessed: DataFrame) -> DataFrame:
-    """A reject for each reached response that failed."""
-    return _as_rejects(_failures(assessed))
+    faulty = records.withColumn("reason", record_fault(rules)).dropna(subset="reason")
+    return faulty.groupBy(*PAGE, "reason").agg(F.count_distinct("record_pos").alias("occurrences"))
 
 
 def faulty_records(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -79,7 +75,7 @@ def catalog_states(decoded: DataFrame) -> DataFrame:
     has_product = F.exists("entries", lambda e: e.market_sku.isNotNull() & e.shop_sku.isNotNull())
     cause = (
         F.when(F.bool_or(usable & has_product), None)
-        .when(~F.bool_or(is_catalog), "not_fetched")
+        .when(~F.bool_or(is_catalog), NOT_FETCHED)
         .when(F.bool_or(is_catalog & pages.is_failure()), "failed")
         .when(F.bool_or(usable & (F.col("records") > 0)), "bad_entries")
         .otherwise("empty")
@@ -90,7 +86,7 @@ def catalog_states(decoded: DataFrame) -> DataFrame:
 def empty_catalogs(decoded: DataFrame, expected: DataFrame) -> DataFrame:
     """The ``expected`` runs and accounts that gave no product, with the ``cause``."""
     states = catalog_states(decoded).withColumn("_fetched", F.lit(True))
-    cause = F.when(F.col("_fetched"), F.col("cause")).otherwise("not_fetched")
+    cause = F.when(F.col("_fetched"), F.col("cause")).otherwise(NOT_FETCHED)
     return (
         expected.join(states, list(FETCH), "left")
         .select(*expected.columns, cause.alias("cause"))
@@ -113,12 +109,21 @@ def collect_rejects(
     return _as_rejects(
         _failures(decoded),
         _faults_by_page(decoded, rules),
-        empty.select(*FETCH, F.lit("empty_catalog").alias("reason")),
-        unfetched.select(*FETCH, F.lit("not_fetched").alias("reason")),
-        incomplete.select(*FETCH, F.lit("incomplete_credentials").alias("reason")),
+        empty.select(*FETCH, F.lit(EMPTY_CATALOG).alias("reason")),
+        unfetched.select(*FETCH, F.lit(NOT_FETCHED).alias("reason")),
+        incomplete.select(*FETCH, F.lit(INCOMPLETE_CREDENTIALS).alias("reason")),
     )
 
 
+def rejects_of_selection(
+    decoded: DataFrame, selection: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``collect_rejects``, ignoring responses of accounts that their run was not to refresh."""
+    found = collect_rejects(decoded, selection, rules)
+    own = F.col("complete") | (F.col("reason") == INCOMPLETE_CREDENTIALS)
+    return join_skewed(found, selection, FETCH).where(own).select(*found.columns)
+
+
 def fatal_faults(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per run and account, the faults that make an all-or-nothing snapshot drop it.
 

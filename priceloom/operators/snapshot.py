@@ -85,7 +85,7 @@ def snapshot_from_pages(
     pages: DataFrame, runs: DataFrame, campaigns: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Snapshot rows straight from raw responses."""
-    return snapshot_from_records(usable_records(pages, distinct=False), runs, campaigns, rules)
+    return snapshot_from_records(usable_records(pages), runs, campaigns, rules)
 
 
 def published_columns(snapshot: DataFrame) -> DataFrame:

@@ -24,10 +24,9 @@ def replace_with_clean_runs(tables: Tables, prices: PriceTable) -> None:
     decoded = decode_pages(tables.pages)
     campaigns = account_campaigns(tables.attributes)
     snapshot = snapshot_from_records(page_records(decoded), tables.runs, campaigns)
-    failures = decoded.where(is_failure()).groupBy(*FETCH).agg(F.count("*").alias("failures"))
-    prices.replace_days(
-        join_skewed(snapshot, failures, FETCH, "left"), clean=F.col("failures").isNull()
-    )
+    failures = decoded.where(is_failure()).select(*FETCH, F.lit(True).alias("failed")).distinct()
+    marked = join_skewed(snapshot, failures, FETCH, "left")
+    prices.replace_days(marked, clean=F.col("failed").isNull())
 
 
 class MergedHistory(PartitionedTable):

@@ -46,7 +46,7 @@ class Outcome:
     @property
     def needs_attention(self) -> bool:
         """Some accounts fail in any run. It is alarming if all do, or if a delivery does."""
-        lost = self.rejects.get("empty_catalog", 0) + self.rejects.get("not_fetched", 0)
+        lost = self.rejects.get(rejects.EMPTY_CATALOG, 0) + self.rejects.get(rejects.NOT_FETCHED, 0)
         return 0 < self.fetches == lost or self.failed_deliveries > 0
 
 
@@ -110,7 +110,7 @@ def refresh_daily(
     strict: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> Outcome:
-    """Store the snapshots of the scheduled runs, or of those dated ``since`` a day or later."""
+    """Store the snapshots of the scheduled runs, leaving out those dated before ``since``."""
     store = Store(tables.spark, output_dir)
     runs = _runs_since(tables.runs, since, rules)
     selection = scheduled_selection(tables, runs, selector)
@@ -135,9 +135,8 @@ def refresh_on_demand(
     validated = checkpoint(validate_requests(tables.requests if requests is None else requests))
     store.set_aside(validated)
     served = validated.join(runs, "request_id", "left_semi")
-    selection = resolve_requests(
-        served, tables.accounts, tables.attributes
-    ).join(runs, "request_id")
+    resolved = resolve_requests(served, tables.accounts, tables.attributes)
+    selection = join_skewed(resolved, runs, ["request_id"])
     return store_snapshots(tables.pages, runs, selection, store, strict=strict, rules=rules)
 
 
@@ -159,9 +158,8 @@ def store_snapshots(
     refreshed = selection.where("complete")
     decoded = decode_pages(of_runs(pages, selection))
 
+    found = checkpoint(rejects.rejects_of_selection(decoded, selection, rules))
     dates = runs.select("run_id", local_date("run_ts", rules.time_zone).alias("date"))
-    own_pages = join_skewed(decoded, refreshed, FETCH, "left_semi")
-    found = checkpoint(rejects.collect_rejects(own_pages, selection, rules))
     store.rejects.upsert(join_skewed(found, dates, ["run_id"]), FETCH)
 
     snapshot = snapshot_from_records(page_records(decoded), runs, refreshed, rules)

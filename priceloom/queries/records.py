@@ -14,10 +14,6 @@ def _products(tables: Tables) -> DataFrame:
     return reductions.catalog_products(tables.feed(CATALOG))
 
 
-def _numbered_products(tables: Tables) -> DataFrame:
-    return batching.in_catalog_order(_products(tables))
-
-
 def dedup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog reduced to one offer per product, the first to arrive."""
     return reductions.dedup_products(Tables(spark, data_dir).feed(CATALOG))
@@ -60,7 +56,8 @@ def suggestion_requests(
     spark: SparkSession, data_dir: str, batch_size: int = SUGGESTIONS.size
 ) -> DataFrame:
     """Each account's products packed into request bodies for the suggestion lookup."""
-    requests = batching.suggestion_requests(_numbered_products(Tables(spark, data_dir)), batch_size)
+    products = batching.numbered_products(Tables(spark, data_dir).feed(CATALOG))
+    requests = batching.suggestion_requests(products, batch_size)
     return requests.select(*FETCH, "batch_no", F.col("asked").alias("products"), "body")
 
 
@@ -68,7 +65,8 @@ def tariff_requests(
     spark: SparkSession, data_dir: str, batch_size: int = TARIFFS.size
 ) -> DataFrame:
     """Each account's kept offers packed into request bodies for the tariff lookup."""
-    requests = batching.tariff_requests(_numbered_products(Tables(spark, data_dir)), batch_size)
+    products = batching.numbered_products(Tables(spark, data_dir).feed(CATALOG))
+    requests = batching.tariff_requests(products, batch_size)
     renamed = requests.withColumnsRenamed({"asked": "offers", "keys": "offer_ids"})
     return renamed.select(*FETCH, "batch_no", "offers", "offer_ids", "body")
 
@@ -78,7 +76,8 @@ def suggestion_quota_schedule(
 ) -> DataFrame:
     """When each product's suggestion may be looked up without exceeding its account's quota."""
     tables = Tables(spark, data_dir)
-    return batching.quota_schedule(_numbered_products(tables), tables.runs, quota)
+    products = batching.numbered_products(tables.feed(CATALOG))
+    return batching.quota_schedule(products, tables.runs, quota)
 
 
 def retry_unanswered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

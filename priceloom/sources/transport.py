@@ -7,6 +7,7 @@ import urllib.request
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import NamedTuple, Protocol
 from urllib.parse import urlencode, urlsplit
 
@@ -48,6 +49,15 @@ def try_send(transport: Transport, request: Request) -> Response:
         return Response(error=type(cause if isinstance(cause, Exception) else failure).__name__)
 
 
+class _AnyStatus(urllib.request.HTTPErrorProcessor):
+    """Hands back every answer as it came. Following a redirect would turn a POST into a GET."""
+
+    def http_response(self, request, response):
+        return response
+
+    https_response = http_response
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Calls a JSON service under ``base_url``. Nothing is retried, and no call waits for ever."""
@@ -60,22 +70,22 @@ class HttpTransport:
             raise ValueError("base_url must be an http or https address")
 
     def send(self, request: Request) -> Response:
-        with self._open(request) as answer:
-            return Response(answer.status, answer.read().decode(errors="replace"))
-
-    def _open(self, request: Request) -> http.client.HTTPResponse | urllib.error.HTTPError:
         url = self.base_url.rstrip("/") + request.path if request.path else self.base_url
         if request.params:
             url += f"?{urlencode(request.params)}"
-        call = urllib.request.Request(url, request.body, method=request.method)
-        if request.body is not None:
-            call.add_header("Content-Type", "application/json")
-        for name, value in request.headers.items():
-            call.add_unredirected_header(name, value)
-        try:
-            return urllib.request.urlopen(call, timeout=self.timeout_seconds)
-        except urllib.error.HTTPError as refusal:
-            return refusal
+        headers = {"Content-Type": "application/json", **request.headers}
+        call = urllib.request.Request(url, request.body, headers, method=request.method)
+        with self._opener.open(call, timeout=self.timeout_seconds) as answer:
+            return Response(answer.status, answer.read().decode(errors="replace"))
+
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        """Built once per task, since loading the trusted certificates is slow."""
+        return urllib.request.build_opener(_AnyStatus)
+
+    def __reduce__(self) -> tuple:
+        """An opener cannot be pickled, so only the settings travel to tasks."""
+        return HttpTransport, (self.base_url, self.timeout_seconds)
 
 
 class Clock(Protocol):

@@ -49,7 +49,7 @@ def test_paging_repeats_and_other_accounts_change_nothing(spark, own, neighbour,
         *reversed(paginate(own, size, run_id="noisy") * 2),
         *paginate(neighbour, size, run_id="noisy", account_id=2),
     ]
-    folded = fold_products(usable_records(frame(spark, "api_pages", pages), distinct=False))
+    folded = fold_products(usable_records(frame(spark, "api_pages", pages)))
     rows = values(folded.where("account_id = 1"), "run_id", "product_id", *VALUE_COLUMNS)
     plain, noisy = ([row[1:] for row in rows if row[0] == run] for run in ("plain", "noisy"))
     assert noisy == plain

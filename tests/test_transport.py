@@ -1,6 +1,7 @@
 """The HTTP client, with the opening of the connection replaced. All tokens are made up."""
 
 import io
+import pickle
 import urllib.error
 import urllib.request
 import urllib.response
@@ -20,16 +21,14 @@ def answer_with(monkeypatch):
     def install(outcome):
         calls = []
 
-        def urlopen(call, timeout):
-            calls.append((call, timeout))
+        def https_open(handler, call):
+            calls.append(call)
             if isinstance(outcome, Exception):
                 raise outcome
-            content = io.BytesIO("ответ".encode())
-            if outcome >= 400:
-                raise urllib.error.HTTPError(call.full_url, outcome, "refused", {}, content)
-            return urllib.response.addinfourl(content, {}, call.full_url, outcome)
+            content, headers = io.BytesIO("ответ".encode()), {"location": "https://other.invalid"}
+            return urllib.response.addinfourl(content, headers, call.full_url, outcome)
 
-        monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+        monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", https_open)
         return calls
 
     return install
@@ -41,11 +40,12 @@ def test_a_call_carries_its_parameters_and_a_timeout(answer_with):
         "GET", "/a.json", {"page_token": "x&y", "limit": 1}, {"Authorization": "secret"}
     )
     assert TRANSPORT.send(request) == Response(200, "ответ")
-    [(call, timeout)] = calls
+    [call] = calls
     assert call.full_url == "https://market.invalid/v2/a.json?page_token=x%26y&limit=1"
-    assert timeout == 5
-    assert call.unredirected_hdrs == {"Authorization": "secret"}
+    assert call.timeout == 5
+    assert call.get_header("Authorization") == "secret"
     assert "secret" not in repr(request)
+    assert pickle.loads(pickle.dumps(TRANSPORT)) == TRANSPORT
 
 
 @pytest.mark.parametrize(
@@ -71,13 +71,13 @@ def test_the_address_must_be_a_web_address(address):
 def test_a_payload_is_posted_with_its_key(answer_with):
     calls = answer_with(201)
     HttpSender(TRANSPORT).send("1_0_run", b"[{}]")
-    [(call, _)] = calls
+    [call] = calls
     assert (call.method, call.full_url, call.data) == ("POST", TRANSPORT.base_url, b"[{}]")
     assert call.get_header("Idempotency-key") == "1_0_run"
     assert call.get_header("Content-type") == "application/json"
 
 
-@pytest.mark.parametrize("outcome", [500, TimeoutError()])
+@pytest.mark.parametrize("outcome", [302, 500, TimeoutError()])
 def test_a_refused_payload_is_an_error(answer_with, outcome):
     answer_with(outcome)
     with pytest.raises(ConnectionError):
