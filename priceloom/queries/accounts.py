@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.analytics import identity
+from priceloom.analytics import identity, service_levels
 from priceloom.operators import accounts, refresh_requests
 from priceloom.operators.accounts import ALL, Selector
 from priceloom.plans.refresh import Store
@@ -43,3 +43,16 @@ def resolve_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = refresh_requests.validate_requests(tables.requests)
     resolved = refresh_requests.resolve_requests(validated, tables.accounts, tables.attributes)
     return resolved.drop("received_at")
+
+
+def refresh_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each on-demand call was served, and how long its run took to start and to finish."""
+    tables = Tables(spark, data_dir)
+    validated = refresh_requests.validate_requests(tables.requests)
+    return service_levels.request_latency(validated, tables.runs)
+
+
+def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the latest snapshot of each account to refresh is, if it has one at all."""
+    history = Tables(spark, data_dir).history
+    return service_levels.snapshot_freshness(resolve_accounts(spark, data_dir), history)
