@@ -9,6 +9,7 @@ from priceloom.operators.quantiles import exact_median
 from priceloom.schemas import LISTING, LISTING_DAY
 from priceloom.workspace import materialize
 
+# Sweeps in one plan share the listings' shuffles; after this many, the lineage is cut.
 _SWEEPS_PER_PLAN = 5
 
 

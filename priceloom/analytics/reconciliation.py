@@ -15,6 +15,8 @@ from priceloom.schemas import FETCH, OFFER, PRODUCT, RECORD, SCAN, VALUE_COLUMNS
 from priceloom.workspace import checkpoint, materialize
 
 _CLASSES = ("invalid", "outside_catalog", "other_offer", "matched")
+
+# An account's pages are fetched one after another, which limits its records per minute.
 _BLOCK = timedelta(minutes=1)
 
 

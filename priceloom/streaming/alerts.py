@@ -23,6 +23,8 @@ from priceloom.workspace import checkpoint
 
 _KEY = ["account_id", "product_id"]
 _ORDER = ["fetched_at", "run_id", "seq"]
+
+# An account's pages are fetched one after another, which limits its records per minute.
 _BLOCK = timedelta(minutes=1)
 
 _PRICES = (
