@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from priceloom.queries import all_queries, load_sql
 from priceloom.sources.tables import Tables
 from priceloom.streaming.alerts import raise_alerts
+from priceloom.streaming.recommendations import match_recommendations
 from priceloom.streaming.refresh_requests import track_bursts
 from priceloom.streaming.runner import for_each_batch
 from tests.awkward import awkward_tables
@@ -99,6 +100,19 @@ def test_a_late_price_withdraws_an_alert(spark, tmp_path, output_dir):
     assert arrive((2, 105.0)) == []
 
 
+def test_a_quote_finds_a_price_from_before_midnight_in_moscow(spark, tmp_path, output_dir):
+    origin = {"run_id": "r", "account_id": 1, "market_sku": 1}
+    price = origin | {"seq": 0, "fetched_at": NOON.replace(hour=20), "price": {"value": 3.0}}
+    quote = origin | {"price_suggestion": [{"type": "BUYBOX", "price": 2.0}]}
+    quotes = [quote | {"seq": hour, "fetched_at": NOON.replace(hour=hour)} for hour in (22, 23)]
+
+    tables = Tables(spark, write_tables(tmp_path, price_records=[price]))
+    assert match_recommendations(tables, output_dir).isEmpty()
+    write_tables(tmp_path, suggestion_records=quotes)
+    matches = match_recommendations(tables, output_dir)
+    assert values(matches, "suggestion_seq", "ratio") == [(22, 1.5)]
+
+
 def test_a_late_call_bridges_two_bursts(spark, tmp_path, output_dir):
     for minute in (0, 10, 16, 5):
         call = {"request_id": minute, "received_at": NOON.replace(minute=minute)}
