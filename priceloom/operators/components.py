@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from priceloom.operators.joins import join_skewed
 from priceloom.workspace import materialize
 
+# Under one hash, a star of any size collapses in two passes. A new hash would only shrink it.
+_PASSES_PER_HASH = 4
+
 
 def shared_key_links(holdings: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
     """Links that connect all holders of a key: each to the lowest one, never each to each."""
@@ -27,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     remaining = _stored_links(links)
     while not remaining.isEmpty():
-        targets = _merge_targets(remaining, seed=len(merges))
+        targets = _merge_targets(remaining, seed=len(merges) // _PASSES_PER_HASH)
         remaining = _stored_links(_follow(_follow(remaining, "node", targets), "other", targets))
         merges.append(targets)
     if not merges:

@@ -4,9 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OPEN_SCOPES: ContextVar[tuple["ScratchScope", ...]] = ContextVar("scratch_scopes", default=())
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this process."""
@@ -16,7 +20,8 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave it unset; that one gets a temporary folder.
+    Only a single-machine session may leave it unset; that one gets a temporary folder, which
+    lasts as long as the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,6 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="priceloom-")
+        file_system, location = _resolve(spark, folder)
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -48,54 +55,100 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns and know the true size.
 
-    The files are removed when the application ends.
+    The files go when the enclosing ``ScratchScope`` ends, or else with the application.
     """
+    return _write_scratch(rows, partition_by, _OPEN_SCOPES.get())
+
+
+class ScratchScope:
+    """A ``with`` block that, when it ends, removes the tables materialized inside it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._outer = _OPEN_SCOPES.get()
+        self.folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        _OPEN_SCOPES.set((*self._outer, self))
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _OPEN_SCOPES.set(self._outer)
+        file_system, location = _resolve(self._spark, self.folder)
+        file_system.delete(location, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result that outlives this block."""
+        return _write_scratch(rows, (), self._outer)
+
+
+def _write_scratch(
+    rows: DataFrame, partition_by: Sequence[str], scopes: Sequence[ScratchScope]
+) -> DataFrame:
     spark = rows.sparkSession
-    folder = Files(spark).scratch_folder()
+    folder = f"{scopes[-1].folder}/{uuid.uuid4().hex}" if scopes else Files(spark).scratch_folder()
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Files:
     """Marker files and working folders, on whichever file system Spark resolves a path to."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
 
-    def _resolve(self, path: str):
-        location = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self._spark._jsc.hadoopConfiguration()), location
-
     def qualified(self, path: str) -> str:
         """The path with its scheme and in full, so that it means the same outside Spark."""
-        file_system, location = self._resolve(path)
+        file_system, location = _resolve(self._spark, path)
         return file_system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
-        file_system, location = self._resolve(path)
+        file_system, location = _resolve(self._spark, path)
         return file_system.exists(location)
 
     def file_size(self, path: str) -> int | None:
         """The number of bytes in a file; ``None`` for a folder or a missing path."""
-        file_system, location = self._resolve(path)
+        file_system, location = _resolve(self._spark, path)
         return file_system.getLength(location) if file_system.isFile(location) else None
 
     def read_text(self, path: str) -> str:
         """The content of a small file; empty if there is no such file."""
-        file_system, location = self._resolve(path)
+        file_system, location = _resolve(self._spark, path)
         if not file_system.exists(location):
             return ""
         with closing(file_system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
-        file_system, location = self._resolve(path)
+        file_system, location = _resolve(self._spark, path)
         with closing(file_system.create(location)) as stream:
             stream.write(text.encode())
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all; refuse to replace one."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        file_system, location = _resolve(self._spark, path)
+        if self.exists(path) or not file_system.rename(_resolve(self._spark, draft)[1], location):
+            raise FileExistsError(f"{path} was written by someone else")
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without hidden ones; none if there is no such folder."""
+        file_system, location = _resolve(self._spark, folder)
+        if not file_system.exists(location):
+            return []
+        found = (status.getPath().getName() for status in file_system.listStatus(location))
+        return sorted(name for name in found if not name.startswith((".", "_")))
+
     def claim(self, folder: str) -> None:
         """Reserve a folder for output that later runs replace; refuse one that holds other data."""
-        file_system, location = self._resolve(self.qualified(folder))
+        file_system, location = _resolve(self._spark, self.qualified(folder))
         marker = f"{location.getParent()}/.{location.getName()}.priceloom"
         if self.exists(marker):
             return
@@ -106,7 +159,7 @@ class Files:
     def scratch_folder(self) -> str:
         """Make a new folder in the shared one, to be removed when the application ends."""
         path = new_folder(self._spark, "scratch")
-        file_system, location = self._resolve(path)
+        file_system, location = _resolve(self._spark, path)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
         return path
@@ -116,5 +169,5 @@ class Files:
         """A new folder under ``parent``: removed after success, kept after a failure."""
         path = f"{parent}/{uuid.uuid4().hex}"
         yield path
-        file_system, location = self._resolve(path)
+        file_system, location = _resolve(self._spark, path)
         file_system.delete(location, True)
