@@ -6,10 +6,12 @@ import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -98,6 +100,47 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_plans(watch):
+    """Hand ``watch`` the plan of everything that is written, checkpointed or fetched as Arrow."""
+
+    def watched(action):
+        def run(rows, *arguments):
+            watch(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows, *arguments)
+
+        return run
+
+    actions = {name: watched(getattr(DataFrame, name)) for name in ("checkpoint", "toArrow")}
+    with patch.multiple(DataFrame, write=property(watched(DataFrame.write.fget)), **actions):
+        yield
+
+
+@contextmanager
+def recorded_plans():
+    plans = []
+    with watching_plans(plans.append):
+        yield plans
+
+
+@contextmanager
+def shuffle_sizes(spark):
+    """When the block ends, the number of rows that each of its stages has shuffled."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield sizes
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        known = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        sizes.extend(stages.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def data_files(folder):
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def body(feed, elements, cursor=None):
     """The text of a good response."""
     result = {FEED_BY_NAME[feed].list_field: elements}
