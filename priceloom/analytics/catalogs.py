@@ -1,48 +1,51 @@
 """Campaigns with the same or nearly the same catalog.
 
-Equal catalogs are searched as one. Pairs that share a niche product are listed outright. Pairs
-that share only popular products are proposed by MinHash bands. Every proposal is then counted.
+Equal catalogs are searched as one. The others are proposed by MinHash bands, and a proposal is
+dropped where it arises unless sizes and short signatures agree well enough. Only what is left is
+shuffled and counted product by product.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.analytics import overlap
 from priceloom.analytics.products import named_products
+from priceloom.functions.numbers import quotient
 from priceloom.operators.joins import join_skewed
 from priceloom.schemas import LISTING
 from priceloom.workspace import materialize
 
-# With these, two catalogs that share half their products meet in some band 99.7% of the time.
-BANDS = 96
-HASHES_PER_BAND = 4
+# With these, two catalogs that share half their products meet in some band 99.8% of the time.
+BANDS = 192
+HASHES_PER_BAND = 5
+
+_WORD_BITS = 64
+_TOLERATED_DEVIATIONS = 3.5
+_CATALOGS_PER_SLICE = 512
 
 
 def similar_catalogs(
-    history: DataFrame,
-    min_similarity: float = 0.5,
-    min_products: int = 5,
-    niche_sellers: int = overlap.NICHE_SELLERS,
-    bands: int = BANDS,
+    history: DataFrame, min_similarity: float = 0.5, min_products: int = 5, bands: int = BANDS
 ) -> DataFrame:
     """Pairs of campaigns whose catalogs have a Jaccard similarity of ``min_similarity`` or more.
 
-    Every figure is exact. A pair can be missed only if its catalogs differ and share no niche
-    product; for a threshold below a half, add bands to keep that rare.
+    Every figure is exact. Whether a pair is missed depends only on its two catalogs, and equal ones
+    never are. For a threshold below a half, add bands to keep misses rare.
     """
     listings = materialize(named_products(history).select(*LISTING).distinct())
     classes = materialize(
         overlap.catalog_classes(listings).where(F.col("products") >= min_products)
     )
     leading = join_skewed(listings, overlap.class_leaders(classes), ["api_id"], "left_semi")
-    stock = overlap.mark_popular(leading, niche_sellers)
-    # A catalog is described by a struct that sorts by size. In a pair, ``a`` is the smaller one.
-    sizes = (F.count("*").alias("products"), "api_id", F.count_if("popular").alias("popular"))
-    catalogs = materialize(stock.groupBy("api_id").agg(F.struct(*sizes).alias("a")))
-
-    proposed = _niche_mates(stock, catalogs, min_similarity).unionByName(
-        _band_mates(stock, catalogs, min_similarity, bands)
-    )
+    stock = overlap.mark_popular(leading, niche_sellers=1)
+    # A catalog is a struct that sorts by size and tells how many of its products others sell too.
+    sizes = (F.count("*").alias("products"), "api_id", F.count_if("popular").alias("sharable"))
+    catalogs = stock.groupBy("api_id").agg(F.struct(*sizes).alias("a"))
+    hopeful = catalogs.where(F.col("a.sharable") / F.col("a.products") >= min_similarity)
+    sketches = _sketches(join_skewed(stock, hopeful, ["api_id"], "left_semi"), bands)
+    proposed = _band_mates(materialize(sketches.join(hopeful, "api_id")), min_similarity, bands)
     similar = _count_shared(proposed.distinct(), stock).where(
         _similarity(F.col("shared")) >= min_similarity
     )
@@ -60,39 +63,55 @@ def _similarity(shared: Column) -> Column:
     return shared / (F.col("a.products") + F.col("b.products") - shared)
 
 
-def _niche_mates(stock: DataFrame, catalogs: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs with a niche product in common that would qualify if their popular ones agreed too."""
-    pairs = join_skewed(overlap.niche_overlaps(stock), catalogs, ["api_id"])
-    pairs = join_skewed(pairs, catalogs.toDF("rival_api_id", "b"), ["rival_api_id"])
-    at_best = _similarity(F.col("shared") + F.least("a.popular", "b.popular"))
-    return pairs.where((F.col("a") < F.col("b")) & (at_best >= min_similarity)).select("a", "b")
-
-
-def _band_mates(
-    stock: DataFrame, catalogs: DataFrame, min_similarity: float, bands: int
-) -> DataFrame:
-    """Pairs that agree on a whole band, among catalogs that popular products alone could qualify.
+def _sketches(stock: DataFrame, bands: int) -> DataFrame:
+    """Per catalog: its band ``keys``, and as ``bits`` the lowest bit of each MinHash.
 
     A catalog's rows are brought together first, so its bands are reduced before any shuffle.
-    A band made of one single product is skipped: it would pair all sellers of a bestseller.
     """
-    popular, products = F.col("a.popular"), F.col("a.products")
-    picks = [
-        F.min_by("product_id", F.xxhash64("band", F.lit(row), "product_id"))
-        for row in range(HASHES_PER_BAND)
-    ]
-    signatures = materialize(
-        join_skewed(stock, catalogs.where(popular / products >= min_similarity), ["api_id"])
-        .hint("rebalance", "api_id")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("a", "band")
-        .agg(F.array(*picks).alias("picks"))
-        .where(F.array_min("picks") != F.array_max("picks"))
-        .select(F.xxhash64("band", "picks").alias("key"), "a")
+    rows, band = range(HASHES_PER_BAND), F.col("band")
+    minima = {f"min_{row}": F.min(F.xxhash64(band, F.lit(row), "product_id")) for row in rows}
+
+    def word(name: str, number: int) -> Column:
+        bit = F.call_function("shiftleft", F.col(name).bitwiseAND(1), band % _WORD_BITS)
+        return F.bit_or(F.when(quotient(band, _WORD_BITS) == number, bit))
+
+    words = [word(name, n) for name in minima for n in range(math.ceil(bands / _WORD_BITS))]
+    return (
+        stock.hint("rebalance", "api_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .groupBy("api_id", band)
+        .agg(*(value.alias(name) for name, value in minima.items()))
+        .groupBy("api_id")
+        .agg(F.collect_list(F.xxhash64(*minima)).alias("keys"), F.array(*words).alias("bits"))
+    )
+
+
+def _band_mates(sketches: DataFrame, min_similarity: float, bands: int) -> DataFrame:
+    """Likely pairs of a smaller catalog ``a`` and a larger one ``b``. Full buckets are sliced."""
+    sharable, products = F.col("a.sharable"), F.col("a.products")
+    entries = sketches.where(sharable / products >= min_similarity).select(
+        "a", "bits", F.explode("keys").alias("key")
+    )
+    buckets = entries.groupBy("key").count().where(F.col("count") > 1)
+    entries = join_skewed(entries, buckets, ["key"])
+    slices = F.ceil(F.col("count") / _CATALOGS_PER_SLICE)
+    smaller = entries.where(sharable / (2 * products - sharable) >= min_similarity).select(
+        "key", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "a", "bits"
+    )
+    larger = entries.select("key", F.pmod(F.xxhash64("a"), slices), "a", "bits")
+
+    bits, flip = bands * HASHES_PER_BAND, (1 - min_similarity) / 2
+    tolerated = bits * flip + _TOLERATED_DEVIATIONS * math.sqrt(bits * flip * (1 - flip))
+    differing = sum(
+        F.bit_count(F.col("bits")[n].bitwiseXOR(F.col("theirs")[n]))
+        for n in range(HASHES_PER_BAND * math.ceil(bands / _WORD_BITS))
+    )
+    possible = _similarity(F.least("a.sharable", "b.sharable")) >= min_similarity
+    return (
+        smaller.join(larger.toDF("key", "slice", "b", "theirs"), ["key", "slice"])
+        .where((F.col("a") < F.col("b")) & possible & (differing <= tolerated))
+        .select("a", "b")
     )
-    smaller = signatures.where(popular / (2 * products - popular) >= min_similarity)
-    mates = smaller.join(signatures.withColumnRenamed("a", "b"), "key")
-    return mates.where(F.col("a") < F.col("b")).select("a", "b")
 
 
 def _count_shared(pairs: DataFrame, stock: DataFrame) -> DataFrame:

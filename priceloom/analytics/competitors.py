@@ -8,14 +8,17 @@ the closest by popular products alone. Two facts keep that second search small:
   one set of staples tie, and ties go to the lowest ids. So of the holders of each such set only
   the lowest few can be anybody's rival, and staples need not be joined with each other.
 
-Only popular products beyond the staples are joined, and only between different classes.
+Popular products beyond the staples are counted in tiles of one block of classes against another.
+A tile receives each product's sellers as two short lists and returns only the closest pairs, so
+the pairs of a product's sellers are never shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.analytics import overlap
 from priceloom.analytics.products import named_products
+from priceloom.functions.numbers import hash_bucket
 from priceloom.operators.history import latest_prices
 from priceloom.operators.joins import join_skewed, union_all
 from priceloom.operators.ordering import top_rows
@@ -24,6 +27,7 @@ from priceloom.workspace import materialize
 
 _PAIR = ("api_id", "rival_api_id")
 _CLASS_PAIR = ("leader", "rival_leader")
+_CLASSES_PER_BLOCK = 256
 
 
 def top_competitors(
@@ -73,23 +77,17 @@ def _class_overlaps(
     leaders = overlap.class_leaders(classes)
     stock = materialize(join_skewed(popular.select(*LISTING), leaders, ["api_id"], "left_semi"))
     staples = materialize(_staples(stock, max_staples))
-    candidates = union_all(
-        _sharing_other_products(stock, staples),
-        _sharing_staples(staples, count),
-        wanted.select(*_CLASS_PAIR).toDF(*_PAIR),
-    )
-    pairs = (
-        candidates.where(F.col("api_id") != F.col("rival_api_id"))
-        .groupBy(*_PAIR)
-        .agg(F.count("product_id").alias("others"))
-    )
-    pairs = join_skewed(pairs, staples, ["api_id"])
-    pairs = join_skewed(pairs, staples.toDF("rival_api_id", "theirs"), ["rival_api_id"])
-    shared = F.col("others") + F.array_size(F.array_intersect("staples", "theirs"))
-    within_class = leaders.select("api_id", "leader", "products")
-    return materialize(
-        pairs.select(*_PAIR, shared).union(within_class).toDF(*_CLASS_PAIR, "shared")
+    wanted = wanted.select(*_CLASS_PAIR).toDF(*_PAIR).distinct()
+    tiles = _tiles(stock, staples, _with_staples(wanted, staples))
+    by_staples = _with_staples(_sharing_staples(staples, count).distinct(), staples)
+    found = union_all(
+        _closest_in_tiles(tiles, count, max_staples),
+        by_staples.select(*_pair_ids(), _common_staples(max_staples).alias("shared")),
+        leaders.select("api_id", "leader", "products").toDF(*_PAIR, "shared"),
     )
+    # A pair that is known by its staples alone may share more, but then closer ones were found.
+    overlaps = found.groupBy(*_PAIR).agg(F.max("shared"))
+    return materialize(overlaps.toDF(*_CLASS_PAIR, "shared"))
 
 
 def _staples(stock: DataFrame, max_staples: int) -> DataFrame:
@@ -101,14 +99,63 @@ def _staples(stock: DataFrame, max_staples: int) -> DataFrame:
     )
 
 
-def _sharing_other_products(stock: DataFrame, staples: DataFrame) -> DataFrame:
-    """A row per pair and shared product that is not a staple of both."""
-    stock = join_skewed(stock, staples, ["api_id"])
-    is_staple = F.array_contains("staples", F.col("product_id"))
-    others = stock.where(~is_staple)
-    return overlap.sellers_in_common(others, stock).unionByName(
-        overlap.sellers_in_common(stock.where(is_staple), others)
+def _with_staples(pairs: DataFrame, staples: DataFrame) -> DataFrame:
+    """Pairs as ``own`` and ``rival``, each a struct of ``api_id`` and ``staples``."""
+    members = staples.select("api_id", F.struct("api_id", "staples"))
+    for name, side in zip(_PAIR, ("own", "rival")):
+        pairs = join_skewed(pairs, members.toDF(name, side), [name])
+    return pairs.select("own", "rival")
+
+
+def _pair_ids() -> list[Column]:
+    return [F.col(f"{side}.api_id").alias(name) for name, side in zip(_PAIR, ("own", "rival"))]
+
+
+def _common_staples(max_staples: int) -> Column:
+    held = (F.array_contains("rival.staples", F.get("own.staples", i)) for i in range(max_staples))
+    return sum(F.zeroifnull(found.cast("bigint")) for found in held)
+
+
+def _tiles(stock: DataFrame, staples: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per pair of blocks and product, the ``sellers`` and ``rivals`` for whom it counts.
+
+    A product counts unless it is a staple of both. A wanted pair is a row without a product.
+    """
+    blocks = staples.count() // _CLASSES_PER_BLOCK + 1
+    is_staple = F.array_contains("staples", F.col("product_id")).alias("staple")
+    lists = materialize(
+        join_skewed(stock, staples, ["api_id"])
+        .groupBy("product_id", is_staple, hash_bucket(blocks, "api_id").alias("block"))
+        .agg(F.collect_list(F.struct("api_id", "staples")).alias("sellers"))
+    )
+    theirs = lists.toDF("product_id", "rival_staple", "rival_block", "rivals")
+    met = join_skewed(lists, theirs, ["product_id"]).where("NOT (staple AND rival_staple)")
+    asked = wanted.select(
+        hash_bucket(blocks, "own.api_id").alias("block"),
+        hash_bucket(blocks, "rival.api_id").alias("rival_block"),
+        F.array("own").alias("sellers"),
+        F.array("rival").alias("rivals"),
+    )
+    # The number is fixed, since these few bytes stand for much work.
+    tasks = int(stock.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return union_all(met, asked).repartition(tasks, "block", "rival_block")
+
+
+def _closest_in_tiles(tiles: DataFrame, count: int, max_staples: int) -> DataFrame:
+    """A pair lies in one tile, so it is counted in full and ranked before the next shuffle."""
+    pairs = (
+        tiles.withColumn("own", F.explode("sellers"))
+        .withColumn("rival", F.explode("rivals"))
+        .groupBy("block", "rival_block", *_pair_ids())
+        .agg(
+            (F.count("product_id") + F.max(_common_staples(max_staples))).alias("shared"),
+            F.bool_or(F.isnull("product_id")).alias("wanted"),
+        )
     )
+    # A wanted pair is ranked on its own, and so is always kept.
+    ranked = pairs.withColumn("apart", F.when(F.col("wanted"), F.col("rival_api_id")))
+    closest = top_rows(ranked, ["api_id", "apart"], [F.desc("shared"), "rival_api_id"], count + 1)
+    return closest.select(*_PAIR, "shared")
 
 
 def _sharing_staples(staples: DataFrame, count: int) -> DataFrame:

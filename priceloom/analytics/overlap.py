@@ -18,18 +18,12 @@ def mark_popular(listings: DataFrame, niche_sellers: int = NICHE_SELLERS) -> Dat
     return materialize(marked.withColumn("popular", F.col("count").isNotNull()).drop("count"))
 
 
-def sellers_in_common(own: DataFrame, rivals: DataFrame) -> DataFrame:
-    """A row for each campaign of ``own``, other campaign of ``rivals`` and product in both."""
-    theirs = rivals.select("product_id", F.col("api_id").alias("rival_api_id"))
-    pairs = own.join(theirs, "product_id").where(F.col("api_id") != F.col("rival_api_id"))
-    return pairs.select("api_id", "rival_api_id", "product_id")
-
-
 def niche_overlaps(marked: DataFrame) -> DataFrame:
     """Every ordered pair of campaigns that share niche products, with the ``shared`` number."""
     niche = marked.where(~F.col("popular"))
-    pairs = sellers_in_common(niche, niche).groupBy("api_id", "rival_api_id")
-    return pairs.agg(F.count("*").alias("shared"))
+    theirs = niche.select("product_id", F.col("api_id").alias("rival_api_id"))
+    pairs = niche.join(theirs, "product_id").where(F.col("api_id") != F.col("rival_api_id"))
+    return pairs.groupBy("api_id", "rival_api_id").agg(F.count("*").alias("shared"))
 
 
 def catalog_classes(listings: DataFrame) -> DataFrame:

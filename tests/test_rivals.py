@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,15 @@ from priceloom.analytics.catalogs import similar_catalogs
 from priceloom.analytics.competitors import top_competitors
 from priceloom.queries import load_sql
 from priceloom.sources.tables import Tables
-from tests.support import assert_same_rows, frame, run_sql, stored_rows, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    run_sql,
+    shuffle_sizes,
+    stored_rows,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,13 +48,10 @@ def test_competitors_are_exact_however_the_search_is_divided(
     assert_same_rows(found.toArrow(), run_sql(load_sql("top_competitors"), market))
 
 
-@pytest.mark.parametrize(
-    ("tables", "niche_sellers"),
-    [("market", 32), ("market", 0), ("sample_dir", 32), ("awkward_dir", 32)],
-)
-def test_similar_catalogs_are_right_and_nearly_all_found(spark, request, tables, niche_sellers):
+@pytest.mark.parametrize("tables", ["market", "sample_dir", "awkward_dir"])
+def test_similar_catalogs_are_right_and_nearly_all_found(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    found = values(similar_catalogs(Tables(spark, folder).history, niche_sellers=niche_sellers))
+    found = values(similar_catalogs(Tables(spark, folder).history))
     expected = {
         tuple(row.values()) for row in run_sql(load_sql("similar_catalogs"), folder).to_pylist()
     }
@@ -68,3 +74,32 @@ def test_products_that_everybody_sells_do_not_pair_everybody(spark, common, own)
     rivals = top_competitors(history).groupBy("rival_api_id").count()
     assert values(rivals) == [(f"{n:06}", campaigns - 1) for n in range(1, 6)] + [("000006", 5)]
     assert similar_catalogs(history).isEmpty()
+
+
+def dense_market(spark, campaigns, products, share):
+    """Campaigns that each sell a random share of the same few products."""
+    sells = np.random.default_rng(1).random((campaigns, products)) < share
+    rows = [(f"{n:05}", int(product) + 1, 0, 1.0) for n, product in np.argwhere(sells)]
+    return frame(spark, "price_history", stored_rows(rows)), sells.astype(np.float32)
+
+
+def test_thousands_of_differing_catalogs_are_ranked_without_shuffling_their_pairs(spark):
+    """The sellers of these products make 60 million pairs, and the campaigns four million."""
+    history, sells = dense_market(spark, 2000, 60, 0.5)
+    with shuffle_sizes(spark) as sizes:
+        rivals = values(top_competitors(history, max_staples=3), "api_id", "place", "rival_api_id")
+    shared = sells @ sells.T
+    np.fill_diagonal(shared, 0)
+    closest = np.argsort(-shared, kind="stable")[:, :5]
+    assert [int(rival) for _, _, rival in rivals] == closest.ravel().tolist()
+    assert 0 < max(sizes) <= 6 * sells.sum()
+
+
+def test_unlike_catalogs_that_meet_in_a_band_are_not_shuffled(spark):
+    history, sells = dense_market(spark, 4000, 100, 0.3)
+    with shuffle_sizes(spark) as sizes:
+        found = similar_catalogs(history).count()
+    shared, products = sells @ sells.T, sells.sum(axis=1)
+    expected = np.triu(3 * shared >= products + products[:, None], 1).sum()
+    assert 0.9 * expected <= found <= expected
+    assert 0 < max(sizes) <= 8 * sells.sum()
