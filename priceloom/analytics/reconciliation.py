@@ -16,9 +16,6 @@ from priceloom.workspace import checkpoint, materialize
 
 _CLASSES = ("invalid", "outside_catalog", "other_offer", "matched")
 
-# An account's pages are fetched one after another, which limits its records per minute.
-_BLOCK = timedelta(minutes=1)
-
 
 def dropped_offers(records: DataFrame) -> DataFrame:
     """The offers that lose to an earlier offer of their product, with both sales fees."""
@@ -76,7 +73,6 @@ def recommendation_as_of(
         F.when(~F.col("is_price"), F.struct("recommended_price", "fetched_at")),
         keys=["account_id", "product_id"],
         order=["fetched_at", "is_price", "run_id", "seq"],
-        block=time_slot(F.col("fetched_at"), _BLOCK),
     )
     fresh = F.when(F.col("fetched_at") - F.col("quote.fetched_at") <= max_age, F.col("quote"))
     return time_line.where("is_price").select(

@@ -1,23 +1,31 @@
 """Strict JSON parsing and sparse JSON rendering."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key that no text can know beforehand.
+_MARK = f"k{secrets.token_hex(8)}"
+
+_FROM_JSON = """from_json(
+    {framed},
+    '{mark} ARRAY<STRUCT<{fields}>>, suspect STRING',
+    map('columnNameOfCorruptRecord', 'suspect',
+        'allowSingleQuotes', 'false',
+        'allowNonNumericNumbers', 'false')
+)"""
+
 _PARSE_OBJECT = """
 transform(
-    array(from_json(
-        concat('{{"content":', {text}, ',"ended":true}}'),
-        'content STRUCT<{fields}>, ended BOOLEAN, suspect STRING',
-        map('columnNameOfCorruptRecord', 'suspect',
-            'allowSingleQuotes', 'false',
-            'allowNonNumericNumbers', 'false')
-    )),
+    array({typed}),
     frame -> CASE
-        WHEN frame.content IS NOT NULL AND frame.ended
-         AND (frame.suspect IS NULL OR try_parse_json(frame.suspect) IS NOT NULL)
-        THEN transform(array(frame.content), parsed -> {result})[0]
+        WHEN array_size(frame.{mark}) = 2
+         AND get(frame.{mark}, 0) IS NOT NULL
+         AND get(frame.{mark}, 1).{mark}
+         AND (frame.suspect IS NULL OR forall(array({untyped}), again -> again.suspect IS NULL))
+        THEN transform(slice(frame.{mark}, 1, 1), parsed -> {result})[0]
     END
 )[0]
 """
@@ -29,11 +37,14 @@ def parse_object_sql(text: str, fields: str, result: str = "parsed") -> str:
     It yields ``result``, or null unless the text is exactly one complete JSON object. A field of
     the wrong type becomes null and spares the rest.
 
-    Spark stops reading at the first closing brace, so the text is framed and the frame's end must
-    be reached. Spark also flags a mistyped field just like broken syntax; only flagged texts are
-    parsed again to tell which it was.
+    Spark stops reading at the first closing brace. So the text is put in a list before an end mark,
+    and must leave that list with exactly these two items. Spark also flags a mistyped field just
+    like broken syntax; only flagged texts are parsed again, without types, to tell which it was.
     """
-    return _PARSE_OBJECT.format(text=text, fields=fields, result=result)
+    framed = f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":true}}]}}')"""
+    typed = _FROM_JSON.format(framed=framed, mark=_MARK, fields=f"{fields}, {_MARK}: BOOLEAN")
+    untyped = _FROM_JSON.format(framed="frame.suspect", mark=_MARK, fields="")
+    return _PARSE_OBJECT.format(typed=typed, untyped=untyped, mark=_MARK, result=result)
 
 
 def evaluated_once(value: Column) -> Column:

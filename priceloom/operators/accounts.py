@@ -12,15 +12,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.numbers import hash_bucket
+from priceloom.functions.numbers import hash_bucket, quotient
 from priceloom.marketplace import ACTIVE, CAMPAIGN_ID, CREDENTIALS, OAUTH_CLIENT_ID
 from priceloom.operators.joins import join_skewed
-from priceloom.operators.ordering import number_all_rows
+from priceloom.operators.ordering import BLOCK_WIDTH, total_before
+from priceloom.workspace import materialize
 
 ALL = "all"
 Selector = Literal["all"] | int | Sequence[int]
 
-_ACCOUNT_SLICES = 256
+ACCOUNT_SLICES = 256
+_BLOCK_CHARACTERS = 6
 
 
 def tenant_filter(selector: Selector) -> Column:
@@ -96,8 +98,8 @@ def for_every_account(refreshes: DataFrame, accounts: DataFrame) -> DataFrame:
     The accounts are cut into slices and every refresh is sent to each slice, so neither side has
     to fit in a task. Every pair that this makes is a row of the result.
     """
-    slices = F.explode(F.sequence(F.lit(0), F.lit(_ACCOUNT_SLICES - 1)))
-    sliced = accounts.withColumn("_slice", hash_bucket(_ACCOUNT_SLICES, "account_id"))
+    slices = F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_SLICES - 1)))
+    sliced = accounts.withColumn("_slice", hash_bucket(ACCOUNT_SLICES, "account_id"))
     return refreshes.withColumn("_slice", slices).join(sliced, "_slice").drop("_slice")
 
 
@@ -106,12 +108,21 @@ def sorted_credential_rows(
 ) -> DataFrame:
     """The selected accounts' credential rows as they are stored, numbered in sorted order.
 
-    Numbering checkpoints the rows: this is the one operator that puts credentials in the shared
-    folder.
+    Only the number of rows per account is stored on the way, never a credential.
     """
     winners = winning_accounts(oauth_claims(accounts, attributes, selector))
     rows = join_skewed(credential_rows(attributes), winners, ["account_id"], "left_semi")
-    return number_all_rows(rows, ["account_id", "attribute_id", "attribute_value"])
+    count, account, in_account = F.col("count"), ["account_id"], ["attribute_id", "attribute_value"]
+    sizes = materialize(rows.groupBy(*account).count())
+    neighbours = quotient(F.col("account_id"), BLOCK_WIDTH)
+    starts = total_before(sizes, "start", count, keys=[], order=account, block=neighbours)
+
+    distinct = rows.groupBy(*rows.columns).count()
+    alike = F.struct("attribute_id", F.substring("attribute_value", 1, _BLOCK_CHARACTERS))
+    placed = total_before(distinct, "offset", count, keys=account, order=in_account, block=alike)
+    first = F.col("start") + F.col("offset")
+    position = F.explode(F.sequence(first, first + count - 1)).alias("position")
+    return join_skewed(placed, starts.drop("count"), account).select(position, *rows.columns)
 
 
 def audit_selection(accounts: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -7,13 +7,12 @@ never decrease along the order; beyond that, its choice affects only balance.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import quotient
-from priceloom.workspace import checkpoint
+from priceloom.workspace import materialize
 
 BLOCK_WIDTH = 8192
 
@@ -23,6 +22,14 @@ def rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpe
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_block`` from sampled ranges of the whole order, which splits ties in time too.
+
+    The rows are stored, since another sample would give other ranges.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+
+
 def total_before(
     rows: DataFrame,
     name: str,
@@ -55,11 +62,17 @@ def value_before(
     *,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None = None,
 ) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` among the group's earlier rows."""
+    """Add ``name``: the last non-null ``value`` among the group's earlier rows.
+
+    Without a ``block`` expression, the rows are cut ``in_even_blocks``.
+    """
     cell = [*keys, "_block"]
-    blocked = rows.withColumns({"_block": block, "_value": value})
+    if block is None:
+        blocked = in_even_blocks(rows, [*keys, *order]).withColumn("_value", value)
+    else:
+        blocked = rows.withColumns({"_block": block, "_value": value})
     place = F.when(F.col("_value").isNotNull(), F.struct(*order))
     latest = F.last("_value", ignorenulls=True)
     carried = (
@@ -83,27 +96,6 @@ def number_rows(
     return total_before(rows, "position", F.lit(1), keys=keys, order=[seq], block=block)
 
 
-def number_all_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 0 without gaps over the whole table, nulls first.
-
-    Range partitions are numbered side by side, and one count per partition gives their offsets.
-    The checkpoints pin the generated ids, so that a retried task cannot number differently.
-    """
-    distinguished = checkpoint(rows.withColumn("_copy", F.monotonically_increasing_id()))
-    ranked = checkpoint(
-        distinguished.repartitionByRange(*order, "_copy")
-        .sortWithinPartitions(*order)
-        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    parts = sorted(ranked.groupBy("_part").agg(F.min("_id"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in parts), initial=0)
-    shifts = {part: start - first_id for (part, first_id, _), start in zip(parts, starts)}
-    shift = F.map_from_arrays(
-        F.lit(list(shifts)).cast("array<int>"), F.lit(list(shifts.values())).cast("array<bigint>")
-    )
-    return ranked.select((F.col("_id") + shift[F.col("_part")]).alias("position"), *rows.columns)
-
-
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.json import evaluated_once, parse_object_sql
+from priceloom.functions.numbers import hash_bucket
 from priceloom.operators.accounts import (
+    ACCOUNT_SLICES,
     ALL,
     for_every_account,
     oauth_claims,
@@ -41,10 +43,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     client_ids = F.when(F.col("mode") == "one", F.array(single)).when(
         F.col("mode") == "list", F.sort_array(F.array_distinct(listed))
     )
+    # As a variant, an object with repeated keys would look like no value at all.
+    given = F.expr(parse_object_sql("body", "client_id: STRING", "parsed.client_id IS NOT NULL"))
     reason = (
-        F.when(F.col("_body").isNull(), "malformed_body")
-        .when(selector.isNull() | F.is_variant_null(selector), "missing_client_id")
-        .when(F.col("mode") == INVALID, "bad_client_id")
+        F.when(F.col("mode") != INVALID, None)
+        .when(F.col("_body").isNull(), "malformed_body")
+        .when(given, "bad_client_id")
+        .otherwise("missing_client_id")
     )
     body = F.expr(parse_object_sql("body", "client_id: VARIANT"))
     return (
@@ -67,13 +72,19 @@ def refused_requests(validated: DataFrame) -> DataFrame:
 
 
 def _accounts_of_named_tenants(validated: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each tenant's own winners are found once; a request only settles ties between tenants."""
+    """Each tenant's own winners are found once; a request only settles ties between tenants.
+
+    Requests meet a tenant's accounts slice by slice, so a large and busy tenant fills many tasks.
+    """
     lowest = F.min("account_id").alias("account_id")
     named = validated.select(
         "request_id", "received_at", F.explode("client_ids").alias("client_id")
     )
+    winners = claims.groupBy("client_id", "claim").agg(lowest)
+    sliced = winners.withColumn("slice", hash_bucket(ACCOUNT_SLICES, "claim"))
     return (
-        named.join(claims.groupBy("client_id", "claim").agg(lowest), "client_id")
+        join_skewed(named, sliced.select("client_id", "slice").distinct(), ["client_id"])
+        .join(sliced, ["client_id", "slice"])
         .groupBy("request_id", "received_at", "claim")
         .agg(lowest)
         .drop("claim")

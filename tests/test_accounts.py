@@ -1,9 +1,11 @@
+import re
+
 import pytest
 
 from priceloom.operators import accounts
 from priceloom.operators.refresh_requests import resolve_requests, validate_requests
 from priceloom.plans.refresh import requests_from_bodies
-from tests.support import account_tables, frame, values
+from tests.support import account_tables, frame, recorded_plans, values
 
 # The credentials are made up for the test.
 ACCOUNTS = account_tables(
@@ -38,6 +40,16 @@ def test_empty_text_is_a_credential_but_a_missing_one_is_not(tables):
     ]
 
 
+def test_credential_rows_are_numbered_without_storing_any(spark, tables):
+    listed, attributes = tables
+    with recorded_plans() as plans:
+        numbered = accounts.sorted_credential_rows(listed, attributes.union(attributes))
+    rows = values(attributes.where("account_id IN (1, 4, 5, 7)"))
+    assert values(numbered) == [(place, *row) for place, row in enumerate(sorted(rows * 2))]
+    [stored] = plans
+    assert re.search(r"output=\[account_id#\w+, count#\w+\]", stored.splitlines()[0])
+
+
 def test_the_audit_explains_every_account(tables):
     audit = accounts.audit_selection(*tables)
     assert values(audit, "account_id", "verdict", "shadowed_by", "shares_campaign") == [
@@ -66,6 +78,14 @@ def test_request_bodies_become_selectors(spark):
         '{"client_id":true}': bad_id,
         '{"client_id":"-7"}': bad_id,
         '{"client_id":[7,null]}': bad_id,
+        '{"client_id":{"a":1,"a":2}}': bad_id,
+        '{"note":{"a":1,"a":2},"client_id":7}': ("one", [7], None),
+        '{"client_id":"all"},"x":1': ("invalid", None, "malformed_body"),
+        '{"client_id":7},"ended":true}junk': ("invalid", None, "malformed_body"),
+        '{"client_id":7},{"client_id":7}': ("invalid", None, "malformed_body"),
+        '{"client_id":7},{}],"x":[1': ("invalid", None, "malformed_body"),
+        '{"client_id":7},{}]}': ("invalid", None, "malformed_body"),
+        '{"client_id":7,}': ("invalid", None, "malformed_body"),
         '{"client_id":null}': ("invalid", None, "missing_client_id"),
         '{"Client_Id":7}': ("invalid", None, "missing_client_id"),
         '{"client_id":7}}': ("invalid", None, "malformed_body"),

@@ -82,10 +82,14 @@ def test_blocks_agree_with_a_plain_window(lopsided, width):
     assert blocked.exceptAll(plain).isEmpty() and blocked.count() == plain.count()
 
 
-def test_equal_rows_get_consecutive_positions(lopsided):
-    rows = lopsided.select("amount", "key")
-    numbered = values(ordering.number_all_rows(rows, ["amount", "key"]))
-    assert numbered == [(position, *row) for position, row in enumerate(values(rows))]
+def test_even_blocks_split_a_hot_key_whose_times_all_tie(spark, lopsided):
+    tied, order = lopsided.withColumn("at", F.lit(0)), ["at", "id"]
+    with settings(spark, SMALL_CLUSTER):
+        blocks = ordering.in_even_blocks(tied, ["key", *order]).groupBy("_block").count()
+        found = ordering.value_before(tied, "previous", F.col("amount"), keys=["key"], order=order)
+    assert max(values(blocks, "count")) < tied.count() / 5
+    previous = F.last("amount", ignorenulls=True).over(ordering.rows_before(["key"], order))
+    assert tied.withColumn("previous", previous).exceptAll(found).isEmpty()
 
 
 @pytest.mark.parametrize("small_group", [0, 10, 1000])

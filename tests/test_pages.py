@@ -20,6 +20,9 @@ def test_outcomes(spark):
         ("<html>", {"http_status": 400}, "http_error"),
         ('{"status":"ERROR"}', {}, "api_error"),
         ('{"status":"ERROR"', {}, "malformed_body"),
+        (GOOD.replace("1", '"1", "a": 1, "a": 2'), {}, "ok"),
+        (GOOD + ',"x":1', {}, "malformed_body"),
+        (f"{GOOD},{GOOD}", {}, "malformed_body"),
         (GOOD + " and more", {}, "malformed_body"),
         (GOOD.replace("1", "1x"), {}, "malformed_body"),
         (GOOD.replace('"', "'"), {}, "malformed_body"),
