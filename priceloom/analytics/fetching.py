@@ -138,7 +138,28 @@ def lookup_yield(requests: DataFrame, responses: DataFrame, feed: Feed) -> DataF
         .select(*batch, "outcome", *(count.alias(name) for name, count in counts.items()))
     )
     totals = (F.zeroifnull(name).cast("bigint").alias(name) for name in counts)
-    return requests.join(answers, batch, "left").select(*batch, "outcome", "asked", *totals)
+    outcome = F.coalesce("outcome", F.lit("unanswered")).alias("outcome")
+    return requests.join(answers, batch, "left").select(*batch, outcome, "asked", *totals)
+
+
+def payload_summary(delivered: DataFrame, receipts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per delivered payload: when it arrived, the lookups it took, and how well it is filled."""
+    contents = delivered.groupBy(*FETCH, "api_id", "date").agg(
+        F.count("*").alias("products"),
+        F.count("price").alias("with_price"),
+        F.count("recommended_price").alias("with_recommended"),
+        F.count("sales_percent").alias("with_sales_percent"),
+        F.sum("price").alias("price_sum"),
+        F.sum("recommended_price").alias("recommended_sum"),
+    )
+    times = receipts.groupBy(*FETCH).agg(F.min("delivered_at").alias("delivered_at"))
+    calls = responses.groupBy(*FETCH).agg(
+        F.count_if(F.col("feed") == SUGGESTIONS.name).alias("suggestion_calls"),
+        F.count_if(F.col("feed") == TARIFFS.name).alias("tariff_calls"),
+    )
+    leading = (*FETCH, "api_id", "date", "delivered_at", "suggestion_calls", "tariff_calls")
+    summary = contents.join(times, list(FETCH)).join(calls, list(FETCH))
+    return summary.select(*leading, *contents.drop(*leading).columns)
 
 
 def overlapping_fetches(*landed: DataFrame) -> DataFrame:

@@ -8,11 +8,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.operators.accounts import ALL, Selector, resolve_accounts
-from priceloom.plans.fetch import refresh_from_service
-from priceloom.plans.refresh import Outcome, refresh_daily, refresh_on_demand, requests_from_bodies
+from priceloom.plans.fetch import Refresher
+from priceloom.plans.queue import RefreshQueue
+from priceloom.plans.refresh import (
+    Outcome,
+    Store,
+    refresh_daily,
+    refresh_on_demand,
+    requests_from_bodies,
+)
 from priceloom.queries import all_queries
 from priceloom.session import build_session
 from priceloom.sinks.payloads import FolderSender, HttpSender, Sender
@@ -48,37 +55,38 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     fetch = command("fetch", _fetch)
+    serve = command("serve", _serve)
     daily = command("daily", _daily)
     on_demand = command("on-demand", _on_demand)
     query = command("query", _query)
+    compact = command("compact", _compact)
     command("list", _list)
 
-    accounts = fetch.add_mutually_exclusive_group(required=True)
-    accounts.add_argument("--input", help="folder that holds the two account tables")
-    accounts.add_argument("--database", type=Path, help="JSON file with a JDBC url and settings")
-    fetch.add_argument("--marketplace-url", required=True, type=HttpTransport, help="base address")
-    delivery = fetch.add_mutually_exclusive_group()
-    delivery.add_argument("--storage-url", type=HttpTransport, help="post the payloads here")
-    delivery.add_argument("--payload-dir", help="store the payloads here")
+    for job in (fetch, serve):
+        accounts = job.add_mutually_exclusive_group(required=True)
+        accounts.add_argument("--input", help="folder that holds the two account tables")
+        accounts.add_argument("--database", type=Path, help="JSON file with JDBC url and settings")
+        job.add_argument("--marketplace-url", required=True, type=HttpTransport, help="its base")
+        delivery = job.add_mutually_exclusive_group()
+        delivery.add_argument("--storage-url", type=HttpTransport, help="post the payloads here")
+        delivery.add_argument("--payload-dir", help="store the payloads here")
     fetch.add_argument("--run-id", help="name the run, or go on with a stopped one")
     fetch.add_argument("--request-id", type=int, help="the on-demand call that the run serves")
 
     for job in (daily, on_demand, query):
         job.add_argument("--input", required=True, help="folder of the input tables")
-    for job in (fetch, daily, on_demand):
+    for job in (fetch, serve, daily, on_demand, compact):
         job.add_argument("--output", required=True, help="folder of the tables to keep")
+    for job in (fetch, serve, daily, on_demand):
         job.add_argument("--strict", action="store_true", help="drop accounts with faulty data")
     for job in (fetch, daily):
         job.add_argument("--tenants", type=tenants, default=ALL, help="all (default), 7 or 7,8")
     for job in (daily, on_demand):
         job.add_argument("--since", type=date.fromisoformat, help="skip runs of earlier dates")
-    on_demand.add_argument(
-        "--request",
-        nargs=2,
-        action="append",
-        metavar=("ID", "BODY"),
-        help="serve this call instead of all logged ones; may be repeated",
-    )
+    call = {"nargs": 2, "action": "append", "metavar": ("ID", "BODY")}
+    serve.add_argument("--request", help="queue this call first; may be repeated", **call)
+    on_demand.add_argument("--request", help="take this call, not all logged ones", **call)
+    compact.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="DATE")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="see 'list'")
     query.add_argument("--output", help="folder for the result and whatever the query stores")
     return parser
@@ -88,25 +96,40 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session("priceloom")
 
 
-def _fetch(options: argparse.Namespace) -> Outcome:
-    """Fetch the four feeds from the marketplace, then store and deliver the snapshots."""
+def _account_tables(options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     spark = _session()
     if options.database:
         settings = json.loads(options.database.read_text())
         database = Database(settings.pop("url"), settings)
-        accounts, attributes = database.accounts(spark), database.attributes(spark)
-    else:
-        tables = Tables(spark, options.input)
-        accounts, attributes = tables.accounts, tables.attributes
-    return refresh_from_service(
-        resolve_accounts(accounts, attributes, options.tenants),
-        LiveService(options.marketplace_url),
-        options.output,
-        _sender(spark, options),
-        run_id=options.run_id,
-        request_id=options.request_id,
-        strict=options.strict,
-    )
+        return database.accounts(spark), database.attributes(spark)
+    tables = Tables(spark, options.input)
+    return tables.accounts, tables.attributes
+
+
+def _refresher(options: argparse.Namespace) -> Refresher:
+    spark, service = _session(), LiveService(options.marketplace_url)
+    store = Store(spark, options.output)
+    return Refresher(service, store, _sender(spark, options), strict=options.strict)
+
+
+def _requests(options: argparse.Namespace) -> DataFrame | None:
+    bodies = {int(request_id): body for request_id, body in options.request or ()}
+    return requests_from_bodies(_session(), bodies) if bodies else None
+
+
+def _fetch(options: argparse.Namespace) -> Outcome:
+    """Fetch the four feeds from the marketplace, then store and deliver the snapshots."""
+    accounts = resolve_accounts(*_account_tables(options), options.tenants)
+    return _refresher(options).run(accounts, options.run_id, options.request_id)
+
+
+def _serve(options: argparse.Namespace) -> Outcome:
+    """Queue any given on-demand calls, then fetch, store and deliver all that the queue awaits."""
+    refresher, (accounts, attributes) = _refresher(options), _account_tables(options)
+    queue = RefreshQueue(refresher.store)
+    if (requests := _requests(options)) is not None:
+        queue.add(requests, accounts, attributes)
+    return refresher.serve(queue.read(), attributes)
 
 
 def _sender(spark: SparkSession, options: argparse.Namespace) -> Sender | None:
@@ -126,13 +149,17 @@ def _daily(options: argparse.Namespace) -> Outcome:
 def _on_demand(options: argparse.Namespace) -> Outcome:
     """Store the snapshots of the landed runs that on-demand calls started."""
     tables = Tables(_session(), options.input)
-    bodies = {int(request_id): body for request_id, body in options.request or ()}
-    requests = requests_from_bodies(tables.spark, bodies) if bodies else None
     return refresh_on_demand(
-        tables, options.output, requests, since=options.since, strict=options.strict
+        tables, options.output, _requests(options), since=options.since, strict=options.strict
     )
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite dates of the price table in few files, without the rows that later runs displaced."""
+    for day in options.dates:
+        Store(_session(), options.output).prices.compact(day)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a report, stream or upkeep job; store its result, or without --output show its start."""
     query = all_queries()[options.name]

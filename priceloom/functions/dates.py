@@ -19,6 +19,12 @@ def local_date(utc: Column | str, time_zone: str = TIME_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc).cast("date")
 
 
+def days_between(first: Column, last: Column) -> Column:
+    """The array of all dates from one to another, both included."""
+    offsets = F.sequence(F.lit(0), F.datediff(last, first))
+    return F.transform(offsets, lambda offset: F.date_add(first, offset))
+
+
 def week_start(date: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(date, "week")

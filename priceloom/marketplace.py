@@ -28,6 +28,7 @@ TARIFFS = Feed("tariffs", "stats/skus.json", "shopSkus", 500, paged=False)
 
 FEEDS = (CATALOG, PRICES, SUGGESTIONS, TARIFFS)
 PAGED_FEEDS = tuple(feed for feed in FEEDS if feed.paged)
+LOOKUP_FEEDS = tuple(feed for feed in FEEDS if not feed.paged)
 FEED_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 # The path of a call below the marketplace's base address, and its Authorization header.

@@ -23,7 +23,7 @@ from priceloom.marketplace import (
     Feed,
 )
 from priceloom.operators.joins import join_skewed
-from priceloom.schemas import PAGE, RECORD_FIELDS, SCAN
+from priceloom.schemas import FETCH, PAGE, RECORD_FIELDS, SCAN
 from priceloom.workspace import checkpoint, materialize
 
 OK = "ok"
@@ -116,6 +116,11 @@ def of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return pages.where(F.col("run_id").isin([row.run_id for row in named]))
 
 
+def of_fetches(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The rows that belong to one of the runs and accounts in ``fetches``."""
+    return join_skewed(of_runs(pages, fetches), fetches.select(*FETCH), FETCH, "left_semi")
+
+
 def parse_pages(
     pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_entries: bool = False
 ) -> DataFrame:

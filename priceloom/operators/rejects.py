@@ -115,13 +115,9 @@ def collect_rejects(
     )
 
 
-def rejects_of_selection(
-    decoded: DataFrame, selection: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """``collect_rejects``, ignoring responses of accounts that their run was not to refresh."""
-    found = collect_rejects(decoded, selection, rules)
-    own = F.col("complete") | (F.col("reason") == INCOMPLETE_CREDENTIALS)
-    return join_skewed(found, selection, FETCH).where(own).select(*found.columns)
+def failed_calls(decoded: DataFrame) -> DataFrame:
+    """Of all rejects, just those of responses that failed."""
+    return _as_rejects(_failures(decoded))
 
 
 def fatal_faults(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,22 +1,24 @@
 """Jobs that bring new snapshots and the stored price history together."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.functions.numbers import hash_bucket, quotient
 from priceloom.operators.accounts import account_campaigns
 from priceloom.operators.history import current_rows
 from priceloom.operators.joins import join_skewed
 from priceloom.operators.pages import decode_pages, is_failure, page_records
 from priceloom.operators.snapshot import snapshot_from_records
 from priceloom.schemas import FETCH, LISTING, LISTING_DAY, SNAPSHOT, VALUE_COLUMNS
+from priceloom.sinks.landing import Landing
 from priceloom.sinks.price_table import PriceTable
-from priceloom.sinks.tables import PartitionedTable
+from priceloom.sinks.tables import FoldedLog, PartitionedTable
 from priceloom.sources.tables import Tables
-from priceloom.workspace import Files
+from priceloom.workspace import materialize
 
 _VALUES = (*VALUE_COLUMNS, "shop_id")
+_STRETCH = 2**16
+_LANES = 16
 
 
 def replace_with_clean_runs(tables: Tables, prices: PriceTable) -> None:
@@ -26,7 +28,7 @@ def replace_with_clean_runs(tables: Tables, prices: PriceTable) -> None:
     snapshot = snapshot_from_records(page_records(decoded), tables.runs, campaigns)
     failures = decoded.where(is_failure()).select(*FETCH, F.lit(True).alias("failed")).distinct()
     marked = join_skewed(snapshot, failures, FETCH, "left")
-    prices.replace_days(marked, clean=F.col("failed").isNull())
+    prices.replace_days(materialize(marked), clean=F.col("failed").isNull())
 
 
 class MergedHistory(PartitionedTable):
@@ -69,30 +71,35 @@ def _overlay(stored: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-class CurrentPrices(PartitionedTable):
+class CurrentPrices(FoldedLog):
     """Each listing's newest values. Loads may come in any order, and more than once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SNAPSHOT}, row_id BIGINT, first_date DATE"
-        super().__init__(spark, path, schema, bucket_by=LISTING)
+        super().__init__(spark, path, schema, _newest, bucket_by=["api_id"])
+        self._merged = Landing(spark, f"{path}_loads", "stretch BIGINT, lane INT, count BIGINT")
 
     def merge_load(self, history: DataFrame) -> None:
         """Merge rows of the price history; an older row never overwrites a newer one."""
-        load = _newest(history.withColumn("first_date", F.col("date")))
-        self.merge(load, lambda stored, new: _newest(stored.unionByName(new)))
+        self.append(_newest(history.withColumn("first_date", F.col("date"))))
 
     def backfill(self, history: DataFrame, loads: int = 2) -> None:
-        """Merge a whole history in ``loads`` ranges of ``row_id``, skipping those already done."""
-        first, last, rows = history.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
-        if not rows:
-            return
-        files = Files(self.spark)
-        bounds = sorted({first + (last + 1 - first) * load // loads for load in range(loads + 1)})
-        for low, high in pairwise(bounds):
-            done = f"{self.path}/_loads/{low}-to-{high}-of-{rows}"
-            if not files.exists(done):
-                self.merge_load(history.where(F.col("row_id").between(low, high - 1)))
-                files.write_text(done, "")
+        """Merge, in up to ``loads`` loads, what is new in a history that only ever grows.
+
+        A row's part follows from its ``row_id`` alone: a fixed stretch of ids and a lane in that.
+        A part is merged again only if it has gained rows.
+        """
+        row_id, part = F.col("row_id"), ["stretch", "lane"]
+        history = history.withColumns(
+            {"stretch": quotient(row_id, _STRETCH), "lane": hash_bucket(_LANES, row_id)}
+        )
+        sizes = history.groupBy(*part).agg(F.count("*").alias("count"), F.min(row_id).alias("low"))
+        new_parts = materialize(self._merged.missing(sizes, [*part, "count"]))
+        for load in range(loads):
+            parts = new_parts.where(F.col("lane") % loads == load)
+            if (low := parts.agg(F.min("low")).first()[0]) is not None:
+                self.merge_load(join_skewed(history.where(row_id >= low), parts, part, "left_semi"))
+                self._merged.add(parts.drop("low"))
 
     def listings(self) -> DataFrame:
         """The table, ``listed`` telling whether the campaign's latest snapshot has the listing."""

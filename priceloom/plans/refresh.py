@@ -2,6 +2,8 @@
 
 Both jobs decide which accounts each run was meant to cover, and then share one path. They write
 ``price_table`` and ``rejects`` under their output folder, and may be given the same one.
+Only the responses of selected accounts are decoded, and only if something about them has changed
+since the last call.
 """
 
 import logging
@@ -17,7 +19,7 @@ from priceloom.marketplace import DEFAULT_RULES, Rules
 from priceloom.operators import rejects
 from priceloom.operators.accounts import ALL, Selector, for_every_account, resolve_accounts
 from priceloom.operators.joins import join_skewed
-from priceloom.operators.pages import decode_pages, of_runs, page_records
+from priceloom.operators.pages import decode_pages, of_fetches, of_runs, page_records
 from priceloom.operators.refresh_requests import (
     refused_requests,
     resolve_requests,
@@ -25,20 +27,22 @@ from priceloom.operators.refresh_requests import (
 )
 from priceloom.operators.snapshot import snapshot_from_records
 from priceloom.schemas import FETCH, TABLES
+from priceloom.sinks.landing import Landing
+from priceloom.sinks.payloads import RECEIPTS
 from priceloom.sinks.price_table import PriceTable
+from priceloom.sinks.reject_log import RejectLog
 from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
 from priceloom.sources.transport import SystemClock
-from priceloom.workspace import checkpoint, materialize
+from priceloom.workspace import ScratchScope, materialize
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a refresh built, how many runs and accounts it covered, and its rejects by reason."""
+    """How many runs and accounts a refresh covered, and their rejects by reason."""
 
-    snapshot: DataFrame
     fetches: int
     rejects: Mapping[str, int]
     failed_deliveries: int = 0
@@ -62,27 +66,35 @@ class Store:
         return PriceTable(self.spark, f"{self.folder}/price_table")
 
     @property
-    def rejects(self) -> PartitionedTable:
-        return self._daily("rejects", rejects.REJECTS, "account_id")
+    def rejects(self) -> RejectLog:
+        return RejectLog(self.spark, f"{self.folder}/rejects")
+
+    @property
+    def receipts(self) -> Landing:
+        return Landing(self.spark, f"{self.folder}/receipts", RECEIPTS)
 
     @property
     def refused_requests(self) -> PartitionedTable:
-        schema = f"{TABLES['refresh_requests']}, reason STRING"
-        return self._daily("refused_requests", schema, "request_id")
+        return PartitionedTable(
+            self.spark,
+            f"{self.folder}/refused_requests",
+            f"{TABLES['refresh_requests']}, reason STRING, date DATE",
+            partition_by=["date"],
+            bucket_by=["request_id"],
+        )
 
     def set_aside(self, validated: DataFrame) -> None:
         """Keep the invalid ones among some requests, with their bodies and reasons."""
         refused = refused_requests(validated).withColumn("date", local_date("received_at"))
         self.refused_requests.upsert(refused, ["request_id"])
 
-    def _daily(self, name: str, schema: str, bucket_by: str) -> PartitionedTable:
-        return PartitionedTable(
-            self.spark,
-            f"{self.folder}/{name}",
-            f"{schema}, date DATE",
-            partition_by=["date"],
-            bucket_by=[bucket_by],
-        )
+    def outcome(self, selection: DataFrame) -> Outcome:
+        """How things stand for the runs and accounts of a selection ``with_dates``."""
+        own = join_skewed(self.rejects.read(around=selection), selection, FETCH, "left_semi")
+        by_reason = dict(own.groupBy("reason").count().collect())
+        outcome = Outcome(selection.where("complete").count(), by_reason)
+        log.info("%s: covered %d fetches, rejects: %s", self.folder, outcome.fetches, by_reason)
+        return outcome
 
 
 def scheduled_selection(tables: Tables, runs: DataFrame, selector: Selector = ALL) -> DataFrame:
@@ -114,7 +126,7 @@ def refresh_daily(
     store = Store(tables.spark, output_dir)
     runs = _runs_since(tables.runs, since, rules)
     selection = scheduled_selection(tables, runs, selector)
-    return store_snapshots(tables.pages, runs, selection, store, strict=strict, rules=rules)
+    return _store_changed(tables.pages, runs, selection, store, strict, rules)
 
 
 def refresh_on_demand(
@@ -132,44 +144,68 @@ def refresh_on_demand(
     """
     store = Store(tables.spark, output_dir)
     runs = _runs_since(tables.runs, since, rules).where(F.col("request_id").isNotNull())
-    validated = checkpoint(validate_requests(tables.requests if requests is None else requests))
+    validated = materialize(validate_requests(tables.requests if requests is None else requests))
     store.set_aside(validated)
     served = validated.join(runs, "request_id", "left_semi")
     resolved = resolve_requests(served, tables.accounts, tables.attributes)
     selection = join_skewed(resolved, runs, ["request_id"])
-    return store_snapshots(tables.pages, runs, selection, store, strict=strict, rules=rules)
+    return _store_changed(tables.pages, runs, selection, store, strict, rules)
+
+
+def with_dates(selection: DataFrame, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The selected runs and accounts, stored with their ``date`` and without any token."""
+    dates = runs.select("run_id", local_date("run_ts", rules.time_zone).alias("date"))
+    chosen = selection.select(*FETCH, "campaign_id", "complete")
+    return materialize(join_skewed(chosen, dates, ["run_id"]))
+
 
+def with_input_digests(
+    selection: DataFrame, pages: DataFrame, strict: bool, rules: Rules
+) -> DataFrame:
+    """Add ``inputs``, which changes with anything that a snapshot depends on. No body is read."""
+    keys = F.sum(F.hash("feed", "page_no")).alias("pages")
+    landed = of_runs(pages, selection).groupBy(*FETCH).agg(keys)
+    digest = F.xxhash64("pages", "campaign_id", "complete", F.lit(repr((strict, rules))))
+    return selection.join(landed, list(FETCH), "left").withColumn("inputs", digest).drop("pages")
 
-def store_snapshots(
+
+def build_snapshots(
     pages: DataFrame,
     runs: DataFrame,
     selection: DataFrame,
-    store: Store,
-    *,
     strict: bool = False,
     rules: Rules = DEFAULT_RULES,
-) -> Outcome:
-    """Build and store the snapshots of the complete runs and accounts in ``selection``.
+) -> tuple[DataFrame, DataFrame]:
+    """The stored snapshots of the complete runs and accounts in ``selection``, and all rejects.
 
     Whatever goes wrong for an account becomes a reject and spares the others. With ``strict``,
-    an account whose data is not understood stores nothing in that run.
+    an account whose data is not understood gives no rows in that run.
     """
-    selection = materialize(selection.select(*FETCH, "campaign_id", "complete"))
     refreshed = selection.where("complete")
-    decoded = decode_pages(of_runs(pages, selection))
-
-    found = checkpoint(rejects.rejects_of_selection(decoded, selection, rules))
-    dates = runs.select("run_id", local_date("run_ts", rules.time_zone).alias("date"))
-    store.rejects.upsert(join_skewed(found, dates, ["run_id"]), FETCH)
-
+    decoded = decode_pages(of_fetches(pages, refreshed))
     snapshot = snapshot_from_records(page_records(decoded), runs, refreshed, rules)
     if strict:
         snapshot = rejects.drop_fetches(snapshot, rejects.fatal_faults(decoded, rules))
-    store.prices.replace_days(snapshot)
+    return materialize(snapshot), rejects.collect_rejects(decoded, selection, rules)
 
-    outcome = Outcome(snapshot, refreshed.count(), dict(found.groupBy("reason").count().collect()))
-    log.info("%s: covered %d fetches, rejects: %s", store.folder, outcome.fetches, outcome.rejects)
-    return outcome
+
+def _store_changed(
+    pages: DataFrame,
+    runs: DataFrame,
+    selection: DataFrame,
+    store: Store,
+    strict: bool,
+    rules: Rules,
+) -> Outcome:
+    with ScratchScope(store.spark):
+        selection = with_dates(selection, runs, rules)
+        current = with_input_digests(selection, pages, strict, rules)
+        changed = current.join(store.rejects.attempts(), [*FETCH, "inputs"], "left_anti")
+        if not (changed := materialize(changed)).isEmpty():
+            snapshot, found = build_snapshots(pages, runs, changed, strict, rules)
+            store.prices.replace_days(snapshot)
+            store.rejects.record(changed, found)
+        return store.outcome(selection)
 
 
 def _runs_since(runs: DataFrame, since: date | None, rules: Rules) -> DataFrame:

@@ -15,10 +15,10 @@ from priceloom.operators.snapshot import (
 )
 from priceloom.plans import maintenance, refresh
 from priceloom.schemas import FETCH, SNAPSHOT_COLUMNS
-from priceloom.sinks.payloads import FolderSender, account_payloads, deliver
+from priceloom.sinks.payloads import FolderSender, account_payloads, deliver, read_payloads
 from priceloom.sinks.tables import write_table
 from priceloom.sources.tables import Tables
-from priceloom.workspace import Files, output_folder
+from priceloom.workspace import Files, materialize, output_folder
 
 
 def _from_pages(tables: Tables) -> DataFrame:
@@ -87,9 +87,9 @@ def publish_account_payloads(
     """Deliver each account's snapshot to a folder as a JSON array, and return what arrived."""
     folder = output_folder(spark, output_dir)
     sender = FolderSender(Files(spark).qualified(f"{folder}/payloads"))
-    payloads = account_payloads(_from_pages(Tables(spark, data_dir)))
-    deliver(payloads, sender, f"{folder}/payload_receipts")
-    return sender.read_back(spark)
+    payloads = account_payloads(materialize(_from_pages(Tables(spark, data_dir))))
+    deliver(payloads, sender, refresh.Store(spark, folder).receipts)
+    return read_payloads(spark, sender.folder)
 
 
 def replace_daily_snapshots(

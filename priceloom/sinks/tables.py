@@ -1,4 +1,4 @@
-"""Parquet tables that jobs write whole, or update a few partitions at a time."""
+"""Parquet tables that jobs write whole, append to, or update a few partitions at a time."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from priceloom.functions.numbers import hash_bucket
 from priceloom.operators.joins import join_skewed
-from priceloom.workspace import Files, materialize
+from priceloom.workspace import Files, ScratchScope, materialize
 
 BUCKETS_SETTING = "spark.priceloom.buckets"
 _SHUFFLE_PARTITIONS_PER_BUCKET = 64
+APPENDS_PER_COMPACTION = 64
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -30,13 +31,6 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_once(rows: DataFrame, path: str) -> DataFrame:
-    """``write_table``, unless an earlier attempt finished: then ``rows`` is never computed."""
-    if Files(rows.sparkSession).exists(f"{path}/_SUCCESS"):
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return write_table(rows, path)
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table with the given columns."""
     nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
@@ -115,13 +109,18 @@ class PartitionedTable:
         A partition for which ``combine`` returns nothing stays as it is.
         """
         self._finish_swap()
-        rows = materialize(rows)
-        merged = combine(self.read_around(rows), rows)
+        with ScratchScope(self.spark):
+            rows = materialize(rows)
+            self.rewrite(combine(self.read_around(rows), rows))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall in."""
+        self._finish_swap()
         if self._is_new():
-            self._swap_in(merged)
+            self._swap_in(rows)
             return
         with self._files.staging_folder(f"{self.path}/_staging") as folder:
-            merged.select(*self.columns, self._bucket()).write.parquet(folder)
+            rows.select(*self.columns, self._bucket()).write.parquet(folder)
             self._files.write_text(self._pending_file, folder.removeprefix(self.path))
             self._finish_swap()
 
@@ -187,3 +186,34 @@ class PartitionedTable:
         if (staged := self._staged()) is not None:
             self._swap_in(staged)
             self._files.write_text(self._pending_file, "")
+
+
+class FoldedLog(PartitionedTable):
+    """A table whose updates are appended, and reduced to the current rows by ``fold`` on reading.
+
+    ``fold`` must not mind repeated rows or rows that it made itself. An update then costs only its
+    own rows and may be repeated. Every so many appends the folded rows replace the log, which keeps
+    reading cheap.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        **layout: Sequence[str],
+    ) -> None:
+        super().__init__(spark, path, schema, **layout)
+        self._fold = fold
+        self._appends_file = f"{path}/_appends"
+
+    def read(self) -> DataFrame:
+        return self._fold(super().read())
+
+    def append(self, rows: DataFrame) -> None:
+        super().append(rows)
+        appends = int(self._files.read_text(self._appends_file) or 0) + 1
+        if appends % APPENDS_PER_COMPACTION == 0:
+            self.rewrite(self.read())
+        self._files.write_text(self._appends_file, str(appends))

@@ -1,6 +1,5 @@
 """The input tables: a folder with one Parquet file or directory per table, ``NAME.parquet``."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from priceloom.marketplace import CATALOG, FEEDS, PRICES, SUGGESTIONS, TARIFFS, Feed
 from priceloom.operators.joins import union_all
-from priceloom.schemas import FETCH, LISTING, PAGE, RECORD_FIELDS, TABLES
+from priceloom.schemas import RECORD_FIELDS, TABLES
 from priceloom.workspace import Files
 
 RECORD_TABLES = {
@@ -19,16 +18,9 @@ RECORD_TABLES = {
     TARIFFS: "tariff_records",
 }
 
-_SMALL_FILE_BYTES = 32 * 2**20
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The files at ``path``, with exactly the declared columns of ``table``."""
-    schema = StructType.fromDDL(TABLES[table])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
 @dataclass(frozen=True)
 class Tables:
     """Reads the tables in ``folder``, always with their declared schemas.
@@ -44,7 +36,8 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, self.path(name), name)
+        schema = StructType.fromDDL(TABLES[name])
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
@@ -76,15 +69,15 @@ class Tables:
 
     @property
     def history(self) -> DataFrame:
-        return self._spread("price_history", LISTING)
+        return self.read("price_history")
 
     @property
     def pages(self) -> DataFrame:
-        return self._spread("api_pages", PAGE)
+        return self.read("api_pages")
 
     def feed(self, feed: Feed) -> DataFrame:
         """The typed records of one feed."""
-        return self._spread(RECORD_TABLES[feed], (*FETCH, "market_sku"))
+        return self.read(RECORD_TABLES[feed])
 
     def records(self, *feeds: Feed) -> DataFrame:
         """The typed records of some feeds, by default all, in one table with a ``feed`` column."""
@@ -93,13 +86,3 @@ class Tables:
         )
         absent = RECORD_FIELDS.keys() - united.columns
         return united.withColumns({name: F.lit(None).cast(RECORD_FIELDS[name]) for name in absent})
-
-    def _spread(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """A table that is one small file is read by one task, so it is dealt out to all cores.
-
-        Any other table is worked on where it is read, without this shuffle.
-        """
-        size = Files(self.spark).file_size(self.path(name))
-        if size is None or size > _SMALL_FILE_BYTES:
-            return self.read(name)
-        return self.read(name).repartition(self.spark.sparkContext.defaultParallelism, *keys)

@@ -1,101 +1,100 @@
 """Alerts on sharp moves of a product's fetched price, corrected when records come late.
 
-Three tables carry the job. ``price_log`` has every price ever fetched, ``last_fetched`` the newest
-per account and product, and ``price_alerts`` the result. A product whose records arrive in order
-is compared with ``last_fetched`` alone; only one with a late record is looked up in the log. A
-repeated batch looks late, and so gives the same alerts again.
-"""
+Three tables carry the job, and a batch only appends to them. ``price_log`` has every price with the
+one before it, ``last_fetched`` the newest per account and product, and ``price_alerts`` the result.
+A product whose records arrive in order is compared with ``last_fetched`` alone. For a late record,
+the log is read only from that record's date on: the next logged price knows the one before.
 
-from datetime import timedelta
+A late record can only move a price's predecessor later, so of several comparisons of one record
+the one with the latest predecessor counts. A repeated batch therefore changes nothing.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.dates import local_date, time_slot
+from priceloom.functions.dates import days_between, local_date
 from priceloom.operators.joins import join_skewed, union_all
 from priceloom.operators.ordering import value_before
 from priceloom.operators.reductions import fetched_prices
 from priceloom.schemas import RECORD
-from priceloom.sinks.tables import PartitionedTable
+from priceloom.sinks.tables import FoldedLog, PartitionedTable
 from priceloom.sources.tables import Tables
 from priceloom.streaming.runner import for_each_batch
-from priceloom.workspace import checkpoint
+from priceloom.workspace import materialize
 
 _KEY = ["account_id", "product_id"]
-_ORDER = ["fetched_at", "run_id", "seq"]
 
-# An account's pages are fetched one after another, which limits its records per minute.
-_BLOCK = timedelta(minutes=1)
-
-_PRICES = (
-    "run_id STRING, account_id BIGINT, seq BIGINT, product_id BIGINT, fetched_at TIMESTAMP_NTZ, "
-    "price DOUBLE"
-)
-_ALERTS = f"{_PRICES}, previous_price DOUBLE, direction STRING, date DATE"
+# A fetched price, as a struct that sorts in the order of fetching.
+_PRICE = "STRUCT<fetched_at: TIMESTAMP_NTZ, run_id: STRING, seq: BIGINT, price: DOUBLE>"
+_PRICES = f"account_id BIGINT, product_id BIGINT, fetched {_PRICE}"
+_COMPARISONS = f"{_PRICES}, previous {_PRICE}, date DATE"
 
 
 def raise_alerts(tables: Tables, output_dir: str, one_part_in: int = 10) -> DataFrame:
-    """Alert on each move by a tenth, or ``one_part_in``, and return the alerts that stand.
-
-    An alert that a late record withdraws stays in the table with a null ``direction``.
-    """
-    spark = tables.spark
-    log = PartitionedTable(spark, f"{output_dir}/price_log", _PRICES, bucket_by=_KEY)
-    last_fetched = PartitionedTable(spark, f"{output_dir}/last_fetched", _PRICES, bucket_by=_KEY)
-    alerts = PartitionedTable(
-        spark, f"{output_dir}/price_alerts", _ALERTS, partition_by=["date"], bucket_by=_KEY
+    """Alert on each move by a tenth, or ``one_part_in``, and return the alerts that stand."""
+    spark, by_day = tables.spark, {"partition_by": ["date"], "bucket_by": ["account_id"]}
+    log = PartitionedTable(spark, f"{output_dir}/price_log", _COMPARISONS, **by_day)
+    last_fetched = FoldedLog(
+        spark, f"{output_dir}/last_fetched", _PRICES, _newest, bucket_by=["account_id"]
     )
+    alerts = FoldedLog(spark, f"{output_dir}/price_alerts", _COMPARISONS, _standing, **by_day)
+    price, previous = F.col("fetched.price"), F.col("previous.price")
+    sharp = one_part_in * F.abs(price - previous) >= previous
 
     def take_in(batch: DataFrame) -> None:
-        prices = checkpoint(batch.distinct())
-        compared = _compare(_affected_prices(prices, last_fetched, log), one_part_in)
-        alerts.merge(compared, _revise)
-        log.append(prices)
-        last_fetched.merge(_newest(prices), lambda stored, new: _newest(stored.unionByName(new)))
-
-    fetched = fetched_prices(tables.stream("price_records")).where(F.col("price") > 0)
-    for_each_batch(fetched, take_in, f"{output_dir}/progress/price_alerts")
-    return alerts.read().dropna(subset="direction").drop("date")
+        prices = materialize(batch.distinct())
+        known = materialize(_last_known(prices, last_fetched))
+        late = known.where(F.col("fetched") >= F.col("earliest"))
+        logged = materialize(_logged_since(late, log))
+        compared = materialize(_compare(prices, known, logged))
+        revised = compared.join(logged.where(sharp), [*_KEY, "fetched"], "left_semi")
+        alerts.append(union_all(compared.where(sharp), revised))
+        log.append(compared.subtract(logged.select(*compared.columns)))
+        last_fetched.append(_newest(prices))
+
+    fetched = F.struct("fetched_at", "run_id", "seq", "price").alias("fetched")
+    stream = fetched_prices(tables.stream("price_records")).where(F.col("price") > 0)
+    for_each_batch(stream.select(*_KEY, fetched), take_in, f"{output_dir}/progress/price_alerts")
+    return _as_alerts(alerts.read().where(sharp), F.when(price > previous, "up").otherwise("down"))
 
 
 def _newest(prices: DataFrame) -> DataFrame:
-    newest = prices.groupBy(*_KEY).agg(F.max(F.struct(*_ORDER, "price")).alias("newest"))
-    return newest.select(*_KEY, "newest.*")
-
-
-def _affected_prices(
-    prices: DataFrame, last_fetched: PartitionedTable, log: PartitionedTable
-) -> DataFrame:
-    """The prices whose alert is ``open`` to change, and the known prices that precede them."""
-    place = F.struct(*_ORDER)
-    arrivals = prices.groupBy(*_KEY).agg(F.min(place).alias("earliest"))
-    known = checkpoint(last_fetched.read_around(prices).join(arrivals, _KEY))
-    is_open = place >= F.col("earliest")
-    earlier, late = known.where(~is_open), known.where(is_open).select(*_KEY, "earliest")
-    if not late.isEmpty():
-        earlier = earlier.unionByName(join_skewed(log.read_around(late), late, _KEY))
-    return union_all(
-        prices.withColumn("open", F.lit(True)), earlier.withColumn("open", is_open).drop("earliest")
-    ).distinct()
-
-
-def _compare(prices: DataFrame, one_part_in: int) -> DataFrame:
-    """Each open price with the one before it, and a ``direction`` if the move is sharp."""
-    price, previous = F.col("price"), F.col("previous_price")
-    block = time_slot(F.col("fetched_at"), _BLOCK)
-    sharp = one_part_in * F.abs(price - previous) >= previous
-    direction = F.when(sharp, F.when(price > previous, "up").otherwise("down"))
+    return prices.groupBy(*_KEY).agg(F.max("fetched").alias("fetched"))
+
+
+def _standing(comparisons: DataFrame) -> DataFrame:
+    return comparisons.groupBy(*_KEY, "fetched", "date").agg(F.max("previous").alias("previous"))
+
+
+def _last_known(prices: DataFrame, last_fetched: FoldedLog) -> DataFrame:
+    """For products seen before: the newest price ``fetched``, and the ``earliest`` new one."""
+    arrivals = prices.groupBy(*_KEY).agg(F.min("fetched").alias("earliest"))
+    stored = last_fetched.read_around(prices).join(arrivals, _KEY)
+    return stored.groupBy(*_KEY, "earliest").agg(F.max("fetched").alias("fetched"))
+
+
+def _logged_since(late: DataFrame, log: PartitionedTable) -> DataFrame:
+    days = days_between(local_date("earliest.fetched_at"), local_date("fetched.fetched_at"))
+    logged = log.read_around(late.select("account_id", F.explode(days).alias("date")))
+    own = join_skewed(logged, late.drop("fetched"), _KEY)
+    return own.where(F.col("fetched") >= F.col("earliest"))
+
+
+def _compare(prices: DataFrame, known: DataFrame, logged: DataFrame) -> DataFrame:
+    """The new prices, and the logged ones after them, each with the price before it."""
+    earlier = union_all(known, logged.withColumn("fetched", F.col("previous")))
+    earlier = earlier.where(F.col("fetched") < F.col("earliest")).select(*prices.columns)
+    still_open = union_all(prices, logged.select(*prices.columns)).withColumn("open", F.lit(True))
+    rows = union_all(still_open, earlier).distinct()
     return (
-        value_before(prices, "previous_price", price, keys=_KEY, order=_ORDER, block=block)
+        value_before(rows, "previous", F.col("fetched"), keys=_KEY, order=["fetched"])
         .where("open")
-        .drop("open")
-        .withColumns({"direction": direction, "date": local_date("fetched_at")})
+        .select(*prices.columns, "previous", local_date("fetched.fetched_at").alias("date"))
     )
 
 
-def _revise(stored: DataFrame, compared: DataFrame) -> DataFrame:
-    """A comparison replaces the stored alert of its record, and is added only if it alerts."""
-    record = list(RECORD)
-    revised = compared.join(stored.select(*record, F.lit(True).alias("alerted")), record, "left")
-    noteworthy = revised.where(F.col("alerted") | F.col("direction").isNotNull()).drop("alerted")
-    return stored.join(compared, record, "left_anti").unionByName(noteworthy)
+def _as_alerts(comparisons: DataFrame, direction: Column) -> DataFrame:
+    moves = (F.col("previous.price").alias("previous_price"), direction.alias("direction"))
+    return comparisons.select(*_KEY, "fetched.*", *moves).select(
+        *RECORD, "product_id", "fetched_at", "price", "previous_price", "direction"
+    )

@@ -7,7 +7,7 @@ from priceloom.operators.pages import OK, parse_pages
 from priceloom.schemas import PAGE
 from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
-from priceloom.streaming.runner import append_to_table, for_each_batch, without_repeats
+from priceloom.streaming.runner import append_to_table, for_each_batch
 
 _FAILURE_WINDOWS = (
     "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, feed STRING, responses BIGINT, "
@@ -22,7 +22,7 @@ def land_pages(tables: Tables, output_dir: str) -> DataFrame:
     """
     pages = tables.stream("api_pages")
     destination = F.when(F.col("outcome") == OK, F.col("feed")).otherwise("quarantine")
-    routed = parse_pages(without_repeats(pages, PAGE)).select(
+    routed = parse_pages(pages.dropDuplicates(list(PAGE))).select(
         *pages.columns, "outcome", destination.alias("destination")
     )
     return append_to_table(
@@ -46,7 +46,7 @@ def watch_failures(
     )
     outcomes = parse_pages(tables.stream("api_pages")).select(*PAGE, "fetched_at", "outcome")
     windows = (
-        without_repeats(outcomes, PAGE)
+        outcomes.dropDuplicates(list(PAGE))
         .groupBy(F.window("fetched_at", length, step), "feed")
         .agg(F.count("*").alias("responses"), F.count_if(F.col("outcome") != OK).alias("failed"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})

@@ -6,41 +6,44 @@ from pyspark.sql import functions as F
 from priceloom.functions import records as record
 from priceloom.marketplace import DEFAULT_RULES, Rules
 from priceloom.schemas import RECORD
-from priceloom.sinks.tables import PartitionedTable
+from priceloom.sinks.tables import FoldedLog
 from priceloom.sources.tables import Tables
 from priceloom.streaming.runner import for_each_batch
 
 _LATEST_PRICES = (
     "account_id BIGINT, product_id BIGINT, price DOUBLE, old_price DOUBLE, vat DOUBLE, "
-    "updated_at TIMESTAMP_NTZ, run_id STRING"
+    "updated_at TIMESTAMP_NTZ, run_id STRING, version BIGINT"
 )
+_KEY = ("account_id", "product_id")
 
 
 def track_latest_prices(tables: Tables, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep each account's last known price and VAT per product, and return the table.
 
     The state remembers when each value was fetched, so a late record only fills what no newer
-    record has set.
+    record has set. A batch appends the rows that it changed, each in a higher version.
     """
-    key = ["account_id", "product_id"]
-    table = PartitionedTable(
-        tables.spark, f"{output_dir}/latest_prices", _LATEST_PRICES, bucket_by=key
-    )
+    path = f"{output_dir}/latest_prices"
+    table = FoldedLog(tables.spark, path, _LATEST_PRICES, _last_versions, bucket_by=["account_id"])
     order = F.struct("fetched_at", "run_id", "seq")
     latest = (
         tables.stream("price_records")
         .where(record.is_valid_price())
         .select(*RECORD, "fetched_at", record.product_id(), *record.price_values(rules))
-        .groupBy(*key)
+        .groupBy(*_KEY)
         .agg(
             record.last_non_null("price", order),
             record.last_non_null("old_price", order),
             F.max_by("vat", order).alias("vat"),
             F.max(order)["fetched_at"].alias("updated_at"),
             F.max(order)["run_id"].alias("run_id"),
+            F.count("*").alias("version"),
         )
     )
-    for_each_batch(
-        latest, lambda changed: table.upsert(changed, key), f"{output_dir}/progress/latest_prices"
-    )
-    return table.read()
+    for_each_batch(latest, table.append, f"{output_dir}/progress/latest_prices")
+    return table.read().drop("version")
+
+
+def _last_versions(rows: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*rows.drop(*_KEY).columns), "version").alias("last")
+    return rows.groupBy(*_KEY).agg(last).select(*_KEY, "last.*")

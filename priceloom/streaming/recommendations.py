@@ -2,7 +2,7 @@
 
 Without a watermark, a stream-to-stream join would keep both feeds in its state for ever, and could
 not split a hot product. Here records wait for their partners in a Parquet log instead. A batch
-reads only the days near its own records, so its cost does not grow with the history.
+reads only the days near its own records, and forms only pairs with a new record in them.
 """
 
 from datetime import timedelta
@@ -10,16 +10,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.dates import local_date
+from priceloom.functions.dates import days_between, local_date, time_slot
 from priceloom.functions.prices import is_above_recommended, price_ratio
 from priceloom.marketplace import DEFAULT_RULES, Rules
 from priceloom.operators.joins import join_skewed, union_all
 from priceloom.operators.reductions import fetched_prices, fetched_quotes
-from priceloom.schemas import FETCH, PRODUCT
-from priceloom.sinks.tables import PartitionedTable
+from priceloom.schemas import PRODUCT
+from priceloom.sinks.tables import FoldedLog, PartitionedTable
 from priceloom.sources.tables import Tables
 from priceloom.streaming.runner import for_each_batch
-from priceloom.workspace import checkpoint, materialize
+from priceloom.workspace import materialize
 
 _EVENTS = (
     "run_id STRING, account_id BIGINT, product_id BIGINT, seq BIGINT, fetched_at TIMESTAMP_NTZ, "
@@ -38,17 +38,19 @@ def match_recommendations(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store and return each price above one recommended in its run, at most ``within`` apart."""
-    layout = {"partition_by": ["date"], "bucket_by": PRODUCT}
+    layout = {"partition_by": ["date"], "bucket_by": ["account_id"]}
     log = PartitionedTable(tables.spark, f"{output_dir}/price_and_quote_log", _EVENTS, **layout)
-    matches = PartitionedTable(tables.spark, f"{output_dir}/above_recommended", _MATCHES, **layout)
+    path = f"{output_dir}/above_recommended"
+    matches = FoldedLog(tables.spark, path, _MATCHES, lambda rows: rows.distinct(), **layout)
 
     def take_in(batch: DataFrame) -> None:
-        events = checkpoint(batch.distinct().withColumn("date", local_date("fetched_at")))
-        logged = log.read_around(_days_in_reach(events, within))
-        partners = join_skewed(logged, events.select(*PRODUCT).distinct(), PRODUCT, "left_semi")
-        pairs = _pairs(materialize(events.unionByName(partners).distinct()), within)
-        matches.upsert(pairs, [*FETCH, "price_seq", "suggestion_seq"])
-        log.append(events)
+        new = materialize(batch.distinct().withColumn("date", local_date("fetched_at")))
+        logged = log.read_around(_days_in_reach(new, within))
+        old = join_skewed(logged, new.select(*PRODUCT).distinct(), PRODUCT, "left_semi")
+        old = materialize(old.distinct())
+        pairs = (matching_pairs(new, union_all(new, old), within), matching_pairs(old, new, within))
+        matches.append(union_all(*pairs))
+        log.append(new)
 
     arrivals = union_all(
         fetched_prices(tables.stream("price_records")).where("price > 0"),
@@ -60,16 +62,27 @@ def match_recommendations(
 
 def _days_in_reach(events: DataFrame, within: timedelta) -> DataFrame:
     first, last = (local_date(F.col("fetched_at") + shift) for shift in (-within, within))
-    offsets = events.withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(last, first))))
-    return offsets.select(*PRODUCT, F.date_add(first, F.col("offset")).alias("date"))
+    return events.select("account_id", F.explode(days_between(first, last)).alias("date"))
 
 
-def _pairs(events: DataFrame, within: timedelta) -> DataFrame:
-    """A pair is filed under the date of its price."""
-    prices = events.where(F.col("price").isNotNull()).drop("recommended_price")
-    quotes = events.where(F.col("recommended_price").isNotNull()).drop("price", "date")
-    prices = prices.withColumnsRenamed({"seq": "price_seq", "fetched_at": "priced_at"})
-    quotes = quotes.withColumnsRenamed({"seq": "suggestion_seq", "fetched_at": "quoted_at"})
+def matching_pairs(prices: DataFrame, quotes: DataFrame, within: timedelta) -> DataFrame:
+    """The prices above a quote at most ``within`` away, filed under the date of the price.
+
+    A quote meets only the prices of its own time slot and of the two beside it.
+    """
+    slot = time_slot(F.col("fetched_at"), within + timedelta(seconds=1))
+    prices = (
+        prices.where(F.col("price").isNotNull())
+        .withColumn("slot", slot)
+        .drop("recommended_price")
+        .withColumnsRenamed({"seq": "price_seq", "fetched_at": "priced_at"})
+    )
+    quotes = (
+        quotes.where(F.col("recommended_price").isNotNull())
+        .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+        .drop("price", "date")
+        .withColumnsRenamed({"seq": "suggestion_seq", "fetched_at": "quoted_at"})
+    )
     close = F.abs(F.col("priced_at") - F.col("quoted_at")) <= within
-    pairs = prices.join(quotes, list(PRODUCT)).where(close & is_above_recommended())
+    pairs = join_skewed(prices, quotes, [*PRODUCT, "slot"]).where(close & is_above_recommended())
     return pairs.withColumn("ratio", price_ratio())

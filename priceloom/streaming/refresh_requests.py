@@ -6,22 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import local_date, time_slot
-from priceloom.operators.refresh_requests import parse_requests, resolve_requests, validate_requests
+from priceloom.operators.refresh_requests import parse_requests
+from priceloom.plans.queue import RefreshQueue
 from priceloom.plans.refresh import Store
 from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
-from priceloom.streaming.runner import for_each_batch, without_repeats
-from priceloom.workspace import checkpoint
+from priceloom.streaming.runner import for_each_batch
 
 BURST_GAP = timedelta(seconds=300)
 
-_ASKED = (
-    "request_id BIGINT, received_at TIMESTAMP_NTZ, account_id BIGINT, campaign_id STRING, date DATE"
-)
-_QUEUE = (
-    "account_id BIGINT, date DATE, campaign_id STRING, requests BIGINT, "
-    "first_requested_at TIMESTAMP_NTZ, last_requested_at TIMESTAMP_NTZ, last_request_id BIGINT"
-)
 _SLOTS = (
     "client_id BIGINT, date DATE, slot BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, "
     "requests BIGINT"
@@ -29,38 +22,14 @@ _SLOTS = (
 
 
 def queue_accounts(tables: Tables, output_dir: str) -> DataFrame:
-    """Keep a queue with one entry per account and day on which it was asked for, and return it.
-
-    Who asked for what goes to a log, and the entries that a batch touches are counted again from
-    their day's log. So neither a repeated request nor a repeated batch counts twice.
-    """
-    layout = {"partition_by": ["date"], "bucket_by": ["account_id"]}
-    log = PartitionedTable(tables.spark, f"{output_dir}/asked_accounts", _ASKED, **layout)
-    queue = PartitionedTable(tables.spark, f"{output_dir}/refresh_queue", _QUEUE, **layout)
-
-    def enqueue(requests: DataFrame) -> None:
-        validated = checkpoint(validate_requests(requests))
-        Store(tables.spark, output_dir).set_aside(validated)
-        resolved = resolve_requests(validated, tables.accounts, tables.attributes)
-        asked = checkpoint(resolved.where("complete").withColumn("date", local_date("received_at")))
-        log.append(asked)
-        queue.upsert(_queue_entries(log.read_around(asked)), ["account_id", "date"])
-
+    """Add new calls to the ``RefreshQueue``, and return the entries that can be served."""
+    queue = RefreshQueue(Store(tables.spark, output_dir))
     for_each_batch(
-        tables.stream("refresh_requests"), enqueue, f"{output_dir}/progress/refresh_queue"
-    )
-    return queue.read()
-
-
-def _queue_entries(asked: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("received_at", "request_id", "campaign_id"))
-    return asked.groupBy("account_id", "date").agg(
-        latest["campaign_id"].alias("campaign_id"),
-        F.count_distinct("request_id").alias("requests"),
-        F.min("received_at").alias("first_requested_at"),
-        latest["received_at"].alias("last_requested_at"),
-        latest["request_id"].alias("last_request_id"),
+        tables.stream("refresh_requests"),
+        lambda requests: queue.add(requests, tables.accounts, tables.attributes),
+        f"{output_dir}/progress/refresh_queue",
     )
+    return queue.read().where("complete").drop("complete")
 
 
 def track_bursts(tables: Tables, output_dir: str, gap: timedelta = BURST_GAP) -> DataFrame:
@@ -79,7 +48,7 @@ def track_bursts(tables: Tables, output_dir: str, gap: timedelta = BURST_GAP) ->
     )
     received = F.col("received_at")
     slots = (
-        parse_requests(without_repeats(tables.stream("refresh_requests"), ["request_id"]))
+        parse_requests(tables.stream("refresh_requests").dropDuplicates(["request_id"]))
         .select(F.explode("client_ids").alias("client_id"), received)
         .groupBy(
             "client_id", local_date(received).alias("date"), time_slot(received, gap).alias("slot")

@@ -5,14 +5,13 @@ take only new files. No job sets a watermark: a late row is never dropped. State
 keep only keys and aggregates as state, in RocksDB unless the session names another state store.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from priceloom.sinks.tables import no_rows
+from priceloom.workspace import ScratchScope
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,30 +21,20 @@ _STATE_DEFAULTS = {
 }
 
 
-def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, across all batches.
-
-    On a stream, ``dropDuplicates`` shuffles every row, so a flood of copies of one row would meet
-    in one task. Copies are therefore thinned out first, within each block of rows as it is read.
-    """
-
-    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            places = pa.table(block.select(keys)).append_column("_at", [np.arange(len(block))])
-            first = places.group_by(keys, use_threads=False).aggregate([("_at", "min")])
-            yield block.take(first["_at_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
-
-
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], progress: str) -> None:
     """Hand each batch of new or changed rows to ``apply``, which must tolerate a repeat.
 
     A stateful stream's own session has adaptive execution off. A union takes the session of its
     left side, so batches are appended to an empty table to bring them back to the job's session.
+    What a batch stores on its way is removed when the batch ends.
     """
     empty = no_rows(stream.sparkSession, stream.schema.toDDL())
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(empty.unionByName(batch)))
+
+    def take(batch: DataFrame, _: int) -> None:
+        with ScratchScope(stream.sparkSession):
+            apply(empty.unionByName(batch))
+
+    writer = stream.writeStream.foreachBatch(take)
     _catch_up(stream.sparkSession, writer.outputMode("update"), progress)
 
 

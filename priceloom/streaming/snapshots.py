@@ -24,7 +24,7 @@ def follow_manifests(tables: Tables, output_dir: str, rules: Rules = DEFAULT_RUL
         runs = materialize(manifests.dropDuplicates(["run_id"]))
         pages = of_runs(tables.pages, runs)
         campaigns = account_campaigns(tables.attributes)
-        prices.replace_days(snapshot_from_pages(pages, runs, campaigns, rules))
+        prices.replace_days(materialize(snapshot_from_pages(pages, runs, campaigns, rules)))
 
     for_each_batch(tables.stream("refresh_runs"), store_runs, f"{output_dir}/progress/snapshots")
     return prices.read()

@@ -134,6 +134,10 @@ class Files:
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
         self.write_text(draft, text)
+        self.rename(draft, path)
+
+    def rename(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
         file_system, location = _resolve(self._spark, path)
         if self.exists(path) or not file_system.rename(_resolve(self._spark, draft)[1], location):
             raise FileExistsError(f"{path} was written by someone else")

@@ -3,7 +3,9 @@ from datetime import timedelta
 import pytest
 
 from priceloom.cli import main
-from priceloom.plans.refresh import Store
+from priceloom.operators.pages import decode_pages
+from priceloom.plans.refresh import Store, refresh_daily
+from priceloom.sources.tables import Tables
 from tests.support import (
     NOON,
     account_tables,
@@ -59,6 +61,31 @@ def test_the_daily_job_reports_failures_and_can_be_run_again(spark, landed, outp
     assert "secret" not in str(store.rejects.read().collect())
 
 
+def test_only_changed_accounts_of_the_selection_are_decoded(spark, tmp_path, monkeypatch):
+    def refresh(selector):
+        decoded = []
+
+        def decode(pages):
+            decoded.extend(values(pages.select("account_id").distinct(), "account_id"))
+            return decode_pages(pages)
+
+        monkeypatch.setattr("priceloom.plans.refresh.decode_pages", decode)
+        refresh_daily(tables, store.folder, selector)
+        return decoded, values(store.rejects.read(), "account_id", "reason")
+
+    # The credentials are made up for the test.
+    accounts = account_tables(*((n, n, "Active", "secret", f"app-{n}", str(n)) for n in (1, 2, 3)))
+    pages = {n: priced_pages({1: 10.0 * n}, account_id=n) for n in (1, 2, 3)}
+    write_tables(tmp_path, api_pages=pages[1] + pages[3], refresh_runs=[manifest()], **accounts)
+    tables, store = Tables(spark, str(tmp_path)), Store(spark, str(tmp_path / "output"))
+
+    assert refresh([1, 2]) == ([1], [(2, "not_fetched")])
+    assert refresh([1, 2]) == ([], [(2, "not_fetched")])
+    write_tables(tmp_path, api_pages=pages[2])
+    assert refresh("all") == ([2, 3], [])
+    assert values(store.prices.read(), "price") == [10.0, 20.0, 30.0]
+
+
 def test_a_job_in_which_every_account_fails_does_not_report_success(landed, output_dir, caplog):
     assert main(["daily", "--input", landed, "--output", output_dir, "--tenants", "30"]) == 1
     assert "'empty_catalog': 1" in caplog.text

@@ -1,5 +1,4 @@
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +7,13 @@ from priceloom.plans.maintenance import CurrentPrices, MergedHistory
 from priceloom.queries import load_sql
 from priceloom.sinks.json_lines import write_json_lines
 from priceloom.sinks.price_table import PriceTable
-from priceloom.sinks.tables import BUCKETS_SETTING, PartitionedTable, write_table
+from priceloom.sinks.tables import BUCKETS_SETTING, FoldedLog, PartitionedTable, write_table
 from priceloom.sources.tables import Tables
 from tests.support import (
     MONDAY,
     NOON,
     assert_same_rows,
+    data_files,
     frame,
     run_sql,
     settings,
@@ -30,10 +30,6 @@ def stop(*arguments):
     raise Stop
 
 
-def data_files(folder):
-    return set(Path(folder).rglob("*.parquet"))
-
-
 def notes_table(spark, path):
     schema = "day INT, key STRING, note STRING"
     return PartitionedTable(spark, path, schema, partition_by=["day"], bucket_by=["key"])
@@ -120,6 +116,58 @@ def test_a_run_with_failures_fills_gaps_but_replaces_nothing(spark, output_dir):
         assert values(table.read(), "api_id", "price") == [("a", 1.0), ("b", 20.0), ("c", 99.0)]
 
 
+@pytest.mark.parametrize("order", ["fch", "chf"])
+def test_clean_runs_failed_runs_and_history_may_come_in_any_order(spark, output_dir, order):
+    table = PriceTable(spark, output_dir)
+    history = frame(spark, "price_history", stored_rows([("a", 1, 0, 1.0), ("d", 1, 0, 1.0)]))
+    clean = run(spark, "clean", 0, [(campaign, 1, 0, 20.0) for campaign in "bd"])
+    failed = run(spark, "failed", 1, [(campaign, 1, 0, 99.0) for campaign in "abcd"])
+    steps = {
+        "h": lambda: table.import_history(history),
+        "c": lambda: table.replace_days(clean),
+        "f": lambda: table.replace_days(failed, clean=F.lit(False)),
+    }
+    for step in order:
+        steps[step]()
+    assert dict(values(table.read(), "api_id", "price")) == {"a": 1, "b": 20, "c": 99, "d": 20}
+
+
+def test_an_update_writes_only_its_own_rows_until_the_day_is_compacted(spark, output_dir):
+    table, rows = PriceTable(spark, output_dir), f"{output_dir}/rows"
+    table.replace_days(run(spark, "all", 0, [(campaign, 1, 0, 1.0) for campaign in "abcdef"]))
+    before = data_files(rows)
+    update = run(spark, "one", 1, [("c", 1, 0, 2.0)])
+    for account_id in (1, 1, 2):
+        table.replace_days(update.withColumn("account_id", F.lit(account_id).cast("bigint")))
+
+    expected = [1.0] * 5 + [2.0] * 2
+    assert before < data_files(rows) and spark.read.parquet(rows).count() == 8
+    assert values(table.read(), "price") == expected
+    table.compact(MONDAY)
+    assert values(table.read(), "price") == values(spark.read.parquet(rows), "price") == expected
+
+
+def test_a_log_is_compacted_every_so_many_appends(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("priceloom.sinks.tables.APPENDS_PER_COMPACTION", 3)
+    log = FoldedLog(spark, output_dir, "id BIGINT", lambda rows: rows.distinct(), bucket_by=["id"])
+    sizes = []
+    for _ in range(4):
+        log.append(spark.range(5))
+        sizes.append((spark.read.parquet(output_dir).count(), log.read().count()))
+    assert sizes == [(5, 5), (10, 5), (5, 5), (10, 5)]
+
+
+def test_one_new_row_does_not_merge_the_whole_history_again(spark, output_dir):
+    rows = stored_rows([("a", product, 0, 1.0) for product in range(20)] + [("a", 0, 1, 2.0)])
+    rows = [row | {"row_id": row["row_id"] * 100_000} for row in rows]
+    table = CurrentPrices(spark, output_dir)
+    table.backfill(frame(spark, "price_history", rows[:-1]))
+    before = data_files(output_dir)
+    table.backfill(frame(spark, "price_history", rows))
+    assert before < data_files(output_dir) and spark.read.parquet(output_dir).count() == 21
+    assert values(table.listings(), "price") == [1.0] * 19 + [2.0]
+
+
 def test_sparse_rows_overwrite_only_what_they_hold(spark, output_dir):
     stored = [("a", 1, 0, 1.0), ("a", 1, 1, 2.0), ("a", 2, 1, 3.0), ("a", 3, 1, 4.0)]
     table = MergedHistory(spark, output_dir)

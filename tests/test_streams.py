@@ -1,6 +1,7 @@
 """Every stream gives its batch result, however it is ordered, cut, stopped and repeated."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,20 @@ from pyspark import inheritable_thread_target
 from priceloom.queries import all_queries, load_sql
 from priceloom.sources.tables import Tables
 from priceloom.streaming.alerts import raise_alerts
-from priceloom.streaming.recommendations import match_recommendations
+from priceloom.streaming.recommendations import match_recommendations, matching_pairs
 from priceloom.streaming.refresh_requests import track_bursts
 from priceloom.streaming.runner import for_each_batch
+from priceloom.workspace import shared_folder
 from tests.awkward import awkward_tables
-from tests.support import NOON, assert_same_rows, physical_plan, run_sql, values, write_tables
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    data_files,
+    physical_plan,
+    run_sql,
+    values,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_incremental_snapshots": ["refresh_runs"],
@@ -79,6 +89,30 @@ def test_batches_of_a_stateful_stream_are_written_with_adaptive_execution(
     assert len(plans) == 1 and plans[0].startswith("AdaptiveSparkPlan")
 
 
+@pytest.mark.parametrize("name", ["stream_latest_prices", "stream_price_alerts"])
+def test_a_batch_rewrites_no_file_and_leaves_no_scratch(spark, tmp_path, output_dir, name):
+    records = awkward_tables(seed=1)["price_records"]
+    scratch, stored = data_files(shared_folder(spark).removeprefix("file:")), set()
+    for half in (records[::2], records[1::2]):
+        all_queries()[name](spark, write_tables(tmp_path, price_records=half), output_dir)
+        assert stored < (stored := data_files(output_dir))
+    assert data_files(shared_folder(spark).removeprefix("file:")) == scratch
+
+
+def test_a_hot_product_is_paired_only_within_its_hours(spark):
+    """All its prices with all its quotes would be ten billion pairs."""
+    events = spark.range(100_000).selectExpr(
+        "'r' AS run_id",
+        "1 AS account_id",
+        "id div 100000 AS product_id",
+        "id AS seq",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 2 HOURS AS fetched_at",
+        "3.0D AS price",
+        "2.0D AS recommended_price",
+    )
+    assert matching_pairs(events, events, timedelta(hours=2)).count() == 3 * 100_000 - 2
+
+
 def test_a_late_price_withdraws_an_alert(spark, tmp_path, output_dir):
     def arrive(*prices):
         records = [

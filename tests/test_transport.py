@@ -70,10 +70,11 @@ def test_the_address_must_be_a_web_address(address):
 
 def test_a_payload_is_posted_with_its_key(answer_with):
     calls = answer_with(201)
-    HttpSender(TRANSPORT).send("1_0_run", b"[{}]")
+    HttpSender(TRANSPORT).send("1_run", [b"[{}", b"]"])
     [call] = calls
-    assert (call.method, call.full_url, call.data) == ("POST", TRANSPORT.base_url, b"[{}]")
-    assert call.get_header("Idempotency-key") == "1_0_run"
+    assert (call.method, call.full_url) == ("POST", TRANSPORT.base_url)
+    assert b"".join(call.data) == b"[{}]"
+    assert call.get_header("Idempotency-key") == "1_run"
     assert call.get_header("Content-type") == "application/json"
 
 
@@ -81,4 +82,4 @@ def test_a_payload_is_posted_with_its_key(answer_with):
 def test_a_refused_payload_is_an_error(answer_with, outcome):
     answer_with(outcome)
     with pytest.raises(ConnectionError):
-        HttpSender(TRANSPORT).send("1_0_run", b"[{}]")
+        HttpSender(TRANSPORT).send("1_run", [b"[{}", b"]"])

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from priceloom.workspace import materialize, shared_folder
+from priceloom.workspace import Files, ScratchScope, materialize, shared_folder
 
 
 def session(master, folder):
@@ -26,3 +26,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_its_own_tables_but_not_what_it_keeps(spark):
+    with ScratchScope(spark) as scope:
+        step = materialize(spark.range(3))
+        kept = scope.keep(step)
+    assert not any(map(Files(spark).exists, step.inputFiles()))
+    assert kept.count() == 3
+
+
+def test_a_published_file_is_never_replaced(spark, tmp_path):
+    files, path = Files(spark), str(tmp_path / "commit")
+    files.publish_text(path, "first")
+    with pytest.raises(FileExistsError):
+        files.publish_text(path, "second")
+    assert (files.read_text(path), files.names(str(tmp_path))) == ("first", ["commit"])
