@@ -52,12 +52,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns and know the true size.
 
     The files go when the enclosing ``ScratchScope`` ends, or else with the application.
     """
-    return _write_scratch(rows, partition_by, _OPEN_SCOPES.get())
+    return _write_scratch(rows, _OPEN_SCOPES.get())
 
 
 class ScratchScope:
@@ -79,16 +79,14 @@ class ScratchScope:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize a result that outlives this block."""
-        return _write_scratch(rows, (), self._outer)
+        return _write_scratch(rows, self._outer)
 
 
-def _write_scratch(
-    rows: DataFrame, partition_by: Sequence[str], scopes: Sequence[ScratchScope]
-) -> DataFrame:
+def _write_scratch(rows: DataFrame, scopes: Sequence[ScratchScope]) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{scopes[-1].folder}/{uuid.uuid4().hex}" if scopes else Files(spark).scratch_folder()
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _resolve(spark: SparkSession, path: str):
