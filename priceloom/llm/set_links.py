@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.llm.expressions import least_part
-from priceloom.operators.components import shared_key_links
 from priceloom.operators.joins import join_skewed
 from priceloom.workspace import materialize
 
@@ -37,8 +36,9 @@ def links_between_groups(
     such shingles are pooled. In a pool, the sets outside its largest group are compared with all
     others, in tiles of bounded size that return only enough links to connect what they found.
     """
-    pools = shared_key_links(_rarest_shingles(sets, threshold), "node", ["shingle"])
-    pools = materialize(pools.distinct().withColumnRenamed("other", "pool"))
+    rarest = materialize(_rarest_shingles(sets, threshold))
+    hosts = rarest.where("hosts").groupBy("shingle").agg(F.min("node").alias("pool"))
+    pools = materialize(join_skewed(rarest, hosts, ["shingle"]).select("node", "pool").distinct())
     members = join_skewed(pools, sets, ["node"])
     weight = F.sum(F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT))).alias("weight")
     grids = (
@@ -81,11 +81,13 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
 
     A link needs more than a set's commonest ``threshold * size - 1`` shingles, so those are left
-    out. So are the shingles that no other group holds.
+    out. So are the shingles that no other group holds. The smaller set of a link must share still
+    more (Xiao et al., WWW 2008), and ``hosts`` marks the shingles that are rare enough for that.
     """
-    needed = least_part(F.size("shingles"), threshold).alias("needed")
-    held = sets.select("node", "group", needed, "shingles").select(
-        "node", "group", "needed", F.explode("shingles").alias("shingle")
+    size, rank = F.col("size"), F.col("rank")
+    hosts = rank >= least_part(size, 2 * threshold / (1 + threshold))
+    held = sets.withColumn("size", F.size("shingles")).select(
+        "node", "group", size, F.explode("shingles").alias("shingle")
     )
     crossing = (
         held.groupBy("shingle")
@@ -96,8 +98,8 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         join_skewed(held.drop("group"), crossing, ["shingle"])
         .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") >= F.col("needed"))
-        .select("node", "shingle")
+        .where(rank >= least_part(size, threshold))
+        .select("node", "shingle", hosts.alias("hosts"))
     )
 
 

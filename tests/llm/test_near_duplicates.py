@@ -9,7 +9,7 @@ from priceloom.llm.lsh_forest import Forest, candidate_pairs
 from priceloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from priceloom.llm.set_links import links_between_groups
 from tests.llm.support import documents, prose, random_words, split_words
-from tests.support import values
+from tests.support import shuffle_sizes, values
 
 
 def shingles(text):
@@ -80,6 +80,16 @@ def test_the_exact_search_loses_no_link_between_tiles(spark):
     assert lowest_reachable(120, known + found) == expected and 1 < len(set(expected)) < 70
 
 
+def test_two_large_groups_just_short_of_a_link_are_not_compared(spark):
+    """Comparing them would send each set to hundreds of tiles."""
+    sets = spark.range(4000).selectExpr(
+        "id AS node", "id % 2 AS group", "sequence(id % 2 * 2, id % 2 * 2 + 19) AS shingles"
+    )
+    with shuffle_sizes(spark) as sizes:
+        assert links_between_groups(sets, Fraction(85, 100), tile_shingles=2000).count() == 0
+    assert max(sizes) <= 4000 * 20
+
+
 def test_leaves_lie_deeper_where_labels_are_dense(spark):
     paths = [0x01000000000000, 0x02010000000000, 0x02020100000000, 0x02020200000000]
     labels = [(node, [1], [path]) for node, path in enumerate([*paths, 0x02020200000001])]
