@@ -29,9 +29,14 @@ def document_key() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def readable_text() -> Column:
+    """The column ``text`` with null as empty, and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``key`` and ``text`` of every row; a null text is empty."""
-    return docs.select(document_key(), F.coalesce("text", F.lit("")).alias("text"))
+    """``key`` and the readable ``text`` of every row."""
+    return docs.select(document_key(), readable_text())
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
         rendered = (render(source.as_py()) if source.is_valid else None for source in sources)
         return pa.array(rendered, pa.string())
 
-    return pages.withColumn(text, render_all(F.col(html).cast("string"))).drop(*{html} - {text})
+    return pages.withColumn(text, render_all(F.make_valid_utf8(html))).drop(*{html} - {text})
 
 
 def render(html: str) -> str:

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.llm.corpus import readable_text
 from priceloom.llm.tokenizer import CHUNK_BYTES, Encoder
 from priceloom.llm.words import text_chunks
 from priceloom.workspace import Files
@@ -48,8 +49,9 @@ def count_tokens(docs: DataFrame, encoders: Sequence[Encoder]) -> DataFrame:
                     }
                 )
 
-    strings = (F.col(name).cast("string") for name in ("source", "lang", "text"))
-    return docs.select(F.col("doc_id").cast("bigint"), *strings).mapInArrow(count, _COUNTS)
+    origin = (F.col(name).cast("string") for name in ("source", "lang"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), *origin, readable_text())
+    return texts.mapInArrow(count, _COUNTS)
 
 
 def inserts(counts: DataFrame) -> DataFrame:

@@ -61,13 +61,15 @@ class TokenFileWriter:
         while len(self._pending) >= self._frame_bytes:
             self._write_frame()
 
-    def finish(self) -> None:
+    def finish(self) -> np.ndarray:
+        """Write the tables, and return the records of all documents."""
         if self._pending:
             self._write_frame()
         self._write(_skippable(_SKIPPABLE_MAGIC, self._compressor.compress(self._documents)), b"")
         footer = np.array((len(self._frames), _HAS_CHECKSUMS, _SEEKABLE_MAGIC), _FOOTER).tobytes()
         table = np.array(self._frames, _FRAME).tobytes()
         self._stream.write(_skippable(_SEEK_TABLE_MAGIC, table + footer))
+        return np.frombuffer(self._documents, DOCUMENT, offset=1)
 
     def _write_frame(self) -> None:
         content = bytes(self._pending[: self._frame_bytes])

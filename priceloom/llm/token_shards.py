@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import quotient
+from priceloom.llm.corpus import readable_text
 from priceloom.llm.token_file import DOCUMENT, TokenFileReader, TokenFileWriter
 from priceloom.llm.tokenizer import CHUNK_BYTES, Encoder
 from priceloom.llm.words import bounds_of, run_starts, text_chunks
 from priceloom.operators.ordering import BLOCK_WIDTH, total_before
 from priceloom.workspace import Files, materialize
 
-_SHARD = "shard bigint, file string, n_docs bigint, n_tokens bigint"
+_SHARD = "shard bigint, file string, n_docs bigint, n_tokens bigint, min_id bigint, max_id bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary, file string"
 _TOKENS_AT_ONCE = 2**21
 
@@ -56,7 +57,7 @@ def write_token_shards(
         end_id=end_id,
         frame_tokens=frame_tokens,
     )
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable_text())
     shards = materialize(texts.mapInArrow(write, _SHARD))
     size, block = F.col("n_tokens"), quotient(F.col("shard"), BLOCK_WIDTH)
     manifest = total_before(shards, "start", size, keys=[], order=["shard"], block=block)
@@ -64,7 +65,7 @@ def write_token_shards(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ``shard``: its ``file``, ``n_docs``, ``n_tokens`` and the ids before it, ``start``."""
+    """Per ``shard``: its ``file``, sizes, range of document ids, and the tokens before it."""
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -79,6 +80,9 @@ def read_token_shards(
     wanted = None if doc_ids is None else np.fromiter(doc_ids, np.int64)
     read = partial(_read_shards, folder=Files(spark).qualified(folder), wanted=wanted)
     manifest = read_manifest(spark, folder)
+    if wanted is not None and len(wanted):
+        low, high = int(wanted.min()), int(wanted.max())
+        manifest = manifest.where((F.col("max_id") >= low) & (F.col("min_id") <= high))
     one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "shard")
     return one_per_task.mapInArrow(read, _DOCUMENTS)
 
@@ -98,7 +102,7 @@ def _write_shard(
     if (first := next(chunks, None)) is None:
         return
     number = TaskContext.get().partitionId()
-    name, n_docs, n_tokens = f"tokens-{number:06d}-{uuid.uuid4().hex}.zst", 0, 0
+    name = f"tokens-{number:06d}-{uuid.uuid4().hex}.zst"
     id_bytes = 2 if max(encoder.value.id_limit, end_id + 1) <= 2**16 else 4
     file_system, path = _locate(folder)
     file_system.create_dir(path)
@@ -113,9 +117,16 @@ def _write_shard(
             documents["has_id"] = chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             documents["n_tokens"] = lengths + 1
             writer.add(documents, ids)
-            n_docs, n_tokens = n_docs + len(documents), n_tokens + len(ids)
-        writer.finish()
-    shard = {"shard": number, "file": name, "n_docs": n_docs, "n_tokens": n_tokens}
+        documents = writer.finish()
+    doc_ids = documents["doc_id"][documents["has_id"]]
+    shard = {
+        "shard": number,
+        "file": name,
+        "n_docs": len(documents),
+        "n_tokens": int(documents["n_tokens"].sum()),
+        "min_id": int(doc_ids.min(initial=2**63 - 1)),
+        "max_id": int(doc_ids.max(initial=-(2**63))),
+    }
     yield pa.RecordBatch.from_pylist([shard])
 
 

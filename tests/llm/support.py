@@ -41,17 +41,16 @@ def split_words(text):
 
 
 def document_table(rows):
-    """From (doc_id, text) or (doc_id, text, lang, source) tuples."""
+    """From (doc_id, text) or (doc_id, text, lang, source), with extra columns that clash."""
     full = [(*(*row, "en", "web")[:4], len(row[1] or "")) for row in rows]
-    return pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in full], DOCUMENTS)
+    table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in full], DOCUMENTS)
+    for name in CLASHING:
+        table = table.append_column(name, pa.repeat(name, len(table)))
+    return table
 
 
 def documents(spark, rows):
-    """The same in three partitions, with extra columns of clashing names."""
-    table = document_table(rows)
-    for name in CLASHING:
-        table = table.append_column(name, pa.repeat(name, len(table)))
-    return spark.createDataFrame(table).repartition(3)
+    return spark.createDataFrame(document_table(rows)).repartition(3)
 
 
 def run_sql(sql, folder, *tables):

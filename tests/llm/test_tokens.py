@@ -111,6 +111,14 @@ def test_a_lost_task_neither_loses_nor_doubles_a_document(spark, tokenizer_dir,
     assert values(read_token_shards(spark, output_dir), "doc_id") == list(range(30))
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, encoder, library_ids, output_dir):
+    # The broken text is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF' AS STRING) AS text")
+    write_token_shards(docs, output_dir, encoder, 2)
+    [ids] = values(read_token_shards(spark, output_dir), "ids")
+    assert np.frombuffer(ids, "<u4").tolist() == [*library_ids("a\N{REPLACEMENT CHARACTER}"), 2]
+
+
 def test_an_empty_corpus(spark, encoder, output_dir):
     write_token_shards(in_id_order(documents(spark, [])), output_dir, encoder, 2)
     assert read_token_shards(spark, output_dir).isEmpty()
