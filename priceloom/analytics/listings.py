@@ -161,3 +161,41 @@ def net_proceeds(history: DataFrame) -> DataFrame:
         F.when(recommended > 0, _net(recommended)).alias("net_at_recommended"),
         percentages.isNull().alias("estimated"),
     )
+
+
+def backtest_repricing(
+    history: DataFrame, lowest: float = 0.95, highest: float = 1.05
+) -> DataFrame:
+    """Per listing, how following the recommended price would have done, and the price to set next.
+
+    The simulated price starts at the first real one. After each priced day it moves to that day's
+    recommendation, but only to between ``lowest`` and ``highest`` times itself. A win is a price
+    at or below the recommendation. A listing has one row per day, so its list of days is short.
+    """
+
+    def follow(prices: Column, day: Column) -> Column:
+        last, target = F.element_at(prices, -1), day["recommended_price"]
+        moved = F.least(F.greatest(target, lowest * last), highest * last)
+        return F.array_append(prices, F.when(target > 0, moved).otherwise(last))
+
+    day = F.struct("date", "price", "recommended_price", "vat", *FEE_COLUMNS)
+    path, days = F.col("path"), F.col("days")
+    replayed = F.transform(days, lambda row, step: row.withField("simulated", path[step]))
+    price, simulated, recommended = F.col("price"), F.col("simulated"), F.col("recommended_price")
+    return (
+        priced_rows(history)
+        .groupBy(*LISTING)
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .withColumn("path", F.aggregate(days, F.array(days[0]["price"]), follow))
+        .select(*LISTING, F.element_at(path, -1).alias("next_price"), F.inline(replayed))
+        .groupBy(*LISTING)
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(recommended > 0).alias("compared"),
+            F.count_if(price <= recommended).alias("actual_wins"),
+            F.count_if(simulated <= recommended).alias("simulated_wins"),
+            F.avg(_net(price)).alias("actual_net"),
+            F.avg(_net(simulated)).alias("simulated_net"),
+            F.max("next_price").alias("next_price"),
+        )
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import campaigns, listings
 from priceloom.operators.history import compact
+from priceloom.plans.archive import archive_inactive
 from priceloom.plans.maintenance import CurrentPrices
 from priceloom.schemas import TABLES
 from priceloom.sinks.json_lines import read_json_lines, write_json_lines
@@ -38,6 +39,13 @@ def sparse_json_export(
     return read_json_lines(spark, folder, TABLES["price_history"])
 
 
+def archive_inactive_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move inactive sellers' responses and prices to an archive; rows by place, owner and day."""
+    return archive_inactive(Tables(spark, data_dir), output_folder(spark, output_dir))
+
+
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each snapshot is filled, flagging those thinned out by a silent feed failure."""
     return campaigns.completeness(Tables(spark, data_dir).history)
@@ -110,3 +118,8 @@ def discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a seller keeps after VAT and fees, at the current and at the recommended price."""
     return listings.net_proceeds(Tables(spark, data_dir).history)
+
+
+def backtest_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins and proceeds had each listing followed the recommended price, and its next price."""
+    return listings.backtest_repricing(Tables(spark, data_dir).history)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.analytics import fetching
+from priceloom.analytics import drift, fetching
 from priceloom.marketplace import CATALOG, PAGED_FEEDS
 from priceloom.operators import decoding, rejects
 from priceloom.operators.pages import assess_pages, decode_pages
@@ -76,3 +76,8 @@ def overlapping_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that fetched the same account at the same time, and so competed for its quota."""
     tables = Tables(spark, data_dir)
     return fetching.overlapping_fetches(tables.read("api_pages"), tables.records())
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that responses hold, and those that appear, vanish or are unusual."""
+    return drift.schema_drift(Tables(spark, data_dir).pages)

@@ -103,6 +103,18 @@ class PartitionedTable:
 
         self._create_or_merge(rows, completed)
 
+    def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Remove the rows of each key in ``rows``, which must not be read from this table."""
+        self._finish_swap()
+        left = _without_keys_of(rows, self.read_around(rows), keys)
+        touched, occupied = (self._partition_values(part) for part in (rows, left))
+        emptied = touched.subtract(occupied).collect()
+        self.rewrite(left)
+        for partition in emptied:
+            folder = "/".join(f"{name}={value}" for name, value in partition.asDict().items())
+            nothing = no_rows(self.spark, self._schema).drop(*self._partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions of ``rows`` as ``combine(stored, rows)``, computing ``rows`` once.
 
@@ -165,9 +177,13 @@ class PartitionedTable:
 
     def _partitions_of(self, rows: DataFrame) -> Column:
         """A filter that prunes directories; building it collects one name per partition."""
+        partitions = self._partition_values(rows)
+        name = F.concat_ws("/", *partitions.columns)
+        return name.isin([row[0] for row in partitions.select(name).collect()])
+
+    def _partition_values(self, rows: DataFrame) -> DataFrame:
         bucketed = rows.withColumn("bucket", self._bucket())
-        name = F.concat_ws("/", *(c for c in self._partition_by if c in bucketed.columns))
-        return name.isin([row[0] for row in bucketed.select(name).distinct().collect()])
+        return bucketed.select(*(c for c in self._partition_by if c in bucketed.columns)).distinct()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file, and a hot one as many as it needs."""

@@ -5,7 +5,16 @@ from datetime import timedelta
 import pytest
 
 from priceloom.queries import all_queries
-from tests.support import MONDAY, NOON, account_tables, manifest, stored_rows, values, write_tables
+from tests.support import (
+    MONDAY,
+    NOON,
+    account_tables,
+    manifest,
+    page,
+    stored_rows,
+    values,
+    write_tables,
+)
 
 SECOND, HOUR = timedelta(seconds=1), timedelta(hours=1)
 TICK = timedelta(microseconds=1)
@@ -89,6 +98,28 @@ def test_net_proceeds_take_vat_out_of_the_price(report):
     ]
 
 
+def test_a_simulated_price_follows_the_day_before_by_at_most_a_twentieth(report):
+    rows = stored_rows([("a", 1, number, 100.0) for number in (0, 1, 5, 6)])
+    rows = [row | {"recommended_price": aim} for row, aim in zip(rows, (50.0, 96.0, None, 200.0))]
+    [found] = values(report("backtest_repricing", price_history=rows))
+    assert found[2:] == pytest.approx((4, 3, 1, 2, 100, (100 + 95 + 96 + 96) / 4, 100.8))
+
+
+def test_fields_that_appear_vanish_or_change_their_type(report):
+    # The bodies, the broken ones included, are made up for the test.
+    bodies = ['{"a":[1,2.5,null],"b":1,"b":true}', '{"a":["1"]}', '{"c":NaN}', "[{}]", '{"c":1']
+    pages = [page("prices", n, bodies[n], fetched_at=NOON + timedelta(n)) for n in range(5)]
+    found = report("feed_schema_drift", api_pages=pages * 2)
+    assert values(found, "path", "kind", "occurrences", "appeared", "vanished", "usual_kind") == [
+        ("$", "object", 2, False, False, "object"),
+        ("$.a", "array", 2, False, False, "array"),
+        ("$.a[]", "null", 1, False, True, "number"),
+        ("$.a[]", "number", 2, False, True, "number"),
+        ("$.a[]", "string", 1, True, False, "number"),
+        ("$.b", "boolean", 1, False, True, "boolean"),
+    ]
+
+
 def test_a_quote_holds_from_its_own_instant_for_48_hours(report):
     times = [NOON - TICK, NOON, NOON + 48 * HOUR, NOON + 48 * HOUR + TICK]
     prices = [record(seq, at, price={"value": 1.0}) for seq, at in enumerate(times)]

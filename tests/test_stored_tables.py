@@ -1,8 +1,10 @@
+import tempfile
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from priceloom.plans.archive import archive_inactive
 from priceloom.plans.maintenance import CurrentPrices, MergedHistory
 from priceloom.queries import load_sql
 from priceloom.sinks.json_lines import write_json_lines
@@ -12,6 +14,7 @@ from priceloom.sources.tables import Tables
 from tests.support import (
     MONDAY,
     NOON,
+    account_tables,
     assert_same_rows,
     data_files,
     frame,
@@ -19,6 +22,7 @@ from tests.support import (
     settings,
     stored_rows,
     values,
+    write_tables,
 )
 
 
@@ -208,3 +212,18 @@ def test_a_stopped_backfill_goes_on_with_the_next_load(spark, awkward_dir, outpu
     table.backfill(history, loads=3)
     expected = run_sql(load_sql("merge_current_prices"), awkward_dir)
     assert_same_rows(table.listings().toArrow(), expected)
+
+
+def test_archiving_survives_a_stop_and_gives_rows_back(spark, tmp_path, output_dir, monkeypatch):
+    def archive(status):
+        accounts = account_tables((1, 1, "Active", "", "", "a"), (2, 1, status, "", "", "b"))
+        history = stored_rows([("a", 1, 0, 1.0), ("b", 1, 0, 1.0), ("b", 1, 1, 1.0)])
+        folder = write_tables(tempfile.mkdtemp(dir=tmp_path), price_history=history, **accounts)
+        found = archive_inactive(Tables(spark, folder), output_dir)
+        return values(found.groupBy("owner", "place").sum("row_count"))
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(PartitionedTable, "delete", stop)
+        archive("Paused")
+    assert archive("Paused") == [("a", "live", 1), ("b", "archive", 2)]
+    assert archive("Active") == [("a", "live", 1), ("b", "live", 2)]
