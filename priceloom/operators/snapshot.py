@@ -11,7 +11,7 @@ from priceloom.functions import records as record
 from priceloom.functions.dates import local_date
 from priceloom.marketplace import CATALOG, DEFAULT_RULES, PRICES, Rules
 from priceloom.operators.joins import join_skewed
-from priceloom.operators.pages import usable_records
+from priceloom.operators.pages import of_runs, usable_records
 from priceloom.schemas import FETCH, OFFER, PRICE_COLUMNS, PRODUCT, SNAPSHOT_COLUMNS
 
 
@@ -84,8 +84,8 @@ def snapshot_from_records(
 def snapshot_from_pages(
     pages: DataFrame, runs: DataFrame, campaigns: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Snapshot rows straight from raw responses."""
-    return snapshot_from_records(usable_records(pages), runs, campaigns, rules)
+    """Snapshot rows straight from raw responses. Those of other runs are not even parsed."""
+    return snapshot_from_records(usable_records(of_runs(pages, runs)), runs, campaigns, rules)
 
 
 def published_columns(snapshot: DataFrame) -> DataFrame:

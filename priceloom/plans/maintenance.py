@@ -7,7 +7,7 @@ from priceloom.functions.numbers import hash_bucket, quotient
 from priceloom.operators.accounts import account_campaigns
 from priceloom.operators.history import current_rows
 from priceloom.operators.joins import join_skewed
-from priceloom.operators.pages import decode_pages, is_failure, page_records
+from priceloom.operators.pages import decode_pages, is_failure, of_runs, page_records
 from priceloom.operators.snapshot import snapshot_from_records
 from priceloom.schemas import FETCH, LISTING, LISTING_DAY, SNAPSHOT, VALUE_COLUMNS
 from priceloom.sinks.landing import Landing
@@ -23,7 +23,7 @@ _LANES = 16
 
 def replace_with_clean_runs(tables: Tables, prices: PriceTable) -> None:
     """Replace stored campaign days, but never by a run in which one of their calls failed."""
-    decoded = decode_pages(tables.pages)
+    decoded = decode_pages(of_runs(tables.pages, tables.runs))
     campaigns = account_campaigns(tables.attributes)
     snapshot = snapshot_from_records(page_records(decoded), tables.runs, campaigns)
     failures = decoded.where(is_failure()).select(*FETCH, F.lit(True).alias("failed")).distinct()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from priceloom.marketplace import DEFAULT_RULES, Rules
 from priceloom.operators.accounts import account_campaigns
-from priceloom.operators.pages import of_runs
 from priceloom.operators.snapshot import snapshot_from_pages
 from priceloom.plans.refresh import Store
 from priceloom.sources.tables import Tables
@@ -22,9 +21,8 @@ def follow_manifests(tables: Tables, output_dir: str, rules: Rules = DEFAULT_RUL
 
     def store_runs(manifests: DataFrame) -> None:
         runs = materialize(manifests.dropDuplicates(["run_id"]))
-        pages = of_runs(tables.pages, runs)
         campaigns = account_campaigns(tables.attributes)
-        prices.replace_days(materialize(snapshot_from_pages(pages, runs, campaigns, rules)))
+        prices.replace_days(materialize(snapshot_from_pages(tables.pages, runs, campaigns, rules)))
 
     for_each_batch(tables.stream("refresh_runs"), store_runs, f"{output_dir}/progress/snapshots")
     return prices.read()
