@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.operators.joins import join_skewed
 from priceloom.schemas import TABLES
+from priceloom.sinks.tables import no_rows
 from priceloom.workspace import Files
 
 
@@ -21,7 +22,9 @@ class Landing:
 
     def read(self) -> DataFrame:
         """All rows landed so far."""
-        return self._load([self.folder] if Files(self.spark).names(self.folder) else [])
+        if not Files(self.spark).names(self.folder):
+            return no_rows(self.spark, self.schema)
+        return self._load(self.folder)
 
     def missing(self, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The calls for whose ``keys`` nothing has landed."""
@@ -32,8 +35,8 @@ class Landing:
         load = f"load=n{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/.{load}")
         Files(self.spark).rename(f"{self.folder}/.{load}", f"{self.folder}/{load}")
-        return self._load([f"{self.folder}/{load}"])
+        return self._load(f"{self.folder}/{load}")
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
+    def _load(self, path: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*paths)
+        return reader.parquet(path)

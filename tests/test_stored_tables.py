@@ -147,6 +147,7 @@ def test_an_update_writes_only_its_own_rows_until_the_day_is_compacted(spark, ou
     expected = [1.0] * 5 + [2.0] * 2
     assert before < data_files(rows) and spark.read.parquet(rows).count() == 8
     assert values(table.read(), "price") == expected
+    assert table.read(MONDAY + timedelta(1)).isEmpty()
     table.compact(MONDAY)
     assert values(table.read(), "price") == values(spark.read.parquet(rows), "price") == expected
 
