@@ -219,9 +219,11 @@ def page_records(decoded: DataFrame, *carried: str) -> DataFrame:
 def usable_records(
     pages: DataFrame, feeds: Sequence[Feed] = FEEDS, distinct: bool = False
 ) -> DataFrame:
-    """The records of ``decode_pages`` for a single reader, without storing them."""
+    """The records of the usable pages, each body being parsed once.
+
+    Whether a page is usable depends on those before it, so paged feeds are stored in between.
+    """
+    if any(feed.paged for feed in feeds):
+        return page_records(decode_pages(pages, feeds, distinct))
     parsed = _without_bodies(parse_pages(pages, feeds, with_entries=True), distinct)
-    if paged := [feed for feed in feeds if feed.paged]:
-        early_ends = materialize(_early_ends(parse_pages(pages, paged)))
-        return page_records(_mark_usable(parsed, early_ends))
     return page_records(parsed.withColumn("usable", F.col("outcome") == OK))

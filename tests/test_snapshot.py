@@ -1,8 +1,9 @@
+import re
 from datetime import date, datetime
 
 import pytest
 
-from priceloom.marketplace import FEEDS, FEES, Rules
+from priceloom.marketplace import FEES, Rules
 from priceloom.operators.accounts import account_campaigns
 from priceloom.operators.snapshot import snapshot_from_pages
 from priceloom.queries.snapshots import (
@@ -21,6 +22,7 @@ from tests.support import (
     page,
     physical_plan,
     priced_pages,
+    recorded_plans,
     values,
     write_tables,
 )
@@ -119,9 +121,11 @@ def test_rules_can_be_replaced(spark, worked_example):
     assert values(rows.where("product_id = 101"), *changed) == [(0.22, 1, 2, 5, date(2024, 1, 1))]
 
 
-def test_bodies_are_parsed_once_and_reduced_before_the_first_shuffle(spark, worked_example):
-    plan = physical_plan(price_snapshot(spark, worked_example))
-    assert plan.count("from_json(") == len(FEEDS)
+def test_bodies_are_read_once_and_never_shuffled(spark, worked_example):
+    with recorded_plans() as stored:
+        plan = physical_plan(price_snapshot(spark, worked_example))
+    [parsing] = [step for step in (*stored, plan) if "body#" in step]
+    assert parsing.count("FileScan") == 1 and not re.search("Join|Aggregate|Exchange", parsing)
     assert plan.count("Exchange hashpartitioning(run_id") == 2
     assert "Window" not in plan and "SortMergeJoin" not in plan
 
