@@ -9,8 +9,8 @@ the closest by popular products alone. Two facts keep that second search small:
   the lowest few can be anybody's rival, and staples need not be joined with each other.
 
 Popular products beyond the staples are counted in tiles of one block of classes against another.
-A tile receives each product's sellers as two short lists and returns only the closest pairs, so
-the pairs of a product's sellers are never shuffled.
+A tile receives each product's sellers as two short lists and returns only the closest pairs, so a
+product is shuffled once per pair of blocks that sell it, not once per pair of sellers.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,5 +1,6 @@
 """Every stream gives its batch result, however it is ordered, cut, stopped and repeated."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from priceloom.queries import all_queries, load_sql
 from priceloom.sources.tables import Tables
 from priceloom.streaming.alerts import raise_alerts
+from priceloom.streaming.pages import land_pages
 from priceloom.streaming.recommendations import match_recommendations, matching_pairs
 from priceloom.streaming.refresh_requests import track_bursts
 from priceloom.streaming.runner import for_each_batch
@@ -99,6 +101,13 @@ def test_a_batch_rewrites_no_file_and_leaves_no_scratch(spark, tmp_path, output_
     assert data_files(shared_folder(spark).removeprefix("file:")) == scratch
 
 
+def test_landed_bodies_never_pass_through_python(spark, awkward_dir, output_dir, monkeypatch):
+    monkeypatch.setattr("priceloom.streaming.pages.append_to_table", lambda stream, *_: stream)
+    stream = land_pages(Tables(spark, awkward_dir), output_dir)
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and not re.search("Arrow|Pandas|Python", plan)
+
+
 def test_a_hot_product_is_paired_only_within_its_hours(spark):
     """All its prices with all its quotes would be ten billion pairs."""
     events = spark.range(100_000).selectExpr(
