@@ -87,15 +87,18 @@ def _sketches(stock: DataFrame, bands: int) -> DataFrame:
 
 
 def _band_mates(sketches: DataFrame, min_similarity: float, bands: int) -> DataFrame:
-    """Likely pairs of a smaller catalog ``a`` and a larger one ``b``. Full buckets are sliced."""
+    """Likely pairs of a smaller catalog ``a`` and a larger one ``b``.
+
+    Signatures travel only to buckets that can yield a pair, and a full bucket is cut into slices.
+    """
     sharable, products = F.col("a.sharable"), F.col("a.products")
-    entries = sketches.where(sharable / products >= min_similarity).select(
-        "a", "bits", F.explode("keys").alias("key")
-    )
-    buckets = entries.groupBy("key").count().where(F.col("count") > 1)
-    entries = join_skewed(entries, buckets, ["key"])
+    fits_inside = sharable / (2 * products - sharable) >= min_similarity
+    keys = sketches.select("api_id", fits_inside.alias("fits"), F.explode("keys").alias("key"))
+    buckets = keys.groupBy("key").agg(F.count("*").alias("count"), F.bool_or("fits").alias("live"))
+    members = join_skewed(keys, buckets.where("live AND count > 1"), ["key"])
+    entries = join_skewed(materialize(members), sketches.drop("keys"), ["api_id"])
     slices = F.ceil(F.col("count") / _CATALOGS_PER_SLICE)
-    smaller = entries.where(sharable / (2 * products - sharable) >= min_similarity).select(
+    smaller = entries.where("fits").select(
         "key", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "a", "bits"
     )
     larger = entries.select("key", F.pmod(F.xxhash64("a"), slices), "a", "bits")
