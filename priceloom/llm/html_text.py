@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.llm.html_styles import BLOCK_DISPLAYS
 from priceloom.llm.html_tree import BLOCKS, CELLS, LISTS, PREFORMATTED, SPACED, Element, build_tree
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
 _PRESERVING = ("pre", "pre-wrap", "break-spaces")
 _GUTTER = 2
 # Limits on padding only. A wider cell overflows its column, and no text is ever cut.
@@ -139,7 +139,7 @@ def _styled(element: Element, inherited: _Inherited) -> _Inherited:
 
 def _lay_out(element: Element, flow: _Flow, inherited: _Inherited) -> None:
     tag, display = element.tag, element.style.get("display")
-    is_block = display in _BLOCK_DISPLAYS if display else tag in BLOCKS or tag == "option"
+    is_block = display in BLOCK_DISPLAYS if display else tag in BLOCKS or tag == "option"
     margin = tag in SPACED and not (tag in LISTS and inherited.in_list)
     if tag == "br":
         flow.end_line()

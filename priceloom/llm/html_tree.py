@@ -1,13 +1,17 @@
 """A forgiving HTML tree builder: it supplies implied tags and leaves out what is not displayed.
 
-The element lists follow the parsing and rendering sections of the HTML standard. Of CSS, only the
-``style`` attribute is known. The time taken is linear in the length of any input.
+The element lists follow the parsing and rendering sections of the HTML standard. Styles come from
+the page itself, not from linked sheets. The time taken is linear in the length of any input.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import pairwise
+from typing import NamedTuple
+
+from priceloom.llm.html_styles import StyleSheet
 
 MAX_DEPTH = 128
 
@@ -30,6 +34,7 @@ _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea ti
 _UNDISPLAYED = (_RAW_TEXT - PREFORMATTED) | set(
     "audio canvas datalist defs desc metadata rp template video".split()
 )
+_FOREIGN = ("svg", "math")
 _TABLE_SCOPE = ("table", "template")
 _SCOPE = (*_TABLE_SCOPE, *CELLS, "button", "caption", "object")
 # For a start tag: the open elements that it ends, unless one of the second kind lies between.
@@ -58,14 +63,12 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element:
-    """A tag with its attributes, the declarations of its ``style``, and its children."""
+    """A tag with its attributes, the ``style`` that applies to it, and its children."""
 
-    def __init__(self, tag: str, attributes: str = "") -> None:
+    def __init__(self, tag: str, attributes: str = "", sheet: StyleSheet | None = None) -> None:
         self.tag = tag
-        found = reversed(_ATTRIBUTE.findall(attributes.lower()))
-        self.attributes = {name: "".join(values) for name, *values in found}
-        rules = (rule.partition(":") for rule in self.attributes.get("style", "").split(";"))
-        self.style = {name.strip(): value.partition("!")[0].strip() for name, _, value in rules}
+        self.attributes = _parse_attributes(attributes)
+        self.style = sheet.style_of(tag, self.attributes) if sheet else {}
         self.children: list[Element | str] = []
         self.ended = False
 
@@ -80,33 +83,77 @@ class Element:
         return int(found[1]) if found else default
 
 
+class _Tag(NamedTuple):
+    name: str
+    attributes: str
+    is_end: bool
+
+
 def build_tree(html: str) -> Element:
     """The body of a page, with everything in it that can be displayed."""
     html = re.sub(r"\r\n?", "\n", html.removeprefix("\ufeff").replace("\0", ""))
     html = _OVERLONG_REFERENCE.sub("\ufffd", html)
-    builder, position = _Builder(), 0
+    tokens = list(_tokens(html))
+    builder = _Builder(_style_sheet(tokens))
+    for token in tokens:
+        if isinstance(token, str):
+            builder.add_text(token)
+        elif token.is_end:
+            builder.end(token.name)
+        else:
+            builder.start(token.name, token.attributes)
+    return builder.stack[0]
+
+
+def _tokens(html: str) -> Iterator[_Tag | str]:
+    """Tags and texts. An element of raw text is followed by all its content as one text."""
+    position = foreign = 0
     while markup := _MARKUP.search(html, position):
-        builder.add_text(unescape(html[position : markup.start()]))
+        yield unescape(html[position : markup.start()])
         position = markup.end()
-        tag = (markup["tag"] or "").lower()
+        tag, is_end = (markup["tag"] or "").lower(), bool(markup["slash"])
         # What may stand in a head is never displayed, and anything else there belongs to the body.
         if tag in ("", "html", "head", "body"):
             continue
-        if markup["slash"]:
-            builder.end(tag)
-        elif builder.start(tag, markup["attributes"]) and tag in _RAW_TEXT:
+        yield _Tag(tag, markup["attributes"], is_end)
+        closes_itself = markup["attributes"].endswith("/")
+        if tag in _FOREIGN and not closes_itself:
+            foreign = max(foreign + (-1 if is_end else 1), 0)
+        elif tag in _RAW_TEXT and not is_end and not (foreign and closes_itself):
             closing = re.compile(rf"</{tag}[\s/>]|\Z", re.I | re.A).search(html, position)
             content, position = html[position : closing.start()], closing.start()
-            builder.add_text(unescape(content) if tag == "textarea" else content)
-    builder.add_text(unescape(html[position:]))
-    return builder.stack[0]
+            yield unescape(content) if tag == "textarea" else content
+    yield unescape(html[position:])
+
+
+def _style_sheet(tokens: list[_Tag | str]) -> StyleSheet:
+    """A sheet applies to the whole page wherever it stands, unless that is in a template."""
+    sheet, templates = StyleSheet(), 0
+    for token, following in pairwise(tokens):
+        if isinstance(token, str):
+            continue
+        if token.name == "template":
+            templates = max(templates + (-1 if token.is_end else 1), 0)
+        elif token.name == "style" and not token.is_end and not templates:
+            sheet.add(following, _parse_attributes(token.attributes).get("media", ""))
+    return sheet
+
+
+def _parse_attributes(source: str) -> dict[str, str]:
+    """The first value of each attribute, in lower case except where selectors tell cases apart."""
+    attributes: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        name, value = name.lower(), "".join(values)
+        attributes.setdefault(name, value if name in ("class", "id") else value.lower())
+    return attributes
 
 
 class _Builder:
     """The stack of open elements, with the depths at which each tag is open."""
 
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet) -> None:
         self.stack = [Element("body")]
+        self._sheet = sheet
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def add_text(self, text: str) -> None:
@@ -116,11 +163,10 @@ class _Builder:
         if text:
             parent.children.append(text)
 
-    def start(self, tag: str, attributes: str = "") -> bool:
-        """Add an element, and tell whether it stays open."""
+    def start(self, tag: str, attributes: str = "") -> None:
         if tag in _TABLE_PARTS and not self._innermost(_TABLE_SCOPE):
             self.add_text(" ")
-            return False
+            return
         if tag in _IMPLIED_ENDS:
             while self._close(*_IMPLIED_ENDS[tag]):
                 pass
@@ -131,7 +177,7 @@ class _Builder:
         if tag in CELLS and self._innermost(("tr",)) < self._innermost(_TABLE_SCOPE):
             self.start("tr")
 
-        element, parent = Element(tag, attributes), self.stack[-1]
+        element, parent = Element(tag, attributes, self._sheet), self.stack[-1]
         if element.is_displayed():
             if len(self.stack) < MAX_DEPTH:
                 parent.children.append(element)
@@ -142,10 +188,8 @@ class _Builder:
                     parent.children.append(Element("div"))
         self._depths[tag].append(len(self.stack))
         self.stack.append(element)
-        if tag in _VOID or attributes.endswith("/") and self._innermost(("svg", "math")):
+        if tag in _VOID or attributes.endswith("/") and self._innermost(_FOREIGN):
             self._pop_to(len(self.stack) - 1)
-            return False
-        return True
 
     def end(self, tag: str) -> None:
         if tag == "br":
