@@ -5,15 +5,19 @@ counts, a deleted one takes them away, and a revision does both. A batch of such
 and added to the stored totals, at a cost that follows the batch and not the corpus.
 """
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from priceloom.llm.corpus import readable_text
 from priceloom.llm.tokenizer import CHUNK_BYTES, Encoder
@@ -74,13 +78,22 @@ def _signed(counts: DataFrame, sign: int) -> DataFrame:
     return counts.select(*GROUP, F.lit(sign).alias("n_docs"), *amounts)
 
 
+class _Commit(NamedTuple):
+    """A batch, and the folder with the ``totals`` after it. Number 0 is the empty beginning."""
+
+    number: int = 0
+    batch_id: str | None = None
+    totals: str | None = None
+
+
 @dataclass(frozen=True)
 class TokenTotals:
     """Totals in a folder, changed by one writer at a time, in batches that apply exactly once.
 
-    A batch writes new totals beside the old ones. It takes effect with a small commit file, which
-    names those totals and every batch in them. A crash before that changes nothing, and a batch
-    that comes again after it is recognised.
+    A batch writes new totals beside the old ones, and takes effect with a small numbered commit
+    file. A crash before that changes nothing. A batch that comes again is recognised by the latest
+    commit, or by the marker that it got before another commit followed. So neither the size of a
+    commit nor the check for a repeat grows with the history.
     """
 
     spark: SparkSession
@@ -95,31 +108,58 @@ class TokenTotals:
 
         A batch that takes away more than a group holds is refused as a whole.
         """
-        latest = self._latest_commit()
-        if batch_id in latest["batches"]:
+        files, latest = Files(self.spark), self._latest_commit()
+        if batch_id == latest.batch_id or files.exists(self._marker(batch_id)):
             return False
-        commit = {"totals": f"totals/{uuid.uuid4().hex}", "batches": [*latest["batches"], batch_id]}
+        commit = _Commit(latest.number + 1, batch_id, f"totals/{uuid.uuid4().hex}")
         (
-            self._totals(latest)
-            .unionByName(deltas.select(*GROUP, *MEASURES))
+            deltas.select(*GROUP, *MEASURES)
+            .unionByName(self._totals(latest))
             .groupBy(*GROUP)
             .agg(*(F.sum(name).alias(name) for name in MEASURES))
             .where(" OR ".join(f"{name} != 0" for name in MEASURES))
-            .write.parquet(f"{self.folder}/{commit['totals']}")
+            .write.parquet(f"{self.folder}/{commit.totals}")
         )
         impossible = (F.col("n_docs") == 0) | (F.least(*MEASURES) < 0)
         if overdrawn := self._totals(commit).where(impossible).first():
             raise ValueError(f"batch {batch_id!r} deletes what was never inserted: {overdrawn}")
-        name = f"{len(commit['batches']):012d}.json"
-        Files(self.spark).publish_text(f"{self.folder}/commits/{name}", json.dumps(commit))
+        if latest.number:
+            files.write_text(self._marker(latest.batch_id), "")
+        files.publish_text(self._commit_file(commit.number), json.dumps(commit._asdict()))
         return True
 
-    def _latest_commit(self) -> dict:
+    def writer(self, name: str, deltas: DataFrame) -> DataStreamWriter:
+        """A writer, ready to start, that commits each batch of a stream of deltas exactly once.
+
+        Its progress is kept under ``name`` beside the totals, so the two cannot get out of step.
+        """
+
+        def commit_batch(batch: DataFrame, number: int) -> None:
+            self.commit(f"streams/{name}/{number}", batch)
+
+        progress = f"{self.folder}/streams/{name}"
+        return deltas.writeStream.option("checkpointLocation", progress).foreachBatch(commit_batch)
+
+    def _marker(self, batch_id: str) -> str:
+        return f"{self.folder}/batches/{hashlib.sha256(batch_id.encode()).hexdigest()}"
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.folder}/commits/{number:012d}.json"
+
+    def _latest_commit(self) -> _Commit:
+        """Commits are numbered without gaps, so the last one is found without listing them."""
         files = Files(self.spark)
-        if names := files.names(f"{self.folder}/commits"):
-            return json.loads(files.read_text(f"{self.folder}/commits/{names[-1]}"))
-        return {"totals": None, "batches": []}
 
-    def _totals(self, commit: dict) -> DataFrame:
-        paths = [f"{self.folder}/{commit['totals']}"] if commit["totals"] else []
+        def is_free(number: int) -> bool:
+            return not files.exists(self._commit_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        if latest := bisect_left(range(1, beyond), True, key=is_free):
+            return _Commit(**json.loads(files.read_text(self._commit_file(latest))))
+        return _Commit()
+
+    def _totals(self, commit: _Commit) -> DataFrame:
+        paths = [f"{self.folder}/{commit.totals}"] if commit.totals else []
         return self.spark.read.schema(_TOTALS).parquet(*paths)

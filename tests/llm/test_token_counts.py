@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from priceloom.llm.token_counts import TokenTotals, count_tokens, deletes, inserts, revisions
@@ -70,3 +71,34 @@ def test_empty_batches_pass_and_impossible_ones_do_not(spark, counts, encoder, o
     with pytest.raises(ValueError, match="never inserted"):
         totals.commit("too much", deletes(counts))
     assert totals.read().isEmpty()
+
+
+def test_old_batches_are_recognised_although_commits_do_not_grow(spark, counts, tmp_path):
+    totals, batch_ids = TokenTotals(spark, str(tmp_path)), [f"../day {n}" for n in range(5)]
+    assert all(totals.commit(batch_id, inserts(counts)) for batch_id in batch_ids)
+    assert not any(totals.commit(batch_id, inserts(counts)) for batch_id in batch_ids)
+    assert totals.read().agg(F.sum("n_docs")).first()[0] == 5 * len(ROWS)
+    assert len({file.stat().st_size for file in tmp_path.glob("commits/*.json")}) == 1
+
+
+def test_a_stream_that_stops_after_a_commit_does_not_count_twice(
+    spark, counts, tmp_path, monkeypatch
+):
+    totals, arrivals = TokenTotals(spark, f"{tmp_path}/totals"), f"{tmp_path}/arrivals"
+    commit = TokenTotals.commit
+
+    def commit_and_stop(*arguments):
+        commit(*arguments)
+        raise InterruptedError
+
+    def add_and_follow():
+        counts.write.mode("append").parquet(arrivals)
+        deltas = inserts(spark.readStream.schema(counts.schema).parquet(arrivals))
+        totals.writer("crawl", deltas).trigger(availableNow=True).start().awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TokenTotals, "commit", commit_and_stop)
+        add_and_follow()
+    assert totals.read().agg(F.sum("n_docs")).first()[0] == len(ROWS)
+    add_and_follow()
+    assert totals.read().agg(F.sum("n_docs")).first()[0] == 2 * len(ROWS)
