@@ -3,8 +3,16 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder of input tables. All but the last return the columns that they were given. What a stage makes
 of nulls, repeated rows and empty tables is stated with the operator that it calls.
+
+``run`` applies the stages in scratch space. As a command, this file calls ``build``, which keeps
+each stage's result and so can be stopped and started again.
 """
 
+import argparse
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.llm.corpus import read_table, stored_steps
@@ -14,10 +22,16 @@ from priceloom.llm.mixing import mix_sources
 from priceloom.llm.near_duplicates import drop_near_duplicates
 from priceloom.llm.quality_rules import drop_low_quality
 from priceloom.llm.queries import END_ID
+from priceloom.llm.resuming import input_version, written_once
 from priceloom.llm.token_shards import read_token_shards, write_token_shards
 from priceloom.llm.tokenizer import Encoder
+from priceloom.session import build_session
 from priceloom.workspace import new_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+log = logging.getLogger("priceloom.llm.pipeline")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, short, repetitive, or outliers in their language and source."""
@@ -65,3 +79,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with stored_steps(spark) as steps:
             docs = steps.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str, encoder: Encoder, end_id: int) -> str:
+    """Apply the stages, keeping each result under ``output_dir``; return the token files' folder.
+
+    A second call skips the stages that are finished. Changed input files start a new version beside
+    the old one, and another tokenizer or end id repeats only the last stage.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    version = f"{output_dir}/{input_version(docs, read_table(spark, sf_dir, 'benchmark'))}"
+    *document_stages, (last, _) = STAGES
+    for name, stage in document_stages:
+        write = partial(_write_stage, stage, docs, sf_dir)
+        docs = spark.read.parquet(written_once(spark, f"{version}/{name}", write))
+        log.info("%s leaves %d documents", name, docs.count())
+    write = partial(write_token_shards, docs, encoder=encoder, end_id=end_id)
+    return written_once(spark, f"{version}/{last}/{encoder.version}-{end_id}", write)
+
+
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> None:
+    stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
+
+
+def main() -> None:
+    """Build a corpus from the command line, and print where its token files are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled token files.")
+    parser.add_argument("--input", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="shared folder; give it again to resume")
+    parser.add_argument("--tokenizer", help="tokenizer file; by default one from TOKENIZER_DIR")
+    parser.add_argument("--end-id", type=int, required=True, help="the id that ends a document")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("priceloom").setLevel(logging.INFO)
+    encoder = Encoder(options.tokenizer)
+    with build_session("corpus-pipeline") as spark:
+        print(build(spark, options.input, options.output, encoder, options.end_id))
+
+
+if __name__ == "__main__":
+    main()
