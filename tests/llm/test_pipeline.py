@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from priceloom.llm.token_shards import read_token_shards
 from tests.llm.support import document_table, documents, prose
 from tests.support import values
 
@@ -64,3 +65,32 @@ def test_a_run_gives_what_the_stages_give(spark, stages, tmp_path):
 
 def test_a_run_without_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [])).isEmpty()
+
+
+def test_a_build_repeats_only_what_is_unfinished_or_has_changed(
+    spark, encoder, tmp_path, output_dir, monkeypatch
+):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("raise_error('stopped') IS NULL") if len(calls) == 2 else docs
+
+    def built(end_id):
+        folder = corpus_pipeline.build(spark, str(tmp_path), output_dir, encoder, end_id)
+        tokens = values(read_token_shards(spark, folder), "doc_id", "ids")
+        return [(doc_id, np.frombuffer(ids, "<u4")[-1]) for doc_id, ids in tokens]
+
+    stages = [("first", first), ("second", second), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    write_inputs(tmp_path, CLEAN[:3])
+    with pytest.raises(Exception, match="stopped"):
+        built(2)
+    assert built(2) == [(1, 2), (2, 2)] and built(7) == [(1, 7), (2, 7)]
+    assert calls == ["first", "second", "second"]
+    write_inputs(tmp_path, CLEAN[:2])
+    assert built(2) == [(1, 2)] and calls[3:] == ["first", "second"]
