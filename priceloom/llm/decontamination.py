@@ -1,8 +1,9 @@
 """Search for benchmark items inside documents, by MinHash containment, in Spark SQL alone.
 
 A text's set is its distinct shingles of lower-cased runs of letters and digits, so case,
-punctuation and spacing hide nothing. A text with fewer words than a shingle is one shingle. An item
-has leaked into a document that holds at least ``threshold`` of the item's set.
+punctuation and spacing hide nothing. A text with fewer words than a shingle is one shingle, and so
+matches only a text of just those words. An item has leaked into a document that holds at least
+``threshold`` of the item's set.
 
 A short item is hardly similar to the long document around it, so signatures are matched for
 containment: each of an item's lowest hashes is in the document with a probability equal to the

@@ -51,7 +51,10 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns."""
+    """The rows that ``judge_documents`` keeps, with all their columns.
+
+    Rows equal in id and text are one document, which goes if any of its sources rejects it.
+    """
     return without(docs, _verdicts(docs, rules).where("NOT kept"))
 
 
