@@ -9,6 +9,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Asked for by its full name, a JVM class takes one round trip instead of one per package.
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 _OPEN_SCOPES: ContextVar[tuple["ScratchScope", ...]] = ContextVar("scratch_scopes", default=())
 
 
@@ -90,7 +93,7 @@ def _write_scratch(rows: DataFrame, scopes: Sequence[ScratchScope]) -> DataFrame
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
