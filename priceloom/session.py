@@ -6,14 +6,15 @@ from pyspark.sql import SparkSession
 
 from priceloom.workspace import is_single_machine
 
-# Results do not depend on these. They keep lopsided inputs evenly spread, blocks of long bodies
-# small in memory, the shared folder tidy, and plans quick to build.
+# Results do not depend on these. They keep lopsided or tightly compressed inputs evenly spread,
+# blocks of long bodies small in memory, the shared folder tidy, and plans quick to build.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
