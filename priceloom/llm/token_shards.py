@@ -74,10 +74,11 @@ def read_token_shards(
 ) -> DataFrame:
     """All documents, or only those with ``doc_ids``, for which only their frames are decompressed.
 
+    A file whose range of ids holds none of ``doc_ids`` is not even opened.
     Returns ``doc_id``, the ids before the document (``start``), ``n_tokens``, the ``ids`` as
     little-endian unsigned 32-bit integers, and the ``file``. A damaged frame fails the read.
     """
-    wanted = None if doc_ids is None else np.fromiter(doc_ids, np.int64)
+    wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
     read = partial(_read_shards, folder=Files(spark).qualified(folder), wanted=wanted)
     manifest = read_manifest(spark, folder)
     if wanted is not None and len(wanted):
@@ -135,6 +136,8 @@ def _read_shards(
 ) -> Iterator[pa.RecordBatch]:
     file_system, path = _locate(folder)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
+        if wanted is not None and not _any_between(wanted, shard["min_id"], shard["max_id"]):
+            continue
         with file_system.open_input_file(f"{path}/{shard['file']}") as stream:
             reader = TokenFileReader(stream)
             for positions in _chosen_positions(reader.documents, wanted):
@@ -151,6 +154,10 @@ def _read_shards(
                 )
 
 
+def _any_between(ascending: np.ndarray, low: int, high: int) -> bool:
+    return np.searchsorted(ascending, low) < np.searchsorted(ascending, high, side="right")
+
+
 def _chosen_positions(documents: np.ndarray, wanted: np.ndarray | None) -> list[np.ndarray]:
     """The positions of the wanted documents, in batches of bounded size."""
     positions = np.arange(len(documents))

@@ -99,6 +99,15 @@ def test_a_corpus_reads_back_in_order(spark, encoder, library_ids, tmp_path):
         write_token_shards(documents(spark, rows), folder, encoder, 2)
 
 
+def test_files_between_the_wanted_ids_are_not_opened(spark, encoder, output_dir):
+    docs = spark.range(30, numPartitions=3).selectExpr("id AS doc_id", "'a' AS text")
+    write_token_shards(docs, output_dir, encoder, 2)
+    # Damage made up for the test: reading the middle file would now fail.
+    sorted(Path(output_dir).glob("*.zst"))[1].write_bytes(b"damaged")
+    assert values(read_token_shards(spark, output_dir, doc_ids=[20, 9, 9]), "doc_id") == [9, 20]
+    assert read_token_shards(spark, output_dir, doc_ids=[]).isEmpty()
+
+
 def test_a_lost_task_neither_loses_nor_doubles_a_document(spark, tokenizer_dir, output_dir):
     class DiesOnce(tokenizer.Encoder):
         def encode(self, texts):
