@@ -16,6 +16,7 @@ verified on the full sets.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from priceloom.workspace import materialize
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _SIZE_PARTITIONS = 31
 _LOWEST_HASH = -(2**63)
+_FILTER_PROBES = 4
+_BITS_PER_PROBE = 6
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,15 @@ class ContainmentSearch:
 
     An index of up to ``broadcast_hashes`` entries is sent to every executor, so that documents
     are searched where they are read. A larger one is joined by a shuffle, with the same result.
+    Executors then get its Bloom filter, of at most ``filter_words`` 64-bit words, and shuffle only
+    the hashes that pass it: by default about 1% of clean text at ten million entries.
     """
 
     threshold: float = 0.5
     width: int = 5
     miss_rate: float = 1e-9
     broadcast_hashes: int = 2_000_000
+    filter_words: int = 2**21
 
     def tuning(self, partition: int) -> tuple[int, int]:
         """Signature length and matches needed, for sizes from ``2 ** partition`` to twice that.
@@ -154,6 +160,22 @@ def _candidates(texts: DataFrame, index: DataFrame, search: ContainmentSearch) -
     if sum(entries for _, _, entries in partitions) <= search.broadcast_hashes:
         matches = sketches.join(F.broadcast(index), "hash")
     else:
-        matches = join_skewed(sketches, index, ["hash"])
+        matches = join_skewed(_maybe_indexed(sketches, index, search.filter_words), index, ["hash"])
     votes = matches.groupBy("key", "item", "needed").count()
     return votes.where(F.col("count") >= F.col("needed")).select("key", "item")
+
+
+def _maybe_indexed(sketches: DataFrame, index: DataFrame, filter_words: int) -> DataFrame:
+    """All rows whose ``hash`` is in the index, and few others, found without shuffling any.
+
+    The Bloom filter is a table with one row per word, and a hash sets all its bits in one word.
+    """
+    *probes, rest = (
+        F.shiftrightunsigned("hash", _BITS_PER_PROBE * n) for n in range(_FILTER_PROBES + 1)
+    )
+    one, word = F.lit(1).cast("bigint"), F.pmod(rest, filter_words).alias("word")
+    bits = (F.call_function("shiftleft", one, F.pmod(probe, 64).cast("int")) for probe in probes)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = index.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    probed = sketches.select("*", word).join(F.broadcast(words), "word")
+    return probed.where(F.col("bits").bitwiseAND(mask) == mask).select(*sketches.columns)

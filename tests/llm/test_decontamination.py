@@ -6,7 +6,7 @@ import pytest
 
 from priceloom.llm.decontamination import ContainmentSearch, drop_contaminated, find_leaks
 from tests.llm.support import documents, in_order, prose
-from tests.support import values
+from tests.support import settings, shuffle_sizes, values
 
 ITEMS = [(n, prose(-n - 1000, size)) for n, size in enumerate([3, 5, 8, 14, 24, 60, 130, 700])]
 ITEMS += [ITEMS[4], (None, ITEMS[5][1]), (20, None), (21, " ... ")]
@@ -49,7 +49,13 @@ def brute_force(rows, threshold):
 
 
 @pytest.mark.parametrize(
-    "search", [ContainmentSearch(), ContainmentSearch(threshold=0.8, broadcast_hashes=0)]
+    "search",
+    [
+        ContainmentSearch(),
+        ContainmentSearch(threshold=0.8, broadcast_hashes=0),
+        ContainmentSearch(broadcast_hashes=0, filter_words=1),
+    ],
+    ids=["broadcast", "filtered", "filter_full"],
 )
 def test_leaks_are_those_that_comparing_all_pairs_finds(spark, rows, items, search):
     expected = brute_force(rows, search.threshold)
@@ -57,6 +63,16 @@ def test_leaks_are_those_that_comparing_all_pairs_finds(spark, rows, items, sear
     assert values(find_leaks(documents(spark, rows), items, search)) == expected
 
 
+def test_clean_text_is_not_shuffled_to_an_index_too_large_to_broadcast(spark, items):
+    clean = [(n, " ".join(f"w{n}x{at}" for at in range(2000))) for n in range(100)]
+    docs = documents(spark, [*clean, (100, ITEMS[6][1])])
+    search = ContainmentSearch(broadcast_hashes=0, filter_words=64)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffle_sizes(spark) as sizes:
+            assert values(find_leaks(docs, items, search), "doc_id", "item_id") == [(100, 6)]
+    assert 0 < max(sizes) < 0.02 * 100 * 2000
+
+
 def test_a_clean_document_stays_even_if_it_shares_its_id(spark, items):
     clean = [(1, prose(1)), (1, prose(1)), (None, prose(2), None, None), (2, None), (3, "")]
     docs = documents(spark, [*clean, (1, ITEMS[4][1]), (None, ITEMS[5][1])])
