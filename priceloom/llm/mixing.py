@@ -13,11 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceloom.functions.numbers import quotient
 from priceloom.llm.corpus import keyed_rows
 from priceloom.operators.joins import join_skewed
 from priceloom.workspace import materialize
 
 _COPIES_AT_ONCE = 1024
+_CHARS_PER_PARTITION = 2**27
 # Beyond so many standard deviations, a probability is too small for a 53-bit draw to reach.
 _TAIL = 9
 
@@ -72,6 +74,11 @@ def replicate(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     source's rate. Rows equal in id and text draw the same number, and no rows give no rows.
     """
     rates = repetition_rates(docs, mixture)
+    totals = rates.agg(F.max("rate"), F.sum(F.col("rate") * F.col("n_chars"))).fillna(0)
+    highest_rate, expected_chars = totals.first()
+    configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, math.ceil(expected_chars / _CHARS_PER_PARTITION))
+
     rows = keyed_rows(docs).withColumn("origin", F.struct("row.source"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "key"), 11) / float(2**53)
     passed = F.size(F.filter("cumulative", lambda probability: probability <= F.col("draw")))
@@ -82,17 +89,13 @@ def replicate(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         .where(F.col("n_copies") > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
     )
-    if not rates.where(F.col("rate") > _COPIES_AT_ONCE).isEmpty():
+    if highest_rate > _COPIES_AT_ONCE:
         # A tiny source with a large weight would otherwise be multiplied out in a few tasks.
-        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(tasks, "key", "first")
+        blocks = blocks.repartition(partitions, "key", "first")
     copies = F.sequence("first", F.least(F.col("first") + (_COPIES_AT_ONCE - 1), last))
     shuffle_key = F.xxhash64(F.lit(mixture.seed), "key", "copy").alias("shuffle_key")
-    return (
-        blocks.withColumn("copy", F.explode(copies))
-        .select("row", "copy", "n_copies", "rate", shuffle_key)
-        .orderBy("shuffle_key")
-    )
+    copied = blocks.withColumn("copy", F.explode(copies))
+    return _shuffled(copied.select("row", "copy", "n_copies", "rate", shuffle_key), partitions)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -100,6 +103,17 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return replicate(docs, mixture).select("row.*")
 
 
+def _shuffled(rows: DataFrame, partitions: int) -> DataFrame:
+    """Sort by ``shuffle_key`` across all partitions.
+
+    Hashes are uniform, so equal ranges of them are balanced. ``orderBy`` would read and replicate
+    the whole corpus a second time, just to sample its ranges.
+    """
+    from_zero = F.shiftright("shuffle_key", 2) + 2**61
+    number = quotient(from_zero, 2**62 // partitions + 1).cast("int")
+    return rows.repartitionById(partitions, number).sortWithinPartitions("shuffle_key")
+
+
 def _poisson_tables(rates: DataFrame) -> DataFrame:
     """Per source with a positive rate, the ``cumulative`` probabilities from ``fewest`` copies on.
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from priceloom.llm.mixing import Mixture, mix_sources, repetition_rates, replicate
 from tests.llm.support import documents
@@ -43,6 +44,27 @@ def test_the_order_is_random_and_depends_only_on_the_seed(docs, mixed):
     assert list(mixed[0].asDict()) == docs.columns
 
 
+def test_partitions_are_even_sorted_and_grow_in_number_with_the_output(docs, monkeypatch):
+    monkeypatch.setattr("priceloom.llm.mixing._CHARS_PER_PARTITION", 4100)
+    copies = replicate(docs, Mixture(epochs=2)).select(F.spark_partition_id(), "shuffle_key")
+    partitions, keys = zip(*copies.collect())
+    assert list(keys) == sorted(keys)
+    assert Counter(partitions) == pytest.approx(dict.fromkeys(range(20), 1000), rel=0.15)
+
+
+def test_the_corpus_is_read_once_for_its_sizes_and_once_to_be_copied(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = spark.range(100, numPartitions=1).selectExpr("id doc_id", "'a' text", "'web' source")
+    assert mix_sources(docs.mapInArrow(counted, docs.schema)).collect()
+    assert reads.value == 2 * 100
+
+
 def test_without_weights_a_source_weighs_the_root_of_its_size(spark):
     rows = [(1, "x" * 90_000, "en", "a"), (2, "é" * 10_000, "en", "b"), (3, None, "en", "c")]
     assert values(repetition_rates(documents(spark, rows), Mixture(epochs=1.8))) == [
