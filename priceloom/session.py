@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session. With a class loader per session, generated code would be
+    # compiled anew for each, and every class that it names would be asked for over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

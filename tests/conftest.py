@@ -18,6 +18,7 @@ def spark():
         .config("spark.priceloom.buckets", "2")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
