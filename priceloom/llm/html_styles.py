@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from itertools import product
 from typing import NamedTuple
 
+from priceloom.llm.list_markers import LIST_STYLES
+
 BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 
 # The properties that layout reads, with their known values. Other declarations are passed over.
@@ -22,6 +24,7 @@ _VALUES = {
     "visibility": {"visible", "hidden", "collapse"},
     "white-space": {"normal", "nowrap", "pre", "pre-line", "pre-wrap", "break-spaces"},
     "text-align": {"left", "center", "right", "justify"},
+    "list-style-type": LIST_STYLES,
 }
 _HIDING = {"display": ("none",), "visibility": ("hidden", "collapse")}
 _INLINE_SPECIFICITY = 1000
@@ -109,8 +112,11 @@ def _declarations(body: str) -> dict[str, _Declaration]:
     declared: dict[str, _Declaration] = {}
     for position, rule in enumerate(body.lower().split(";")):
         name, _, setting = (part.strip() for part in rule.partition(":"))
+        value, important, _ = (part.strip() for part in setting.partition("!"))
+        if name == "list-style":
+            name = "list-style-type"
+            value = next((word for word in value.split() if word in LIST_STYLES), "")
         if name in _VALUES:
-            value, important, _ = (part.strip() for part in setting.partition("!"))
             value = value if value in _VALUES[name] else ""
             found = _Declaration(bool(important), _INLINE_SPECIFICITY, position, value)
             _cascade(declared, {name: found})

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from priceloom.llm.html_styles import BLOCK_DISPLAYS
 from priceloom.llm.html_tree import BLOCKS, CELLS, LISTS, PREFORMATTED, SPACED, Element, build_tree
+from priceloom.llm.list_markers import TYPE_ATTRIBUTES, list_marker
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_PRESERVING = ("pre", "pre-wrap", "break-spaces")
+_KEEPS_SPACES = ("pre", "pre-wrap", "break-spaces")
+_KEEPS_LINES = (*_KEEPS_SPACES, "pre-line")
 _GUTTER = 2
 # Limits on padding only. A wider cell overflows its column, and no text is ever cut.
 _MAX_COLUMN_WIDTH = 120
@@ -48,11 +50,11 @@ def render(html: str) -> str:
 
 
 class _Inherited(NamedTuple):
-    """What an element passes down: ``numbers`` is the next number and step of an ordered list."""
+    """What an element passes down: ``numbers`` is the next number and step of the list."""
 
     visible: bool = True
-    preformatted: bool = False
-    in_list: bool = False
+    white_space: str = "normal"
+    list_style: str = "disc"
     numbers: list[int] | None = None
     rows: list[list["_Cell"]] | None = None
 
@@ -72,13 +74,16 @@ class _Flow:
         self._pieces: list[str] = []
         self._margin = False
 
-    def add_text(self, text: str, preformatted: bool) -> None:
-        if preformatted:
+    def add_text(self, text: str, white_space: str = "normal") -> None:
+        if white_space in _KEEPS_LINES:
             *whole_lines, text = text.split("\n")
             for line in whole_lines:
-                self._pieces.append(line)
+                self._add_to_line(line, white_space)
                 self.end_line()
-        else:
+        self._add_to_line(text, white_space)
+
+    def _add_to_line(self, text: str, white_space: str) -> None:
+        if white_space not in _KEEPS_SPACES:
             text = _SPACES.sub(" ", text)
             if not self._pieces or self._pieces[-1].endswith(" "):
                 text = text.lstrip(" ")
@@ -120,9 +125,9 @@ def _lay_out_children(element: Element, flow: _Flow, inherited: _Inherited) -> N
         if not isinstance(child, str):
             _lay_out(child, flow, _styled(child, inherited))
         elif inherited.visible:
-            flow.add_text(child, inherited.preformatted)
+            flow.add_text(child, inherited.white_space)
         else:
-            flow.add_text(" ", False)
+            flow.add_text(" ")
 
 
 def _children_named(element: Element, tag: str) -> list[Element]:
@@ -133,14 +138,19 @@ def _styled(element: Element, inherited: _Inherited) -> _Inherited:
     if (visibility := element.style.get("visibility")) in ("visible", "hidden", "collapse"):
         inherited = inherited._replace(visible=visibility == "visible")
     if spacing := element.style.get("white-space", "pre" if element.tag in PREFORMATTED else ""):
-        inherited = inherited._replace(preformatted=spacing in _PRESERVING)
+        inherited = inherited._replace(white_space=spacing)
     return inherited
 
 
+def _list_style(element: Element, default: str) -> str:
+    by_attribute = TYPE_ATTRIBUTES.get(element.attributes.get("type", ""), default)
+    return element.style.get("list-style-type", by_attribute)
+
+
 def _lay_out(element: Element, flow: _Flow, inherited: _Inherited) -> None:
     tag, display = element.tag, element.style.get("display")
     is_block = display in BLOCK_DISPLAYS if display else tag in BLOCKS or tag == "option"
-    margin = tag in SPACED and not (tag in LISTS and inherited.in_list)
+    margin = tag in SPACED and not (tag in LISTS and inherited.numbers)
     if tag == "br":
         flow.end_line()
     elif tag == "tr" and inherited.rows is not None:
@@ -155,7 +165,7 @@ def _lay_out(element: Element, flow: _Flow, inherited: _Inherited) -> None:
     else:
         _lay_out_children(element, flow, inherited)
         if display == "table-cell":
-            flow.add_text(" ", False)
+            flow.add_text(" ")
 
 
 def _lay_out_block(element: Element, flow: _Flow, inherited: _Inherited) -> None:
@@ -168,13 +178,14 @@ def _lay_out_block(element: Element, flow: _Flow, inherited: _Inherited) -> None
     elif element.tag in LISTS:
         step = -1 if "reversed" in element.attributes else 1
         start = element.number("start", 1 if step > 0 else len(_children_named(element, "li")))
-        numbers = [start, step] if element.tag == "ol" else None
-        _lay_out_children(element, flow, inherited._replace(in_list=True, numbers=numbers))
+        style = _list_style(element, "decimal" if element.tag == "ol" else "disc")
+        inside = inherited._replace(list_style=style, numbers=[start, step])
+        _lay_out_children(element, flow, inside)
     elif element.tag == "li":
-        marker = "- "
-        if numbers := inherited.numbers:
-            number = element.number("value", numbers[0])
-            marker, numbers[0] = f"{number}. ", number + numbers[1]
+        numbers = inherited.numbers or [1, 1]
+        number = element.number("value", numbers[0])
+        numbers[0] = number + numbers[1]
+        marker = list_marker(_list_style(element, inherited.list_style), number)
         flow.add_lines(_lines_of(element, inherited), marker, " " * len(marker))
     elif element.tag in ("blockquote", "dd"):
         flow.add_lines(_lines_of(element, inherited), "  ", "  ")

@@ -140,11 +140,11 @@ def _style_sheet(tokens: list[_Tag | str]) -> StyleSheet:
 
 
 def _parse_attributes(source: str) -> dict[str, str]:
-    """The first value of each attribute, in lower case except where selectors tell cases apart."""
+    """The first value of each attribute, in lower case except where case has a meaning."""
     attributes: dict[str, str] = {}
     for name, *values in _ATTRIBUTE.findall(source):
         name, value = name.lower(), "".join(values)
-        attributes.setdefault(name, value if name in ("class", "id") else value.lower())
+        attributes.setdefault(name, value if name in ("class", "id", "type") else value.lower())
     return attributes
 
 
