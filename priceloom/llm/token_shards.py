@@ -61,11 +61,16 @@ def write_token_shards(
     shards = materialize(texts.mapInArrow(write, _SHARD))
     size, block = F.col("n_tokens"), quotient(F.col("shard"), BLOCK_WIDTH)
     manifest = total_before(shards, "start", size, keys=[], order=["shard"], block=block)
-    manifest.repartition(1).write.mode("append").parquet(f"{folder}/manifest")
+    encoding = {"tokenizer": F.lit(encoder.version), "end_id": F.lit(end_id).cast("bigint")}
+    in_one_file = manifest.withColumns(encoding).repartition(1)
+    in_one_file.write.mode("append").parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ``shard``: its ``file``, sizes, range of document ids, and the tokens before it."""
+    """Per ``shard``: its ``file``, sizes, range of document ids, and the tokens before it.
+
+    ``tokenizer`` and ``end_id`` tell how the ids were made, for a trainer to check against its own.
+    """
     return spark.read.parquet(f"{folder}/manifest")
 
 

@@ -91,7 +91,8 @@ def test_a_corpus_reads_back_in_order(spark, encoder, library_ids, tmp_path):
         expected.append((start, doc_id, len(ids), ids.tobytes()))
         start += len(ids)
     columns = ("start", "doc_id", "n_tokens", "ids")
-    assert read_manifest(spark, folder).count() > 1
+    encodings = values(read_manifest(spark, folder), "tokenizer", "end_id")
+    assert len(encodings) > 1 and set(encodings) == {(encoder.version, 70_000)}
     assert values(read_token_shards(spark, folder), *columns) == expected
     chosen = read_token_shards(spark, folder, doc_ids=[0, 202, 999])
     assert values(chosen, *columns) == [row for row in expected if row[1] in (0, 202)]
