@@ -6,6 +6,7 @@ document, so no coordination is needed, and a retried task or a second run draws
 Sizes are counted in characters.
 """
 
+import hashlib
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -44,6 +45,14 @@ class Mixture:
         if not all(0 <= amount < math.inf for amount in amounts):
             raise ValueError("weights and epochs must be finite and not negative")
 
+    @property
+    def version(self) -> str:
+        """A short name for these settings, whatever the order of the weights."""
+        named = {repr(source): float(weight) for source, weight in (self.weights or {}).items()}
+        shares = float(self.exponent) if self.weights is None else sorted(named.items())
+        settings = (shares, float(self.epochs), self.seed)
+        return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+
 
 def repetition_rates(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Per ``source``: its ``n_chars``, its target ``share``, and the ``rate`` that gives it."""
