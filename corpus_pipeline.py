@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.llm.corpus import read_table, stored_steps
 from priceloom.llm.decontamination import drop_contaminated
 from priceloom.llm.digests import token_digests
-from priceloom.llm.mixing import mix_sources
+from priceloom.llm.mixing import Mixture, mix_sources
 from priceloom.llm.near_duplicates import drop_near_duplicates
 from priceloom.llm.quality_rules import drop_low_quality
 from priceloom.llm.queries import END_ID
@@ -48,9 +48,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source weighs the square root of its size."""
-    return mix_sources(docs)
+def mix(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, mixture: Mixture = Mixture()
+) -> DataFrame:
+    """Draw a shuffled corpus: by default one epoch, each source weighing the root of its size."""
+    return mix_sources(docs, mixture)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,16 +83,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def build(spark: SparkSession, sf_dir: str, output_dir: str, encoder: Encoder, end_id: int) -> str:
+def build(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str,
+    encoder: Encoder,
+    end_id: int,
+    mixture: Mixture = Mixture(),
+) -> str:
     """Apply the stages, keeping each result under ``output_dir``; return the token files' folder.
 
     A second call skips the stages that are finished. Changed input files start a new version beside
-    the old one, and another tokenizer or end id repeats only the last stage.
+    the old one. Another mixture reuses the filtered documents, and another tokenizer or end id
+    repeats only the last stage.
     """
     docs = read_table(spark, sf_dir, "documents")
     version = f"{output_dir}/{input_version(docs, read_table(spark, sf_dir, 'benchmark'))}"
     *document_stages, (last, _) = STAGES
     for name, stage in document_stages:
+        if stage is mix:
+            stage, version = partial(mix, mixture=mixture), f"{version}/mixture-{mixture.version}"
         write = partial(_write_stage, stage, docs, sf_dir)
         docs = spark.read.parquet(written_once(spark, f"{version}/{name}", write))
         log.info("%s leaves %d documents", name, docs.count())
@@ -102,6 +114,11 @@ def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> None:
     stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
 
 
+def _source_weight(argument: str) -> tuple[str, float]:
+    source, weight = argument.rsplit("=", 1)
+    return source, float(weight)
+
+
 def main() -> None:
     """Build a corpus from the command line, and print where its token files are."""
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled token files.")
@@ -109,12 +126,23 @@ def main() -> None:
     parser.add_argument("--output", required=True, help="shared folder; give it again to resume")
     parser.add_argument("--tokenizer", help="tokenizer file; by default one from TOKENIZER_DIR")
     parser.add_argument("--end-id", type=int, required=True, help="the id that ends a document")
+    parser.add_argument(
+        "--weights",
+        nargs="+",
+        type=_source_weight,
+        metavar="SOURCE=WEIGHT",
+        help="other sources are left out; by default each weighs the square root of its size",
+    )
+    parser.add_argument("--epochs", type=float, default=1.0, help="output size over filtered size")
+    parser.add_argument("--seed", type=int, default=0, help="decides repetitions and order")
     options = parser.parse_args()
+    weights = dict(options.weights) if options.weights else None
+    mixture = Mixture(weights, epochs=options.epochs, seed=options.seed)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("priceloom").setLevel(logging.INFO)
     encoder = Encoder(options.tokenizer)
     with build_session("corpus-pipeline") as spark:
-        print(build(spark, options.input, options.output, encoder, options.end_id))
+        print(build(spark, options.input, options.output, encoder, options.end_id, mixture))
 
 
 if __name__ == "__main__":
