@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from priceloom.llm.mixing import Mixture
 from priceloom.llm.token_shards import read_token_shards
 from tests.llm.support import document_table, documents, prose
 from tests.support import values
@@ -94,3 +95,24 @@ def test_a_build_repeats_only_what_is_unfinished_or_has_changed(
     assert calls == ["first", "second", "second"]
     write_inputs(tmp_path, CLEAN[:2])
     assert built(2) == [(1, 2)] and calls[3:] == ["first", "second"]
+
+
+def test_another_mixture_reuses_the_filtered_documents(
+    spark, encoder, tmp_path, output_dir, monkeypatch
+):
+    calls = []
+
+    def keep_all(spark, docs, sf_dir):
+        calls.append("filter")
+        return docs
+
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [("filter", keep_all), *corpus_pipeline.STAGES[-2:]]
+    )
+    inputs = write_inputs(tmp_path, CLEAN[:3])
+    for source, doc_ids in (("web", {0, 1}), ("books", {2})):
+        mixture = Mixture({source: 1}, epochs=20)
+        folder = corpus_pipeline.build(spark, inputs, output_dir, encoder, 2, mixture)
+        assert set(values(read_token_shards(spark, folder), "doc_id")) == doc_ids
+    assert calls == ["filter"]
+    assert Mixture({"a": 1, None: 2}).version == Mixture({None: 2.0, "a": 1.0}).version
