@@ -14,6 +14,7 @@ from priceloom.workspace import Files, ScratchScope, materialize
 
 BUCKETS_SETTING = "spark.priceloom.buckets"
 _SHUFFLE_PARTITIONS_PER_BUCKET = 64
+_MOST_PARTITIONS_IN_FILTER = 10_000
 APPENDS_PER_COMPACTION = 64
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -80,7 +81,7 @@ class PartitionedTable:
         """The partitions that ``rows`` would fall in, as far as their columns tell."""
         if self._is_new():
             return no_rows(self.spark, self._schema).select(*self.columns)
-        return self._scan().where(self._partitions_of(rows)).select(*self.columns)
+        return self._by_partitions(self._scan(), rows, "left_semi").select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading any. A repeated append repeats them."""
@@ -173,13 +174,23 @@ class PartitionedTable:
         stored, staged = self._load(self.path), self._staged()
         if staged is None:
             return stored
-        return stored.where(~self._partitions_of(staged)).unionByName(staged)
+        return self._by_partitions(stored, staged, "left_anti").unionByName(staged)
 
-    def _partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes directories; building it collects one name per partition."""
+    def _by_partitions(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join of ``stored`` with the partitions that ``rows`` fall in.
+
+        Those of a usual update become a filter, which prunes directories. A backfill has too many
+        to list, and they are joined instead.
+        """
         partitions = self._partition_values(rows)
         name = F.concat_ws("/", *partitions.columns)
-        return name.isin([row[0] for row in partitions.select(name).collect()])
+        names = partitions.select(name.alias("_partition"))
+        listed = names.take(_MOST_PARTITIONS_IN_FILTER + 1)
+        if len(listed) > _MOST_PARTITIONS_IN_FILTER:
+            named = stored.withColumn("_partition", name)
+            return join_skewed(named, materialize(names), ["_partition"], how).drop("_partition")
+        is_listed = name.isin([row[0] for row in listed])
+        return stored.where(is_listed if how == "left_semi" else ~is_listed)
 
     def _partition_values(self, rows: DataFrame) -> DataFrame:
         bucketed = rows.withColumn("bucket", self._bucket())

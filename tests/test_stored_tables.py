@@ -55,6 +55,11 @@ def run(spark, run_id, hour, rows):
     return frame(spark, "price_history", stored_rows(rows)).withColumns(origin)
 
 
+@pytest.fixture(params=[10_000, 0], ids=["listed", "joined"])
+def either_partition_lookup(request, monkeypatch):
+    monkeypatch.setattr("priceloom.sinks.tables._MOST_PARTITIONS_IN_FILTER", request.param)
+
+
 def test_a_folder_with_other_data_is_never_replaced(spark, tmp_path):
     precious = tmp_path / "precious.txt"
     precious.write_text("not ours")
@@ -67,6 +72,7 @@ def test_a_folder_with_other_data_is_never_replaced(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [precious]
 
 
+@pytest.mark.usefixtures("either_partition_lookup")
 def test_an_upsert_rewrites_one_bucket_of_one_day(spark, output_dir):
     notes_table(spark, output_dir).upsert(notes(spark, [1, 2], "abcdef", "old"), ["day", "key"])
     before = data_files(output_dir)
@@ -79,6 +85,7 @@ def test_an_upsert_rewrites_one_bucket_of_one_day(spark, output_dir):
     assert values(table.read().groupBy("note").count()) == [("new", 1), ("old", 11)]
 
 
+@pytest.mark.usefixtures("either_partition_lookup")
 def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, output_dir, monkeypatch):
     table = notes_table(spark, output_dir)
     table.upsert(notes(spark, [1, 2], "abcdef", "old"), ["day", "key"])
