@@ -15,20 +15,26 @@ and a group is everything that links connect.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, stored_steps
+from priceloom.llm.corpus import keyed_rows, keyed_texts, stored_steps, without
 from priceloom.llm.expressions import exact_share
 from priceloom.llm.lsh_forest import Forest, candidate_pairs
 from priceloom.llm.set_links import confirmed_links, links_between_groups
-from priceloom.llm.words import Words, bounds_of, list_array, text_chunks
+from priceloom.llm.shingle_sets import (
+    SKETCHED_SET,
+    distinct_nodes,
+    fingerprints,
+    full_sets,
+    regroup,
+    shingle_sets,
+    with_leaders,
+)
+from priceloom.llm.words import bounds_of, list_array, text_chunks
 from priceloom.operators.components import connected_components
 from priceloom.operators.joins import join_skewed
 from priceloom.workspace import materialize
@@ -36,10 +42,7 @@ from priceloom.workspace import materialize
 # Small enough for a chunk's shingles to stay in the processor's cache through all permutations.
 _CHUNK_BYTES = 2**19
 
-_SKETCH = (
-    f"key {KEY_TYPE}, n_shingles bigint, fingerprint binary,"
-    " roots array<bigint>, paths array<bigint>"
-)
+_SKETCH = f"{SKETCHED_SET}, roots array<bigint>, paths array<bigint>"
 
 
 def near_duplicate_groups(
@@ -49,7 +52,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the group's smallest ``doc_id``, and ``kept`` tells that it is the row's
     own. A null id is the smallest only in a group without any other. Repeated rows give repeated
-    results, rows that share an id are judged each by its text, and no rows give no rows.
+    results, rows that share an id are judged each by its text, and no rows give no rows. Texts of
+    any length are compared whole, and other columns are ignored.
     """
     doc_id, component_id = F.col("key.doc_id"), F.col("leader.doc_id")
     return _leaders(docs, exact_share(threshold), width, forest).select(
@@ -65,12 +69,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, the one with the smallest ``doc_id``, with all its columns.
 
-    Rows equal in id and text count as one document, and any one of them stays.
+    Rows equal in id and text count as one document, and any one of them stays. Only such rows are
+    brought together for that.
     """
+    follows = F.col("key") != F.col("leader")
     leaders = _leaders(docs, exact_share(threshold), width, forest)
-    followers = leaders.where(F.col("key") != F.col("leader")).select("key").distinct()
-    documents = keyed_rows(docs).dropDuplicates(["key"])
-    return documents.join(followers, "key", "left_anti").select("row.*")
+    by_key = leaders.groupBy("key", "leader").count()
+    surplus = materialize(by_key.where(follows | (F.col("count") > 1)))
+    repeated = surplus.where(~follows).select("key")
+    if repeated.isEmpty():
+        return without(docs, surplus)
+    once = join_skewed(keyed_rows(docs), repeated, ["key"], "left_semi").dropDuplicates(["key"])
+    return without(docs, surplus).union(once.select("row.*"))
 
 
 def _leaders(docs: DataFrame, threshold: Fraction, width: int, forest: Forest) -> DataFrame:
@@ -79,91 +89,39 @@ def _leaders(docs: DataFrame, threshold: Fraction, width: int, forest: Forest) -
     sketch = partial(_sketch, width=width, forest=forest, trees=forest.trees(float(threshold)))
     with stored_steps(docs.sparkSession) as steps:
         sketches = materialize(texts.mapInArrow(sketch, _SKETCH))
-        nodes = materialize(
-            sketches.where(F.col("n_shingles") > 0)
-            .groupBy("fingerprint")
-            .agg(_first_key("key"), *(F.first(name).alias(name) for name in ("roots", "paths")))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        nodes = distinct_nodes(sketches, "roots", "paths")
         placed = materialize(forest.grow(nodes))
-        sets = materialize(_full_sets(texts, nodes, placed, width))
+        sets = materialize(full_sets(texts, nodes, placed, width))
 
         groups = materialize(
             connected_components(confirmed_links(candidate_pairs(placed), sets, threshold))
         )
         unsettled = materialize(sets.join(_in_divided_crowds(placed, groups), "node"))
         merges = connected_components(links_between_groups(unsettled, threshold))
-
-        alone = nodes.select("fingerprint", "key", F.col("node").alias("group"))
-        grouped = materialize(_regroup(_regroup(alone, groups), merges))
-        leaders = grouped.groupBy("group").agg(_first_key("leader"))
-        by_set = join_skewed(grouped, leaders, ["group"]).select("fingerprint", "leader")
-        led = join_skewed(sketches, by_set, ["fingerprint"], "left")
-        return steps.keep(
-            led.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
-        )
-
-
-def _first_key(name: str) -> Column:
-    return F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias(name)
-
-
-def _regroup(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each ``group`` by the component that it is part of, if any."""
-    moves = components.withColumnRenamed("node", "group")
-    moved = join_skewed(rows, moves, ["group"], "left")
-    return moved.withColumn("group", F.coalesce("group_id", "group")).drop("group_id")
-
-
-def _full_sets(texts: DataFrame, nodes: DataFrame, placed: DataFrame, width: int) -> DataFrame:
-    """``node`` and ``shingles`` of the nodes that have company in some tree."""
-    wanted = nodes.select("node", "key").join(placed.select("node").distinct(), "node")
-    chosen = join_skewed(texts, wanted, ["key"]).select("node", "text").dropDuplicates(["node"])
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            hashes, sizes = _shingle_sets(chunk["text"], width)
-            shingles = list_array(sizes, hashes.view(np.int64))
-            yield pa.record_batch({"node": chunk["node"], "shingles": shingles})
-
-    return chosen.mapInArrow(shingle, "node bigint, shingles array<bigint>")
+        return steps.keep(with_leaders(sketches, nodes, groups, merges).drop("original"))
 
 
 def _in_divided_crowds(placed: DataFrame, groups: DataFrame) -> DataFrame:
     """``node`` and ``group`` of everyone under a crowded root that holds more than one group."""
     alone = placed.where("crowded").select("node", "root", F.col("node").alias("group"))
-    crowds = _regroup(alone, groups)
+    crowds = regroup(alone, groups)
     divided = crowds.groupBy("root").agg((F.min("group") < F.max("group")).alias("divided"))
     members = join_skewed(crowds, divided.where("divided"), ["root"], "left_semi")
     return members.select("node", "group").distinct()
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct shingle hashes of text after text, and how many each text has."""
-    words = Words(pc.ascii_lower(texts))
-    begins_shingle = (words.remaining >= width) | (words.places == 0)
-    hashes, owners = words.window_hashes(width)[begins_shingle], words.owners[begins_shingle]
-    for start, end in pairwise(bounds_of(np.bincount(owners)).tolist()):
-        hashes[start:end].sort()
-    is_new = np.ones(len(hashes), bool)
-    is_new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-    return hashes[is_new], np.bincount(owners[is_new], minlength=len(texts))
-
-
 def _sketch(
     batches: Iterator[pa.RecordBatch], width: int, forest: Forest, trees: int
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        hashes, sizes = _shingle_sets(chunk["text"], width)
-        bounds = bounds_of(sizes)
-        roots, paths = forest.labels(hashes, bounds[:-1][sizes > 0], trees)
+        hashes, sizes = shingle_sets(chunk["text"], width)
+        roots, paths = forest.labels(hashes, bounds_of(sizes)[:-1][sizes > 0], trees)
         labels = np.where(sizes > 0, trees, 0)
-        fingerprints = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(bounds.tolist())]
         yield pa.record_batch(
             {
                 "key": chunk["key"],
                 "n_shingles": sizes,
-                "fingerprint": pa.array(fingerprints, pa.binary()),
+                "fingerprint": fingerprints(hashes, sizes),
                 "roots": list_array(labels, roots.ravel()),
                 "paths": list_array(labels, paths.ravel()),
             }

@@ -24,7 +24,7 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     both = join_skewed(join_skewed(pairs, sets, ["node"]), theirs, ["other"])
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     sizes = F.size("shingles").cast("bigint") + F.size("theirs")
-    return both.where(_is_link(shared, sizes, threshold)).select("node", "other")
+    return both.where(is_link(shared, sizes, threshold)).select("node", "other")
 
 
 def links_between_groups(
@@ -68,7 +68,7 @@ def links_between_groups(
     )
 
 
-def _is_link(shared, sizes, threshold: Fraction):
+def is_link(shared, sizes, threshold: Fraction):
     """Whether sets of ``sizes`` elements in all are similar; takes Columns or arrays alike."""
     return shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
@@ -106,8 +106,8 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
     seekers = np.flatnonzero(tile["seeks"].to_numpy())
-    shared = _overlaps(pc.list_flatten(tile["shingles"]).to_numpy(), sizes, seekers)
-    linked = _is_link(shared, sizes[seekers, None] + sizes, threshold)
+    shared = overlaps(pc.list_flatten(tile["shingles"]).to_numpy(), sizes, seekers)
+    linked = is_link(shared, sizes[seekers, None] + sizes, threshold)
 
     groups = tile["group"].to_numpy().copy()
     nodes, others = [], []
@@ -119,7 +119,7 @@ def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": pa.array(nodes, pa.int64()), "other": pa.array(others, pa.int64())})
 
 
-def _overlaps(shingles: np.ndarray, sizes: np.ndarray, seekers: np.ndarray) -> np.ndarray:
+def overlaps(shingles: np.ndarray, sizes: np.ndarray, seekers: np.ndarray) -> np.ndarray:
     """How many shingles each seeker shares with each other set, by matrix products."""
     owners = np.repeat(np.arange(len(sizes)), sizes)
     _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
