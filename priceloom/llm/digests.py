@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.functions.numbers import quotient
 from priceloom.llm.chat import ChatTemplate
 from priceloom.llm.expressions import SPACE
 
@@ -18,6 +19,28 @@ def token_digests(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "start", "n_tokens", checksum, "file")
 
 
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """Per row of ``collapse_runs``: its number of runs, its longest, and digests of both results.
+
+    Of equally long runs the first counts, and a text without runs has nulls for it.
+    ``exponent_milli`` is how often that run holds its period, in thousandths.
+    """
+    runs = F.col("runs")
+    place = F.array_position(runs["length"], F.array_max(runs["length"])) - 1
+    longest = F.get(runs, place.cast("int"))
+    lines = F.transform(
+        runs, lambda run: F.format_string("%d,%d,%d\n", run.start, run["length"], run.period)
+    )
+    return collapsed.select(
+        "doc_id",
+        F.size(runs).cast("bigint").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        quotient(1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        words_sha256(F.col("text")).alias("collapsed_sha256"),
+    )
+
+
 def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, what a reader finds in its formatted text and under its loss mask.
 

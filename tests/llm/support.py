@@ -6,6 +6,7 @@ from pathlib import Path
 from random import Random
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 DOCUMENTS = pa.schema(
@@ -40,6 +41,25 @@ def split_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def brute_force_runs(words, min_words=12):
+    """(start, length, period) of every run, by laying the words over themselves at each lag."""
+    codes, periods = np.unique(words, return_inverse=True)[1], {}
+    for lag in range(1, len(words) // 2 + 1):
+        edges = np.diff(codes[lag:] == codes[:-lag], prepend=False, append=False)
+        stretches = np.flatnonzero(edges).reshape(-1, 2)
+        lengths = stretches[:, 1] - stretches[:, 0] + lag
+        long_enough = lengths >= max(min_words, 2 * lag)
+        for stretch in zip(stretches[long_enough, 0].tolist(), lengths[long_enough].tolist()):
+            periods.setdefault(stretch, lag)
+    return sorted(((*stretch, lag) for stretch, lag in periods.items()), key=lambda run: run[::2])
+
+
+def outside_runs(words, runs):
+    """The words that no run holds after its first period."""
+    dropped = {at for start, length, lag in runs for at in range(start + lag, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
 def document_table(rows):
     """From (doc_id, text) or (doc_id, text, lang, source), with extra columns that clash."""
     full = [(*(*row, "en", "web")[:4], len(row[1] or "")) for row in rows]
