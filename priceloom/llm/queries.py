@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from priceloom.llm.corpus import read_table
 from priceloom.llm.decontamination import find_leaks
 from priceloom.llm.digests import token_digests, words_sha256
+from priceloom.llm.filter_audit import audit_filters
 from priceloom.llm.html_text import extract_text
+from priceloom.llm.jaccard_join import similarity_groups
 from priceloom.llm.mixing import replicate
 from priceloom.llm.near_duplicates import near_duplicate_groups
 from priceloom.llm.quality_classifier import fit_quality_model, score_quality
@@ -83,6 +85,17 @@ def token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return token_digests(read_token_shards(spark, folder)).drop("file")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under an exact join on three-word shingles, at a similarity of 0.9."""
+    return similarity_groups(read_table(spark, data_dir, "documents"))
+
+
 def load_sql(name: str) -> str:
     """A statement from the ``sql`` folder."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

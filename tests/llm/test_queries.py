@@ -33,10 +33,12 @@ def texts(spark, sample_dir):
     return dict(values(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.repeated_passages])
-def test_deduplication_matches_its_sql(spark, sample_dir, query):
-    expected = run_sql(queries.load_sql(query.__name__), sample_dir, "documents")
-    assert_same_rows(run(spark, query, sample_dir), expected)
+@pytest.mark.parametrize(
+    "name", ["near_duplicates", "repeated_passages", "similar_documents", "filter_interactions"]
+)
+def test_a_query_matches_its_sql(spark, sample_dir, name):
+    expected = run_sql(queries.load_sql(name), sample_dir, "documents", "labels")
+    assert_same_rows(run(spark, getattr(queries, name), sample_dir), expected)
 
 
 def test_quality_verdicts_match_their_sql_and_the_labels(spark, sample_dir, labels):
