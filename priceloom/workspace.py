@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from typing import Self
+from typing import Any, Self, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+Written = TypeVar("Written")
 
 # Asked for by its full name, a JVM class takes one round trip instead of one per package.
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
@@ -20,6 +22,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def activate(spark: SparkSession) -> None:
+    """Make a session the active one of this thread, where Spark looks for Python data sources."""
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -63,6 +70,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_scratch(rows, _OPEN_SCOPES.get())
 
 
+def tallied(
+    rows: DataFrame, write: Callable[[DataFrame], Written] = materialize, /, **figures: Column
+) -> tuple[Written, dict[str, Any]]:
+    """``write(rows)``, and aggregate ``figures`` that are taken from the rows as they are written.
+
+    The figures cost no job of their own. ``write`` must not shuffle the rows again, since only a
+    job's last stage counts each row exactly once when tasks are repeated.
+    """
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return write(rows.observe(observation, *named)), observation.get
+
+
 class ScratchScope:
     """A ``with`` block that, when it ends, removes the tables materialized inside it."""
 
@@ -138,10 +158,20 @@ class Files:
         self.rename(draft, path)
 
     def rename(self, draft: str, path: str) -> None:
-        """Give a finished file or folder its final name, which must be free."""
+        """Give a finished file or folder its final name, which must be free.
+
+        Of several folders that race for one name exactly one gets it, wherever renaming is atomic.
+        """
         file_system, location = _resolve(self._spark, path)
-        if self.exists(path) or not file_system.rename(_resolve(self._spark, draft)[1], location):
-            raise FileExistsError(f"{path} was written by someone else")
+        source = _resolve(self._spark, draft)[1]
+        file_system.mkdirs(location.getParent())
+        if not file_system.exists(location) and file_system.rename(source, location):
+            # If a folder took the name since the check, the draft has been moved into that folder.
+            strayed = _resolve(self._spark, f"{path}/{source.getName()}")[1]
+            if not (file_system.isDirectory(location) and file_system.exists(strayed)):
+                return
+            file_system.rename(strayed, source)
+        raise FileExistsError(f"{path} was written by someone else")
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if there is no such folder."""
@@ -169,6 +199,16 @@ class Files:
         file_system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def draft_folder(self, parent: str) -> Iterator[str]:
+        """A new hidden folder under ``parent``. What is not renamed out of it goes with it."""
+        path = f"{parent}/.draft-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            file_system, location = _resolve(self._spark, path)
+            file_system.delete(location, True)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent``: removed after success, kept after a failure."""
