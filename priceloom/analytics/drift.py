@@ -1,48 +1,40 @@
 """Which fields and types the raw responses really hold, whatever the declared schemas say."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-from typing import NoReturn
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from priceloom.functions.dates import local_date
 from priceloom.marketplace import FEEDS
 from priceloom.operators.joins import join_skewed
+from priceloom.operators.json_paths import ROOT, count_paths
 from priceloom.operators.pages import of_feeds
 from priceloom.schemas import PAGE
-from priceloom.workspace import materialize
-
-_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-_PROFILE = pa.list_(pa.struct({"path": pa.string(), "kind": pa.string(), "values": pa.int64()}))
+from priceloom.workspace import ScratchScope
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per feed, JSON path and kind of value: how often and when it came, and the usual kind.
 
     ``appeared`` and ``vanished`` tell that the feed has responses from before the first or after
-    the last date with that kind. Bodies are walked in Python, as no schema is known for them, and
-    are reduced to short profiles before anything is shuffled.
+    the last date with that kind. A repeated response counts once. No body is shuffled for that: its
+    counts are divided by the number of its copies.
     """
     dated = of_feeds(pages, FEEDS).select(*PAGE, local_date("fetched_at").alias("date"), "body")
-    schema = dated.drop("body").schema.add("profile", from_arrow_type(_PROFILE))
-    found = materialize(
-        dated.mapInArrow(_profile_all, schema)
-        .dropDuplicates(list(PAGE))
-        .select("feed", "date", F.inline("profile"))
-        .groupBy("feed", "path", "kind")
-        .agg(
-            F.sum("values").alias("occurrences"),
-            F.count("*").alias("responses"),
-            F.min("date").alias("first_seen"),
-            F.max("date").alias("last_seen"),
+    is_root = F.col("path") == ROOT
+    copies = F.max(F.when(is_root, F.col("values"))).over(Window.partitionBy(*PAGE))
+    with ScratchScope(pages.sparkSession) as scope:
+        found = scope.keep(
+            count_paths(dated, "body")
+            .withColumn("values", (F.col("values") / copies).cast("bigint"))
+            .groupBy("feed", "path", "kind")
+            .agg(
+                F.sum("values").alias("occurrences"),
+                F.count("*").alias("responses"),
+                F.min("date").alias("first_seen"),
+                F.max("date").alias("last_seen"),
+            )
         )
-    )
-    bodies = found.where(F.col("path") == "$").select("feed", "first_seen", "last_seen")
+    bodies = found.where(is_root).select("feed", "first_seen", "last_seen")
     rank = F.when(F.col("kind") != "null", F.struct(-F.col("occurrences"), "kind"))
     return join_skewed(found, bodies.toDF("feed", "first", "last"), ["feed"]).select(
         *found.columns,
@@ -50,33 +42,3 @@ def schema_drift(pages: DataFrame) -> DataFrame:
         (F.col("last") > F.col("last_seen")).alias("vanished"),
         F.min(rank).over(Window.partitionBy("feed", "path"))["kind"].alias("usual_kind"),
     )
-
-
-def _profile_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        profiles = pa.array([_profile(body.as_py() or "") for body in batch["body"]], _PROFILE)
-        yield batch.drop_columns(["body"]).append_column("profile", profiles)
-
-
-def _refuse(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _profile(body: str) -> list[tuple[str, str, int]]:
-    """The number of values by path and kind; nothing unless the body is one JSON object."""
-    try:
-        content = json.loads(body, parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return []
-    counts: Counter[tuple[str, str]] = Counter()
-    unvisited = [("$", content)] if isinstance(content, dict) else []
-    while unvisited:
-        path, value = unvisited.pop()
-        counts[path, _KINDS.get(type(value), "null")] += 1
-        if isinstance(value, dict):
-            # An escape may stand for half a character, which UTF-8 cannot hold.
-            names = (key.encode(errors="replace").decode() for key in value)
-            unvisited.extend(zip((f"{path}.{name}" for name in names), value.values()))
-        elif isinstance(value, list):
-            unvisited.extend((f"{path}[]", item) for item in value)
-    return [(*place, count) for place, count in counts.items()]

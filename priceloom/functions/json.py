@@ -47,6 +47,17 @@ def parse_object_sql(text: str, fields: str, result: str = "parsed") -> str:
     return _PARSE_OBJECT.format(typed=typed, untyped=untyped, mark=_MARK, result=result)
 
 
+def parse_variant(text: Column) -> Column:
+    """A text as a variant; null unless it is exactly one JSON value, which an end mark shows."""
+
+    def first_item(frame: Column) -> Column:
+        is_whole = F.try_variant_get(frame, "$[1]", "string") == _MARK
+        return F.when(is_whole, F.try_variant_get(frame, "$[0]", "variant"))
+
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    return F.transform(F.array(framed), first_item)[0]
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a column of its own that later filters cannot copy and evaluate again."""
     return F.explode(F.array(value))
