@@ -3,12 +3,17 @@
 Blocks begin new lines, and paragraphs, headings, lists and tables have a blank line around them.
 List items are marked and indented, table cells stand in aligned columns, and preformatted text
 keeps its spacing. Nothing is judged to be boilerplate: menus and footers are visible, so they stay.
+
+The rules are the same at any depth of nesting. A line that is too long for a table column is not
+broken up. It runs on, and the cells to its right move down a line, each staying in its column.
 """
 
+import math
 import re
 import unicodedata
+from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,17 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.llm.html_styles import BLOCK_DISPLAYS
-from priceloom.llm.html_tree import BLOCKS, CELLS, LISTS, PREFORMATTED, SPACED, Element, build_tree
+from priceloom.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    LISTS,
+    PREFORMATTED,
+    ROW_GROUPS,
+    SPACED,
+    Element,
+    build_tree,
+)
 from priceloom.llm.list_markers import TYPE_ATTRIBUTES, list_marker
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _KEEPS_SPACES = ("pre", "pre-wrap", "break-spaces")
 _KEEPS_LINES = (*_KEEPS_SPACES, "pre-line")
 _GUTTER = 2
-# Limits on padding only. A wider cell overflows its column, and no text is ever cut.
-_MAX_COLUMN_WIDTH = 120
-_MAX_TABLE_WIDTH = 1000
-_MAX_SPAN = 100
+# A longer line does not widen its column, which would pad every other row to match.
+_WIDEST_LINE = 120
+# The HTML standard reads any greater ``colspan`` as this.
+_MOST_COLUMNS = 1000
+
+# Laying out an element yields the layouts of its parts, each to be run to its end first.
+_Layout = Iterator["_Layout"]
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
@@ -34,6 +51,7 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
 
     Null gives null, and a page with nothing visible the empty text. Broken markup is mended, never
     refused. All rows and other columns are passed through; one that is named ``text`` is replaced.
+    A page of any length is rendered whole, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -46,7 +64,14 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    return "\n".join(_lines_of(build_tree(html), _Inherited()))
+    flow = _Flow()
+    unfinished = [_lay_out_children(build_tree(html), flow, _Inherited())]
+    while unfinished:
+        if part := next(unfinished[-1], None):
+            unfinished.append(part)
+        else:
+            unfinished.pop()
+    return "\n".join(flow.finish())
 
 
 class _Inherited(NamedTuple):
@@ -56,13 +81,13 @@ class _Inherited(NamedTuple):
     white_space: str = "normal"
     list_style: str = "disc"
     numbers: list[int] | None = None
-    rows: list[list["_Cell"]] | None = None
+    row_groups: list[list[list["_Cell"]]] | None = None
 
 
 class _Cell(NamedTuple):
     lines: list[str]
     columns: int
-    rows: int
+    rows: float
     right_aligned: bool
 
 
@@ -73,6 +98,9 @@ class _Flow:
         self.lines: list[str] = []
         self._pieces: list[str] = []
         self._margin = False
+        self._lead = ""
+        self._box_start = 0
+        self._outer_boxes: list[tuple[int, int]] = []
 
     def add_text(self, text: str, white_space: str = "normal") -> None:
         if white_space in _KEEPS_LINES:
@@ -91,39 +119,57 @@ class _Flow:
             self._pieces.append(text)
 
     def end_line(self) -> None:
-        self.add_lines(["".join(self._pieces).replace("\xa0", " ").replace("\xad", "").rstrip(" ")])
+        line = "".join(self._pieces).replace("\xa0", " ").replace("\xad", "").rstrip(" ")
         self._pieces = []
+        if line:
+            self.add_lines([line])
+        elif len(self.lines) > self._box_start:
+            self.lines.append("")
+            self._margin = False
 
     def end_block(self, margin: bool) -> None:
         if self._pieces:
             self.end_line()
-        self._margin |= margin
-
-    def add_lines(self, lines: list[str], first: str = "", rest: str = "") -> None:
-        for number, line in enumerate(lines):
-            if self._margin and line and self.lines and self.lines[-1]:
-                self.lines.append("")
+        self._margin |= margin and len(self.lines) > self._box_start
+
+    def add_lines(self, lines: list[str]) -> None:
+        """Add finished lines, of which the first is not blank."""
+        if not lines:
+            return
+        if self._margin and self.lines[-1]:
+            self.lines.append("")
+        self.lines.append(self._lead + lines[0])
+        self._margin, self._lead = False, " " * len(self._lead)
+        rest = lines[1:]
+        self.lines.extend((line and self._lead + line for line in rest) if self._lead else rest)
+
+    def open_box(self, marker: str) -> None:
+        """Put ``marker`` before the next line, and indent the following ones to match."""
+        self._outer_boxes.append((len(self._lead), self._box_start))
+        self._lead, self._box_start = self._lead + marker, len(self.lines)
+
+    def close_box(self) -> None:
+        self.finish()
+        width, self._box_start = self._outer_boxes.pop()
+        self._lead = self._lead[:width]
+
+    def finish(self) -> list[str]:
+        """All lines, once the innermost box has lost the blank lines and margin at its end."""
+        self.end_block(False)
+        if len(self.lines) > self._box_start:
             self._margin = False
-            if line or self.lines:
-                self.lines.append(line and (rest if number else first) + line)
+            while not self.lines[-1]:
+                self.lines.pop()
+        return self.lines
 
 
-def _lines_of(element: Element, inherited: _Inherited) -> list[str]:
-    flow = _Flow()
-    _lay_out_children(element, flow, inherited)
-    flow.end_block(False)
-    while flow.lines and not flow.lines[-1]:
-        flow.lines.pop()
-    return flow.lines
-
-
-def _lay_out_children(element: Element, flow: _Flow, inherited: _Inherited) -> None:
+def _lay_out_children(element: Element, flow: _Flow, inherited: _Inherited) -> _Layout:
     children = element.children
     if element.tag == "details" and "open" not in element.attributes:
         children = _children_named(element, "summary")[:1]
     for child in children:
         if not isinstance(child, str):
-            _lay_out(child, flow, _styled(child, inherited))
+            yield _lay_out(child, flow, _styled(child, inherited))
         elif inherited.visible:
             flow.add_text(child, inherited.white_space)
         else:
@@ -147,56 +193,67 @@ def _list_style(element: Element, default: str) -> str:
     return element.style.get("list-style-type", by_attribute)
 
 
-def _lay_out(element: Element, flow: _Flow, inherited: _Inherited) -> None:
-    tag, display = element.tag, element.style.get("display")
+def _lay_out(element: Element, flow: _Flow, inherited: _Inherited) -> _Layout:
+    tag, display, groups = element.tag, element.style.get("display"), inherited.row_groups
     is_block = display in BLOCK_DISPLAYS if display else tag in BLOCKS or tag == "option"
     margin = tag in SPACED and not (tag in LISTS and inherited.numbers)
     if tag == "br":
         flow.end_line()
-    elif tag == "tr" and inherited.rows is not None:
-        inherited.rows.append([])
-        _lay_out_children(element, flow, inherited)
-    elif tag in CELLS and inherited.rows:
-        inherited.rows[-1].append(_cell(element, inherited._replace(rows=None)))
+    elif tag in ROW_GROUPS and groups:
+        groups.append([])
+        yield _lay_out_children(element, flow, inherited)
+        groups.append([])
+    elif tag == "tr" and groups:
+        groups[-1].append([])
+        yield _lay_out_children(element, flow, inherited)
+    elif tag in CELLS and groups and groups[-1]:
+        content = _Flow()
+        yield _lay_out_children(element, content, inherited._replace(row_groups=None))
+        groups[-1][-1].append(_cell(element, content.finish()))
     elif is_block or tag == "table":
         flow.end_block(margin)
-        _lay_out_block(element, flow, inherited)
+        yield _lay_out_block(element, flow, inherited)
         flow.end_block(margin)
     else:
-        _lay_out_children(element, flow, inherited)
+        yield _lay_out_children(element, flow, inherited)
         if display == "table-cell":
             flow.add_text(" ")
 
 
-def _lay_out_block(element: Element, flow: _Flow, inherited: _Inherited) -> None:
+def _lay_out_block(element: Element, flow: _Flow, inherited: _Inherited) -> _Layout:
     if element.tag == "table":
         # The caption, and whatever else stands outside the cells, comes before the grid.
-        rows: list[list[_Cell]] = []
-        _lay_out_children(element, flow, inherited._replace(rows=rows))
+        groups: list[list[list[_Cell]]] = [[]]
+        yield _lay_out_children(element, flow, inherited._replace(row_groups=groups))
         flow.end_block(False)
-        flow.add_lines(list(_grid_lines(rows)))
+        flow.add_lines(_grid_lines([row for rows in groups for row in _place_cells(rows)]))
     elif element.tag in LISTS:
         step = -1 if "reversed" in element.attributes else 1
         start = element.number("start", 1 if step > 0 else len(_children_named(element, "li")))
         style = _list_style(element, "decimal" if element.tag == "ol" else "disc")
         inside = inherited._replace(list_style=style, numbers=[start, step])
-        _lay_out_children(element, flow, inside)
-    elif element.tag == "li":
-        numbers = inherited.numbers or [1, 1]
-        number = element.number("value", numbers[0])
-        numbers[0] = number + numbers[1]
-        marker = list_marker(_list_style(element, inherited.list_style), number)
-        flow.add_lines(_lines_of(element, inherited), marker, " " * len(marker))
-    elif element.tag in ("blockquote", "dd"):
-        flow.add_lines(_lines_of(element, inherited), "  ", "  ")
+        yield _lay_out_children(element, flow, inside)
+    elif element.tag in ("li", "blockquote", "dd"):
+        flow.open_box(_next_marker(element, inherited) if element.tag == "li" else "  ")
+        yield _lay_out_children(element, flow, inherited)
+        flow.close_box()
     else:
-        _lay_out_children(element, flow, inherited)
+        yield _lay_out_children(element, flow, inherited)
 
 
-def _cell(element: Element, inherited: _Inherited) -> _Cell:
-    spans = (min(max(element.number(name, 1), 1), _MAX_SPAN) for name in ("colspan", "rowspan"))
+def _next_marker(item: Element, inherited: _Inherited) -> str:
+    numbers = inherited.numbers or [1, 1]
+    number = item.number("value", numbers[0])
+    numbers[0] = number + numbers[1]
+    return list_marker(_list_style(item, inherited.list_style), number)
+
+
+def _cell(element: Element, lines: list[str]) -> _Cell:
+    """A ``rowspan`` of 0 reaches to the end of the row group."""
+    columns = min(max(element.number("colspan", 1), 1), _MOST_COLUMNS)
+    rows = max(element.number("rowspan", 1) or math.inf, 1)
     alignment = element.style.get("text-align", element.attributes.get("align"))
-    return _Cell(_lines_of(element, inherited), *spans, right_aligned=alignment == "right")
+    return _Cell(lines, columns, rows, right_aligned=alignment == "right")
 
 
 def _width(text: str) -> int:
@@ -208,41 +265,56 @@ def _width(text: str) -> int:
 
 
 def _place_cells(rows: list[list[_Cell]]) -> Iterator[list[tuple[int, _Cell]]]:
-    """Each row's cells with their first columns, passing over cells that reach down from above."""
-    free_from: dict[int, int] = {}
+    """A row group's cells with their first columns, passing over cells that reach down."""
+    reaching: list[tuple[int, int, float]] = []
     for number, row in enumerate(rows):
-        placed, column = [], 0
+        if not row:
+            continue
+        reaching = sorted(span for span in reaching if span[-1] > number)
+        from_above, placed, column = deque(reaching), [], 0
         for cell in row:
-            while free_from.get(column, 0) > number:
-                column += 1
+            while from_above and from_above[0][0] <= column:
+                column = max(column, from_above.popleft()[1])
             if cell.lines:
                 placed.append((column, cell))
-            end = min(column + cell.columns, _MAX_TABLE_WIDTH)
-            free_from.update(dict.fromkeys(range(column, end), number + cell.rows))
-            column = end
+            if cell.rows > 1:
+                reaching.append((column, column + cell.columns, number + cell.rows))
+            column += cell.columns
         yield placed
 
 
-def _grid_lines(rows: list[list[_Cell]]) -> Iterator[str]:
-    grid = list(_place_cells(rows))
-    cells = sorted((placed for row in grid for placed in row), key=lambda placed: placed[1].columns)
-    widths = [0] * max((column + cell.columns for column, cell in cells), default=0)
+def _column_stops(cells: list[tuple[int, _Cell]]) -> dict[int, int]:
+    """Where on the line each column lies at which some cell begins or ends."""
+    ending: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for column, cell in cells:
-        needed = min(max(map(_width, cell.lines)), _MAX_COLUMN_WIDTH) + _GUTTER
-        end = column + cell.columns
-        widths[end - 1] += max(needed - sum(widths[column:end]), 0)
-    stops = [min(stop, _MAX_TABLE_WIDTH) for stop in accumulate(widths, initial=0)]
-
+        fitting = (width for width in map(_width, cell.lines) if width <= _WIDEST_LINE)
+        ending[column + cell.columns].append((column, max(fitting, default=0) + _GUTTER))
+    stops, stop = {}, 0
+    for edge in sorted({*ending, *(column for column, _ in cells)}):
+        stops[edge] = stop = max([stop, *(stops[first] + width for first, width in ending[edge])])
+    return stops
+
+
+def _grid_lines(grid: list[list[tuple[int, _Cell]]]) -> list[str]:
+    cells = list(chain.from_iterable(grid))
+    if all(column == cells[0][0] and not cell.right_aligned for column, cell in cells):
+        return list(chain.from_iterable(cell.lines for _, cell in cells))
+    stops, lines = _column_stops(cells), []
     for row in grid:
         depth = 0
         while row := [(column, cell) for column, cell in row if depth < len(cell.lines)]:
             pieces, used = [], 0
             for column, cell in row:
-                line = cell.lines[depth]
-                start = max(stops[column], used + _GUTTER if used else 0)
+                if not (line := cell.lines[depth]):
+                    continue
+                start, width = stops[column], _width(line)
                 if cell.right_aligned:
-                    start = max(start, stops[column + cell.columns] - _GUTTER - _width(line))
+                    start = max(start, stops[column + cell.columns] - _GUTTER - width)
+                if pieces and start < used + _GUTTER:
+                    lines.append("".join(pieces))
+                    pieces, used = [], 0
                 pieces.append(" " * (start - used) + line)
-                used = start + _width(line)
-            yield "".join(pieces).rstrip(" ")
+                used = start + width
+            lines.append("".join(pieces))
             depth += 1
+    return lines

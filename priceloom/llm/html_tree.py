@@ -13,8 +13,6 @@ from typing import NamedTuple
 
 from priceloom.llm.html_styles import StyleSheet
 
-MAX_DEPTH = 128
-
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset(("td", "th"))
@@ -179,13 +177,7 @@ class _Builder:
 
         element, parent = Element(tag, attributes, self._sheet), self.stack[-1]
         if element.is_displayed():
-            if len(self.stack) < MAX_DEPTH:
-                parent.children.append(element)
-            else:
-                # As in browsers, content that is nested too deeply goes to an ancestor.
-                element.children = parent.children
-                if tag in BLOCKS or tag in CELLS or tag == "br":
-                    parent.children.append(Element("div"))
+            parent.children.append(element)
         self._depths[tag].append(len(self.stack))
         self.stack.append(element)
         if tag in _VOID or attributes.endswith("/") and self._innermost(_FOREIGN):
@@ -219,7 +211,4 @@ class _Builder:
 
     def _pop_to(self, depth: int) -> None:
         while len(self.stack) > depth or self.stack[-1].ended:
-            tag = self.stack.pop().tag
-            self._depths[tag].pop()
-            if len(self.stack) >= MAX_DEPTH and tag in BLOCKS:
-                self.stack[-1].children.append(Element("div"))
+            self._depths[self.stack.pop().tag].pop()
