@@ -1,9 +1,10 @@
 """Search for benchmark items inside documents, by MinHash containment, in Spark SQL alone.
 
 A text's set is its distinct shingles of lower-cased runs of letters and digits, so case,
-punctuation and spacing hide nothing. A text with fewer words than a shingle is one shingle, and so
-matches only a text of just those words. An item has leaked into a document that holds at least
-``threshold`` of the item's set.
+punctuation and spacing hide nothing. In scripts that are written without spaces, each character is
+a word. An item with fewer words than a shingle is one narrower shingle, and documents are then
+shingled at that width too. An item has leaked into a document that holds at least ``threshold`` of
+the item's set.
 
 A short item is hardly similar to the long document around it, so signatures are matched for
 containment: each of an item's lowest hashes is in the document with a probability equal to the
@@ -11,22 +12,33 @@ containment, however long the document is. As in LSH Ensemble (Zhu et al., VLDB
 partitioned by set size, and each partition is tuned from its bounds: how long its signatures are,
 how many hashes must match, and up to which hash documents are sketched for it. Candidates are then
 verified on the full sets.
+
+Stock phrases, such as the stem of a multiple-choice question, would make every document that has
+one a candidate for all those items. So shingles that items share go to the end of a signature, and
+are left out if the item's own ones are enough to be sure of finding it.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceloom.functions.json import evaluated_once
 from priceloom.llm.corpus import keyed_texts, stored_steps, without
 from priceloom.llm.expressions import bind, exact_share, least_part, window_hash, words_of
 from priceloom.operators.joins import join_skewed
-from priceloom.workspace import materialize
-
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+from priceloom.workspace import materialize, tallied
+
+# Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 _SIZE_PARTITIONS = 31
 _LOWEST_HASH = -(2**63)
 _FILTER_PROBES = 4
@@ -71,6 +83,7 @@ def find_leaks(
     """One row per document and leaked item (``item_id``, ``text``), ties at the threshold included.
 
     Returns ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment``.
+    Texts of any length are searched whole, and an item of one word leaks wherever that word stands.
     A null text or one without words matches nothing. Rows equal in id and text count once, null ids
     are passed through, other columns are ignored, and an empty table on either side gives no rows.
     """
@@ -85,15 +98,15 @@ def drop_contaminated(
     return without(docs, _leaks(docs, items, search))
 
 
-def shingle_set(text: Column, width: int) -> Column:
-    """The 64-bit hashes of a text's distinct shingles."""
+def shingle_set(words: Column, widths: Sequence[int]) -> Column:
+    """The 64-bit hashes of the distinct shingles of all ``widths``, or of all of fewer words."""
 
-    def shingles(words: Column) -> Column:
+    def shingles(width: int) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-        hashes = F.array_distinct(F.transform(starts, lambda at: window_hash(words, at, width)))
-        return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(starts, lambda at: window_hash(words, at, width))
 
-    return bind(words_of(F.lower(text), _WORD), shingles)
+    hashes = F.array_distinct(F.concat(*map(shingles, widths)))
+    return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
 def _chance_of_fewer(matches: int, draws: int, share: Fraction) -> float:
@@ -101,21 +114,44 @@ def _chance_of_fewer(matches: int, draws: int, share: Fraction) -> float:
     return sum(math.comb(draws, k) * hit**k * (1 - hit) ** (draws - k) for k in range(matches))
 
 
-def _with_sets(rows: DataFrame, name: str, width: int) -> DataFrame:
-    """Replace ``text`` by its set. As a generator, it is not repeated in filters pushed down."""
-    return rows.withColumn(name, F.explode(F.array(shingle_set(F.col("text"), width)))).drop("text")
+def _words() -> Column:
+    return words_of(F.lower("text"), _WORD)
+
+
+def _with_sets(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Replace ``text`` by its ``shingles``."""
+    shingles = bind(_words(), lambda words: shingle_set(words, widths))
+    return rows.withColumn("shingles", evaluated_once(shingles)).drop("text")
+
+
+def _item_sets(items: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
+    """Each ``item`` with its set, ``wanted``, and the widths of shingles that are among those."""
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
+    words = F.col("words")
+    sets, figures = tallied(
+        items.select(item, "text")
+        .distinct()
+        .withColumn("words", evaluated_once(_words()))
+        .where(F.size(words) > 0)
+        .select(
+            "item",
+            shingle_set(words, [width]).alias("wanted"),
+            F.least(F.size(words), F.lit(width)).alias("width"),
+        ),
+        widths=F.collect_set("width"),
+    )
+    return sets.drop("width"), sorted(figures["widths"]) or [width]
 
 
 def _leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
     texts = keyed_texts(docs)
-    item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     with stored_steps(docs.sparkSession) as steps:
-        item_sets = _with_sets(items.select(item, "text").distinct(), "wanted", search.width)
-        item_sets = materialize(item_sets.where(F.size("wanted") > 0))
-        candidates = materialize(_candidates(texts, materialize(_index(item_sets, search)), search))
+        item_sets, widths = _item_sets(items, search.width)
+        index = materialize(_index(item_sets, search))
+        candidates = materialize(_candidates(_with_sets(texts, widths), index, search))
 
         suspects = join_skewed(texts, candidates.select("key"), ["key"], "left_semi")
-        doc_sets = _with_sets(suspects.dropDuplicates(["key"]), "shingles", search.width)
+        doc_sets = _with_sets(suspects.dropDuplicates(["key"]), widths)
         pairs = join_skewed(join_skewed(candidates, item_sets, ["item"]), doc_sets, ["key"])
         size, shared = F.col("item_shingles"), F.col("shared_shingles")
         measured = pairs.select(
@@ -129,19 +165,34 @@ def _leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> Data
 
 
 def _index(item_sets: DataFrame, search: ContainmentSearch) -> DataFrame:
-    """One row per ``item`` and ``hash`` of its signature, with the matches that are ``needed``."""
+    """One row per ``item`` and ``hash`` of its signature, with the matches that are ``needed``.
+
+    Where shared shingles are put last, a signature is no random sample. It then has the length that
+    never misses, and needs only as many matches as the item's own shingles allow.
+    """
     lengths, matches = zip(*map(search.tuning, range(_SIZE_PARTITIONS)))
-    partition = F.col("partition")
-    signature = F.slice(F.sort_array("wanted"), 1, F.lit(list(lengths))[partition])
-    return item_sets.withColumn("partition", F.length(F.bin(F.size("wanted"))) - 1).select(
-        "item",
-        "partition",
-        F.lit(list(matches))[partition].alias("needed"),
-        F.explode(signature).alias("hash"),
+    size, partition, own, needed = map(F.col, ("size", "partition", "own", "needed"))
+    may_lack = size - least_part(size, exact_share(search.threshold))
+    certain = may_lack + needed
+    length = F.least(certain, F.when(own == size, F.lit(list(lengths))[partition]))
+    enough = F.greatest(F.least(F.lit(list(matches))[partition], own - may_lack), F.lit(1))
+    of_item = Window.partitionBy("item")
+
+    held = item_sets.select("item", F.size("wanted"), F.explode("wanted"))
+    held = held.toDF("item", "size", "hash")
+    shared = held.groupBy("hash").count().where(F.col("count") > 1)
+    return (
+        join_skewed(held, shared, ["hash"], "left")
+        .withColumn("own", F.count_if(F.isnull("count")).over(of_item))
+        .withColumn("rank", F.row_number().over(of_item.orderBy("count", "hash")))
+        .withColumn("partition", F.length(F.bin(size)) - 1)
+        .withColumn("needed", enough)
+        .where(F.col("rank") <= length)
+        .select("item", "partition", "needed", "hash")
     )
 
 
-def _candidates(texts: DataFrame, index: DataFrame, search: ContainmentSearch) -> DataFrame:
+def _candidates(sets: DataFrame, index: DataFrame, search: ContainmentSearch) -> DataFrame:
     """The ``key`` and ``item`` whose sketch and signature have enough hashes in common."""
     partitions = index.groupBy("partition").agg(F.max("hash"), F.count("*")).collect()
     share = exact_share(search.threshold)
@@ -151,8 +202,7 @@ def _candidates(texts: DataFrame, index: DataFrame, search: ContainmentSearch) -
         for partition, highest, _ in partitions
     ]
     sketches = (
-        _with_sets(texts, "shingles", search.width)
-        .withColumn("ceiling", F.array_max(F.array(F.lit(_LOWEST_HASH), *ceilings)))
+        sets.withColumn("ceiling", F.array_max(F.array(F.lit(_LOWEST_HASH), *ceilings)))
         .select("key", "ceiling", F.explode_outer("shingles").alias("hash"))
         .where(F.col("hash") <= F.col("ceiling"))
         .drop("ceiling")

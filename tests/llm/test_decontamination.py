@@ -12,9 +12,10 @@ ITEMS = [(n, prose(-n - 1000, size)) for n, size in enumerate([3, 5, 8, 14, 24,
 ITEMS += [ITEMS[4], (None, ITEMS[5][1]), (20, None), (21, " ... ")]
 
 
-def shingles(text):
+def shingles(text, widths=(5,)):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
+    starts = ((at, width) for width in widths for at in range(max(len(words) - width, 0) + 1))
+    return {tuple(words[at : at + width]) for at, width in starts if words}
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def items(spark):
 
 def brute_force(rows, threshold):
     wanted = [(item_id, shingles(text)) for item_id, text in set(ITEMS)]
-    held = [(doc_id, shingles(text)) for doc_id, text in {row[:2] for row in rows}]
+    held = [(doc_id, shingles(text, range(1, 6))) for doc_id, text in {row[:2] for row in rows}]
     return in_order(
         (doc_id, item_id, len(item), len(item & doc), len(item & doc) / len(item))
         for doc_id, doc in held
@@ -73,6 +74,29 @@ def test_clean_text_is_not_shuffled_to_an_index_too_large_to_broadcast(spark, it
     assert 0 < max(sizes) < 0.02 * 100 * 2000
 
 
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark):
+    # The questions are made up for the test.
+    asked = ["Zebra?", "red kite", "why, oh why", "Who wrote Moby Dick?", "月球离地球有多远？", "ねこ"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id BIGINT, text STRING")
+    quoting = [f"{prose(n, 2000)} 请问{text.upper()}谢谢 {prose(n)}" for n, text in enumerate(asked)]
+    nearly = ["zebras red big kite", "who wrote about moby dick", "地球离月球很远 こね"]
+    leaks = find_leaks(documents(spark, enumerate(quoting + nearly)), items)
+    assert values(leaks, "doc_id", "item_id", "containment") == [(n, n, 1) for n in range(6)]
+
+
+def test_a_stem_that_all_items_and_documents_share_pairs_nothing(spark):
+    # The question stem is made up for the test.
+    stem, count = "which one of the following statements is true about", 3000
+    asked = [(n, f"{stem} q{n} {prose(n, 5 + n % 20)}") for n in range(count)]
+    items = spark.createDataFrame(asked, "item_id BIGINT, text STRING")
+    rows = [(n, f"{stem} {prose(count + n, 20)}") for n in range(count)]
+    rows += [(-1, asked[1][1]), (-2, f"{stem} q0"), (-3, f"{stem} q19")]
+    with shuffle_sizes(spark) as sizes:
+        leaks = values(find_leaks(documents(spark, rows), items), "doc_id", "item_id")
+    assert leaks == [(-2, 0), (-1, 1)]
+    assert max(sizes) < 30 * count
+
+
 def test_a_clean_document_stays_even_if_it_shares_its_id(spark, items):
     clean = [(1, prose(1)), (1, prose(1)), (None, prose(2), None, None), (2, None), (3, "")]
     docs = documents(spark, [*clean, (1, ITEMS[4][1]), (None, ITEMS[5][1])])
