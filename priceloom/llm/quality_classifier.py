@@ -5,18 +5,25 @@ text is the loss on all unlabelled text, less ``prior`` times that on the truste
 estimate is unbiased but turns negative when a model overfits, and the non-negative risk of Kiryo et
 al. (NeurIPS 2017) stops it there. The prior comes from the best-bin estimator of Garg et al.
 (NeurIPS 2021), counted over all unlabelled texts. A score depends on the text alone.
+
+The risk is that of all unlabelled texts too. The many small steps of the descent are taken on a
+sample. Executors then sum the risk's gradient over everything, and the descent is made again with
+the difference added to the sample's, as in variance-reduced methods (Johnson and Zhang, 2013).
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.llm.corpus import stored_steps
 from priceloom.llm.text_features import STATISTICS, WORD_BUCKETS, describe
 from priceloom.llm.words import text_chunks
+from priceloom.workspace import materialize
 
 _WIDTH = STATISTICS + WORD_BUCKETS
 _RANK_BINS = 100
@@ -24,18 +31,20 @@ _LEAST_SCALE = 0.02
 _WORD_GAIN = 4.0
 _WORD_DECAY = 10.0
 
-# From the margins of the trusted and the unlabelled texts to a loss's derivatives by them.
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From the inputs of the trusted and the unlabelled texts, and weights, to the slope to go down.
+Slope = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
-    """Weights are fitted on at most ``sample_size`` distinct texts of each kind, chosen by hash.
+    """The descent sees the ``sample_size`` distinct texts of each kind that have the lowest hashes.
 
-    Each takes about 2 KB in the main program. ``prior`` is estimated unless it is given.
+    Each takes about 2 KB in the main program. No further trusted text is used, while all unlabelled
+    ones correct the descent ``full_passes`` times. ``prior`` is estimated unless it is given.
     """
 
     sample_size: int = 10_000
+    full_passes: int = 2
     prior: float | None = None
     steps: int = 300
     learning_rate: float = 0.05
@@ -62,19 +71,23 @@ def fit_quality_model(
 
     If either table is empty there is nothing to learn, and the model scores every text 0.5.
     """
-    good, good_halves = _sample(trusted, training.sample_size)
-    mixed, mixed_halves = _sample(unlabelled, training.sample_size)
-    prior = training.prior
-    if prior is None:
-        # Each half of the texts is ranked by a model of the other half, which has not seen it.
-        rankers = [
-            _fit(good[good_halves != half], mixed[mixed_halves != half], _telling_apart, training)
-            for half in (0, 1)
-        ]
-        marks = [np.sort(rankers[half].margins(good[good_halves == half])) for half in (0, 1)]
-        prior = _best_bin_prior(unlabelled, rankers, marks)
-    model = _fit(good, mixed, _non_negative_risk(prior), training)
-    return QualityModel(model.center, model.scale, model.weights, prior)
+    size, prior = training.sample_size, training.prior
+    with stored_steps(unlabelled.sparkSession):
+        everything = materialize(_described(_hashed_texts(unlabelled)))
+        good, good_halves = _gathered(_described(_lowest(_hashed_texts(trusted), size)))
+        mixed, mixed_halves = _gathered(_lowest(everything, size))
+        if prior is None:
+            # Each half of the texts is ranked by a model of the other half, which has not seen it.
+            others = [(good[good_halves != half], mixed[mixed_halves != half]) for half in (0, 1)]
+            rankers = [_fit(*texts, _telling_apart, training) for texts in others]
+            marks = [np.sort(rankers[half].margins(good[good_halves == half])) for half in (0, 1)]
+            prior = _best_bin_prior(everything, rankers, marks)
+        model = _fit(good, mixed, partial(risk_slope, prior=prior), training)
+        for _ in range(training.full_passes if len(mixed) else 0):
+            unsampled = _beyond_sample(everything, mixed, model)
+            slope = partial(risk_slope, prior=prior, unsampled=unsampled)
+            model = _fit(good, mixed, slope, training)
+    return replace(model, prior=prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -92,6 +105,32 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", score(F.col("text").cast("string")))
 
 
+def risk_slope(
+    good: np.ndarray,
+    mixed: np.ndarray,
+    weights: np.ndarray,
+    prior: float,
+    unsampled: np.ndarray | None = None,
+) -> np.ndarray:
+    """The gradient of the risk under the sigmoid loss, unless its part for bad text is negative.
+
+    Then it is the slope that undoes that. ``unsampled`` is a linear function of the weights, with
+    its constant first, that is added to the mean score of ``mixed``.
+    """
+    on_good, on_mixed = _mean_score(good, weights), _mean_score(mixed, weights)
+    if unsampled is not None:
+        on_mixed = on_mixed + unsampled
+        on_mixed[0] += unsampled[1:] @ weights
+    on_bad = on_mixed - prior * on_good
+    return -on_bad[1:] if on_bad[0] < 0 else on_bad[1:] - prior * on_good[1:]
+
+
+def _mean_score(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean score, followed by its gradient."""
+    scores = _sigmoid(inputs @ weights)
+    return np.concatenate([[scores.sum()], (scores * (1 - scores)) @ inputs]) / len(inputs)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
@@ -101,19 +140,52 @@ def _hashed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.shiftrightunsigned(F.xxhash64(text), 1).alias("hash"), text.alias("text"))
 
 
-def _sample(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of at most ``size`` distinct texts, and the half that each belongs to."""
+def _lowest(rows: DataFrame, size: int) -> DataFrame:
+    """The rows that have one of the ``size`` lowest distinct values of ``hash``."""
+    lowest = rows.select("hash").distinct().orderBy("hash").limit(size)
+    return rows.where(F.col("hash") <= F.lit(lowest.agg(F.max("hash")).first()[0]))
+
+
+def _described(texts: DataFrame) -> DataFrame:
+    """The ``hash`` and ``features`` of each distinct text."""
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             rows = pa.array([row.tobytes() for row in describe(chunk["text"])], pa.binary())
             yield pa.record_batch({"hash": chunk["hash"], "features": rows})
 
-    chosen = _hashed_texts(docs).where(F.col("hash") / float(2**63) <= size / max(docs.count(), 1))
-    described = chosen.mapInArrow(featurize, "hash bigint, features binary")
-    sample = described.dropDuplicates(["hash"]).orderBy("hash").limit(size).toArrow()
-    features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32)
-    return features.reshape(-1, _WIDTH), sample["hash"].to_numpy() % 2
+    return texts.mapInArrow(featurize, "hash bigint, features binary").dropDuplicates(["hash"])
+
+
+def _unpacked(described: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The features as a matrix, and the half that each text belongs to."""
+    features = np.frombuffer(b"".join(described["features"].to_pylist()), np.float32)
+    return features.reshape(-1, _WIDTH), described["hash"].to_numpy() % 2
+
+
+def _gathered(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return _unpacked(sample.toArrow().sort_by("hash"))
+
+
+def _beyond_sample(everything: DataFrame, sample: np.ndarray, model: QualityModel) -> np.ndarray:
+    """The mean score of all texts less the sample's, as a linear function near the weights."""
+
+    def totals(features: np.ndarray) -> np.ndarray:
+        inputs = _inputs(features, model.center, model.scale)
+        return len(inputs) * np.concatenate([[1], _mean_score(inputs, model.weights)])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = text_chunks(batches, column="features")
+        own = sum((totals(_unpacked(chunk)[0]) for chunk in chunks), np.zeros_like(sampled))
+        yield pa.record_batch({"place": np.arange(len(own)), "total": own})
+
+    sampled = totals(sample)
+    summed = everything.mapInArrow(add_up, "place bigint, total double").groupBy("place")
+    whole = np.array([total for _, total in sorted(summed.sum("total").collect())])
+    # Rounding hides the order in which tasks were summed, so that a second fit is the same.
+    difference = np.round(whole[1:] / whole[0] - sampled[1:] / sampled[0], 8)
+    difference[0] -= difference[1:] @ model.weights
+    return difference
 
 
 def _inputs(features: np.ndarray, center: np.ndarray, scale: np.ndarray) -> np.ndarray:
@@ -124,25 +196,13 @@ def _inputs(features: np.ndarray, center: np.ndarray, scale: np.ndarray) -> np.n
     return np.hstack([deviations, np.abs(deviations), words, np.ones_like(offsets[:, :1])])
 
 
-def _telling_apart(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The balanced logistic loss of trusted against unlabelled, which is enough for ranking."""
-    return -_sigmoid(-good) / len(good), _sigmoid(mixed) / len(mixed)
+def _telling_apart(good: np.ndarray, mixed: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the balanced logistic loss of trusted against unlabelled, for ranking."""
+    pull = _sigmoid(-(good @ weights)) @ good / len(good)
+    return _sigmoid(mixed @ weights) @ mixed / len(mixed) - pull
 
 
-def _non_negative_risk(prior: float) -> Slopes:
-    """The risk under the sigmoid loss. A step undoes a negative estimate for bad text."""
-
-    def slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        good, mixed = _sigmoid(good), _sigmoid(mixed)
-        by_good, by_mixed = prior * good * (1 - good) / len(good), mixed * (1 - mixed) / len(mixed)
-        if mixed.mean() < prior * good.mean():
-            return by_good, -by_mixed
-        return -2 * by_good, by_mixed
-
-    return slopes
-
-
-def _fit(good: np.ndarray, mixed: np.ndarray, slopes: Slopes, training: Training) -> QualityModel:
+def _fit(good: np.ndarray, mixed: np.ndarray, slope: Slope, training: Training) -> QualityModel:
     """Minimise a loss by Adam, on the whole sample in each step."""
     weights = np.zeros(_WIDTH + STATISTICS + 1, np.float32)
     if not len(good) or not len(mixed):
@@ -156,8 +216,7 @@ def _fit(good: np.ndarray, mixed: np.ndarray, slopes: Slopes, training: Training
     good, mixed = _inputs(good, center, scale), _inputs(mixed, center, scale)
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
-        by_good, by_mixed = slopes(good @ weights, mixed @ weights)
-        gradient = by_good @ good + by_mixed @ mixed + decay * weights
+        gradient = slope(good, mixed, weights) + decay * weights
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
@@ -166,7 +225,7 @@ def _fit(good: np.ndarray, mixed: np.ndarray, slopes: Slopes, training: Training
 
 
 def _best_bin_prior(
-    unlabelled: DataFrame, rankers: list[QualityModel], marks: list[np.ndarray]
+    everything: DataFrame, rankers: list[QualityModel], marks: list[np.ndarray]
 ) -> float:
     """Above a rank that bad text does not reach, the unlabelled share over the trusted share.
 
@@ -179,15 +238,13 @@ def _best_bin_prior(
         return np.ceil(beaten * _RANK_BINS / max(len(marks[half]), 1)).astype(np.int64)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            features = describe(chunk["text"])
+        for chunk in text_chunks(batches, column="features"):
+            features, halves = _unpacked(chunk)
             by_half = [rank_bins(rankers[half].margins(features), half) for half in (0, 1)]
-            bins = np.choose(chunk["hash"].to_numpy() % 2, by_half)
-            yield pa.record_batch({"hash": chunk["hash"], "bin": bins})
+            yield pa.record_batch({"bin": np.choose(halves, by_half)})
 
-    ranked = _hashed_texts(unlabelled).mapInArrow(rank, "hash bigint, bin bigint")
     mixed = np.zeros(_RANK_BINS + 1)
-    for number, count in ranked.distinct().groupBy("bin").count().collect():
+    for number, count in everything.mapInArrow(rank, "bin bigint").groupBy("bin").count().collect():
         mixed[number] = count
     good = sum(np.bincount(rank_bins(marks[half], half), minlength=len(mixed)) for half in (0, 1))
     if not good.any() or not mixed.any():

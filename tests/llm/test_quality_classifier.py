@@ -1,8 +1,11 @@
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from priceloom.llm.quality_classifier import Training, fit_quality_model, score_quality
+from priceloom.llm import quality_classifier
+from priceloom.llm.quality_classifier import Training, fit_quality_model, risk_slope, score_quality
 from tests.llm.support import documents, prose
 from tests.support import values
 
@@ -48,6 +51,48 @@ def test_a_score_depends_on_the_whole_text_and_nothing_else(spark, model):
     assert len(scored.columns) == len(docs.columns)
 
 
+@pytest.mark.parametrize("prior", [0.1, 1.0])
+def test_the_slope_is_the_numeric_gradient_of_the_risk_or_undoes_a_negative_part(prior):
+    dice = np.random.default_rng(3)
+    good, mixed, weights = dice.normal(1, size=(20, 4)), dice.normal(size=(50, 4)), dice.random(4)
+
+    def loss(inputs, label, weights):
+        return np.mean([1 / (1 + np.exp(label * row @ weights)) for row in inputs])
+
+    def on_bad(weights):
+        return loss(mixed, -1, weights) - prior * loss(good, -1, weights)
+
+    def objective(weights):
+        bad = on_bad(weights)
+        return prior * loss(good, 1, weights) + bad if bad >= 0 else -bad
+
+    numeric = [(objective(weights + h) - objective(weights - h)) / 2e-6 for h in np.eye(4) * 1e-6]
+    assert (on_bad(weights) < 0) == (prior == 1)
+    assert risk_slope(good, mixed, weights, prior) == pytest.approx(numeric, abs=1e-7)
+
+
+def test_all_unlabelled_texts_shape_the_risk_and_copies_crowd_none_out(spark, monkeypatch):
+    def recorded(everything, sample, model):
+        unsampled = beyond_sample(everything, sample, model)
+        seen.append((quality_classifier._gathered(everything)[0], sample, model, unsampled))
+        return unsampled
+
+    seen, beyond_sample = [], quality_classifier._beyond_sample
+    monkeypatch.setattr(quality_classifier, "_beyond_sample", recorded)
+    copies = spark.range(30_000).select(F.lit("the same again"))
+    trusted = documents(spark, [(n, prose(n)) for n in range(1000, 1050)])
+    training = Training(sample_size=100, full_passes=1, prior=0.7, steps=20)
+    fit_quality_model(trusted, web(spark, 0, 300).select("text").union(copies), training)
+
+    [(everything, sample, model, unsampled)] = seen
+    assert (len(everything), len(sample)) == (301, 100)
+    whole, part = (
+        quality_classifier._inputs(rows, model.center, model.scale) for rows in (everything, sample)
+    )
+    corrected = risk_slope(part, part, model.weights, 0.7, unsampled)
+    assert corrected == pytest.approx(risk_slope(part, whole, model.weights, 0.7), abs=1e-6)
+
+
 def test_without_examples_every_score_is_a_half(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "a")])
     for trusted, unlabelled in ((nothing, one), (one, nothing)):
