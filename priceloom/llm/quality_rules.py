@@ -1,9 +1,14 @@
 """Rejection of documents whose statistics are far from those of their language and source.
 
 Two base rules come first: a document needs enough words, and at most half of them may lie in
-repeated phrases. The others are described by a vector of shares, transformed so that ordinary texts
-form a roughly normal cloud. That cloud is estimated robustly, and a document is rejected if its
-Mahalanobis distance from it is too large. Length is not in the vector: a long text is not odd.
+repeated phrases. The others are described by their mean word length and by shares of their words,
+transformed so that ordinary texts form a roughly normal cloud. That cloud is estimated robustly,
+and a document is rejected if its Mahalanobis distance from it is too large.
+
+Length is not in the vector: a long text is not odd. It only tells how exactly the vector is known.
+Most texts have no symbols or repeated lines at all, and templated ones agree exactly in more. That
+does not make the spread zero, since a count shows a rate only to within one occurrence. That much
+variance is added, which matters where counts are near zero and fades where they are not.
 """
 
 from dataclasses import dataclass
@@ -11,43 +16,68 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.functions.json import evaluated_once
 from priceloom.llm.corpus import document_key, stored_steps, without
 from priceloom.llm.expressions import WORD, bind, window_hash, words_of
-from priceloom.llm.robust import chi_square_quantile, fit_mcd, squared_distance
+from priceloom.llm.robust import (
+    Mcd,
+    chi_square_quantile,
+    fit_mcd,
+    inverted,
+    shrunk,
+    squared_distance,
+)
 from priceloom.operators.joins import join_skewed
 from priceloom.workspace import materialize
 
 SYMBOLS = "[#*$%&|<>]"
-
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+# The counts that enter the vector as shares of the words.
+_SHARES = (
+    "n_short_words",
+    "n_capital_words",
+    "n_nonletter_words",
+    "n_symbol_words",
+    "n_dup_lines",
+    "n_echoes",
+)
+_DIMENSIONS = 1 + len(_SHARES)
+_REST_OF_WORD = r"[^\x20\x09-\x0D]*"
 _PHRASE_WORDS = 3
+_SHORT_WORD = 3
+_ECHO_WORDS = 50
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of the base rules and of the outlier test.
 
-    ``support`` is the share of a group that its estimate rests on, so up to the rest may be junk.
-    ``false_alarms`` is the share of a normal cloud that would be rejected. A language and source
-    with fewer than ``min_group`` distinct vectors is judged against its whole language, and a
-    language that small against the whole corpus.
+    ``false_alarms`` is the largest share of a normal cloud that would be rejected. Beyond about
+    ``steady_words``, texts differ more by style than by chance, so more length adds little weight.
+
+    Every language and source gets its own estimate, which leans on that of its language the more,
+    the fewer distinct vectors it has: by half at ``half_size``. A language leans on the corpus.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    support: float = 0.75
     false_alarms: float = 1e-4
-    min_group: int = 100
+    steady_words: int = 250
+    half_size: float = 10
+    mcd: Mcd = Mcd()
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per row: ``doc_id``, the ``text_statistics``, ``base_failed``, ``kept`` and ``distance``.
+    """Per row: ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept`` and ``distance``.
 
-    ``distance`` is null where a base rule failed, as one does for a null or empty text. A null
-    language or source is a group like any other. Copies count once in the estimates and get the
-    same verdict. Other columns are ignored, and no rows give no rows.
+    The other ``text_statistics`` follow, all over the whole text, however long. ``distance`` is
+    null where a base rule failed, as one does for a null or empty text. A null language or source
+    is a group like any other. Copies count once in the estimates and get the same verdict. Other
+    columns are ignored, and no rows give no rows.
     """
-    verdicts = _verdicts(docs, rules)
-    return verdicts.select("key.doc_id", *verdicts.drop("key").columns)
+    verdicts, leading = _verdicts(docs, rules), (*BASE_COUNTS, "base_failed", "kept", "distance")
+    return verdicts.select("key.doc_id", *leading, *verdicts.drop("key", *leading).columns)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -55,81 +85,101 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
     Rows equal in id and text are one document, which goes if any of its sources rejects it.
     """
-    return without(docs, _verdicts(docs, rules).where("NOT kept"))
+    return without(docs, materialize(_verdicts(docs, rules).where("NOT kept").select("key")))
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts over the whole text, all 0 for null.
 
-    ``word_chars`` counts code points in words, and ``n_upper``, ``n_nonletters`` and ``n_symbols``
-    kinds of those. ``n_dup_lines`` counts lines with a word that equal an earlier line, and
-    ``n_repeat_words`` the words of three-word phrases that stand twice or more.
+    ``word_chars`` counts code points in words, and ``n_symbols`` some of those. ``n_dup_lines``
+    counts lines with a word that equal an earlier line. ``n_repeat_words`` counts the words of
+    three-word phrases that stand twice or more, and ``n_echoes`` the phrases that come again within
+    fifty words. The rest count words: those of up to three characters, and those with a capital,
+    with anything but letters, and with a symbol.
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def count_all(words: Column) -> Column:
+    def words_with(characters: str) -> Column:
+        return F.regexp_count(text, F.lit(characters + _REST_OF_WORD))
+
+    def count_all(words: Column, repeats: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
             "n_dup_lines": bind(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
-            "n_repeat_words": _repeated_words(words),
-            "n_upper": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_nonletters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
+            "n_repeat_words": _covered_words(repeats),
+            "n_echoes": _echoes(repeats),
+            "n_short_words": F.size(F.filter(words, lambda word: F.length(word) <= _SHORT_WORD)),
+            "n_capital_words": words_with(r"\p{Lu}"),
+            "n_nonletter_words": words_with(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
+            "n_symbol_words": words_with(SYMBOLS),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return bind(words_of(text), count_all)
+    def count_in(words: Column) -> Column:
+        return bind(_repeated_phrases(words), lambda repeats: count_all(words, repeats))
 
+    return bind(words_of(text), count_in)
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting a text's phrases brings equal ones side by side, without a shuffle."""
-    last_start = F.size(words) - _PHRASE_WORDS
+
+def _repeated_phrases(words: Column) -> Column:
+    """The ``hash`` and ``start`` of each phrase that stands twice or more, sorted by both.
+
+    Sorting brings equal ones side by side, without a shuffle.
+    """
     phrases = F.transform(
-        F.sequence(F.lit(0), last_start),
+        F.sequence(F.lit(0), F.greatest(F.size(words) - _PHRASE_WORDS, F.lit(0))),
         lambda at: F.struct(window_hash(words, at, _PHRASE_WORDS).alias("hash"), at.alias("start")),
     )
 
-    def count_covered(ranked: Column) -> Column:
-        repeated = F.filter(
+    def with_equal_neighbour(ranked: Column) -> Column:
+        return F.filter(
             ranked,
             lambda phrase, i: (F.get(ranked, i - 1)["hash"] == phrase["hash"])
             | (F.get(ranked, i + 1)["hash"] == phrase["hash"]),
         )
-        covered = F.transform(
-            repeated, lambda phrase: F.array(*(phrase.start + k for k in range(_PHRASE_WORDS)))
-        )
-        return F.size(F.array_distinct(F.flatten(covered)))
 
-    return F.when(last_start > 0, bind(F.sort_array(phrases), count_covered)).otherwise(0)
+    return bind(F.sort_array(phrases), with_equal_neighbour)
+
+
+def _covered_words(repeats: Column) -> Column:
+    covered = F.transform(
+        repeats, lambda phrase: F.array(*(phrase.start + k for k in range(_PHRASE_WORDS)))
+    )
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _echoes(repeats: Column) -> Column:
+    """Unlike repeats at any distance, these are no more frequent in a long text."""
 
+    def is_echo(phrase: Column, i: Column) -> Column:
+        before = F.get(repeats, i - 1)
+        return (before["hash"] == phrase["hash"]) & (phrase.start - before.start <= _ECHO_WORDS)
 
-def _coordinates() -> list[tuple[Column, float]]:
-    """Each transformed statistic, with the difference in it that is too small to mean anything."""
+    return F.size(F.filter(repeats, is_echo))
 
-    def angle(part: str, whole: str) -> Column:
-        return F.asin(F.sqrt(F.try_divide(part, whole)))
 
+def _observation(rules: QualityRules) -> list[Column]:
+    """A text's ``point``, its ``weight``, and the ``noise`` of counting one more or less."""
+    n_words, counts = F.col("n_words"), [F.col(name) for name in _SHARES]
+    angles = (F.asin(F.sqrt(F.try_divide(count, n_words))) for count in counts)
+    one_step = (0.25 / (F.least(count, n_words - count) + 1) for count in counts)
     return [
-        (F.log(F.try_divide("word_chars", "n_words")), 0.08),
-        (angle("n_symbols", "word_chars"), 0.04),
-        (angle("n_upper", "word_chars"), 0.08),
-        (angle("n_nonletters", "word_chars"), 0.08),
-        (angle("n_dup_lines", "n_words"), 0.06),
-        (angle("n_repeat_words", "n_words"), 0.16),
+        F.array(F.log(F.try_divide("word_chars", n_words)), *angles).alias("point"),
+        (n_words * rules.steady_words / (n_words + rules.steady_words)).alias("weight"),
+        F.array(1 / (n_words + 1), *one_step).alias("noise"),
     ]
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    coordinates, least_spreads = zip(*_coordinates())
-    point = F.array(*coordinates).alias("point")
-    n_words = F.col("n_words")
+    n_words, observation = F.col("n_words"), _observation(rules)
     base_failed = (n_words < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
-    limit = chi_square_quantile(1 - rules.false_alarms, len(coordinates)) ** 0.5
-    distance = F.when(~F.col("base_failed"), F.sqrt(F.abs(squared_distance(len(coordinates)))))
+    limit = chi_square_quantile(1 - rules.false_alarms, _DIMENSIONS) ** 0.5
+    distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance(_DIMENSIONS)))
 
     with stored_steps(docs.sparkSession) as steps:
         measured = docs.select(
@@ -138,13 +188,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
             F.inline(F.array(text_statistics(F.col("text")))),
         )
         measured = materialize(measured.withColumn("base_failed", base_failed))
-        points = materialize(measured.where("NOT base_failed").select("group", point).distinct())
-        scopes = materialize(_scopes(points, rules.min_group))
-        in_scopes = points.select(F.explode(F.array(*_widening_scopes())).alias("scope"), "point")
-        used = join_skewed(in_scopes, scopes.select("scope").distinct(), ["scope"], "left_semi")
-        models = fit_mcd(materialize(used), least_spreads, rules.support)
-        by_group = materialize(join_skewed(scopes, models, ["scope"]))
-        judged = join_skewed(measured.select("*", point), by_group, ["group"], "left")
+        points = measured.where("NOT base_failed").select("group", *observation).distinct()
+        models = materialize(_group_models(materialize(points), rules))
+        judged = join_skewed(measured.select("*", *observation), models, ["group"], "left")
         return steps.keep(
             judged.withColumn("distance", distance).select(
                 *measured.drop("group").columns,
@@ -154,20 +200,22 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         )
 
 
-def _widening_scopes() -> list[Column]:
-    """What a ``group`` can be judged against: itself, its language, the whole corpus."""
+def _group_models(points: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per ``group``: the ``center`` and ``precision`` of its own estimate, shrunk to wider ones."""
     names = [F.col("group.lang").cast("string"), F.col("group.source").cast("string")]
-    return [F.array(*names[:length]).cast("array<string>") for length in (2, 1, 0)]
-
-
-def _scopes(points: DataFrame, min_group: int) -> DataFrame:
-    """Per ``group``, the narrowest ``scope`` with enough points."""
-    own, language, corpus = _widening_scopes()
-    groups = points.groupBy("group").count().withColumn("language", language)
-    languages = groups.groupBy("language").agg(F.sum("count").alias("in_language"))
-    scope = (
-        F.when(F.col("count") >= min_group, own)
-        .when(F.col("in_language") >= min_group, language)
-        .otherwise(corpus)
+    scopes = F.array(*(F.array(*names[:length]).cast("array<string>") for length in range(3)))
+    in_scopes = points.withColumn("scope", F.explode(scopes)).drop("group")
+    estimates = materialize(fit_mcd(in_scopes, _DIMENSIONS, rules.mcd))
+
+    levels = points.select("group").distinct().withColumn("scope", F.explode(scopes))
+    estimate = F.struct(F.size("scope").alias("level"), "size", "center", "covariance")
+    corpus, language, own = (F.col("estimates")[level] for level in range(3))
+    return (
+        join_skewed(levels, estimates, ["scope"])
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(estimate)).alias("estimates"))
+        .withColumn("pooled", evaluated_once(shrunk(language, corpus, rules.half_size)))
+        .select("group", F.inline(F.array(shrunk(own, F.col("pooled"), rules.half_size))))
+        .select("group", F.inline(F.array(inverted(F.col("center"), F.col("covariance")))))
+        .select("group", "center", "precision")
     )
-    return join_skewed(groups, languages, ["language"]).select("group", scope.alias("scope"))

@@ -2,9 +2,11 @@
 
 The estimate is the mean and covariance of the most tightly packed ``support`` share of a group's
 points, so the remaining points cannot distort it. It is found by concentration steps (Rousseeuw and
-Van Driessen, 1999): keep the points nearest to the current estimate, and estimate again. A fixed
-variance is added in every direction (Boudt et al., 2020), so that a statistic on which most points
-agree exactly leaves the covariance invertible.
+Van Driessen, 1999): keep the points nearest to the current estimate, and estimate again. A last
+step takes back all points that are not far out, which makes the estimate less noisy.
+
+Each ``point`` has a ``weight``, by which its own covariance is smaller than the estimated one. Its
+``noise`` is a variance per coordinate that its value hides, as a small count does.
 
 A step neither sorts nor gathers a group. Points are summed in thin shells of equal distance where
 they are read, and the inner shells are added up. Matrices are inverted as column expressions, so
@@ -12,65 +14,136 @@ the number of groups is not limited either.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.llm.expressions import bind
 from priceloom.operators.joins import join_skewed
 from priceloom.operators.ordering import rows_before, top_rows
-from priceloom.workspace import materialize
+from priceloom.workspace import materialize, tallied
 
 _SHELLS_PER_DOUBLING = 32
-_MEDIAN_STEPS = 16
-_SETTLED = 0.01
+_QUARTILE_STEPS = 1024
+_NORMAL_QUARTILE_RANGE = 1.349
+# A change of the log-determinant that alters the spread on a few axes by about one per cent.
+_SETTLED = 0.1
+# Keeps a coordinate on which all points agree exactly from being a division by zero.
+_TINY = 1e-9
 
 
-def fit_mcd(
-    points: DataFrame, least_spreads: Sequence[float], support: float = 0.75, max_steps: int = 30
-) -> DataFrame:
-    """Per ``scope`` of the ``point`` arrays: the ``center`` and inverse covariance, ``precision``.
+@dataclass(frozen=True)
+class Mcd:
+    """How to estimate. ``taken_back`` is the share of a normal cloud that the last step takes in.
 
-    ``least_spreads`` holds the standard deviation that is added to each coordinate. The search
-    starts both from the medians and from the plain mean and covariance, runs until no determinant
-    shrinks by 1% or for ``max_steps`` steps, and keeps the estimate with the smaller determinant.
+    Each variance is raised by the share ``ridge``, which bounds the condition number of the
+    correlation matrix (Boudt et al., 2020) and assumes nothing about any coordinate's scale.
     """
-    moments = _Moments(least_spreads)
-    inflation = _consistency_factor(support, len(least_spreads))
-    shell = F.floor(F.log2(1 + squared_distance(len(least_spreads))) * _SHELLS_PER_DOUBLING)
-    trial = ["scope", "start", "log_det"]
-    room = support * F.sum("n").over(Window.partitionBy(*trial)) - F.zeroifnull(
-        F.sum("n").over(rows_before(trial, ["shell"]))
-    )
-    inner_sums = [F.sum(F.col("share") * F.col(name)).alias(name) for name in moments.names]
-    estimate = _estimate(moments.mean(), moments.covariance(inflation))
+
+    support: float = 0.75
+    ridge: float = 0.05
+    max_steps: int = 12
+    taken_back: float | None = 0.975
+
+
+def fit_mcd(points: DataFrame, dimensions: int, mcd: Mcd = Mcd()) -> DataFrame:
+    """Per ``scope`` of the stored ``points``: its ``size``, ``center`` and ``covariance``.
+
+    The search starts both from the medians and quartiles and from the plain mean and covariance.
+    Each goes on until its determinant has settled, and the one with the smaller is kept.
+    """
+    moments, distance = _Moments(dimensions, mcd.ridge), squared_distance(dimensions)
+    shell = F.floor(F.log2(1 + distance) * _SHELLS_PER_DOUBLING).alias("shell")
+    trial = ["scope", "size", "start", "log_det"]
+    nearer = F.zeroifnull(F.sum("n").over(rows_before(trial, ["shell"])))
+    share = F.least((F.ceil(mcd.support * F.col("size")) - nearer) / F.col("n"), F.lit(1.0))
+    inner_sums = [F.expr(f"sum(share * {name}) AS {name}") for name in moments.terms]
+    estimate = F.inline(F.array(inverted(moments.mean(), moments.covariance(mcd.support))))
+    moving = F.abs(F.col("before") - F.col("log_det")) > _SETTLED
 
     models = materialize(_starts(points, moments))
-    for _ in range(max_steps):
-        models = materialize(
-            join_skewed(points, models, ["scope"])
-            .groupBy(*trial, shell.alias("shell"))
+    for _ in range(mcd.max_steps):
+        stepped = (
+            join_skewed(points, models.where(moving).drop("covariance"), ["scope"])
+            .groupBy(*trial, shell)
             .agg(*moments.sums)
-            .withColumn("share", F.least(room / F.col("n"), F.lit(1.0)))
+            .withColumn("share", share)
             .where(F.col("share") > 0)
             .groupBy(*trial)
             .agg(*inner_sums)
-            .select("scope", "start", F.col("log_det").alias("before"), F.inline(F.array(estimate)))
+            .select("scope", "size", "start", F.col("log_det").alias("before"), estimate)
         )
-        if models.where(F.abs(F.col("before") - F.col("log_det")) > _SETTLED).isEmpty():
+        models, seen = tallied(stepped.unionByName(models.where(~moving)), n=F.count_if(moving))
+        if not seen["n"]:
             break
-    best = top_rows(models, ["scope"], [F.round("log_det", 9), "start"], 1)
-    return best.select("scope", "center", "precision")
+    best = top_rows(models, ["scope"], [F.round("log_det", 6), "start"], 1)
+    if mcd.taken_back is None:
+        return best.select("scope", "size", "center", "covariance")
+    return (
+        join_skewed(points, materialize(best.drop("covariance")), ["scope"])
+        .where(distance <= chi_square_quantile(mcd.taken_back, dimensions))
+        .groupBy("scope", "size")
+        .agg(*moments.sums)
+        .select("scope", "size", moments.mean(), moments.covariance(mcd.taken_back))
+    )
+
+
+def shrunk(own: Column, pooled: Column, half_size: float) -> Column:
+    """A blend of two structs of ``size``, ``center`` and ``covariance``.
+
+    The pooled center's share halves with every ``half_size`` own points. A covariance takes more
+    points to measure, so the pooled one's share halves with that many per dimension.
+    """
+
+    def blend(fading: Column) -> Callable[[Column, Column], Column]:
+        return lambda mine, theirs: mine + F.pow(0.5, own["size"] / fading) * (theirs - mine)
+
+    def blend_rows(mine: Column, theirs: Column) -> Column:
+        return F.zip_with(mine, theirs, blend(half_size * F.size(own.center)))
+
+    center = F.zip_with(own.center, pooled.center, blend(F.lit(half_size)))
+    covariance = F.zip_with(own.covariance, pooled.covariance, blend_rows)
+    return own.withField("center", center).withField("covariance", covariance)
+
+
+def inverted(center: Column, covariance: Column) -> Column:
+    """A struct of both with ``precision`` and ``log_det``, by Gauss-Jordan elimination."""
+
+    def eliminate(state: Column, k: Column) -> Column:
+        pivot_row = state.precision[k]
+        pivot = pivot_row[k]
+
+        def new_row(row: Column, i: Column) -> Column:
+            return F.transform(
+                row,
+                lambda cell, j: F.when((i == k) & (j == k), 1 / pivot)
+                .when(i == k, cell / pivot)
+                .when(j == k, -cell / pivot)
+                .otherwise(cell - row[k] * pivot_row[j] / pivot),
+            )
+
+        eliminated = state.withField("precision", F.transform(state.precision, new_row))
+        return eliminated.withField("log_det", state.log_det + F.log(pivot))
+
+    def invert(matrix: Column) -> Column:
+        parts = {"center": center, "covariance": matrix, "precision": matrix, "log_det": F.lit(0.0)}
+        start = F.struct(*(value.alias(name) for name, value in parts.items()))
+        return F.aggregate(F.sequence(F.lit(0), F.size(matrix) - 1), start, eliminate)
+
+    return bind(covariance, invert)
 
 
 def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of ``point`` under ``center`` and ``precision``."""
-    offsets = [F.col("point")[i] - F.col("center")[i] for i in range(dimensions)]
-    return sum(
-        (1 if i == j else 2) * offsets[i] * offsets[j] * F.col("precision")[i][j]
+    """The squared Mahalanobis distance of a weighted ``point`` by ``center`` and ``precision``."""
+    terms = (
+        f"{1 + (i < j)} * (point[{i}] - center[{i}]) * (point[{j}] - center[{j}])"
+        f" * `precision`[{i}][{j}]"
         for i, j in combinations_with_replacement(range(dimensions), 2)
     )
+    return F.expr(f"weight * abs({' + '.join(terms)})")
 
 
 def chi_square_quantile(probability: float, dimensions: int) -> float:
@@ -91,73 +164,64 @@ def _chi_square_cdf(value: float, dimensions: int) -> float:
     return sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in powers)
 
 
-def _consistency_factor(support: float, dimensions: int) -> float:
-    """By how much the covariance of a normal cloud exceeds that of its inner ``support`` share."""
-    return support / _chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
+def _consistency_factor(inner: float, dimensions: int) -> float:
+    """By how much the covariance of a normal cloud exceeds that of its ``inner`` share."""
+    if inner == 1:
+        return 1.0
+    return inner / _chi_square_cdf(chi_square_quantile(inner, dimensions), dimensions + 2)
 
 
 class _Moments:
-    """Additive sums over ``point``, and the mean and regularised covariance that they give."""
+    """Additive sums over weighted points, and the mean and covariance that they give."""
 
-    def __init__(self, least_spreads: Sequence[float]) -> None:
-        self.spreads = least_spreads
-        self.axes = range(len(least_spreads))
-        values = [F.col("point")[i] for i in self.axes]
-        terms = {"n": F.lit(1.0), **{f"sum_{i}": values[i] for i in self.axes}}
+    def __init__(self, dimensions: int, ridge: float) -> None:
+        self.axes, self._ridge = range(dimensions), ridge
+        self.terms = {"n": "1D", "weights": "weight"}
+        for i in self.axes:
+            self.terms |= {f"sum_{i}": f"weight * point[{i}]", f"noise_{i}": f"noise[{i}]"}
         for i, j in combinations_with_replacement(self.axes, 2):
-            terms[f"sum_{i}_{j}"] = values[i] * values[j]
-        self.names = list(terms)
-        self.sums = [F.sum(term).alias(name) for name, term in terms.items()]
-        self._means = {name: F.col(name) / F.col("n") for name in terms}
+            self.terms[f"sum_{i}_{j}"] = f"weight * point[{i}] * point[{j}]"
+        self.sums = [F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()]
 
     def mean(self) -> Column:
-        return F.array(*(self._means[f"sum_{i}"] for i in self.axes))
+        return F.array(*(F.expr(f"sum_{i} / weights") for i in self.axes)).alias("center")
 
-    def covariance(self, inflation: float) -> Column:
-        cells, means = {}, self._means
-        for i, j in combinations_with_replacement(self.axes, 2):
-            measured = means[f"sum_{i}_{j}"] - means[f"sum_{i}"] * means[f"sum_{j}"]
-            cells[i, j] = cells[j, i] = inflation * measured + (i == j) * self.spreads[i] ** 2
-        return F.array(*(F.array(*(cells[i, j] for j in self.axes)) for i in self.axes))
+    def covariance(self, inner: float) -> Column:
+        """That of the whole cloud, if the sums are over its ``inner`` share."""
+        factor = _consistency_factor(inner, len(self.axes))
+        return self.matrix(
+            lambda i, j: f"{factor}D * (sum_{i}_{j} - sum_{i} * sum_{j} / weights) / n"
+        )
+
+    def matrix(self, measured: Callable[[int, int], str]) -> Column:
+        """The covariance with these cells, in SQL, once noise and ridge are added."""
+
+        def cell(i: int, j: int) -> str:
+            if i != j:
+                return measured(min(i, j), max(i, j))
+            return f"abs({measured(i, i)}) * {1 + self._ridge}D + noise_{i} / n + {_TINY}D"
+
+        rows = (", ".join(cell(i, j) for j in self.axes) for i in self.axes)
+        return F.array(*(F.expr(f"array({row})") for row in rows)).alias("covariance")
 
 
 def _starts(points: DataFrame, moments: _Moments) -> DataFrame:
-    # On a grid, an exact median needs one counter per grid step rather than one per point.
-    grid = [spread / _MEDIAN_STEPS for spread in moments.spreads]
-    medians = [F.median(F.rint(F.col("point")[i] / step)) * step for i, step in enumerate(grid)]
+    # On a grid, exact quartiles need one counter per grid step rather than one per point.
+    on_grid = (F.rint(F.col("point")[i] * _QUARTILE_STEPS) / _QUARTILE_STEPS for i in moments.axes)
+    quartiles = F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in on_grid))
+
+    def from_quartiles(i: int, j: int) -> str:
+        spread = f"(quartiles[{i}][2] - quartiles[{i}][0]) / {_NORMAL_QUARTILE_RANGE}D"
+        return f"pow({spread}, 2) * weights / n" if i == j else "0D"
+
+    medians = F.transform("quartiles", lambda three: three[1])
     starts = F.array(
-        _estimate(F.col("medians"), moments.covariance(0.0)),
-        _estimate(moments.mean(), moments.covariance(1.0)),
+        inverted(medians, moments.matrix(from_quartiles)),
+        inverted(moments.mean(), moments.covariance(1)),
     )
     return (
         points.groupBy("scope")
-        .agg(F.array(*medians).alias("medians"), *moments.sums)
-        .select("scope", F.posexplode(starts).alias("start", "model"))
-        .select("scope", "start", "model.*")
+        .agg(quartiles.alias("quartiles"), *moments.sums)
+        .select("scope", F.col("n").alias("size"), F.posexplode(starts).alias("start", "model"))
+        .select("scope", "size", "start", F.lit(math.inf).alias("before"), "model.*")
     )
-
-
-def _estimate(center: Column, covariance: Column) -> Column:
-    """A struct of ``center``, ``precision`` and ``log_det``, by Gauss-Jordan elimination."""
-
-    def model(center: Column, matrix: Column, log_det: Column) -> Column:
-        return F.struct(center.alias("center"), matrix.alias("precision"), log_det.alias("log_det"))
-
-    def eliminate(state: Column, k: Column) -> Column:
-        pivot_row = state.precision[k]
-        pivot = pivot_row[k]
-
-        def new_row(row: Column, i: Column) -> Column:
-            return F.transform(
-                row,
-                lambda cell, j: F.when((i == k) & (j == k), 1 / pivot)
-                .when(i == k, cell / pivot)
-                .when(j == k, -cell / pivot)
-                .otherwise(cell - row[k] * pivot_row[j] / pivot),
-            )
-
-        matrix = F.transform(state.precision, new_row)
-        return model(state.center, matrix, state.log_det + F.log(pivot))
-
-    pivots = F.sequence(F.lit(0), F.size(center) - 1)
-    return F.aggregate(pivots, model(center, covariance, F.lit(0.0)), eliminate)

@@ -1,10 +1,13 @@
+from itertools import combinations
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from priceloom.llm.quality_rules import drop_low_quality, judge_documents, text_statistics
-from priceloom.llm.robust import chi_square_quantile, fit_mcd
-from tests.llm.support import documents, prose
+from priceloom.llm.robust import Mcd, chi_square_quantile, fit_mcd
+from tests.llm.support import documents, prose, random_words
 from tests.support import values
 
 
@@ -13,15 +16,29 @@ def listing(seed):
     return prose(seed).replace(" ", " | ")
 
 
+def punctuated(seed, capitals, stops):
+    """Made-up text of 200 words, so many of which are capitalised and end a sentence."""
+    words = random_words(seed, 200)
+    words[:capitals] = map(str.capitalize, words[:capitals])
+    return " ".join(word + "." * (place < stops) for place, word in enumerate(words))
+
+
+def plain_points(spark, rows):
+    points = spark.createDataFrame(rows, "scope STRING, point ARRAY<DOUBLE>")
+    return points.withColumns({"weight": F.lit(1.0), "noise": F.lit([0.0, 0.0])}).cache()
+
+
 def test_statistics_of_worked_examples(spark):
+    far_apart = " ".join(["a b c", *(f"w{n:03d}" for n in range(48)), "a b c"])
     cases = {
-        None: (0, 0, 0, 0, 0, 0, 0),
-        " \n\n \n": (0, 0, 0, 0, 0, 0, 0),
-        "É🙂 <a\xa0b>": (2, 7, 2, 0, 0, 1, 4),
-        "a b c x a b\nc": (7, 7, 0, 0, 6, 0, 0),
-        "a a a": (3, 3, 0, 0, 0, 0, 0),
-        "a\na\na \na": (4, 4, 0, 2, 4, 0, 0),
-        "ab c d a bc d": (6, 8, 0, 0, 0, 0, 0),
+        None: (0, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        " \n\n \n": (0, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        "É🙂 <a\xa0b>": (2, 7, 2, 0, 0, 0, 1, 1, 2, 1),
+        "a b c x a b\nc": (7, 7, 0, 0, 6, 1, 7, 0, 0, 0),
+        "a a a": (3, 3, 0, 0, 0, 0, 3, 0, 0, 0),
+        "a\na\na \na": (4, 4, 0, 2, 4, 1, 4, 0, 0, 0),
+        "ab c d a bc d": (6, 8, 0, 0, 0, 0, 6, 0, 0, 0),
+        far_apart: (54, 198, 0, 0, 6, 0, 6, 0, 48, 0),
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text STRING")
     assert dict(texts.select("text", text_statistics(F.col("text"))).collect()) == cases
@@ -37,14 +54,28 @@ def test_the_estimate_ignores_a_fifth_of_outliers_in_each_group(spark):
         for cloud in (dice.multivariate_normal([0, 0], covariance, 4000), outliers)
         for point in cloud
     ]
-    points = spark.createDataFrame(rows, "scope STRING, point ARRAY<DOUBLE>")
-    models = fit_mcd(points, [0.01, 0.01]).collect()
+    models = fit_mcd(plain_points(spark, rows), 2).collect()
     assert len(models) == 2
-    for scope, center, precision in models:
-        found = np.linalg.inv(precision)
+    for scope, _, center, found in models:
         assert center == pytest.approx(centers[scope], abs=0.08)
-        assert found / found[0, 0] == pytest.approx(covariance, abs=0.08)
-        assert 1 < found[0, 0] < 1.7
+        assert np.array(found) / found[0][0] == pytest.approx(covariance, abs=0.08)
+        assert 1 < found[0][0] < 1.3
+
+
+def test_small_groups_get_the_subset_that_an_exhaustive_search_finds(spark):
+    dice = np.random.default_rng(2)
+    clouds = {str(n): dice.normal(size=(12, 2)) @ dice.normal(size=(2, 2)) for n in range(30)}
+    for cloud in clouds.values():
+        cloud[:2] += dice.normal(scale=30, size=(2, 2))
+    rows = [(scope, point.tolist()) for scope, cloud in clouds.items() for point in cloud]
+    excesses = []
+    for model in fit_mcd(plain_points(spark, rows), 2, Mcd(ridge=0, taken_back=None)).collect():
+        subsets = np.array(list(combinations(clouds[model.scope], 9)))
+        volumes = np.array([np.linalg.det(np.cov(subset.T)) for subset in subsets])
+        gaps = np.linalg.norm(subsets.mean(axis=1) - model.center, axis=1)
+        excesses.append(volumes[gaps.argmin()] / volumes.min())
+    # Concentration steps can end in a local minimum, but never in one that holds an outlier.
+    assert excesses.count(1) >= 18 and max(excesses) < 3
 
 
 def test_chi_square_quantiles():
@@ -69,6 +100,23 @@ def test_documents_are_judged_against_their_own_language_and_source(spark):
     assert [verdict[1:] for verdict in verdicts] == expected and not tie[1]
 
 
+def test_correlations_decide_and_a_small_source_has_its_own_norm(spark):
+    dice = Random(5)
+    sentences = [round(dice.gauss(30, 6)) for _ in range(400)]
+    rows = [(n, punctuated(n, k, k + dice.randint(0, 2))) for n, k in enumerate(sentences)]
+    rows += [(1000 + n, prose(n, 170 + n).upper(), "en", "telegrams") for n in range(60)]
+    odd = [(-3, punctuated(0, 39, 40)), (-2, punctuated(0, 21, 22)), (-1, punctuated(0, 39, 22))]
+    judged = judge_documents(documents(spark, rows + odd))
+
+    many, few, mismatched, *others = values(judged, "doc_id", "kept", "distance")
+    assert [many[1], few[1], mismatched[1]] == [True, True, False]
+    assert all(kept for _, kept, _ in others)
+    # These texts vary in two ways: by their words' length, and by their number of sentences.
+    median = np.median([distance for _, _, distance in others[:400]])
+    assert median == pytest.approx(chi_square_quantile(0.5, 2) ** 0.5, rel=0.15)
+    assert judged.columns[6:8] == ["base_failed", "kept"]
+
+
 def test_rejected_rows_go_and_the_others_stay_as_they_are(spark):
     kept = [(1, prose(1)), (1, prose(1)), (None, prose(2), None, None)]
     docs = documents(spark, [*kept, (1, "too short"), (None, None)])
