@@ -80,6 +80,7 @@ def format_conversations(
     A conversation is the texts of its parts, joined in order. A loss span is the ``start``, from 0,
     and the ``length`` in code points of what a role in ``loss_roles`` said, without any marker.
     Odd events are treated as in ``final_messages``; a conversation with no turn left has no row.
+    An empty log gives no rows.
     """
     role = template.escape(F.col("role"))
     head = F.concat(F.lit(template.opening), role, F.lit(template.separator))

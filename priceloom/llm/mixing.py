@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import quotient
-from priceloom.llm.corpus import keyed_rows
+from priceloom.llm.corpus import document_key, keyed_rows
 from priceloom.operators.joins import join_skewed
 from priceloom.workspace import materialize
 
@@ -80,36 +80,59 @@ def replicate(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Returns the input's columns packed in ``row``, the ``copy`` number from 0, the document's
     ``n_copies``, its source's ``rate``, and the ``shuffle_key`` by which the rows are sorted.
     A null source is a source like any other. A null or empty text has size 0 and is drawn at its
-    source's rate. Rows equal in id and text draw the same number, and no rows give no rows.
+    source's rate. Rows equal in id and text draw the same number and tie on ``shuffle_key``, so
+    their copies come out side by side. Texts are never cut, and no rows give no rows.
     """
     rates = repetition_rates(docs, mixture)
     totals = rates.agg(F.max("rate"), F.sum(F.col("rate") * F.col("n_chars"))).fillna(0)
     highest_rate, expected_chars = totals.first()
-    configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(configured, math.ceil(expected_chars / _CHARS_PER_PARTITION))
-
     rows = keyed_rows(docs).withColumn("origin", F.struct("row.source"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "key"), 11) / float(2**53)
     passed = F.size(F.filter("cumulative", lambda probability: probability <= F.col("draw")))
-    last = F.col("n_copies") - 1
-    blocks = (
+    drawn = (
         join_skewed(rows.withColumn("draw", draw), materialize(_poisson_tables(rates)), ["origin"])
-        .select("key", "row", "rate", (F.col("fewest") + passed).alias("n_copies"))
+        .select("key", "row", (F.col("fewest") + passed).alias("n_copies"), "rate")
         .where(F.col("n_copies") > 0)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
     )
-    if highest_rate > _COPIES_AT_ONCE:
-        # A tiny source with a large weight would otherwise be multiplied out in a few tasks.
-        blocks = blocks.repartition(partitions, "key", "first")
-    copies = F.sequence("first", F.least(F.col("first") + (_COPIES_AT_ONCE - 1), last))
-    shuffle_key = F.xxhash64(F.lit(mixture.seed), "key", "copy").alias("shuffle_key")
-    copied = blocks.withColumn("copy", F.explode(copies))
-    return _shuffled(copied.select("row", "copy", "n_copies", "rate", shuffle_key), partitions)
+    copies = _shuffled_copies(drawn, mixture.seed, highest_rate, expected_chars)
+    return copies.select("row", "copy", "n_copies", "rate", "shuffle_key")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The rows of ``replicate``, in its order, with just the columns of ``docs``."""
-    return replicate(docs, mixture).select("row.*")
+    # Unlike ``row.*``, this keeps Spark from pruning fields through the explodes, where it fails.
+    return replicate(docs, mixture).select(F.inline(F.array("row")))
+
+
+def in_mixed_order(mixed: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """``doc_id`` and ``text`` of a stored result of ``mix_sources``, in the order that it had.
+
+    Spark reads files in no fixed order. But copies are interchangeable, so numbering each
+    document's again gives back their shuffle keys. Only rows that had tied are now apart.
+    """
+    lengths = mixed.groupBy(document_key()).agg(F.count("*"), F.sum(F.length("text")))
+    totals = lengths.toDF("key", "copies", "chars").agg(F.max("copies"), F.sum("chars"))
+    counted = mixed.groupBy(document_key()).agg(
+        F.first("text").alias("text"), F.count("*").alias("n_copies")
+    )
+    copies = _shuffled_copies(counted, mixture.seed, *totals.fillna(0).first())
+    return copies.select("key.doc_id", "text")
+
+
+def _shuffled_copies(counted: DataFrame, seed: int, most_copies: float, chars: float) -> DataFrame:
+    """Each row ``n_copies`` times, sorted by a hash of its ``key`` and its ``copy`` number."""
+    configured = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, math.ceil(chars / _CHARS_PER_PARTITION))
+    last = F.col("n_copies") - 1
+    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))
+    blocks = counted.withColumn("first", F.explode(firsts))
+    if most_copies > _COPIES_AT_ONCE:
+        # A tiny source with a large weight would otherwise be multiplied out in a few tasks.
+        blocks = blocks.repartition(partitions, "key", "first")
+    copies = F.sequence("first", F.least(F.col("first") + (_COPIES_AT_ONCE - 1), last))
+    copied = blocks.withColumn("copy", F.explode(copies)).drop("first")
+    keyed = copied.withColumn("shuffle_key", F.xxhash64(F.lit(seed), "key", "copy"))
+    return _shuffled(keyed, partitions)
 
 
 def _shuffled(rows: DataFrame, partitions: int) -> DataFrame:

@@ -43,7 +43,7 @@ def remove_repeated_passages(
     Returns per row: ``doc_id``, the ``text`` that is left with its own spacing, ``n_words``,
     ``n_removed``, and the ``removed`` ranges of words, counted from 0 with the end excluded. A null
     text is empty. Every row is a document whatever its id, so repeated rows repeat each other.
-    Other columns are ignored, and no rows give no rows.
+    Texts of any length are searched whole, other columns are ignored, and no rows give no rows.
     """
     texts = keyed_texts(docs)
     with stored_steps(docs.sparkSession) as steps:

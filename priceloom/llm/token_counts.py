@@ -37,6 +37,7 @@ def count_tokens(docs: DataFrame, encoders: Sequence[Encoder]) -> DataFrame:
 
     A null or empty text counts 0. Repeated rows are counted as often as they come, nulls in the
     other columns are passed through, further columns are ignored, and no rows give no rows.
+    A text of any length is counted whole.
     """
     shared = [encoder.broadcast(docs.sparkSession) for encoder in encoders]
 

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from priceloom.llm.mixing import Mixture, mix_sources, repetition_rates, replicate
+from priceloom.llm.corpus import document_key
+from priceloom.llm.mixing import Mixture, in_mixed_order, mix_sources, repetition_rates, replicate
 from tests.llm.support import documents
 from tests.support import values
 
@@ -37,6 +38,23 @@ def test_repetitions_follow_the_poisson_distribution(mixed):
         assert abs(found[count] - expected) < 4 * math.sqrt(expected)
 
 
+def test_each_count_is_the_inverse_of_the_distribution_at_the_documents_hash(docs, mixed):
+    rates, expected = {"web": 0.5, "books": 4, None: 4, "spam": 0}, Counter()
+    hashes = docs.select("doc_id", "source", F.xxhash64(F.lit(0), document_key()))
+    for doc_id, source, hashed in hashes.collect():
+        left, mass = hashed % 2**64 / 2**64, math.exp(-rates[source])
+        while left >= mass:
+            expected[doc_id] += 1
+            left, mass = left - mass, mass * rates[source] / expected[doc_id]
+    assert Counter(row.doc_id for row in mixed) == expected
+
+
+def test_the_order_can_be_restored_from_the_rows_alone(docs, mixed):
+    scrambled = mix_sources(docs, MIXTURE).repartition(5, "doc_id")
+    restored = in_mixed_order(scrambled, MIXTURE).collect()
+    assert restored == [(row.doc_id, row.text) for row in mixed]
+
+
 def test_the_order_is_random_and_depends_only_on_the_seed(docs, mixed):
     assert abs(np.corrcoef([row.doc_id for row in mixed], range(len(mixed)))[0, 1]) < 0.05
     assert mix_sources(docs.repartition(7), MIXTURE).collect() == mixed

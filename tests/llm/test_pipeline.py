@@ -1,4 +1,5 @@
 import zlib
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -6,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from priceloom.llm.mixing import Mixture
+from priceloom.llm.mixing import Mixture, mix_sources
 from priceloom.llm.token_shards import read_token_shards
 from tests.llm.support import document_table, documents, prose
-from tests.support import values
+from tests.support import settings, values
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
@@ -64,6 +65,24 @@ def test_a_run_gives_what_the_stages_give(spark, stages, tmp_path):
     assert values(result.drop("file")) == values(stages["token_output"].drop("file"))
 
 
+def test_tokens_keep_the_mixed_order_at_any_number_of_partitions(
+    spark, tmp_path, output_dir, monkeypatch, capsys
+):
+    def order(tokens):
+        return [doc_id for _, doc_id in values(tokens, "start", "doc_id")]
+
+    inputs = write_inputs(tmp_path, CLEAN[:60])
+    expected = [row.doc_id for row in mix_sources(documents(spark, CLEAN[:60])).collect()]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: nullcontext(spark))
+    monkeypatch.setattr("sys.argv", ["", "--input", inputs, "--output", output_dir, "--end-id=2"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        assert order(corpus_pipeline.run(spark, inputs)) == expected
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        corpus_pipeline.main()
+    assert order(read_token_shards(spark, capsys.readouterr().out.strip())) == expected
+
+
 def test_a_run_without_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [])).isEmpty()
 
