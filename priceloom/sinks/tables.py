@@ -1,16 +1,17 @@
 """Parquet tables that jobs write whole, append to, or update a few partitions at a time."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.functions.numbers import hash_bucket
 from priceloom.operators.joins import join_skewed
-from priceloom.workspace import Files, ScratchScope, materialize
+from priceloom.workspace import Files, ScratchScope, materialize, tallied
 
 BUCKETS_SETTING = "spark.priceloom.buckets"
 _SHUFFLE_PARTITIONS_PER_BUCKET = 64
@@ -34,8 +35,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table with the given columns."""
-    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = spark.range(1).selectExpr(f"CAST(NULL AS STRUCT<{schema}>) AS nulls")
+    return nulls.select("nulls.*").limit(0)
 
 
 def _without_keys_of(other: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,8 +86,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading any. A repeated append repeats them."""
-        self._finish_swap()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._append_arranged(self._arranged(rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows of each key that ``rows`` holds."""
@@ -196,18 +196,21 @@ class PartitionedTable:
         bucketed = rows.withColumn("bucket", self._bucket())
         return bucketed.select(*(c for c in self._partition_by if c in bucketed.columns)).distinct()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file, and a hot one as many as it needs."""
         return (
             rows.select(*self.columns, self._bucket())
             .hint("rebalance", *self._partition_by)
             .sortWithinPartitions(*self._partition_by, *self._bucket_by)
-            .write.partitionBy(*self._partition_by)
         )
 
+    def _append_arranged(self, rows: DataFrame) -> None:
+        self._finish_swap()
+        rows.write.partitionBy(*self._partition_by).mode("append").parquet(self.path)
+
     def _swap_in(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        writer = self._arranged(rows).write.partitionBy(*self._partition_by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _finish_swap(self) -> None:
         if (staged := self._staged()) is not None:
@@ -219,8 +222,8 @@ class FoldedLog(PartitionedTable):
     """A table whose updates are appended, and reduced to the current rows by ``fold`` on reading.
 
     ``fold`` must not mind repeated rows or rows that it made itself. An update then costs only its
-    own rows and may be repeated. Every so many appends the folded rows replace the log, which keeps
-    reading cheap.
+    own rows and may be repeated. Every so many appends, the partitions that they touched are
+    replaced by their folded rows, which keeps reading cheap.
     """
 
     def __init__(
@@ -233,14 +236,17 @@ class FoldedLog(PartitionedTable):
     ) -> None:
         super().__init__(spark, path, schema, **layout)
         self._fold = fold
-        self._appends_file = f"{path}/_appends"
+        self._appends_file = f"{path}/_unfolded"
 
     def read(self) -> DataFrame:
         return self._fold(super().read())
 
     def append(self, rows: DataFrame) -> None:
-        super().append(rows)
-        appends = int(self._files.read_text(self._appends_file) or 0) + 1
-        if appends % APPENDS_PER_COMPACTION == 0:
-            self.rewrite(self.read())
-        self._files.write_text(self._appends_file, str(appends))
+        partition = F.concat_ws("/", *self._partition_by[:-1])
+        _, seen = tallied(self._arranged(rows), self._append_arranged, at=F.collect_set(partition))
+        appends = [*json.loads(self._files.read_text(self._appends_file) or "[]"), seen["at"]]
+        if len(appends) >= APPENDS_PER_COMPACTION:
+            touched = sorted(set().union(*appends))
+            self.rewrite(self._fold(super().read().where(partition.isin(touched))))
+            appends = []
+        self._files.write_text(self._appends_file, json.dumps(appends))

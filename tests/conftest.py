@@ -8,7 +8,7 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """Tasks get a second attempt, tables two buckets, and the zone is neither UTC nor Moscow's."""
     session = (
         SparkSession.builder.master("local[*,2]")
@@ -16,6 +16,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.priceloom.buckets", "2")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")

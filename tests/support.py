@@ -3,6 +3,7 @@
 import json
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -11,10 +12,13 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from priceloom.functions.dates import instant
 from priceloom.marketplace import FEED_BY_NAME
 from priceloom.schemas import TABLES
 
@@ -137,6 +141,13 @@ def shuffle_sizes(spark):
         sizes.extend(stages.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
 
 
+def run_together(spark, **scenarios):
+    """Run long scenarios side by side, as small inputs leave most cores idle; a future for each."""
+    with ThreadPoolExecutor(len(scenarios)) as pool:
+        start = inheritable_thread_target(spark)
+        return {name: pool.submit(start(scenario)) for name, scenario in scenarios.items()}
+
+
 def data_files(folder):
     return set(Path(folder).rglob("part-*.parquet"))
 
@@ -201,3 +212,14 @@ def stored_rows(rows):
         }
         for row_id, (api_id, product_id, day, price) in enumerate(rows)
     ]
+
+
+def run_rows(spark, run_id, hour, rows, account_id=1):
+    """Snapshot rows of one run and account, from tuples as for ``stored_rows``."""
+    origin = {
+        "run_id": F.lit(run_id),
+        "run_ts": instant(NOON + timedelta(hours=hour)),
+        "request_id": F.lit(None).cast("bigint"),
+        "account_id": F.lit(account_id).cast("bigint"),
+    }
+    return frame(spark, "price_history", stored_rows(rows)).withColumns(origin)

@@ -1,8 +1,11 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from priceloom.workspace import Files, ScratchScope, materialize, shared_folder
+from priceloom.sinks.commits import Commit, CommitLog
+from priceloom.workspace import Files, ScratchScope, materialize, shared_folder, tallied
+from tests.support import run_together, shuffle_sizes
 
 
 def session(master, folder):
@@ -42,3 +45,27 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.publish_text(path, "second")
     assert (files.read_text(path), files.names(str(tmp_path))) == ("first", ["commit"])
+
+
+def test_figures_are_taken_in_the_one_stage_that_writes(spark):
+    with shuffle_sizes(spark) as stages:
+        stored, figures = tallied(spark.range(100), rows=F.count("*"), last=F.max("id"))
+    assert (figures, stages, stored.count()) == ({"rows": 100, "last": 99}, [0], 100)
+    assert tallied(stored.where("id < 0").distinct(), last=F.max("id"))[1] == {"last": None}
+
+
+def test_writers_that_race_for_commits_each_build_on_the_one_before(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+
+    def count_to_ten():
+        for _ in range(10):
+            with log.draft() as draft:
+                for base in iter(log.latest, None):
+                    counted = {"count": base.note.get("count", 0) + 1}
+                    if log.publish(draft, Commit(base.number + 1, counted)):
+                        break
+
+    for writer in run_together(spark, **dict.fromkeys("abcdef", count_to_ten)).values():
+        writer.result()
+    assert log.latest() == (60, {"count": 60}) and log.read(7).note == {"count": 7}
+    assert not list(tmp_path.rglob(".draft*"))
