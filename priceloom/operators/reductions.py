@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions import records as record
-from priceloom.marketplace import DEFAULT_RULES, Rules
+from priceloom.marketplace import CATALOG, DEFAULT_RULES, PRICES, SUGGESTIONS, Feed, Rules
 from priceloom.schemas import KEY_NAMES, OFFER, PRODUCT, RECORD
 
 
@@ -105,20 +105,29 @@ def pivot_tariffs(tariffs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def reduce_feed(feed: Feed, records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What one feed gives to the snapshots: a row per product, or for tariffs per offer."""
+    if feed == CATALOG:
+        return catalog_products(records)
+    if feed == PRICES:
+        return _last_price_values(_price_values(records, rules)).drop("records")
+    if feed == SUGGESTIONS:
+        return _last_quotes(_quotes(records, rules)).drop("candidates")
+    return pivot_tariffs(records, rules)
+
+
 def enrich_prices(
     products: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add price, old price and VAT to ``products``, null where the feed has none."""
-    latest = _last_price_values(_price_values(prices, rules))
-    return products.join(latest.drop("records"), list(PRODUCT), "left")
+    return products.join(reduce_feed(PRICES, prices, rules), list(PRODUCT), "left")
 
 
 def enrich_suggestions(
     products: DataFrame, suggestions: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add the recommended price to ``products``, null where the feed has none."""
-    latest = _last_quotes(_quotes(suggestions, rules))
-    return products.join(latest.drop("candidates"), list(PRODUCT), "left")
+    return products.join(reduce_feed(SUGGESTIONS, suggestions, rules), list(PRODUCT), "left")
 
 
 def enrich_tariffs(

@@ -53,6 +53,12 @@ def fold_products(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def dated_runs(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each run with the ``date`` of its snapshots."""
+    date = local_date("run_ts", rules.time_zone).alias("date")
+    return runs.select("run_id", "run_ts", "request_id", date)
+
+
 def stamp(
     products: DataFrame, runs: DataFrame, campaigns: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -61,12 +67,9 @@ def stamp(
     The date is that of the run's start, so a run that passes midnight stays on one date. If
     ``campaigns`` has a ``run_id``, an account counts only in the runs that it is listed for.
     """
-    dated_runs = runs.select(
-        "run_id", "run_ts", "request_id", local_date("run_ts", rules.time_zone).alias("date")
-    )
     owner = [name for name in FETCH if name in campaigns.columns]
     api_ids = campaigns.select(*owner, F.col("campaign_id").alias("api_id"))
-    dated = join_skewed(products, dated_runs, ["run_id"])
+    dated = join_skewed(products, dated_runs(runs, rules), ["run_id"])
     return join_skewed(dated, api_ids, owner).withColumn("shop_id", F.lit(rules.shop_id))
 
 
