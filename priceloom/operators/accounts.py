@@ -67,6 +67,12 @@ def account_campaigns(attributes: DataFrame) -> DataFrame:
     return campaigns.where("complete").drop("complete")
 
 
+def active_campaigns(accounts: DataFrame, attributes: DataFrame) -> DataFrame:
+    """``account_campaigns`` of the accounts that are active."""
+    active = accounts.where(F.col("status_1") == ACTIVE).select(F.col("id").alias("account_id"))
+    return account_campaigns(attributes).join(active, "account_id", "left_semi")
+
+
 def oauth_claims(accounts: DataFrame, attributes: DataFrame, selector: Selector = ALL) -> DataFrame:
     """One row per active account of the selected tenants and OAuth client id that it holds."""
     active = accounts.where((F.col("status_1") == ACTIVE) & tenant_filter(selector))

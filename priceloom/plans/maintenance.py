@@ -8,7 +8,7 @@ from priceloom.operators.accounts import account_campaigns
 from priceloom.operators.history import current_rows
 from priceloom.operators.joins import join_skewed
 from priceloom.operators.pages import decode_pages, is_failure, of_runs, page_records
-from priceloom.operators.snapshot import snapshot_from_records
+from priceloom.operators.snapshot import dated_runs, snapshot_from_records
 from priceloom.schemas import FETCH, LISTING, LISTING_DAY, SNAPSHOT, VALUE_COLUMNS
 from priceloom.sinks.landing import Landing
 from priceloom.sinks.price_table import PriceTable
@@ -27,8 +27,8 @@ def replace_with_clean_runs(tables: Tables, prices: PriceTable) -> None:
     campaigns = account_campaigns(tables.attributes)
     snapshot = snapshot_from_records(page_records(decoded), tables.runs, campaigns)
     failures = decoded.where(is_failure()).select(*FETCH, F.lit(True).alias("failed")).distinct()
-    marked = join_skewed(snapshot, failures, FETCH, "left")
-    prices.replace_days(materialize(marked), clean=F.col("failed").isNull())
+    marked = materialize(join_skewed(snapshot, failures, FETCH, "left"))
+    prices.replace_days(marked, clean=F.col("failed").isNull(), covered=dated_runs(tables.runs))
 
 
 class MergedHistory(PartitionedTable):

@@ -3,6 +3,7 @@
 FETCH = ("run_id", "account_id")
 SCAN = (*FETCH, "feed")
 PAGE = (*SCAN, "page_no")
+BATCH = (*FETCH, "batch_no")
 RECORD = (*FETCH, "seq")
 PRODUCT = (*FETCH, "product_id")
 OFFER = (*PRODUCT, "offer_id")
@@ -58,3 +59,6 @@ TABLES = {
     "tariff_records": _record_table("shop_sku", "market_sku", "tariffs"),
     "price_history": f"row_id BIGINT, {SNAPSHOT}",
 }
+
+# A response as the fetchers land it. ``next_cursor`` is null unless its scan goes on from there.
+ANSWERS = f"{TABLES['api_pages']}, next_cursor STRING"

@@ -1,16 +1,37 @@
-"""A table for the outcomes of calls, which must be kept once made and never be made twice."""
+"""Tables for the outcomes of calls, which must be kept once made and never be made twice.
 
+They only grow, by loads that are written aside and then renamed into place. So any number of jobs
+may add to one at the same time.
+"""
+
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_skewed
-from priceloom.schemas import TABLES
+from priceloom.schemas import ANSWERS
 from priceloom.sinks.tables import no_rows
 from priceloom.workspace import Files
 
+_FEW_LOADS = 16
+
+
+def new_load() -> str:
+    """A name that no other load has, and that sorts after those of earlier loads."""
+    return f"n{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def read_partitions(spark: SparkSession, base: str, folders: list[str], schema: str) -> DataFrame:
+    """Some partition ``folders`` of the table under ``base``. No others are even listed."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -18,25 +39,68 @@ class Landing:
 
     spark: SparkSession
     folder: str
-    schema: str = TABLES["api_pages"]
+    schema: str = ANSWERS
 
     def read(self) -> DataFrame:
         """All rows landed so far."""
-        if not Files(self.spark).names(self.folder):
-            return no_rows(self.spark, self.schema)
-        return self._load(self.folder)
+        return self._load(Files(self.spark).names(self.folder))
+
+    def read_around(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows with the ``keys`` of ``wanted``.
+
+        Among many loads the keys are searched first, and the loads without any are left out.
+        """
+        loads = Files(self.spark).names(self.folder)
+        if len(loads) > _FEW_LOADS:
+            load = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("load")
+            placed = self._load(loads).select(*keys, load)
+            found = join_skewed(placed, wanted.select(*keys), keys, "left_semi")
+            loads = [row.load for row in found.select("load").distinct().collect()]
+        return self._load(loads)
 
     def missing(self, calls: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The calls for whose ``keys`` nothing has landed."""
+        if not Files(self.spark).exists(self.folder):
+            return calls
         return join_skewed(calls, self.read().select(*keys).distinct(), keys, "left_anti")
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Compute and land ``rows``, and return them as stored."""
-        load = f"load=n{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/.{load}")
-        Files(self.spark).rename(f"{self.folder}/.{load}", f"{self.folder}/{load}")
-        return self._load(f"{self.folder}/{load}")
+        files, load = Files(self.spark), f"load={new_load()}"
+        with files.draft_folder(self.folder) as draft:
+            rows.write.parquet(draft)
+            files.rename(draft, f"{self.folder}/{load}")
+        return self._load([load])
 
-    def _load(self, path: str) -> DataFrame:
+    def _load(self, loads: Sequence[str]) -> DataFrame:
+        if not loads:
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(path)
+        return reader.parquet(*(f"{self.folder}/{load}" for load in loads))
+
+
+@dataclass(frozen=True)
+class DatedLog:
+    """Rows filed under their ``date``, so that a job reads only the dates that it works on.
+
+    What a load adds to one date appears whole or not at all.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+
+    def read(self, dates: Iterable[date | str] | None = None) -> DataFrame:
+        """The rows of some dates or of all, each with the name of its ``load``."""
+        files = Files(self.spark)
+        names = files.names(self.folder) if dates is None else [f"date={day}" for day in dates]
+        folders = list(filter(files.exists, (f"{self.folder}/{name}" for name in names)))
+        return read_partitions(self.spark, self.folder, folders, f"{self.schema}, load STRING")
+
+    def add(self, rows: DataFrame) -> None:
+        """Compute and file ``rows`` as one load."""
+        files, load = Files(self.spark), new_load()
+        with files.draft_folder(self.folder) as draft:
+            rows.write.partitionBy("date").parquet(draft)
+            for name in files.names(draft):
+                files.rename(f"{draft}/{name}", f"{self.folder}/{name}/load={load}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.marketplace import DEFAULT_RULES, Rules
 from priceloom.operators.accounts import account_campaigns
-from priceloom.operators.snapshot import snapshot_from_pages
+from priceloom.operators.snapshot import dated_runs, snapshot_from_pages
 from priceloom.plans.refresh import Store
 from priceloom.sources.tables import Tables
 from priceloom.streaming.runner import for_each_batch
@@ -22,7 +22,8 @@ def follow_manifests(tables: Tables, output_dir: str, rules: Rules = DEFAULT_RUL
     def store_runs(manifests: DataFrame) -> None:
         runs = materialize(manifests.dropDuplicates(["run_id"]))
         campaigns = account_campaigns(tables.attributes)
-        prices.replace_days(materialize(snapshot_from_pages(tables.pages, runs, campaigns, rules)))
+        snapshot = materialize(snapshot_from_pages(tables.pages, runs, campaigns, rules))
+        prices.replace_days(snapshot, covered=dated_runs(runs, rules))
 
     for_each_batch(tables.stream("refresh_runs"), store_runs, f"{output_dir}/progress/snapshots")
     return prices.read()

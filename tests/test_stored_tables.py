@@ -13,11 +13,12 @@ from priceloom.sinks.tables import BUCKETS_SETTING, FoldedLog, PartitionedTable,
 from priceloom.sources.tables import Tables
 from tests.support import (
     MONDAY,
-    NOON,
     account_tables,
     assert_same_rows,
     data_files,
     frame,
+    physical_plan,
+    run_rows,
     run_sql,
     settings,
     stored_rows,
@@ -44,17 +45,6 @@ def notes(spark, days, keys, note):
     return spark.createDataFrame(rows, "day INT, key STRING, note STRING")
 
 
-def run(spark, run_id, hour, rows):
-    """Snapshot rows of one run, from (campaign, product, day, price) tuples."""
-    origin = {
-        "run_id": F.lit(run_id),
-        "run_ts": F.lit(str(NOON + timedelta(hours=hour))).cast("timestamp_ntz"),
-        "request_id": F.lit(None).cast("bigint"),
-        "account_id": F.lit(1).cast("bigint"),
-    }
-    return frame(spark, "price_history", stored_rows(rows)).withColumns(origin)
-
-
 @pytest.fixture(params=[10_000, 0], ids=["listed", "joined"])
 def either_partition_lookup(request, monkeypatch):
     monkeypatch.setattr("priceloom.sinks.tables._MOST_PARTITIONS_IN_FILTER", request.param)
@@ -106,8 +96,8 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, output_dir, monkeyp
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_the_latest_run_holds_a_day_whatever_the_order(spark, output_dir, order):
     runs = [
-        run(spark, "early", 0, [("007", 1, 0, 10.0), ("007", 2, 0, 20.0), ("7", 1, 0, 30.0)]),
-        run(spark, "late", 1, [("007", 1, 0, 11.0)]),
+        run_rows(spark, "early", 0, [("007", 1, 0, 10.0), ("007", 2, 0, 20.0), ("7", 1, 0, 30.0)]),
+        run_rows(spark, "late", 1, [("007", 1, 0, 11.0)]),
     ]
     table = PriceTable(spark, output_dir)
     for place in order:
@@ -118,8 +108,8 @@ def test_the_latest_run_holds_a_day_whatever_the_order(spark, output_dir, order)
 
 def test_a_run_with_failures_fills_gaps_but_replaces_nothing(spark, output_dir):
     history = frame(spark, "price_history", stored_rows([("a", 1, 0, 1.0), ("b", 1, 0, 2.0)]))
-    clean = run(spark, "clean", 0, [("b", 1, 0, 20.0)])
-    failed = run(spark, "failed", 1, [(campaign, 1, 0, 99.0) for campaign in "abc"])
+    clean = run_rows(spark, "clean", 0, [("b", 1, 0, 20.0)])
+    failed = run_rows(spark, "failed", 1, [(campaign, 1, 0, 99.0) for campaign in "abc"])
     table = PriceTable(spark, output_dir)
     for _ in range(2):
         table.import_history(history)
@@ -131,8 +121,8 @@ def test_a_run_with_failures_fills_gaps_but_replaces_nothing(spark, output_dir):
 def test_clean_runs_failed_runs_and_history_may_come_in_any_order(spark, output_dir, order):
     table = PriceTable(spark, output_dir)
     history = frame(spark, "price_history", stored_rows([("a", 1, 0, 1.0), ("d", 1, 0, 1.0)]))
-    clean = run(spark, "clean", 0, [(campaign, 1, 0, 20.0) for campaign in "bd"])
-    failed = run(spark, "failed", 1, [(campaign, 1, 0, 99.0) for campaign in "abcd"])
+    clean = run_rows(spark, "clean", 0, [(campaign, 1, 0, 20.0) for campaign in "bd"])
+    failed = run_rows(spark, "failed", 1, [(campaign, 1, 0, 99.0) for campaign in "abcd"])
     steps = {
         "h": lambda: table.import_history(history),
         "c": lambda: table.replace_days(clean),
@@ -145,9 +135,9 @@ def test_clean_runs_failed_runs_and_history_may_come_in_any_order(spark, output_
 
 def test_an_update_writes_only_its_own_rows_until_the_day_is_compacted(spark, output_dir):
     table, rows = PriceTable(spark, output_dir), f"{output_dir}/rows"
-    table.replace_days(run(spark, "all", 0, [(campaign, 1, 0, 1.0) for campaign in "abcdef"]))
+    table.replace_days(run_rows(spark, "all", 0, [(campaign, 1, 0, 1.0) for campaign in "abcdef"]))
     before = data_files(rows)
-    update = run(spark, "one", 1, [("c", 1, 0, 2.0)])
+    update = run_rows(spark, "one", 1, [("c", 1, 0, 2.0)])
     for account_id in (1, 1, 2):
         table.replace_days(update.withColumn("account_id", F.lit(account_id).cast("bigint")))
 
@@ -155,8 +145,11 @@ def test_an_update_writes_only_its_own_rows_until_the_day_is_compacted(spark, ou
     assert before < data_files(rows) and spark.read.parquet(rows).count() == 8
     assert values(table.read(), "price") == expected
     assert table.read(MONDAY + timedelta(1)).isEmpty()
+    assert "Join" in physical_plan(table.read())
     table.compact(MONDAY)
-    assert values(table.read(), "price") == values(spark.read.parquet(rows), "price") == expected
+    on_disk = spark.read.parquet(*table.read().inputFiles())
+    assert values(table.read(), "price") == values(on_disk, "price") == expected
+    assert "Join" not in physical_plan(table.read())
 
 
 def test_a_log_is_compacted_every_so_many_appends(spark, output_dir, monkeypatch):
@@ -169,6 +162,18 @@ def test_a_log_is_compacted_every_so_many_appends(spark, output_dir, monkeypatch
     assert sizes == [(5, 5), (10, 5), (5, 5), (10, 5)]
 
 
+def test_compacting_a_log_leaves_days_without_appends_alone(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("priceloom.sinks.tables.APPENDS_PER_COMPACTION", 2)
+    layout = {"partition_by": ["day"], "bucket_by": ["key"]}
+    log = FoldedLog(spark, output_dir, "day INT, key STRING", lambda own: own.distinct(), **layout)
+    for day in (1, 1, 2):
+        log.append(notes(spark, [day], "aa", ""))
+    first_day = data_files(f"{output_dir}/day=1")
+    log.append(notes(spark, [3], "aa", ""))
+    assert first_day and first_day == data_files(f"{output_dir}/day=1")
+    assert values(spark.read.parquet(output_dir), "day") == [1, 2, 3]
+
+
 def test_one_new_row_does_not_merge_the_whole_history_again(spark, output_dir):
     rows = stored_rows([("a", product, 0, 1.0) for product in range(20)] + [("a", 0, 1, 2.0)])
     rows = [row | {"row_id": row["row_id"] * 100_000} for row in rows]
@@ -186,7 +191,7 @@ def test_sparse_rows_overwrite_only_what_they_hold(spark, output_dir):
     table.import_history(frame(spark, "price_history", stored_rows(stored)))
     first_day = data_files(f"{output_dir}/date={MONDAY}")
     table.merge_snapshots(
-        run(spark, "r", 0, [("a", 1, 1, None), ("a", 2, 1, 0.0), ("a", 4, 1, 5.0)])
+        run_rows(spark, "r", 0, [("a", 1, 1, None), ("a", 2, 1, 0.0), ("a", 4, 1, 5.0)])
     )
 
     assert first_day and first_day == data_files(f"{output_dir}/date={MONDAY}")
