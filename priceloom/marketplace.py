@@ -74,11 +74,16 @@ class Rules:
 
 @dataclass(frozen=True)
 class Quota:
-    """At most ``products`` per account and ``period``, asked for ``batch_size`` at a time."""
+    """At most ``products`` per account and ``period``, asked for ``batch_size`` at a time.
+
+    All runs of an account share it. With ``per_run`` each has its own, as runs need that were made
+    at different times and are replayed side by side.
+    """
 
     products: int = 100_000
     batch_size: int = SUGGESTIONS.size
     period: timedelta = timedelta(hours=1)
+    per_run: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.batch_size <= self.products:
