@@ -5,12 +5,15 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from priceloom.operators.accounts import ALL, Selector, resolve_accounts
+from priceloom.operators.accounts import ALL, Selector, active_campaigns, resolve_accounts
+from priceloom.operators.snapshot import dated_runs
+from priceloom.plans.calls import Pace
 from priceloom.plans.fetch import Refresher
 from priceloom.plans.queue import RefreshQueue
 from priceloom.plans.refresh import (
@@ -20,6 +23,7 @@ from priceloom.plans.refresh import (
     refresh_on_demand,
     requests_from_bodies,
 )
+from priceloom.plans.restate import changes, restate
 from priceloom.queries import all_queries
 from priceloom.session import build_session
 from priceloom.sinks.payloads import FolderSender, HttpSender, Sender
@@ -30,14 +34,17 @@ from priceloom.sources.tables import Tables
 from priceloom.sources.transport import HttpTransport
 from priceloom.workspace import Files
 
+# The conventional exit status for "not done yet, run me again later".
+TRY_AGAIN = 75
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 1 if a refresh needs attention."""
+    """Run one command. Its status is 1 if it needs attention, or 75 if it needs another pass."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("priceloom").setLevel(logging.INFO)
-    outcome = options.run(options)
-    return int(outcome is not None and outcome.needs_attention)
+    outcome = options.run(options) or Outcome()
+    return 1 if outcome.needs_attention else TRY_AGAIN if outcome.unfinished else 0
 
 
 def tenants(text: str) -> Selector:
@@ -45,19 +52,25 @@ def tenants(text: str) -> Selector:
     return ALL if text == ALL else [int(tenant) for tenant in text.split(",")]
 
 
+def minutes(text: str) -> timedelta:
+    """A length of time from a number of minutes."""
+    return timedelta(minutes=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="priceloom", description="Marketplace price snapshots.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, command=name)
         return subparser
 
     fetch = command("fetch", _fetch)
     serve = command("serve", _serve)
     daily = command("daily", _daily)
     on_demand = command("on-demand", _on_demand)
+    correct = command("restate", _restate)
     query = command("query", _query)
     compact = command("compact", _compact)
     command("list", _list)
@@ -70,19 +83,26 @@ def _parser() -> argparse.ArgumentParser:
         delivery = job.add_mutually_exclusive_group()
         delivery.add_argument("--storage-url", type=HttpTransport, help="post the payloads here")
         delivery.add_argument("--payload-dir", help="store the payloads here")
-    fetch.add_argument("--run-id", help="name the run, or go on with a stopped one")
+        job.add_argument("--wait", type=minutes, default="0", help="for quota so many minutes away")
+        job.add_argument("--stop-after", type=int, help="leave an account after so many answers")
+        job.add_argument("--depth", type=int, default=Pace.depth, help="an account's calls a wave")
+        job.add_argument("--width", type=int, help="accounts in a wave")
+    fetch.add_argument("--run-id", help="name the run, or go on with an unfinished one")
     fetch.add_argument("--request-id", type=int, help="the on-demand call that the run serves")
 
-    for job in (daily, on_demand, query):
+    for job in (daily, on_demand, correct, query):
         job.add_argument("--input", required=True, help="folder of the input tables")
-    for job in (fetch, serve, daily, on_demand, compact):
+    for job in (fetch, serve, daily, on_demand, correct, compact):
         job.add_argument("--output", required=True, help="folder of the tables to keep")
-    for job in (fetch, serve, daily, on_demand):
+    for job in (fetch, serve, daily, on_demand, correct):
         job.add_argument("--strict", action="store_true", help="drop accounts with faulty data")
     for job in (fetch, daily):
         job.add_argument("--tenants", type=tenants, default=ALL, help="all (default), 7 or 7,8")
-    for job in (daily, on_demand):
-        job.add_argument("--since", type=date.fromisoformat, help="skip runs of earlier dates")
+    for job in (serve, daily, on_demand, correct):
+        job.add_argument("--since", type=date.fromisoformat, help="leave earlier dates as they are")
+    correct.add_argument("--until", type=date.fromisoformat, help="leave later dates as they are")
+    for job in (daily, on_demand, correct):
+        job.add_argument("--by-account", action="store_true", help="spare other accounts' rows")
     call = {"nargs": 2, "action": "append", "metavar": ("ID", "BODY")}
     serve.add_argument("--request", help="queue this call first; may be repeated", **call)
     on_demand.add_argument("--request", help="take this call, not all logged ones", **call)
@@ -108,8 +128,15 @@ def _account_tables(options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
 
 def _refresher(options: argparse.Namespace) -> Refresher:
     spark, service = _session(), LiveService(options.marketplace_url)
-    store = Store(spark, options.output)
-    return Refresher(service, store, _sender(spark, options), strict=options.strict)
+    store, sender = Store(spark, options.output), _sender(spark, options)
+    pace = Pace(options.depth, options.width, options.stop_after, options.wait)
+    return Refresher(
+        service, store, sender, strict=options.strict, pace=pace, label=options.command
+    )
+
+
+def _store(options: argparse.Namespace) -> Store:
+    return Store(_session(), options.output, options.by_account)
 
 
 def _requests(options: argparse.Namespace) -> DataFrame | None:
@@ -129,7 +156,12 @@ def _serve(options: argparse.Namespace) -> Outcome:
     queue = RefreshQueue(refresher.store)
     if (requests := _requests(options)) is not None:
         queue.add(requests, accounts, attributes)
-    return refresher.serve(queue.read(), attributes)
+    return refresher.serve(_within(queue.read(), options.since), attributes)
+
+
+def _within(rows: DataFrame, since: date | None, until: date | None = None) -> DataFrame:
+    rows = rows if since is None else rows.where(F.col("date") >= since)
+    return rows if until is None else rows.where(F.col("date") <= until)
 
 
 def _sender(spark: SparkSession, options: argparse.Namespace) -> Sender | None:
@@ -142,7 +174,7 @@ def _daily(options: argparse.Namespace) -> Outcome:
     """Store the snapshots of the scheduled runs that have landed."""
     tables = Tables(_session(), options.input)
     return refresh_daily(
-        tables, options.output, options.tenants, since=options.since, strict=options.strict
+        tables, _store(options), options.tenants, since=options.since, strict=options.strict
     )
 
 
@@ -150,14 +182,29 @@ def _on_demand(options: argparse.Namespace) -> Outcome:
     """Store the snapshots of the landed runs that on-demand calls started."""
     tables = Tables(_session(), options.input)
     return refresh_on_demand(
-        tables, options.output, _requests(options), since=options.since, strict=options.strict
+        tables, _store(options), _requests(options), since=options.since, strict=options.strict
     )
 
 
+def _restate(options: argparse.Namespace) -> None:
+    """Rebuild landed runs for the active accounts, and list the rows withdrawn and added."""
+    tables, prices = Tables(_session(), options.input), _store(options).prices
+    runs = _within(dated_runs(tables.runs), options.since, options.until)
+    campaigns, before = active_campaigns(tables.accounts, tables.attributes), prices.version()
+    restate(prices, tables.pages, runs, campaigns, strict=options.strict)
+    if (after := prices.version()) > before:
+        states = (prices.read(version=version) for version in (before, after))
+        found = changes(*(_within(state, options.since, options.until) for state in states))
+        write_table(found.where("action != 'kept'"), f"{options.output}/restated/version={after}")
+
+
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite dates of the price table in few files, without the rows that later runs displaced."""
+    """Rewrite dates of the price table for fast reading, and print the folders no longer in use."""
+    prices = Store(_session(), options.output).prices
     for day in options.dates:
-        Store(_session(), options.output).prices.compact(day)
+        prices.compact(day)
+    for folder in prices.unused_folders():
+        print(folder)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -33,6 +33,7 @@ _DETAILS = {
     NOT_FETCHED: "the run selected the account but landed no response for it",
     INCOMPLETE_CREDENTIALS: "the account lacks one of its three credentials",
 }
+REASONS = tuple(_DETAILS)
 
 
 def _detail() -> Column:

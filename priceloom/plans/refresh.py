@@ -1,23 +1,36 @@
 """The refresh jobs: from landed responses to the stored price table and its rejects.
 
 Both jobs decide which accounts each run was meant to cover, and then share one path. They write
-``price_table`` and ``rejects`` under their output folder, and may be given the same one.
-Only the responses of selected accounts are decoded, and only if something about them has changed
-since the last call.
+``price_table`` and ``rejects`` under their output folder, and may work on the same one at the same
+time. Only the responses of selected accounts are decoded, and only if something about them has
+changed since the last call. What a run no longer gives is withdrawn, so after a change of the
+inputs its rows are those that an empty folder would get.
 """
 
+import json
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
+from threading import Event
+from typing import NamedTuple, Self
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import instant, local_date
-from priceloom.marketplace import DEFAULT_RULES, Rules
+from priceloom.marketplace import DEFAULT_RULES, Quota, Rules
 from priceloom.operators import rejects
-from priceloom.operators.accounts import ALL, Selector, for_every_account, resolve_accounts
+from priceloom.operators.accounts import (
+    ALL,
+    Selector,
+    for_every_account,
+    resolve_accounts,
+    tenant_filter,
+)
 from priceloom.operators.joins import join_skewed
 from priceloom.operators.pages import decode_pages, of_fetches, of_runs, page_records
 from priceloom.operators.refresh_requests import (
@@ -25,53 +38,80 @@ from priceloom.operators.refresh_requests import (
     resolve_requests,
     validate_requests,
 )
-from priceloom.operators.snapshot import snapshot_from_records
+from priceloom.operators.snapshot import dated_runs, snapshot_from_records
 from priceloom.schemas import FETCH, TABLES
-from priceloom.sinks.landing import Landing
-from priceloom.sinks.payloads import RECEIPTS
+from priceloom.sinks.delivery import RECEIPTS
+from priceloom.sinks.landing import DatedLog, new_load
 from priceloom.sinks.price_table import PriceTable
+from priceloom.sinks.quota_ledger import QuotaLedger
 from priceloom.sinks.reject_log import RejectLog
 from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
 from priceloom.sources.transport import SystemClock
-from priceloom.workspace import ScratchScope, materialize
+from priceloom.workspace import Files, ScratchScope, materialize, tallied
+
+_PASSES = (
+    "label STRING, ended_at TIMESTAMP_NTZ, fetches BIGINT, rejects MAP<STRING, BIGINT>, "
+    "rows BIGINT, failed_deliveries BIGINT, unfinished BIGINT, next_due TIMESTAMP_NTZ"
+)
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How many runs and accounts a refresh covered, and their rejects by reason."""
+    """The figures of one pass, all taken while it wrote.
 
-    fetches: int
-    rejects: Mapping[str, int]
+    ``fetches`` and ``rejects`` are of all runs and accounts that it was asked for, also those that
+    earlier passes had done. ``rows`` are the snapshot rows that it built. The ``unfinished`` need
+    another pass, which has quota to spend from ``next_due`` on.
+    """
+
+    fetches: int = 0
+    rejects: Counter[str] = field(default_factory=Counter)
+    rows: int = 0
     failed_deliveries: int = 0
+    unfinished: int = 0
+    next_due: datetime | None = None
 
     @property
     def needs_attention(self) -> bool:
         """Some accounts fail in any run. It is alarming if all do, or if a delivery does."""
-        lost = self.rejects.get(rejects.EMPTY_CATALOG, 0) + self.rejects.get(rejects.NOT_FETCHED, 0)
+        lost = self.rejects[rejects.EMPTY_CATALOG] + self.rejects[rejects.NOT_FETCHED]
         return 0 < self.fetches == lost or self.failed_deliveries > 0
 
+    def plus(self, rows: int, found: Counter[str], failed_deliveries: int = 0) -> Self:
+        """The outcome after some more snapshots, with the rejects ``found`` on the way."""
+        failed = self.failed_deliveries + failed_deliveries
+        return replace(
+            self, rows=self.rows + rows, rejects=self.rejects + found, failed_deliveries=failed
+        )
+
 
 @dataclass(frozen=True)
 class Store:
-    """The tables that the refresh jobs keep under one output folder."""
+    """The tables that the refresh jobs keep under one output folder.
+
+    ``by_account`` and ``before_commit`` are as for ``PriceTable``.
+    """
 
     spark: SparkSession
     folder: str
+    by_account: bool = False
+    before_commit: Callable[[], object] | None = None
 
     @property
     def prices(self) -> PriceTable:
-        return PriceTable(self.spark, f"{self.folder}/price_table")
+        path = f"{self.folder}/price_table"
+        return PriceTable(self.spark, path, self.by_account, self.before_commit)
 
     @property
     def rejects(self) -> RejectLog:
         return RejectLog(self.spark, f"{self.folder}/rejects")
 
     @property
-    def receipts(self) -> Landing:
-        return Landing(self.spark, f"{self.folder}/receipts", RECEIPTS)
+    def receipts(self) -> DatedLog:
+        return DatedLog(self.spark, f"{self.folder}/receipts", RECEIPTS)
 
     @property
     def refused_requests(self) -> PartitionedTable:
@@ -83,28 +123,44 @@ class Store:
             bucket_by=["request_id"],
         )
 
+    def ledger(self, quota: Quota) -> QuotaLedger:
+        """What all runs into this folder have used of their accounts' quota."""
+        return QuotaLedger(self.spark, f"{self.folder}/quota_ledger", quota)
+
     def set_aside(self, validated: DataFrame) -> None:
         """Keep the invalid ones among some requests, with their bodies and reasons."""
         refused = refused_requests(validated).withColumn("date", local_date("received_at"))
         self.refused_requests.upsert(refused, ["request_id"])
 
-    def outcome(self, selection: DataFrame) -> Outcome:
-        """How things stand for the runs and accounts of a selection ``with_dates``."""
-        own = join_skewed(self.rejects.read(around=selection), selection, FETCH, "left_semi")
-        by_reason = dict(own.groupBy("reason").count().collect())
-        outcome = Outcome(selection.where("complete").count(), by_reason)
-        log.info("%s: covered %d fetches, rejects: %s", self.folder, outcome.fetches, by_reason)
+    def report(self, label: str, outcome: Outcome) -> Outcome:
+        """Log the outcome of a pass, and keep it for ``passes``."""
+        figures = vars(outcome) | {"rejects": dict(outcome.rejects)}
+        log.info("%s, pass %s: %s", self.folder, label, figures)
+        entry = {"label": label, "ended_at": SystemClock().now(), **figures}
+        line = json.dumps(entry, default=datetime.isoformat)
+        Files(self.spark).publish_text(f"{self.folder}/passes/{new_load()}.json", line)
         return outcome
 
+    def passes(self) -> DataFrame:
+        """The ``Outcome`` of every pass that has come to its end."""
+        folders = list(filter(Files(self.spark).exists, [f"{self.folder}/passes"]))
+        return self.spark.read.schema(_PASSES).json(folders)
+
+
+class Work(NamedTuple):
+    """The ``size`` runs and accounts that are ``pending``, and the outcome of all the others."""
+
+    pending: DataFrame
+    size: int
+    outcome: Outcome
+
 
 def scheduled_selection(tables: Tables, runs: DataFrame, selector: Selector = ALL) -> DataFrame:
     """The accounts that each scheduled run with landed responses should have refreshed."""
-    landed = tables.read("api_pages").select("run_id").distinct()
-    scheduled = runs.where(F.col("request_id").isNull()).join(landed, "run_id", "left_semi")
+    scheduled = runs.where(F.col("request_id").isNull())
+    landed = of_runs(tables.pages, scheduled).select("run_id").distinct()
     accounts = resolve_accounts(tables.accounts, tables.attributes, selector)
-    return for_every_account(
-        scheduled.select("run_id"), accounts.select("account_id", "campaign_id", "complete")
-    )
+    return for_every_account(landed, accounts.select("account_id", "campaign_id", "complete"))
 
 
 def requests_from_bodies(spark: SparkSession, bodies: Mapping[int, str]) -> DataFrame:
@@ -115,23 +171,32 @@ def requests_from_bodies(spark: SparkSession, bodies: Mapping[int, str]) -> Data
 
 def refresh_daily(
     tables: Tables,
-    output_dir: str,
+    output: Store | str,
     selector: Selector = ALL,
     *,
     since: date | None = None,
     strict: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> Outcome:
-    """Store the snapshots of the scheduled runs, leaving out those dated before ``since``."""
-    store = Store(tables.spark, output_dir)
-    runs = _runs_since(tables.runs, since, rules)
-    selection = scheduled_selection(tables, runs, selector)
-    return _store_changed(tables.pages, runs, selection, store, strict, rules)
+    """Store the snapshots of the scheduled runs.
+
+    Runs dated before ``since``, and tenants outside ``selector``, stay as they are stored.
+    """
+    store = _as_store(tables, output)
+    with ScratchScope(tables.spark):
+        runs, dates = stored_runs(tables.runs.where("request_id IS NULL"), rules, since)
+        selection = scheduled_selection(tables, runs, selector)
+        attempts = store.rejects.attempts(dates)
+        if selector != ALL:
+            owned = tables.accounts.where(tenant_filter(selector)).select("id").toDF("account_id")
+            attempts = join_skewed(attempts, owned, ["account_id"], "left_semi")
+        outcome = _store_changed(tables.pages, runs, selection, attempts, store, strict, rules)
+    return store.report("daily", outcome)
 
 
 def refresh_on_demand(
     tables: Tables,
-    output_dir: str,
+    output: Store | str,
     requests: DataFrame | None = None,
     *,
     since: date | None = None,
@@ -142,33 +207,83 @@ def refresh_on_demand(
 
     Invalid requests refresh nothing and are set aside in ``refused_requests``.
     """
-    store = Store(tables.spark, output_dir)
-    runs = _runs_since(tables.runs, since, rules).where(F.col("request_id").isNotNull())
-    validated = materialize(validate_requests(tables.requests if requests is None else requests))
-    store.set_aside(validated)
-    served = validated.join(runs, "request_id", "left_semi")
-    resolved = resolve_requests(served, tables.accounts, tables.attributes)
-    selection = join_skewed(resolved, runs, ["request_id"])
-    return _store_changed(tables.pages, runs, selection, store, strict, rules)
-
-
-def with_dates(selection: DataFrame, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The selected runs and accounts, stored with their ``date`` and without any token."""
-    dates = runs.select("run_id", local_date("run_ts", rules.time_zone).alias("date"))
+    store = _as_store(tables, output)
+    with ScratchScope(tables.spark):
+        calls = materialize(validate_requests(tables.requests if requests is None else requests))
+        store.set_aside(calls)
+        runs, dates = stored_runs(tables.runs.join(calls, "request_id", "left_semi"), rules, since)
+        served = calls.join(runs, "request_id", "left_semi")
+        resolved = resolve_requests(served, tables.accounts, tables.attributes)
+        selection = join_skewed(resolved, runs, ["request_id"])
+        attempts = store.rejects.attempts(dates)
+        outcome = _store_changed(tables.pages, runs, selection, attempts, store, strict, rules)
+    return store.report("on-demand", outcome)
+
+
+def side_by_side(store: Store, *jobs: Callable[[Store], Outcome]) -> list[Outcome]:
+    """Run jobs at the same time, none committing before all have written their rows or ended.
+
+    Their results then appear together. They learn of each other's rows only through the stored
+    table, as jobs in separate applications do. One that fails lets the others finish.
+    """
+    written = [Event() for _ in jobs]
+
+    def run(job: Callable[[Store], Outcome], own: Event) -> Outcome:
+        def meet() -> None:
+            own.set()
+            for other in written:
+                other.wait()
+
+        try:
+            return job(replace(store, before_commit=meet))
+        finally:
+            own.set()
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [
+            pool.submit(inheritable_thread_target(store.spark)(run), *turn)
+            for turn in zip(jobs, written)
+        ]
+    return [job.result() for job in started]
+
+
+def stored_runs(
+    runs: DataFrame, rules: Rules = DEFAULT_RULES, since: date | None = None
+) -> tuple[DataFrame, list[date]]:
+    """The runs from ``since`` on, stored with their ``date``, and the distinct dates."""
+    dated = dated_runs(runs, rules)
+    chosen = dated if since is None else dated.where(F.col("date") >= since)
+    stored, figures = tallied(chosen, dates=F.collect_set("date"))
+    return stored, figures["dates"]
+
+
+def with_dates(selection: DataFrame, runs: DataFrame) -> DataFrame:
+    """The selected accounts of ``stored_runs``, with ``run_ts`` and ``date`` but no token."""
     chosen = selection.select(*FETCH, "campaign_id", "complete")
-    return materialize(join_skewed(chosen, dates, ["run_id"]))
+    return join_skewed(chosen, runs.select("run_id", "run_ts", "date"), ["run_id"])
 
 
-def with_input_digests(
-    selection: DataFrame, pages: DataFrame, strict: bool, rules: Rules
-) -> DataFrame:
+def with_input_digests(selection: DataFrame, pages: DataFrame, *settings: object) -> DataFrame:
     """Add ``inputs``, which changes with anything that a snapshot depends on. No body is read."""
-    keys = F.sum(F.hash("feed", "page_no")).alias("pages")
-    landed = of_runs(pages, selection).groupBy(*FETCH).agg(keys)
-    digest = F.xxhash64("pages", "campaign_id", "complete", F.lit(repr((strict, rules))))
+    landed = pages.groupBy(*FETCH).agg(F.sum(F.hash("feed", "page_no")).alias("pages"))
+    digest = F.xxhash64("pages", "run_ts", "campaign_id", "complete", F.lit(repr(settings)))
     return selection.join(landed, list(FETCH), "left").withColumn("inputs", digest).drop("pages")
 
 
+def open_work(attempted: DataFrame, is_done: Column) -> Work:
+    """Sort runs and accounts, each with its ``last`` attempt, into pending ones and done ones."""
+    done = F.col("done")
+    stored, figures = tallied(
+        attempted.withColumn("done", is_done),
+        fetches=F.count_if("complete"),
+        pending=F.count_if(~done),
+        **{name: F.sum(F.when(done, F.col("last")[name])) for name in rejects.REASONS},
+    )
+    standing = Counter({name: figures[name] for name in rejects.REASONS if figures[name]})
+    pending = stored.where(~done).drop("done", "last")
+    return Work(pending, figures["pending"], Outcome(figures["fetches"], standing))
+
+
 def build_snapshots(
     pages: DataFrame,
     runs: DataFrame,
@@ -189,24 +304,28 @@ def build_snapshots(
     return materialize(snapshot), rejects.collect_rejects(decoded, selection, rules)
 
 
+def _as_store(tables: Tables, output: Store | str) -> Store:
+    return output if isinstance(output, Store) else Store(tables.spark, output)
+
+
 def _store_changed(
     pages: DataFrame,
     runs: DataFrame,
     selection: DataFrame,
+    attempts: DataFrame,
     store: Store,
     strict: bool,
     rules: Rules,
 ) -> Outcome:
-    with ScratchScope(store.spark):
-        selection = with_dates(selection, runs, rules)
-        current = with_input_digests(selection, pages, strict, rules)
-        changed = current.join(store.rejects.attempts(), [*FETCH, "inputs"], "left_anti")
-        if not (changed := materialize(changed)).isEmpty():
-            snapshot, found = build_snapshots(pages, runs, changed, strict, rules)
-            store.prices.replace_days(snapshot)
-            store.rejects.record(changed, found)
-        return store.outcome(selection)
-
-
-def _runs_since(runs: DataFrame, since: date | None, rules: Rules) -> DataFrame:
-    return runs if since is None else runs.where(local_date("run_ts", rules.time_zone) >= since)
+    """An attempt of ``runs`` that is no longer selected is covered too, and gives nothing."""
+    settings = (strict, rules, store.by_account)
+    selected = with_input_digests(with_dates(selection, runs), of_runs(pages, runs), *settings)
+    earlier = join_skewed(attempts, runs.select("run_id"), ["run_id"], "left_semi")
+    both = selected.join(earlier, list(FETCH), "full")
+    dated = both.withColumn("date", F.coalesce("date", "last.date"))
+    changed, size, outcome = open_work(dated, F.equal_null("inputs", "last.inputs"))
+    if not size:
+        return outcome
+    snapshot, found = build_snapshots(pages, runs, changed, strict, rules)
+    rows = store.prices.replace_days(snapshot, covered=changed)
+    return outcome.plus(rows, store.rejects.record(changed, found))

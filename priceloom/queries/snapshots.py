@@ -1,10 +1,12 @@
 """The price snapshots: built, stored and delivered."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.analytics import reconciliation
-from priceloom.marketplace import PAGED_FEEDS
+from priceloom.analytics import lineage, reconciliation
+from priceloom.marketplace import FEEDS, PAGED_FEEDS
 from priceloom.operators import rejects
 from priceloom.operators.accounts import ALL, Selector, account_campaigns
 from priceloom.operators.pages import decode_pages, page_records
@@ -15,10 +17,12 @@ from priceloom.operators.snapshot import (
 )
 from priceloom.plans import maintenance, refresh
 from priceloom.schemas import FETCH, SNAPSHOT_COLUMNS
-from priceloom.sinks.payloads import FolderSender, account_payloads, deliver, read_payloads
+from priceloom.sinks.delivery import deliver
+from priceloom.sinks.feed_store import FeedStore
+from priceloom.sinks.payloads import FolderSender, account_payloads, read_payloads
 from priceloom.sinks.tables import write_table
 from priceloom.sources.tables import Tables
-from priceloom.workspace import Files, materialize, output_folder
+from priceloom.workspace import Files, output_folder
 
 
 def _from_pages(tables: Tables) -> DataFrame:
@@ -56,6 +60,23 @@ def price_snapshot_from_records(
     return published_columns(_from_records(tables, tables.records()))
 
 
+def assemble_stored_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each typed feed in buckets, and join them into the snapshots without a shuffle."""
+    tables = Tables(spark, data_dir)
+    store = FeedStore(spark, f"{output_folder(spark, output_dir)}/stored_feeds")
+    for feed in FEEDS:
+        store.put(feed, tables.feed(feed), tables.runs, account_campaigns(tables.attributes))
+    return published_columns(store.snapshots())
+
+
+def trace_snapshot_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every value of every snapshot, the response and record that gave it, or why none did."""
+    tables = Tables(spark, data_dir)
+    return lineage.trace_values(tables.pages, tables.runs, account_campaigns(tables.attributes))
+
+
 def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed between each account's consecutive snapshots."""
     tables = Tables(spark, data_dir)
@@ -81,13 +102,24 @@ def on_demand_price_refresh(
     return stored.select("request_id", *FETCH, *SNAPSHOT_COLUMNS)
 
 
+def concurrent_price_writers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Let the daily and the on-demand job write one table at once; each account keeps its rows."""
+    tables = Tables(spark, data_dir)
+    store = refresh.Store(spark, output_folder(spark, output_dir), by_account=True)
+    jobs = (partial(job, tables) for job in (refresh.refresh_daily, refresh.refresh_on_demand))
+    refresh.side_by_side(store, *jobs)
+    return store.prices.read().select("request_id", *FETCH, *SNAPSHOT_COLUMNS)
+
+
 def publish_account_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Deliver each account's snapshot to a folder as a JSON array, and return what arrived."""
     folder = output_folder(spark, output_dir)
     sender = FolderSender(Files(spark).qualified(f"{folder}/payloads"))
-    payloads = account_payloads(materialize(_from_pages(Tables(spark, data_dir))))
+    payloads = account_payloads(_from_pages(Tables(spark, data_dir)))
     deliver(payloads, sender, refresh.Store(spark, folder).receipts)
     return read_payloads(spark, sender.folder)
 

@@ -2,7 +2,9 @@
 
 import json
 import sys
+import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark import TaskContext, cloudpickle
 
@@ -67,6 +69,31 @@ class Unreachable:
         raise AssertionError(f"unexpected call: {request}")
 
 
+@dataclass
+class Tapped:
+    """Wraps a transport to note each call in a file. It breaks down at the call ``fatal``."""
+
+    wrapped: object
+    folder: Path
+    fatal: tuple | None = None
+
+    def send(self, request):
+        _, _, campaign, endpoint = request.path.split("/", 3)
+        place = request.params.get("page_token")
+        if request.body:
+            [[place, *_]] = json.loads(request.body).values()
+        call = (campaign, endpoint, place["marketSku"] if isinstance(place, dict) else place)
+        if call == self.fatal:
+            raise RuntimeError("the cluster is lost")
+        self.folder.mkdir(exist_ok=True)
+        (self.folder / uuid.uuid4().hex).write_text(json.dumps(call))
+        return self.wrapped.send(request)
+
+    def calls(self):
+        """(campaign, endpoint, cursor or first key) of every answered call, repeats included."""
+        return [tuple(json.loads(file.read_text())) for file in self.folder.glob("*")]
+
+
 class SlowClock(InstantClock):
     """Claims that waiting takes time, so jobs pace themselves as they would in production."""
 
@@ -82,6 +109,25 @@ class PickySender(FolderSender):
         super().send(key, payload)
 
 
+class DoomedSender(FolderSender):
+    """Brings its job down at a payload of account 2, in every attempt."""
+
+    def send(self, key, payload):
+        if key.startswith("2_"):
+            raise RuntimeError("the cluster is lost")
+        super().send(key, payload)
+
+
+@dataclass
+class Unstaged:
+    """Wraps a sender so that, like a web service, it cannot hold anything back."""
+
+    wrapped: object
+
+    def send(self, key, payload):
+        self.wrapped.send(key, payload)
+
+
 @dataclass
 class DiesOnce:
     """Wraps a transport or sender so that every task dies after the first thing it sends."""
