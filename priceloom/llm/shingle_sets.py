@@ -2,7 +2,7 @@
 
 A document's set is its distinct shingles of ``width`` words, with A to Z in lower case, each as a
 64-bit hash. A shorter text is one shingle. A null text, or one without words, has an empty set.
-Documents with equal sets are searched as one *node*, so any number of copies costs no more than one.
+Documents with equal sets are searched as one *node*, so many copies cost no more than one.
 """
 
 from collections.abc import Iterator

@@ -42,7 +42,7 @@ class Cell(NamedTuple):
 
 @dataclass(frozen=True)
 class LinkSearch:
-    """A search for links of at least ``threshold``: ``every_link``, or enough to connect as much."""
+    """Finds links of at least ``threshold``: ``every_link``, or just enough to form the groups."""
 
     threshold: Fraction
     every_link: bool = False

@@ -49,6 +49,7 @@ def brute_force(rows, threshold):
     )
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(
     "search",
     [
@@ -74,11 +75,13 @@ def test_clean_text_is_not_shuffled_to_an_index_too_large_to_broadcast(spark, it
     assert 0 < max(sizes) < 0.02 * 100 * 2000
 
 
+@pytest.mark.together
 def test_short_and_unspaced_items_are_found_inside_long_documents(spark):
     # The questions are made up for the test.
-    asked = ["Zebra?", "red kite", "why, oh why", "Who wrote Moby Dick?", "月球离地球有多远？", "ねこ"]
+    asked = ["Zebra?", "red kite", "why, oh why", "Who wrote Moby Dick?"]
+    asked += ["月球离地球有多远？", "ねこ"]
     items = spark.createDataFrame(list(enumerate(asked)), "item_id BIGINT, text STRING")
-    quoting = [f"{prose(n, 2000)} 请问{text.upper()}谢谢 {prose(n)}" for n, text in enumerate(asked)]
+    quoting = [f"{prose(1, 2000)} 请问{text.upper()}谢谢 {prose(2)}" for text in asked]
     nearly = ["zebras red big kite", "who wrote about moby dick", "地球离月球很远 こね"]
     leaks = find_leaks(documents(spark, enumerate(quoting + nearly)), items)
     assert values(leaks, "doc_id", "item_id", "containment") == [(n, n, 1) for n in range(6)]
@@ -97,12 +100,14 @@ def test_a_stem_that_all_items_and_documents_share_pairs_nothing(spark):
     assert max(sizes) < 30 * count
 
 
+@pytest.mark.together
 def test_a_clean_document_stays_even_if_it_shares_its_id(spark, items):
     clean = [(1, prose(1)), (1, prose(1)), (None, prose(2), None, None), (2, None), (3, "")]
     docs = documents(spark, [*clean, (1, ITEMS[4][1]), (None, ITEMS[5][1])])
     assert values(drop_contaminated(docs, items)) == values(documents(spark, clean))
 
 
+@pytest.mark.together
 def test_empty_tables(spark, items):
     assert find_leaks(documents(spark, []), items).isEmpty()
     assert drop_contaminated(documents(spark, [(1, "a")]), items.limit(0)).count() == 1

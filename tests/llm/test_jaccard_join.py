@@ -94,6 +94,7 @@ def test_pivots_spare_most_comparisons(monkeypatch):
     assert sum(compared) < len(sets) ** 2 / 10
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("every_link", [True, False])
 def test_regions_that_spark_divides_give_the_links_of_all_pairs(spark, every_link):
     sets = drifting_sets(2, members=60)
@@ -104,6 +105,7 @@ def test_regions_that_spark_divides_give_the_links_of_all_pairs(spark, every_lin
     assert components(len(sets), found) == components(len(sets), expected)
 
 
+@pytest.mark.together
 def test_a_tight_crowd_is_tied_to_a_pivot_and_never_paired(spark):
     crowd = [{*range(100), 1000 + member} for member in range(3000)]
     search = LinkSearch(NINE_TENTHS, regions=Regions(task_shingles=2**14))
@@ -129,6 +131,7 @@ def test_sets_at_the_threshold_agree_in_as_many_digests_as_promised(shared, thre
     assert min(one["agreeing"], other["agreeing"]) > 0
 
 
+@pytest.mark.together
 def test_a_passage_that_all_texts_share_makes_no_neighbours(spark):
     texts = [f"{prose(0, 140)} {prose(seed, 60)}" for seed in range(1, 2000)]
     texts.append(f"{texts[0]} indeed")
@@ -153,6 +156,7 @@ def odd_rows():
     return rows + [rows[0], (None, chain[3]), (None, prose(4)), (5, prose(5))]
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("regions", [Regions(), TINY])
 def test_groups_equal_those_of_comparing_all_pairs(spark, regions):
     ids, sets = zip(*((doc_id, shingles(text)) for doc_id, text in odd_rows()))
@@ -168,6 +172,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, regions):
     assert values(found) == in_order(expected)
 
 
+@pytest.mark.together
 def test_pairs_hold_every_link_between_different_sets_once(spark):
     originals = {}
     for doc_id, text in in_order(row for row in odd_rows() if row[0] is not None):
@@ -181,6 +186,7 @@ def test_pairs_hold_every_link_between_different_sets_once(spark):
     assert values(similar_pairs(documents(spark, odd_rows()))) == sorted(expected)
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("join", [similarity_groups, similar_pairs])
 def test_no_rows_give_no_rows(spark, join):
     assert join(documents(spark, [])).isEmpty()

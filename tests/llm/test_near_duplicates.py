@@ -37,6 +37,7 @@ def edited(words, dice, edits):
     return changed
 
 
+@pytest.mark.together
 def test_groups_are_those_that_comparing_all_pairs_gives(spark):
     dice = Random(6)
     borderline = [edited(random_words(1, 130), dice, dice.randint(1, 3)) for _ in range(350)]
@@ -57,6 +58,7 @@ def test_groups_are_those_that_comparing_all_pairs_gives(spark):
     assert values(near_duplicate_groups(documents(spark, enumerate(texts)), 0.85)) == expected
 
 
+@pytest.mark.together
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     kept = [(2, prose(1)), (2, prose(2)), (None, prose(3), None, None)]
     kept += [(7, None), (8, None), (9, "")]
@@ -65,10 +67,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert values(left) == values(documents(spark, kept))
 
 
+@pytest.mark.together
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.together
 def test_the_exact_search_loses_no_link_between_tiles(spark):
     dice = Random(7)
     sets = [set(dice.sample(range(40), dice.randint(31, 36))) for _ in range(120)]
@@ -90,6 +94,7 @@ def test_two_large_groups_just_short_of_a_link_are_not_compared(spark):
     assert max(sizes) <= 4000 * 20
 
 
+@pytest.mark.together
 def test_leaves_lie_deeper_where_labels_are_dense(spark):
     paths = [0x01000000000000, 0x02010000000000, 0x02020100000000, 0x02020200000000]
     labels = [(node, [1], [path]) for node, path in enumerate([*paths, 0x02020200000001])]
@@ -99,6 +104,7 @@ def test_leaves_lie_deeper_where_labels_are_dense(spark):
     assert values(placed, "node", "depth", "crowded") == expected
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("path", ["0L", "shiftrightunsigned(xxhash64(id, tree), 8)"])
 def test_a_crowd_gives_a_few_candidates_per_member(spark, path):
     labelled = spark.range(20_000).select(

@@ -28,6 +28,7 @@ def plain_points(spark, rows):
     return points.withColumns({"weight": F.lit(1.0), "noise": F.lit([0.0, 0.0])}).cache()
 
 
+@pytest.mark.together
 def test_statistics_of_worked_examples(spark):
     far_apart = " ".join(["a b c", *(f"w{n:03d}" for n in range(48)), "a b c"])
     cases = {
@@ -44,6 +45,7 @@ def test_statistics_of_worked_examples(spark):
     assert dict(texts.select("text", text_statistics(F.col("text"))).collect()) == cases
 
 
+@pytest.mark.together
 def test_the_estimate_ignores_a_fifth_of_outliers_in_each_group(spark):
     dice, covariance = np.random.default_rng(1), np.array([[1.0, 0.8], [0.8, 1.0]])
     centers = {"a": [0.0, 0.0], "b": [30.0, -5.0]}
@@ -62,6 +64,7 @@ def test_the_estimate_ignores_a_fifth_of_outliers_in_each_group(spark):
         assert 1 < found[0][0] < 1.3
 
 
+@pytest.mark.together
 def test_small_groups_get_the_subset_that_an_exhaustive_search_finds(spark):
     dice = np.random.default_rng(2)
     clouds = {str(n): dice.normal(size=(12, 2)) @ dice.normal(size=(2, 2)) for n in range(30)}
@@ -83,6 +86,7 @@ def test_chi_square_quantiles():
     assert chi_square_quantile(0.999, 6) == pytest.approx(22.4577, abs=1e-4)
 
 
+@pytest.mark.together
 def test_documents_are_judged_against_their_own_language_and_source(spark):
     half = " ".join(prose(3, 15).split() * 2 + prose(4, 30).split())
     good = [(prose(n, 60 + n), "en", "web") for n in range(200)]
@@ -100,6 +104,7 @@ def test_documents_are_judged_against_their_own_language_and_source(spark):
     assert [verdict[1:] for verdict in verdicts] == expected and not tie[1]
 
 
+@pytest.mark.together
 def test_correlations_decide_and_a_small_source_has_its_own_norm(spark):
     dice = Random(5)
     sentences = [round(dice.gauss(30, 6)) for _ in range(400)]
@@ -117,11 +122,13 @@ def test_correlations_decide_and_a_small_source_has_its_own_norm(spark):
     assert judged.columns[6:8] == ["base_failed", "kept"]
 
 
+@pytest.mark.together
 def test_rejected_rows_go_and_the_others_stay_as_they_are(spark):
     kept = [(1, prose(1)), (1, prose(1)), (None, prose(2), None, None)]
     docs = documents(spark, [*kept, (1, "too short"), (None, None)])
     assert values(drop_low_quality(docs)) == values(documents(spark, kept))
 
 
+@pytest.mark.together
 def test_an_empty_table(spark):
     assert judge_documents(documents(spark, [])).isEmpty()

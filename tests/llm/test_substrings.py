@@ -38,6 +38,7 @@ def rows():
     return [*enumerate([*spaced, None, "", " \n", spaced[0].upper()]), (None, own), (None, own)]
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(("width", "subtree_leaves"), [(35, 20_000), (35, 1), (8, 6), (1, 50)])
 def test_the_same_words_go_as_by_counting_all_windows(spark, rows, width, subtree_leaves):
     cleaned = remove_repeated_passages(documents(spark, rows), width, subtree_leaves).collect()
@@ -45,6 +46,7 @@ def test_the_same_words_go_as_by_counting_all_windows(spark, rows, width, subtre
     assert in_order(found) == in_order(brute_force(rows, width))
 
 
+@pytest.mark.together
 def test_spans_are_maximal_and_the_rest_keeps_its_spacing(spark):
     docs = documents(spark, [(1, "  x\n\na b c d y\tz a b c"), (1, "b  c\nd"), (2, None)])
     assert values(remove_repeated_passages(docs, min_words=3)) == [
@@ -54,6 +56,7 @@ def test_spans_are_maximal_and_the_rest_keeps_its_spacing(spark):
     ]
 
 
+@pytest.mark.together
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
@@ -64,6 +67,7 @@ def test_internal_nodes_lie_where_leaves_part():
     assert [len(set(tree.nodes(depth))) for depth in range(5)] == [1, 2, 2, 4, 5]
 
 
+@pytest.mark.together
 def test_a_prefix_is_only_as_long_as_its_subtree_needs(spark):
     suffixes = ["x y 1 1 1 1", "a b c 1 1 1", *(f"a b c d {n} 1" for n in range(3))]
     leaves = [(suffix, 6) for suffix in [*suffixes, *["z z z z z z"] * 3]]
