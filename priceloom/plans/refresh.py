@@ -4,7 +4,8 @@ Both jobs decide which accounts each run was meant to cover, and then share one
 ``price_table`` and ``rejects`` under their output folder, and may work on the same one at the same
 time. Only the responses of selected accounts are decoded, and only if something about them has
 changed since the last call. What a run no longer gives is withdrawn, so after a change of the
-inputs its rows are those that an empty folder would get.
+inputs its rows are those that an empty folder would get. Only where an account's responses have
+since expired do its rows stay as they are.
 """
 
 import json
@@ -264,10 +265,15 @@ def with_dates(selection: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def with_input_digests(selection: DataFrame, pages: DataFrame, *settings: object) -> DataFrame:
-    """Add ``inputs``, which changes with anything that a snapshot depends on. No body is read."""
-    landed = pages.groupBy(*FETCH).agg(F.sum(F.hash("feed", "page_no")).alias("pages"))
-    digest = F.xxhash64("pages", "run_ts", "campaign_id", "complete", F.lit(repr(settings)))
-    return selection.join(landed, list(FETCH), "left").withColumn("inputs", digest).drop("pages")
+    """Add whether any response has ``landed``, and for selected accounts a digest, ``inputs``.
+
+    That changes with anything that a snapshot depends on. No body is read.
+    """
+    keys = pages.groupBy(*FETCH).agg(F.sum(F.hash("feed", "page_no")).alias("landed"))
+    digest = F.xxhash64("landed", "run_ts", "campaign_id", "complete", F.lit(repr(settings)))
+    return selection.join(keys, list(FETCH), "left").withColumns(
+        {"landed": F.isnotnull("landed"), "inputs": F.when(F.isnotnull("complete"), digest)}
+    )
 
 
 def open_work(attempted: DataFrame, is_done: Column) -> Work:
@@ -319,13 +325,13 @@ def _store_changed(
 ) -> Outcome:
     """An attempt of ``runs`` that is no longer selected is covered too, and gives nothing."""
     settings = (strict, rules, store.by_account)
-    selected = with_input_digests(with_dates(selection, runs), of_runs(pages, runs), *settings)
     earlier = join_skewed(attempts, runs.select("run_id"), ["run_id"], "left_semi")
-    both = selected.join(earlier, list(FETCH), "full")
+    both = with_dates(selection, runs).join(earlier, list(FETCH), "full")
     dated = both.withColumn("date", F.coalesce("date", "last.date"))
-    changed, size, outcome = open_work(dated, F.equal_null("inputs", "last.inputs"))
+    digested = with_input_digests(dated, of_runs(pages, runs), *settings)
+    changed, size, outcome = open_work(digested, F.equal_null("inputs", "last.inputs"))
     if not size:
         return outcome
     snapshot, found = build_snapshots(pages, runs, changed, strict, rules)
-    rows = store.prices.replace_days(snapshot, covered=changed)
+    rows = store.prices.replace_days(snapshot, covered=changed.where("landed"))
     return outcome.plus(rows, store.rejects.record(changed, found))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.dates import days_between
 from priceloom.marketplace import DEFAULT_RULES, Rules
-from priceloom.operators.joins import union_all
+from priceloom.operators.joins import join_skewed, union_all
 from priceloom.operators.pages import decode_pages, of_runs, page_records
 from priceloom.operators.rejects import drop_fetches, fatal_faults
 from priceloom.operators.snapshot import dated_runs, snapshot_from_records
@@ -27,13 +27,15 @@ def restate(
 
     Only the accounts in ``campaigns`` give rows. Rows that no longer hold are withdrawn, and the
     runs that they had displaced come back. It all takes effect at once or not at all. Only
-    snapshots that differ are written, and dates without a change are not touched.
+    snapshots that differ are written, and dates without a change are not touched. Nor is a run and
+    account whose responses are no longer kept.
     """
     # Under another time zone, a run may have been stored for the day before or after.
     nearby = days_between(F.date_sub("date", 1), F.date_add("date", 1))
-    covered = dated_runs(runs, rules).withColumn("date", F.explode(nearby))
+    dates = dated_runs(runs, rules).withColumn("date", F.explode(nearby))
     with ScratchScope(prices.spark):
         decoded = decode_pages(of_runs(pages, runs))
+        covered = join_skewed(decoded.select(*FETCH).distinct(), dates, ["run_id"])
         snapshot = snapshot_from_records(page_records(decoded), runs, campaigns, rules)
         if strict:
             snapshot = drop_fetches(snapshot, fatal_faults(decoded, rules))
