@@ -1,10 +1,15 @@
+import inspect
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import run_together, settings, write_tables
+
+_OUTCOME = pytest.StashKey()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -44,3 +50,38 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(autouse=True)
+def started_together(request, tmp_path_factory):
+    """The first test of a module that is marked ``together`` runs all such tests side by side.
+
+    Each gets folders of its own. Their other fixtures must last at least for the module.
+    """
+
+    def prepared(item):
+        folder = tmp_path_factory.mktemp("together")
+        given = {"tmp_path": folder, "output_dir": str(folder / "output")}
+        given |= item.callspec.params if hasattr(item, "callspec") else {}
+        names = inspect.signature(item.function).parameters
+        found = (given[name] if name in given else request.getfixturevalue(name) for name in names)
+        return partial(item.function, *found)
+
+    if request.node.get_closest_marker("together") and _OUTCOME not in request.node.stash:
+        own = (item for item in request.session.items if item.module is request.module)
+        items = {item.name: item for item in own if item.get_closest_marker("together")}
+        tests = {name: prepared(item) for name, item in items.items()}
+        session = request.getfixturevalue("spark")
+        # Operators that switch this on and off again at the same time could leave it on.
+        with settings(session, {_SHUFFLE_CLEANUP: session.conf.get(_SHUFFLE_CLEANUP)}):
+            for name, outcome in run_together(session, **tests).items():
+                items[name].stash[_OUTCOME] = outcome
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that has run together with others only reports how that went."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

@@ -39,35 +39,32 @@ BEFORE = [("a", "late", None), ("a", "old", 1.0), ("c", "early", 4.0), ("typo",
 AFTER = [("a", "early", 2.0), ("a", "old", 1.0), ("b", "early", 3.0)]
 
 
-def landed(spark, folder, campaign, status):
+def landed(spark, folder, campaign, status, pages=PAGES):
     accounts = account_tables(
         (1, 1, "Active", "secret", "app-1", "a"),
         (2, 2, "Active", "secret", "app-2", campaign),
         (3, 3, status, "secret", "app-3", "c"),
     )
-    return Tables(spark, write_tables(folder, api_pages=PAGES, refresh_runs=RUNS, **accounts))
+    return Tables(spark, write_tables(folder, api_pages=pages, refresh_runs=RUNS, **accounts))
 
 
-@pytest.fixture
-def outdated(spark, tmp_path):
-    return landed(spark, tmp_path / "outdated", "typo", "Active")
+@pytest.fixture(scope="module")
+def outdated(spark, tmp_path_factory):
+    return landed(spark, tmp_path_factory.mktemp("outdated"), "typo", "Active")
 
 
-@pytest.fixture
-def corrected(spark, tmp_path):
-    return landed(spark, tmp_path / "corrected", "b", "Paused")
-
-
-@pytest.fixture
-def store(spark, output_dir):
-    return Store(spark, output_dir)
+@pytest.fixture(scope="module")
+def corrected(spark, tmp_path_factory):
+    return landed(spark, tmp_path_factory.mktemp("corrected"), "b", "Paused")
 
 
 def held(store):
     return values(store.prices.read(), "api_id", "run_id", "price")
 
 
-def test_a_daily_rerun_takes_rows_back_and_reads_only_its_own_dates(outdated, corrected, store):
+@pytest.mark.together
+def test_a_daily_rerun_takes_rows_back_and_reads_only_its_dates(outdated, corrected, output_dir):
+    store = Store(outdated.spark, output_dir)
     first = refresh_daily(outdated, store)
     assert held(store) == BEFORE
     assert (first.rows, first.rejects) == (5, {"not_fetched": 4, "bad_catalog_entry": 1})
@@ -81,7 +78,9 @@ def test_a_daily_rerun_takes_rows_back_and_reads_only_its_own_dates(outdated, co
     assert values(store.rejects.read([NOON.date()]), "account_id") == [1, 2]
 
 
-def test_a_restatement_lists_its_changes_and_makes_them_once(spark, outdated, corrected, store):
+@pytest.mark.together
+def test_a_restatement_lists_its_changes_and_makes_them_once(outdated, corrected, output_dir):
+    store = Store(outdated.spark, output_dir)
     restate(store.prices, outdated.pages, outdated.runs, account_campaigns(outdated.attributes))
     before = data_files(f"{store.folder}/price_table")
     for _ in range(2):
@@ -90,7 +89,8 @@ def test_a_restatement_lists_its_changes_and_makes_them_once(spark, outdated, co
     assert (held(store), store.prices.version()) == (AFTER, 2)
     written = data_files(f"{store.folder}/price_table") - before
     assert {file.parent.name for file in written} == {f"date={NOON.date()}"}
-    assert values(spark.read.parquet(f"{store.folder}/restated"), "action", "api_id", "run_id") == [
+    listed = store.spark.read.parquet(f"{store.folder}/restated")
+    assert values(listed, "action", "api_id", "run_id") == [
         ("added", "a", "early"),
         ("added", "b", "early"),
         ("withdrawn", "a", "late"),
@@ -99,10 +99,22 @@ def test_a_restatement_lists_its_changes_and_makes_them_once(spark, outdated, co
     ]
 
 
-def test_new_rules_can_move_covered_runs_to_another_date_and_leave_the_rest(outdated, store):
+@pytest.mark.together
+def test_new_rules_can_move_covered_runs_to_another_date_and_leave_the_rest(outdated, output_dir):
+    store = Store(outdated.spark, output_dir)
     campaigns = account_campaigns(outdated.attributes).where("account_id = 1")
     restate(store.prices, outdated.pages, outdated.runs, campaigns)
     late, far_east = outdated.runs.where("run_id = 'late'"), Rules(time_zone="Asia/Kamchatka")
     restate(store.prices, outdated.pages, late, campaigns, rules=far_east)
     days = [(NOON + n * DAY).date() for n in (-1, 0, 1)]
     assert values(store.prices.read(), "date", "run_id") == [*zip(days, ("old", "early", "late"))]
+
+
+@pytest.mark.together
+def test_rows_outlive_the_responses_that_they_came_from(spark, outdated, tmp_path, output_dir):
+    store = Store(spark, output_dir)
+    refresh_daily(outdated, store)
+    expired = landed(spark, tmp_path / "expired", "typo", "Active", pages=PAGES[2:-2])
+    refresh_daily(expired, store)
+    restate(store.prices, expired.pages, expired.runs, account_campaigns(expired.attributes))
+    assert (held(store), store.prices.version()) == (BEFORE, 1)

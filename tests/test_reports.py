@@ -16,14 +16,16 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.together
+
 SECOND, HOUR = timedelta(seconds=1), timedelta(hours=1)
 TICK = timedelta(microseconds=1)
 
 
-@pytest.fixture
-def report(spark, tmp_path):
+@pytest.fixture(scope="module")
+def report(spark, tmp_path_factory):
     def run(name, **tables):
-        return all_queries()[name](spark, write_tables(tmp_path / name, **tables))
+        return all_queries()[name](spark, write_tables(tmp_path_factory.mktemp(name), **tables))
 
     return run
 

@@ -1,10 +1,8 @@
 """One small case per report, worked out by hand: its input tables and its whole result."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
-from pyspark import inheritable_thread_target
 
 from priceloom.queries import all_queries
 from tests.support import (
@@ -223,16 +221,8 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
-    @inheritable_thread_target(spark)
-    def run(name, folder):
-        return values(all_queries()[name](spark, write_tables(folder, **CASES[name][0])))
-
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in CASES}
-
-
+@pytest.mark.together
 @pytest.mark.parametrize("name", CASES)
-def test_a_report_gives_what_was_worked_out(results, name):
-    assert results[name].result() == CASES[name][1]
+def test_a_report_gives_what_was_worked_out(spark, tmp_path, name):
+    tables, expected = CASES[name]
+    assert values(all_queries()[name](spark, write_tables(tmp_path, **tables))) == expected
