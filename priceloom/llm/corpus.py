@@ -6,6 +6,7 @@ its id together with a hash of its text, so it always comes back to the text tha
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a Parquet folder in the order in which one Spark job wrote them.
+
+    Spark reads files by size, but numbers them in order. Any other table keeps the order it has.
+    """
+    spark, files = docs.sparkSession, docs.inputFiles()
+    folders = {file.rpartition("/")[0] for file in files}
+    if len(folders) != 1 or spark.read.parquet(unquote(files[0])).columns != docs.columns:
+        return docs
+    origin = docs.metadataColumn("_metadata")
+    return docs.orderBy(F.length(origin.file_name), origin.file_name, origin.row_index)
+
+
 def document_key() -> Column:
     """The column ``key``. It is never null, and keys with a null id compare like any other."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from priceloom.llm.corpus import document_key
-from priceloom.llm.mixing import Mixture, in_mixed_order, mix_sources, repetition_rates, replicate
+from priceloom.llm.corpus import document_key, in_written_order
+from priceloom.llm.mixing import Mixture, mix_sources, repetition_rates, replicate
 from tests.llm.support import documents
 from tests.support import values
 
@@ -49,10 +49,11 @@ def test_each_count_is_the_inverse_of_the_distribution_at_the_documents_hash(doc
     assert Counter(row.doc_id for row in mixed) == expected
 
 
-def test_the_order_can_be_restored_from_the_rows_alone(docs, mixed):
-    scrambled = mix_sources(docs, MIXTURE).repartition(5, "doc_id")
-    restored = in_mixed_order(scrambled, MIXTURE).collect()
-    assert restored == [(row.doc_id, row.text) for row in mixed]
+def test_the_order_survives_storing_and_choosing_columns(spark, docs, mixed, output_dir):
+    unstored = mix_sources(docs, MIXTURE).select("doc_id", "text", F.lit(0).alias("_metadata"))
+    unstored.write.parquet(folder := f"{output_dir}/mixed rows")
+    for rows in (unstored, spark.read.parquet(folder)):
+        assert in_written_order(rows).collect() == [(row.doc_id, row.text, 0) for row in mixed]
 
 
 def test_the_order_is_random_and_depends_only_on_the_seed(docs, mixed):
