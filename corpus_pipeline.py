@@ -15,10 +15,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.llm.corpus import read_table, stored_steps
+from priceloom.llm.corpus import in_written_order, read_table, stored_steps
 from priceloom.llm.decontamination import drop_contaminated
 from priceloom.llm.digests import token_digests
-from priceloom.llm.mixing import Mixture, in_mixed_order, mix_sources
+from priceloom.llm.mixing import Mixture, mix_sources
 from priceloom.llm.near_duplicates import drop_near_duplicates
 from priceloom.llm.quality_rules import drop_low_quality
 from priceloom.llm.queries import END_ID
@@ -58,10 +58,10 @@ def mix(
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files to a new shared folder, and list each row's file, place and checksum.
 
-    Rows go in the order that mixing gave them, however their stored table is read.
+    Rows stay in their shuffled order; sorting by id would put a document's copies side by side.
     """
     folder = new_folder(spark, "tokens")
-    write_token_shards(in_mixed_order(docs), folder, Encoder(), END_ID)
+    write_token_shards(in_written_order(docs), folder, Encoder(), END_ID)
     return token_digests(read_token_shards(spark, folder))
 
 
@@ -106,11 +106,8 @@ def build(
         write = partial(_write_stage, stage, docs, sf_dir)
         docs = spark.read.parquet(written_once(spark, f"{version}/{name}", write))
         log.info("%s leaves %d documents", name, docs.count())
-
-    def write_tokens(folder: str) -> None:
-        write_token_shards(in_mixed_order(docs, mixture), folder, encoder, end_id)
-
-    return written_once(spark, f"{version}/{last}/{encoder.version}-{end_id}", write_tokens)
+    write = partial(write_token_shards, in_written_order(docs), encoder=encoder, end_id=end_id)
+    return written_once(spark, f"{version}/{last}/{encoder.version}-{end_id}", write)
 
 
 def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> None:
