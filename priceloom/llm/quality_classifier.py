@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from priceloom.llm.corpus import stored_steps
 from priceloom.llm.text_features import STATISTICS, WORD_BUCKETS, describe
 from priceloom.llm.words import text_chunks
-from priceloom.workspace import materialize
+from priceloom.workspace import materialize, tallied
 
 _WIDTH = STATISTICS + WORD_BUCKETS
 _RANK_BINS = 100
+_SAMPLE_MARGIN = 1.2
 _LEAST_SCALE = 0.02
 _WORD_GAIN = 4.0
 _WORD_DECAY = 10.0
@@ -74,7 +75,7 @@ def fit_quality_model(
     size, prior = training.sample_size, training.prior
     with stored_steps(unlabelled.sparkSession):
         everything = materialize(_described(_hashed_texts(unlabelled)))
-        good, good_halves = _gathered(_described(_lowest(_hashed_texts(trusted), size)))
+        good, good_halves = _gathered(_lowest(_described_enough(trusted, size), size))
         mixed, mixed_halves = _gathered(_lowest(everything, size))
         if prior is None:
             # Each half of the texts is ranked by a model of the other half, which has not seen it.
@@ -140,10 +141,10 @@ def _hashed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.shiftrightunsigned(F.xxhash64(text), 1).alias("hash"), text.alias("text"))
 
 
-def _lowest(rows: DataFrame, size: int) -> DataFrame:
-    """The rows that have one of the ``size`` lowest distinct values of ``hash``."""
-    lowest = rows.select("hash").distinct().orderBy("hash").limit(size)
-    return rows.where(F.col("hash") <= F.lit(lowest.agg(F.max("hash")).first()[0]))
+def _lowest(described: DataFrame, size: int) -> DataFrame:
+    """The ``size`` texts with the lowest hashes. Only the hashes are sorted for that."""
+    lowest = described.select("hash").orderBy("hash").limit(size)
+    return described.where(F.col("hash") <= F.lit(lowest.agg(F.max("hash")).first()[0]))
 
 
 def _described(texts: DataFrame) -> DataFrame:
@@ -157,6 +158,20 @@ def _described(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(featurize, "hash bigint, features binary").dropDuplicates(["hash"])
 
 
+def _described_enough(docs: DataFrame, size: int) -> DataFrame:
+    """The texts up to a hash that is raised until ``size`` distinct ones, or all, lie below it.
+
+    Spark applies such a bound where texts are read, even if ``docs`` is the result of a join.
+    """
+    texts, share = _hashed_texts(docs), _SAMPLE_MARGIN * size / max(docs.count(), 1)
+    while True:
+        below = texts.where(F.col("hash") / float(2**63) <= share)
+        described, figures = tallied(_described(below), found=F.count("*"))
+        if figures["found"] >= size or share >= 1:
+            return described
+        share *= _SAMPLE_MARGIN * size / max(figures["found"], 1)
+
+
 def _unpacked(described: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The features as a matrix, and the half that each text belongs to."""
     features = np.frombuffer(b"".join(described["features"].to_pylist()), np.float32)

@@ -93,6 +93,15 @@ def test_all_unlabelled_texts_shape_the_risk_and_copies_crowd_none_out(spark, mo
     assert corrected == pytest.approx(risk_slope(part, whole, model.weights, 0.7), abs=1e-6)
 
 
+def test_copies_crowd_no_trusted_text_out_of_the_sample(spark):
+    text = F.least("id", F.lit(300)).cast("string").alias("text")
+    plain, copied = (
+        quality_classifier._lowest(quality_classifier._described_enough(docs, 200), 200)
+        for docs in (spark.range(301).select(text), spark.range(30_000).select(text))
+    )
+    assert values(copied, "hash") == values(plain, "hash") and plain.count() == 200
+
+
 def test_without_examples_every_score_is_a_half(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "a")])
     for trusted, unlabelled in ((nothing, one), (one, nothing)):
