@@ -169,7 +169,7 @@ def _observation(rules: QualityRules) -> list[Column]:
     return [
         F.array(F.log(F.try_divide("word_chars", n_words)), *angles).alias("point"),
         (n_words * rules.steady_words / (n_words + rules.steady_words)).alias("weight"),
-        F.array(1 / (n_words + 1), *one_step).alias("noise"),
+        F.array(F.try_divide(n_words, F.pow("word_chars", 2)), *one_step).alias("noise"),
     ]
 
 
