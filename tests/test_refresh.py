@@ -2,7 +2,7 @@ from datetime import timedelta
 
 import pytest
 
-from priceloom.cli import main
+from priceloom.cli import TRY_AGAIN, main
 from priceloom.operators.pages import decode_pages
 from priceloom.plans.refresh import Store, refresh_daily
 from priceloom.sources.tables import Tables
@@ -108,3 +108,20 @@ def test_a_query_can_be_listed_and_stored_from_the_command_line(spark, landed, o
     main(["query", "run_summary", "--input", landed, "--output", output_dir])
     result = spark.read.parquet(f"{output_dir}/results/run_summary")
     assert values(result.where("state = 'degraded'"), "run_id") == ["daily"]
+
+
+def test_compacting_prints_the_folders_that_can_expire(spark, landed, output_dir, capsys):
+    folders = ["--input", landed, "--output", output_dir, "--since", str(NOON.date())]
+    for tenant in ("10", "20"):
+        main(["daily", *folders, "--tenants", tenant, "--by-account"])
+    main(["compact", "--output", output_dir, str(NOON.date())])
+    unused, stored = capsys.readouterr().out.splitlines(), Store(spark, output_dir).prices.read()
+    assert len(unused) == 4 and len(stored.inputFiles()) == 1
+    assert values(stored, "price") == [10.0, 20.0, 99.0]
+
+
+@pytest.mark.together
+def test_a_fetch_that_leaves_accounts_unfinished_asks_for_another_pass(spark, landed, output_dir):
+    places = ["--input", landed, "--output", output_dir, "--marketplace-url", "http://market.test"]
+    assert main(["fetch", *places, "--stop-after", "0"]) == TRY_AGAIN
+    assert values(Store(spark, output_dir).passes(), "label", "unfinished") == [("fetch", 3)]
