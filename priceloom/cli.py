@@ -87,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--stop-after", type=int, help="leave an account after so many answers")
         job.add_argument("--depth", type=int, default=Pace.depth, help="an account's calls a wave")
         job.add_argument("--width", type=int, help="accounts in a wave")
+        job.add_argument(
+            "--lease", type=minutes, default=Pace.lease, help="minutes a killed job holds its work"
+        )
     fetch.add_argument("--run-id", help="name the run, or go on with an unfinished one")
     fetch.add_argument("--request-id", type=int, help="the on-demand call that the run serves")
 
@@ -129,7 +132,7 @@ def _account_tables(options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
 def _refresher(options: argparse.Namespace) -> Refresher:
     spark, service = _session(), LiveService(options.marketplace_url)
     store, sender = Store(spark, options.output), _sender(spark, options)
-    pace = Pace(options.depth, options.width, options.stop_after, options.wait)
+    pace = Pace(options.depth, options.width, options.stop_after, options.wait, options.lease)
     return Refresher(
         service, store, sender, strict=options.strict, pace=pace, label=options.command
     )

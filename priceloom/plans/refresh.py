@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from threading import Event
 from typing import NamedTuple, Self
 
@@ -41,12 +41,12 @@ from priceloom.operators.refresh_requests import (
 )
 from priceloom.operators.snapshot import dated_runs, snapshot_from_records
 from priceloom.schemas import FETCH, TABLES
+from priceloom.sinks.claims import Claims
 from priceloom.sinks.delivery import RECEIPTS
-from priceloom.sinks.landing import DatedLog, new_load
+from priceloom.sinks.landing import DatedLog, KeyedLog, new_load
 from priceloom.sinks.price_table import PriceTable
 from priceloom.sinks.quota_ledger import QuotaLedger
 from priceloom.sinks.reject_log import RejectLog
-from priceloom.sinks.tables import PartitionedTable
 from priceloom.sources.tables import Tables
 from priceloom.sources.transport import SystemClock
 from priceloom.workspace import Files, ScratchScope, materialize, tallied
@@ -65,7 +65,7 @@ class Outcome:
 
     ``fetches`` and ``rejects`` are of all runs and accounts that it was asked for, also those that
     earlier passes had done. ``rows`` are the snapshot rows that it built. The ``unfinished`` need
-    another pass, which has quota to spend from ``next_due`` on.
+    another pass, which has quota to spend from ``next_due`` on, or are in another job's hands.
     """
 
     fetches: int = 0
@@ -115,14 +115,14 @@ class Store:
         return DatedLog(self.spark, f"{self.folder}/receipts", RECEIPTS)
 
     @property
-    def refused_requests(self) -> PartitionedTable:
-        return PartitionedTable(
-            self.spark,
-            f"{self.folder}/refused_requests",
-            f"{TABLES['refresh_requests']}, reason STRING, date DATE",
-            partition_by=["date"],
-            bucket_by=["request_id"],
-        )
+    def refused_requests(self) -> KeyedLog:
+        schema = f"{TABLES['refresh_requests']}, reason STRING, date DATE"
+        versions = DatedLog(self.spark, f"{self.folder}/refused_requests", schema)
+        return KeyedLog(versions, ["request_id", "date"], rank="received_at")
+
+    def claims(self, lease: timedelta) -> Claims:
+        """The runs and accounts that jobs are fetching into this folder."""
+        return Claims(self.spark, f"{self.folder}/claims", FETCH, lease)
 
     def ledger(self, quota: Quota) -> QuotaLedger:
         """What all runs into this folder have used of their accounts' quota."""
@@ -131,7 +131,10 @@ class Store:
     def set_aside(self, validated: DataFrame) -> None:
         """Keep the invalid ones among some requests, with their bodies and reasons."""
         refused = refused_requests(validated).withColumn("date", local_date("received_at"))
-        self.refused_requests.upsert(refused, ["request_id"])
+        with ScratchScope(self.spark):
+            stored, figures = tallied(refused, dates=F.collect_set("date"))
+            if figures["dates"]:
+                self.refused_requests.upsert(stored, figures["dates"])
 
     def report(self, label: str, outcome: Outcome) -> Outcome:
         """Log the outcome of a pass, and keep it for ``passes``."""

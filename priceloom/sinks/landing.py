@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from priceloom.operators.joins import join_skewed
 from priceloom.schemas import ANSWERS
@@ -104,3 +105,32 @@ class DatedLog:
             rows.write.partitionBy("date").parquet(draft)
             for name in files.names(draft):
                 files.rename(f"{draft}/{name}", f"{self.folder}/{name}/load={load}")
+
+
+@dataclass(frozen=True)
+class KeyedLog:
+    """A dated table that any number of jobs may upsert into, since an upsert replaces no file.
+
+    Of the versions of a row with equal ``keys``, the one of highest ``rank`` holds, in whatever
+    order they were filed. On a tie it is the last.
+    """
+
+    versions: DatedLog
+    keys: Sequence[str]
+    rank: str
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The rows that hold, of some dates or of all."""
+        others = [name for name in self._columns if name not in self.keys]
+        best = F.max_by(F.struct(*others), F.struct(self.rank, "load")).alias("best")
+        folded = self.versions.read(dates).groupBy(*self.keys).agg(best)
+        return folded.select(*self.keys, "best.*").select(*self._columns)
+
+    def upsert(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        """File those ``rows`` of the given ``dates`` that differ from what holds."""
+        changed = rows.select(*self._columns).subtract(self.read(dates))
+        self.versions.add(changed.hint("rebalance", "date"))
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.versions.schema).names
