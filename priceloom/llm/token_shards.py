@@ -6,9 +6,10 @@ opens. The folder may be on any file system that both Spark and PyArrow reach.
 """
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
@@ -26,10 +27,16 @@ from priceloom.llm.words import bounds_of, run_starts, text_chunks
 from priceloom.operators.ordering import BLOCK_WIDTH, total_before
 from priceloom.workspace import Files, materialize
 
-_SHARD = "shard bigint, file string, n_docs bigint, n_tokens bigint, min_id bigint, max_id bigint"
+_FILES = (
+    "shard bigint, part bigint, file string, "
+    "n_docs bigint, n_tokens bigint, min_id bigint, max_id bigint"
+)
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary, file string"
 _TOKENS_AT_ONCE = 2**21
 
+# A document uses up at least so many of a file's tokens, which bounds the file's index too.
+_LEAST_TOKENS = 64
+
 
 def in_id_order(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` by ascending id, nulls last, ties by a hash of the text."""
@@ -37,15 +44,23 @@ def in_id_order(docs: DataFrame) -> DataFrame:
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, encoder: Encoder, end_id: int, frame_tokens: int = 2**16
+    docs: DataFrame,
+    folder: str,
+    encoder: Encoder,
+    end_id: int,
+    frame_tokens: int = 2**16,
+    file_tokens: int = 2**27,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write the rows in the order that they have.
 
-    Each partition with rows becomes one file. A null or empty text is just the end id, a null
-    ``doc_id`` reads back as null, and repeated rows are written as often as they come. Other
-    columns are ignored, and no rows give an empty manifest. A folder that has a manifest is
-    refused.
+    A partition's rows go to a new file about every ``file_tokens`` ids, so neither a writer's nor a
+    reader's memory grows with the partition. A document is never split, however long it is.
+    A null or empty text is just the end id, a null ``doc_id`` reads back as null, and repeated rows
+    are written as often as they come. Other columns are ignored, and no rows give an empty
+    manifest. A folder that has a manifest is refused.
     """
+    if min(frame_tokens, file_tokens) < 1:
+        raise ValueError("frames and files must hold at least one token")
     spark = docs.sparkSession
     files = Files(spark)
     if files.names(f"{folder}/manifest"):
@@ -56,18 +71,19 @@ def write_token_shards(
         encoder=encoder.broadcast(spark),
         end_id=end_id,
         frame_tokens=frame_tokens,
+        file_tokens=file_tokens,
     )
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text())
-    shards = materialize(texts.mapInArrow(write, _SHARD))
+    shards = materialize(texts.mapInArrow(write, _FILES))
     size, block = F.col("n_tokens"), quotient(F.col("shard"), BLOCK_WIDTH)
-    manifest = total_before(shards, "start", size, keys=[], order=["shard"], block=block)
+    manifest = total_before(shards, "start", size, keys=[], order=["shard", "part"], block=block)
     encoding = {"tokenizer": F.lit(encoder.version), "end_id": F.lit(end_id).cast("bigint")}
     in_one_file = manifest.withColumns(encoding).repartition(1)
     in_one_file.write.mode("append").parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ``shard``: its ``file``, sizes, range of document ids, and the tokens before it.
+    """Per ``part`` of a ``shard``: its ``file``, sizes, range of ids, and the tokens before it.
 
     ``tokenizer`` and ``end_id`` tell how the ids were made, for a trainer to check against its own.
     """
@@ -89,7 +105,7 @@ def read_token_shards(
     if wanted is not None and len(wanted):
         low, high = int(wanted.min()), int(wanted.max())
         manifest = manifest.where((F.col("max_id") >= low) & (F.col("min_id") <= high))
-    one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "shard")
+    one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "start")
     return one_per_task.mapInArrow(read, _DOCUMENTS)
 
 
@@ -103,37 +119,55 @@ def _write_shard(
     encoder: Broadcast,
     end_id: int,
     frame_tokens: int,
+    file_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
-    chunks = text_chunks(batches, CHUNK_BYTES)
-    if (first := next(chunks, None)) is None:
-        return
-    number = TaskContext.get().partitionId()
-    name = f"tokens-{number:06d}-{uuid.uuid4().hex}.zst"
-    id_bytes = 2 if max(encoder.value.id_limit, end_id + 1) <= 2**16 else 4
-    file_system, path = _locate(folder)
-    file_system.create_dir(path)
-    with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
-        writer = TokenFileWriter(stream, id_bytes, frame_tokens)
-        for chunk in chain([first], chunks):
-            encoded = encoder.value.encode(chunk["text"])
-            lengths = encoded.value_lengths().to_numpy()
-            ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
-            documents = np.empty(len(chunk), DOCUMENT)
-            documents["doc_id"] = chunk["doc_id"].fill_null(0).to_numpy()
-            documents["has_id"] = chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-            documents["n_tokens"] = lengths + 1
-            writer.add(documents, ids)
-        documents = writer.finish()
-    doc_ids = documents["doc_id"][documents["has_id"]]
-    shard = {
-        "shard": number,
-        "file": name,
-        "n_docs": len(documents),
-        "n_tokens": int(documents["n_tokens"].sum()),
-        "min_id": int(doc_ids.min(initial=2**63 - 1)),
-        "max_id": int(doc_ids.max(initial=-(2**63))),
-    }
-    yield pa.RecordBatch.from_pylist([shard])
+    shard = TaskContext.get().partitionId()
+    chunks = (_encode(chunk, encoder.value, end_id) for chunk in text_chunks(batches, CHUNK_BYTES))
+    for part, pieces in groupby(_dealt_to_files(chunks, file_tokens), itemgetter(0)):
+        name = f"tokens-{shard:06d}-{part:04d}-{uuid.uuid4().hex}.zst"
+        id_bytes = 2 if max(encoder.value.id_limit, end_id + 1) <= 2**16 else 4
+        file_system, path = _locate(folder)
+        file_system.create_dir(path)
+        with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
+            writer = TokenFileWriter(stream, id_bytes, frame_tokens)
+            for _, documents, ids in pieces:
+                writer.add(documents, ids)
+            documents = writer.finish()
+        doc_ids = documents["doc_id"][documents["has_id"]]
+        written = {
+            "shard": shard,
+            "part": part,
+            "file": name,
+            "n_docs": len(documents),
+            "n_tokens": int(documents["n_tokens"].sum()),
+            "min_id": int(doc_ids.min(initial=2**63 - 1)),
+            "max_id": int(doc_ids.max(initial=-(2**63))),
+        }
+        yield pa.RecordBatch.from_pylist([written])
+
+
+def _encode(chunk: pa.RecordBatch, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``DOCUMENT`` records of some rows and, end to end, their ids."""
+    encoded = encoder.encode(chunk["text"])
+    lengths = encoded.value_lengths().to_numpy()
+    documents = np.empty(len(chunk), DOCUMENT)
+    documents["doc_id"] = chunk["doc_id"].fill_null(0).to_numpy()
+    documents["has_id"] = chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+    documents["n_tokens"] = lengths + 1
+    return documents, np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
+
+
+def _dealt_to_files(
+    chunks: Iterable[tuple[np.ndarray, np.ndarray]], file_tokens: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Encoded chunks cut between files, each piece with a number that ascends with its file."""
+    used = 0
+    for documents, ids in chunks:
+        bounds = bounds_of(documents["n_tokens"])
+        places = used + bounds_of(np.maximum(documents["n_tokens"], _LEAST_TOKENS))
+        parts, used = places[:-1] // file_tokens, places[-1]
+        for first, end in pairwise([*run_starts(parts), len(documents)]):
+            yield int(parts[first]), documents[first:end], ids[bounds[first] : bounds[end]]
 
 
 def _read_shards(

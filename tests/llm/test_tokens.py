@@ -100,6 +100,30 @@ def test_a_corpus_reads_back_in_order(spark, encoder, library_ids, tmp_path):
         write_token_shards(documents(spark, rows), folder, encoder, 2)
 
 
+@pytest.mark.parametrize("file_tokens", [1, 1_000])
+def test_the_size_of_files_changes_no_id_and_no_place(
+    spark, encoder, library_ids, output_dir, file_tokens
+):
+    rows = [(n, prose(n, 3_000 if n == 5 else 20 * n)) for n in range(12)]
+    docs = documents(spark, rows).repartitionByRange(2, "doc_id").sortWithinPartitions("doc_id")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        write_token_shards(docs, output_dir, encoder, 2, 100, file_tokens)
+
+    ids = [np.array([*library_ids(text), 2], "<u4") for _, text in rows]
+    starts = np.cumsum([0, *map(len, ids)]).tolist()
+    found = values(read_token_shards(spark, output_dir), "start", "ids", "file")
+    assert [row[:2] for row in found] == [(start, own.tobytes()) for start, own in zip(starts, ids)]
+    files = [file for *_, file in found]
+    assert len(set(files)) > 2 and files == sorted(files)
+    assert all(start - starts[files.index(file)] < file_tokens for start, _, file in found)
+
+
+def test_empty_texts_fill_a_file_too(spark, encoder, output_dir):
+    docs = spark.range(25, numPartitions=1).selectExpr("id AS doc_id", "'' AS text")
+    write_token_shards(docs, output_dir, encoder, 2, file_tokens=640)
+    assert values(read_manifest(spark, output_dir), "part", "n_docs") == [(0, 10), (1, 10), (2, 5)]
+
+
 def test_files_between_the_wanted_ids_are_not_opened(spark, encoder, output_dir):
     docs = spark.range(30, numPartitions=3).selectExpr("id AS doc_id", "'a' AS text")
     write_token_shards(docs, output_dir, encoder, 2)
@@ -112,11 +136,15 @@ def test_files_between_the_wanted_ids_are_not_opened(spark, encoder, output_dir)
 def test_a_lost_task_neither_loses_nor_doubles_a_document(spark, tokenizer_dir, output_dir):
     class DiesOnce(tokenizer.Encoder):
         def encode(self, texts):
-            if TaskContext.get().attemptNumber() == 0:
+            if TaskContext.get().attemptNumber() == 0 and "last" in texts.to_pylist():
                 raise RuntimeError("the executor is lost")
             return super().encode(texts)
 
-    write_token_shards(documents(spark, [(n, "a") for n in range(30)]), output_dir, DiesOnce(), 2)
+    # The long text ends a chunk, so the first attempt dies with some files already written.
+    long = f"repeat('a ', {tokenizer.CHUNK_BYTES})"
+    text = f"CASE id WHEN 24 THEN {long} WHEN 29 THEN 'last' ELSE 'a' END AS text"
+    docs = spark.range(30, numPartitions=1).selectExpr("id AS doc_id", text)
+    write_token_shards(docs, output_dir, DiesOnce(), 2, file_tokens=640)
     assert len(list(Path(output_dir).glob("*.zst"))) > read_manifest(spark, output_dir).count()
     assert values(read_token_shards(spark, output_dir), "doc_id") == list(range(30))
 
