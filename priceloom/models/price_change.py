@@ -4,7 +4,7 @@ A logistic regression weighs how often the listing and its campaign have reprice
 campaign's weekly rhythm, running discounts and today's moves. No feature looks past its own day.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -35,12 +35,23 @@ def predict_price_changes(history: DataFrame, scoring_days: int = SCORING_DAYS)
         scored = unseen.withColumn("probability", F.lit(constant))
     else:
         model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
-        of_change = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(unseen).withColumn("probability", of_change)
+        scored = unseen.withColumn("probability", _probability(model))
     rows = checkpoint(scored.select(*LISTING_DAY, "changed", "probability"))
     return Scored(rows, _ranking_quality(rows))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's estimate, from its weights alone.
+
+    ``transform`` would send the model to the tasks with its training summary. That holds the
+    session, which cannot be serialized once it has been used with an ``Observation``.
+    """
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, weight: x * weight)
+    margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept
+    return 1 / (1 + F.exp(-margin))
+
+
 def _ranking_quality(rows: DataFrame) -> DataFrame:
     labelled = rows.select(F.col("changed").cast("double").alias("label"), "probability").dropna()
     checked, changed = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

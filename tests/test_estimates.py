@@ -15,6 +15,7 @@ from priceloom.models.recommended_price import estimate_recommended_prices
 from priceloom.queries import load_sql
 from priceloom.schemas import LISTING_DAY
 from priceloom.sources.tables import Tables
+from priceloom.workspace import tallied
 from tests.support import frame, run_sql, stored_rows, values
 
 KEY = list(LISTING_DAY)
@@ -166,3 +167,14 @@ def test_fewer_distinct_campaigns_than_styles(spark):
     scored = cluster_campaigns(frame(spark, "price_history", rows))
     cluster = dict(values(scored.rows, "api_id", "cluster"))
     assert cluster["a"] == cluster["b"] != cluster["c"]
+
+
+@pytest.mark.together
+def test_price_changes_are_scored_in_a_session_that_has_observed_figures(spark):
+    tallied(spark.range(1), rows=F.count("*"))
+    steady = [("a", 1, day, 5.0) for day in range(10)]
+    restless = [("b", 1, day, 5.0 + day) for day in range(10)]
+    history = frame(spark, "price_history", stored_rows(steady + restless))
+    rows = predict_price_changes(history, scoring_days=1).rows
+    probability = dict(values(rows, "api_id", "probability"))
+    assert 0 < probability["a"] < 0.5 < probability["b"] < 1
