@@ -120,8 +120,9 @@ def publish_account_payloads(
     folder = output_folder(spark, output_dir)
     sender = FolderSender(Files(spark).qualified(f"{folder}/payloads"))
     payloads = account_payloads(_from_pages(Tables(spark, data_dir)))
-    deliver(payloads, sender, refresh.Store(spark, folder).receipts)
-    return read_payloads(spark, sender.folder)
+    receipts = refresh.Store(spark, folder).receipts
+    deliver(payloads, sender, receipts)
+    return read_payloads(spark, sender.folder, receipts.read())
 
 
 def replace_daily_snapshots(
