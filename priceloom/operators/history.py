@@ -5,6 +5,8 @@ Once they are reduced, a listing has at most one row per day, so a window over a
 bounded by the calendar however large its campaign is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -37,9 +39,12 @@ def _last_written() -> list[Column]:
     return [F.max_by(name, "row_id").alias(name) for name in _STORED_VALUES]
 
 
-def current_rows(history: DataFrame) -> DataFrame:
-    """One row per listing and day: the one written last."""
-    return history.groupBy(*_BY_LISTING, "date").agg(*_last_written())
+def current_rows(history: DataFrame, by: Sequence[str] = (*_BY_LISTING, "date")) -> DataFrame:
+    """One row per listing and day: the one written last.
+
+    ``by`` may name that key in another order, and with columns that follow from it.
+    """
+    return history.groupBy(*by).agg(*_last_written())
 
 
 def priced_rows(history: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that bring new snapshots and the stored price history together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ class MergedHistory(PartitionedTable):
 
     def import_history(self, history: DataFrame) -> None:
         """Load the appended history's current rows, for the keys that the table lacks."""
-        self.insert_missing(current_rows(history).withColumn("action", F.lit("kept")), LISTING_DAY)
+        self.insert_missing(history, LISTING_DAY, _kept_rows)
 
     def merge_snapshots(self, snapshot: DataFrame) -> None:
         """Lay each key's latest snapshot row over the stored one; a null leaves the stored value.
@@ -57,6 +59,10 @@ class MergedHistory(PartitionedTable):
         self.merge(latest, _overlay)
 
 
+def _kept_rows(history: DataFrame, by: Sequence[str]) -> DataFrame:
+    return current_rows(history, by).withColumn("action", F.lit("kept"))
+
+
 def _overlay(stored: DataFrame, latest: DataFrame) -> DataFrame:
     new = F.col("new")
     action = (

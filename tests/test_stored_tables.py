@@ -1,4 +1,5 @@
 import tempfile
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -21,6 +22,7 @@ from tests.support import (
     run_rows,
     run_sql,
     settings,
+    shuffle_sizes,
     stored_rows,
     values,
     write_tables,
@@ -211,6 +213,45 @@ def test_sparse_rows_overwrite_only_what_they_hold(spark, output_dir):
     ]
 
 
+def test_an_imported_history_is_shuffled_once(spark, output_dir):
+    stored = [("a", n, day, price) for price in (1.0, 2.0) for day in range(3) for n in range(20)]
+    table = MergedHistory(spark, output_dir)
+    with shuffle_sizes(spark) as sizes:
+        table.import_history(frame(spark, "price_history", stored_rows(stored)))
+
+    assert len([size for size in sizes if size]) == 1
+    assert values(table.read(), "price") == [2.0] * 60
+    assert len(data_files(output_dir)) == 3 * 2
+
+
+def test_an_import_spreads_one_campaign_day_over_all_tasks(spark, output_dir):
+    history = frame(spark, "price_history", stored_rows([("a", n, 0, 1.0) for n in range(4000)]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        MergedHistory(spark, output_dir).import_history(history)
+    files = spark.read.parquet(output_dir).groupBy("_metadata.file_path").count()
+    assert max(values(files, "count")) < 1000 and files.count() <= 8 + 1
+
+
+@pytest.mark.together
+def test_an_import_keeps_null_keys_and_adds_only_what_is_missing(spark, output_dir):
+    stored = [("a", 1, 0, 1.0), ("a", 1, 0, None), (None, 2, 0, 2.0), (None, 2, 0, 3.0)]
+    rows = stored_rows([*stored, ("a", None, 0, 4.0), ("a", 3, 0, 5.0)])
+    rows[-1]["date"] = None
+    table = MergedHistory(spark, output_dir)
+    table.import_history(frame(spark, "price_history", rows * 2))
+    later = stored_rows([("a", 1, 0, 6.0), ("a", 4, 0, 7.0), ("a", 4, 0, 8.0)])
+    table.import_history(frame(spark, "price_history", later))
+
+    found = table.read().select("api_id", "product_id", "date", "price").collect()
+    assert Counter(map(tuple, found)) == {
+        ("a", 1, MONDAY, None): 1,
+        (None, 2, MONDAY, 3.0): 1,
+        ("a", None, MONDAY, 4.0): 1,
+        ("a", 3, None, 5.0): 1,
+        ("a", 4, MONDAY, 8.0): 1,
+    }
+
+
 @pytest.mark.together
 def test_current_prices_do_not_depend_on_the_order_of_loads(spark, awkward_dir, output_dir):
     history = Tables(spark, awkward_dir).history
