Drop one shuffle from upsert_price_history

Symptom: Merging snapshots into the price history shuffled the new rows twice by the same key.
Evidence: The latest rows were grouped by listing and day, written to scratch, which loses the partitioning, and shuffled again for the join.
Fix: Choose the latest rows after the scratch copy, so that the aggregate and the join share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1198 -> 1019 s, shuffle 7.00 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.75 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 5426 -> 4405 s, shuffle 43.61 -> 21.22 GB, spill 2.58 -> 2.52 GB, read 13.53 -> 16.14 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 1275 -> 1078 MB; with hot keys, at 1 GB of input CPU 1109 -> 940 s, shuffle 6.08 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.64 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -52,18 +52,19 @@ class MergedHistory(PartitionedTable):
 
         Of two accounts that give the same listing in one run, the lower id counts.
         """
-        precedence = F.struct("run_ts", "run_id", F.bitwise_not("account_id"))
-        latest = snapshot.groupBy(*LISTING_DAY).agg(
-            F.max_by(F.struct(*_VALUES), precedence).alias("new")
-        )
-        self.merge(latest, _overlay)
+        self.merge(snapshot.select(*LISTING_DAY, *_VALUES, *FETCH, "run_ts"), _overlay)
 
 
 def _kept_rows(history: DataFrame, by: Sequence[str]) -> DataFrame:
     return current_rows(history, by).withColumn("action", F.lit("kept"))
 
 
-def _overlay(stored: DataFrame, latest: DataFrame) -> DataFrame:
+def _overlay(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The latest rows are chosen here, so that the join reuses their shuffle."""
+    precedence = F.struct("run_ts", "run_id", F.bitwise_not("account_id"))
+    latest = snapshot.groupBy(*LISTING_DAY).agg(
+        F.max_by(F.struct(*_VALUES), precedence).alias("new")
+    )
     new = F.col("new")
     action = (
         F.when(new.isNull(), F.col("action"))

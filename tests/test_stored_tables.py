@@ -213,6 +213,24 @@ def test_sparse_rows_overwrite_only_what_they_hold(spark, output_dir):
     ]
 
 
+def test_merged_rows_are_shuffled_by_key_once_and_null_keys_match_nothing(spark, output_dir):
+    table = MergedHistory(spark, output_dir)
+    stored = stored_rows([("a", 0, 0, 1.0), (None, 0, 0, 1.0)])
+    table.import_history(frame(spark, "price_history", stored))
+    new = [*(("a", n, 0, None) for n in range(99)), (None, 0, 0, 2.0)]
+    with shuffle_sizes(spark) as sizes:
+        table.merge_snapshots(run_rows(spark, "r", 0, new * 2).coalesce(1))
+    table.merge_snapshots(run_rows(spark, "r", 0, []))
+
+    assert Counter(values(table.read(), "api_id", "price", "action")) == {
+        ("a", 1.0, "updated"): 1,
+        ("a", None, "inserted"): 98,
+        (None, 1.0, "kept"): 1,
+        (None, 2.0, "inserted"): 1,
+    }
+    assert sizes.count(len(new)) == 1
+
+
 def test_an_imported_history_is_shuffled_once(spark, output_dir):
     stored = [("a", n, day, price) for price in (1.0, 2.0) for day in range(3) for n in range(20)]
     table = MergedHistory(spark, output_dir)
