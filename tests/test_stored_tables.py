@@ -219,7 +219,7 @@ def test_merged_rows_are_shuffled_by_key_once_and_null_keys_match_nothing(spark,
     table.import_history(frame(spark, "price_history", stored))
     new = [*(("a", n, 0, None) for n in range(99)), (None, 0, 0, 2.0)]
     with shuffle_sizes(spark) as sizes:
-        table.merge_snapshots(run_rows(spark, "r", 0, new * 2).coalesce(1))
+        table.merge_snapshots(run_rows(spark, "r", 0, new * 2))
     table.merge_snapshots(run_rows(spark, "r", 0, []))
 
     assert Counter(values(table.read(), "api_id", "price", "action")) == {
@@ -228,7 +228,8 @@ def test_merged_rows_are_shuffled_by_key_once_and_null_keys_match_nothing(spark,
         (None, 1.0, "kept"): 1,
         (None, 2.0, "inserted"): 1,
     }
-    assert sizes.count(len(new)) == 1
+    # Once by key, and once into the partitions of the table.
+    assert len([size for size in sizes if size >= len(new)]) == 2
 
 
 def test_an_imported_history_is_shuffled_once(spark, output_dir):
